@@ -1,0 +1,86 @@
+"""Batch changes to the dataset catalog: register, correct, and reload."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import partial
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wellstrata.functions.expressions import ColumnOrName
+from wellstrata.operators.mutations import CHANGE, INSERTED, new_rows, update_rows, upsert_rows
+from wellstrata.plans.portal.maintenance import commit_changes, midnight, stored_copy
+from wellstrata.session import run_together
+from wellstrata.sources.schemas import RAW_COLUMNS
+from wellstrata.sources.sinks import Counts
+from wellstrata.sources.stored_table import StoredTable
+from wellstrata.sources.tables import count_rows, literal_table
+from wellstrata.vocabulary import DEFAULT_RUN_DATE, PUBLIC, RESOURCE_CLEANED, RESOURCE_PUBLISHED
+
+
+def register_datasets(
+    catalog: StoredTable, row_counts: Mapping[str, int], run_date: date = DEFAULT_RUN_DATE
+) -> Counts:
+    """Record each dataset's size under its name: entries of that name are refreshed, else one is added."""
+    refreshed = {
+        "update_time": midnight(run_date),
+        "resource_status": F.lit(RESOURCE_CLEANED),
+        "description": F.format_string("%s: %d rows", "resource_name", "record_count"),
+    }
+    entries = literal_table(catalog.spark, row_counts.items(), "resource_name string, record_count bigint")
+    merged = upsert_rows(
+        catalog.read(),
+        entries.withColumns(refreshed),
+        keys=["resource_name"],
+        update=["record_count", *refreshed],
+        id_column="resource_id",
+        order=["resource_name"],
+        defaults={**_column_defaults(run_date), "file_format": "CSV"},
+    )
+    return commit_changes(catalog, merged)
+
+
+def correct_resources(catalog: StoredTable, corrections: DataFrame) -> DataFrame:
+    """Apply `corrections`, one per `resource_name`, to all entries of that name. Unknown names are ignored.
+
+    Returns the new catalog with a column `updated`, for checking what the list has hit.
+    """
+    changed = update_rows(catalog.read(), corrections, ["resource_name"], ["resource_id"])
+    commit_changes(catalog, changed)
+    return changed.withColumn("updated", F.col(CHANGE).isNotNull()).drop(CHANGE)
+
+
+def reload_catalog(
+    catalog: StoredTable, entries: DataFrame, order: Sequence[ColumnOrName], run_date: date = DEFAULT_RUN_DATE
+) -> Counts:
+    """Replace the whole catalog by `entries`. Ids start again at 1, and values not given take their default."""
+    rows = new_rows(entries, catalog.schema, "resource_id", 1, order, _column_defaults(run_date))
+    return commit_changes(catalog, rows.withColumn(CHANGE, F.lit(INSERTED)))
+
+
+def resource_register_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Register the five datasets with their row counts in the stored catalog, and return the catalog."""
+    catalog, *sizes = run_together(
+        spark,
+        partial(stored_copy, spark, data_dir, output_dir, "data_resource"),
+        *(partial(count_rows, spark, data_dir, name) for name in RAW_COLUMNS),
+    )
+    register_datasets(catalog, dict(zip(RAW_COLUMNS, sizes)), run_date)
+    return catalog.read().select(
+        "resource_id", "resource_name", "category_id", "file_format", "record_count", "update_time",
+        "security_level", "resource_status", "description",
+    )
+
+
+def _column_defaults(run_date: date) -> dict[str, Any]:
+    return {
+        "record_count": 0,
+        "security_level": PUBLIC,
+        "resource_status": RESOURCE_PUBLISHED,
+        "create_time": midnight(run_date),
+    }
