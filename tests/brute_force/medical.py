@@ -1,10 +1,12 @@
 """Province snapshots and hospital notices."""
 
 import re
+from collections import defaultdict
 from fractions import Fraction
 
 from tests.brute_force.pages import current
 from tests.brute_force.values import S, at, documents, field, number, trim
+from tests.support.tables import input_rows
 
 # The yearbook's row label of each count.
 LABELS = {
@@ -70,6 +72,20 @@ def province_years(data_dir):
             )
 
 
+def coverage(data_dir):
+    years, verdicts = defaultdict(set), defaultdict(list)
+    for row in input_rows(data_dir, "medical_resources"):
+        if row["province"] and re.fullmatch(r" *\+?0*20(1[4-9]|2[0-3]) *", row["year"] or ""):
+            years[row["province"]].add(int(row["year"]))
+    for snapshot in snapshots(data_dir):
+        if trim(snapshot["province"]):
+            verdicts[snapshot["province"]].append(not snapshot["problem"])
+    for province in years.keys() | verdicts.keys():
+        sound = verdicts[province]
+        known = "covered" if any(sound) else "only_faulty" if sound else "missing"
+        yield province, len(years[province]), len(sound), sum(sound), known if years[province] else "unknown"
+
+
 def notice_records(page):
     listed = page["body"].partition(MARKER)
     rest = [token for line in "".join(listed[1:]).splitlines() if (token := re.sub(S, "", line))]

@@ -13,6 +13,7 @@ from wellstrata.plans import articles, crawl, indicators, industry, medical
 CASES = [
     (medical.province_snapshot_validation, plain_medical.snapshots),
     (medical.province_snapshot_normalize, plain_medical.province_years),
+    (medical.province_coverage_check, plain_medical.coverage),
     (medical.hospital_notice_parse, plain_medical.hospitals),
     (medical.hospital_notice_validation, plain_medical.notice_verdicts),
     (industry.industry_category_rules, plain_industry.records),

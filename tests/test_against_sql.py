@@ -53,6 +53,7 @@ CASES = [
     (portal.admin_resource_list, portal_sql.EDITOR_RESOURCE_LIST),
     (portal.portal_counters, portal_sql.COUNTERS),
     (portal.public_resource_pages, portal_sql.PUBLIC_CATALOG_PAGES),
+    (portal.resource_list_page, portal_sql.FIRST_CATALOG_PAGE),
     (charts.chart_bridge_refresh, chart_sql.CHART_FILE_SUMMARY),
     (charts.chart_json_payloads, chart_sql.CHART_DOCUMENTS),
     (charts.chart_content_trend, chart_sql.CONTENT_TREND),

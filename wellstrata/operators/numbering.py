@@ -32,3 +32,9 @@ def number_rows(
     offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[part]
     numbered = ranged.withColumn(name, offset + F.col("_id") % (1 << _PLACE_BITS)).drop("_id")
     return numbered.withColumn(total, F.lit(sum(sizes.values())).cast("bigint")) if total else numbered
+
+
+def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan by file name, then by their place in the file."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return number_rows(scanned.withColumn("_place", place), ["_place"], name).drop("_place")

@@ -16,10 +16,10 @@ from wellstrata.plans.articles.duplicates import OUTCOMES, with_identity, with_o
 from wellstrata.plans.articles.fields import CRAWLED_CONSTANTS, SUMMARY_LENGTH, with_clean_text, with_normal_fields
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import write_csv
-from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS
+from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, InputError
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_report
-from wellstrata.sources.storage import join_path, write_small_file
+from wellstrata.sources.storage import absolute_path, join_path, write_small_file
 from wellstrata.sources.tables import literal_table, read_raw_csv, read_table
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_TYPES, DEFAULT_RUN_DATE, PUBLIC, RESOURCE_CLEANED
 
@@ -97,6 +97,8 @@ def article_clean(
     Writes `portal_articles.csv` (the warehouse input), `cleaning_report.txt` and `catalog_entry.json`.
     """
     folder = output_folder(spark, output_dir, "article-clean")
+    if absolute_path(spark, folder) == absolute_path(spark, data_dir):
+        raise InputError("The cleaned file has the name of the raw one, so it needs a folder of its own")
     raw = read_raw_csv(spark, data_dir, "portal_articles", join_path(folder, "raw"), REQUIRED_COLUMNS)
     prepared = materialize(prepare(raw, match_parsed_dates), "prepared-articles")
     outcomes = materialize(with_outcome(prepared).select(LINE_NO, "outcome"), "article-outcomes")

@@ -17,10 +17,11 @@ from wellstrata.plans.warehouse.datasets import ARTICLES, MEDICAL, Dataset
 from wellstrata.plans.warehouse.layers import build_layers, read_cleaned_layer, read_summary_layer
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import read_text_csv, write_csv_file
+from wellstrata.sources.schemas import InputError
 from wellstrata.sources.scratch import intermediate_folder, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import InputError, literal_table, read_table
+from wellstrata.sources.tables import literal_table, read_table
 from wellstrata.vocabulary import CONTENT_TYPES
 
 log = logging.getLogger(__name__)

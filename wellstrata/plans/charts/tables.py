@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.dates import month_label
 from wellstrata.operators.dedup import keep_last
 from wellstrata.operators.reshape import totals_as_rows
+from wellstrata.plans.portal.categories import enabled_in_display_order
 from wellstrata.plans.portal.resource_lists import published_resources
 from wellstrata.plans.warehouse.cleaning import read_cleaned
 from wellstrata.plans.warehouse.datasets import ARTICLES, MEDICAL, MEDICAL_TOTALS
 from wellstrata.sources.tables import read_table
-from wellstrata.vocabulary import CONTENT_TYPES, ENABLED
+from wellstrata.vocabulary import CONTENT_TYPES
 
 # The slices of the institution chart: hospitals, primary care, and specialised public-health institutions.
 INSTITUTION_TYPES = {
@@ -45,10 +46,10 @@ def content_trend(article_summary: DataFrame) -> DataFrame:
 def resources_by_category(resources: DataFrame, categories: DataFrame) -> DataFrame:
     """Entries are counted before the join, which then has one row per category on either side."""
     counts = published_resources(resources).groupBy(F.col("category_id").alias("cate_id")).count()
-    enabled = categories.where((F.col("cate_kind") == "resource") & (F.col("status") == ENABLED))
-    display_order = Window.partitionBy("cate_kind").orderBy(F.asc_nulls_first("sort_rank"), "cate_id")
-    placed = enabled.select("cate_id", F.row_number().over(display_order).alias("position"), F.col("cate_name").alias("name"))
-    return placed.join(counts.withColumnRenamed("count", "value"), "cate_id", "left").fillna({"value": 0})
+    menu = enabled_in_display_order(categories.where(F.col("cate_kind") == "resource"), "cate_id", "cate_kind")
+    return menu.join(counts, "cate_id", "left").select(
+        "cate_id", "position", F.col("cate_name").alias("name"), F.coalesce("count", F.lit(0)).alias("value")
+    )
 
 
 def chart_institution_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

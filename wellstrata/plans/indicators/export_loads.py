@@ -17,7 +17,7 @@ from wellstrata.plans.indicators.exports import read_blocks, unpivot_records
 from wellstrata.plans.indicators.publishing import SKIPPED_FOLDER, LoadStatus, write_dataset, write_status
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import save_csv
-from wellstrata.sources.schemas import RAW_COLUMNS
+from wellstrata.sources.schemas import EXPORT_DEFAULTS, RAW_COLUMNS
 from wellstrata.sources.scratch import materialize, materialize_counted, output_folder
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import literal_table, read_table
@@ -50,7 +50,7 @@ class ExportLoad:
 
 def manifest_files(files: DataFrame) -> DataFrame:
     """The files that the manifest lists, in its order and with its defaults."""
-    stated = (empty_as_null(strip(name)) for name in ("indicator_name", "unit", "source_url", "update_date"))
+    stated = (empty_as_null(strip(name)) for name in EXPORT_DEFAULTS)
     return _to_load(files.where("in_manifest"), _defaults(*stated), ["file_id"])
 
 
@@ -132,8 +132,8 @@ def export_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _defaults(*values: Column | str | None) -> Column:
-    names = ("indicator_name", "unit", "source_url", "update_date")
-    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in zip(names, values, strict=True)))
+    named = zip(EXPORT_DEFAULTS, values, strict=True)
+    return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in named))
 
 
 def _to_load(files: DataFrame, defaults: Column, order: list[str]) -> DataFrame:

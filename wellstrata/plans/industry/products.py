@@ -81,7 +81,8 @@ def industry_collect_and_clean(
 ) -> DataFrame:
     """Turn the four registry feeds into one cleaned product dataset without duplicates.
 
-    Writes `health_industry.csv` (the warehouse input), `raw_products`, `unreadable_documents` and `report.json`.
+    Writes `health_industry.csv` (the warehouse input), `raw_products`, `unreadable_documents` and
+    `industry_report.json`.
     """
     folder = output_folder(spark, output_dir, "industry")
     parsed = read_documents(read_table(spark, data_dir, "source_documents"), list(FEEDS), run_date)
@@ -100,7 +101,7 @@ def industry_collect_and_clean(
         lambda: write_csv(raw, join_path(folder, "raw_products")),
         lambda: write_csv(dataset, join_path(folder, "health_industry.csv"), order),
     )
-    write_report(spark, join_path(folder, "report.json"), {**figures, "unreadable_documents": set_aside["rows"]})
+    write_report(spark, join_path(folder, "industry_report.json"), {**figures, "unreadable_documents": set_aside["rows"]})
     return dataset
 
 

@@ -5,6 +5,7 @@ from wellstrata.plans.medical.checks import (
     medical_null_policy_filter,
     medical_parts_vs_whole,
     medical_validation_report,
+    province_coverage_check,
 )
 from wellstrata.plans.medical.notices import hospital_notice_parse, hospital_notice_validation
 from wellstrata.plans.medical.snapshots import province_snapshot_normalize, province_snapshot_validation
@@ -15,6 +16,7 @@ __all__ = [
     "medical_null_policy_filter",
     "medical_parts_vs_whole",
     "medical_validation_report",
+    "province_coverage_check",
     "hospital_notice_parse",
     "hospital_notice_validation",
     "province_snapshot_normalize",

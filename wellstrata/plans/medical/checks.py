@@ -1,4 +1,4 @@
-"""Checks of the medical resources file: identity, impossible values and totals."""
+"""Checks of the medical resources file: identity, impossible values, totals and coverage."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.expressions import all_of, any_of
+from wellstrata.functions.expressions import all_of, any_of, first_match
 from wellstrata.functions.numbers import to_integer, to_number
-from wellstrata.functions.text import empty_as_null
-from wellstrata.operators.reshape import totals_as_rows
-from wellstrata.plans.medical.snapshots import SHARES
+from wellstrata.functions.text import empty_as_null, is_blank
+from wellstrata.operators.reshape import stack, totals_as_rows
+from wellstrata.plans.medical.snapshots import SHARES, read_snapshots
 from wellstrata.plans.warehouse.cleaning import read_cleaned
 from wellstrata.plans.warehouse.datasets import MEDICAL, MEDICAL_YEARS
 from wellstrata.sources.schemas import LINE_NO
@@ -86,3 +86,21 @@ def medical_parts_vs_whole(spark: SparkSession, data_dir: str) -> DataFrame:
         (whole_total - parts_total).alias("difference"),
         F.count_if(parts > whole).alias("exceeding_rows"),
     )
+
+
+def province_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a reload from snapshots: which provinces of the current dataset would it lose, and which add?
+
+    `coverage` is `covered` if a known province has a sound snapshot, `only_faulty` if all its snapshots have a
+    problem, `missing` if it has none, and `unknown` for a snapshot of a province that the dataset lacks.
+    """
+    snapshots = read_snapshots(read_table(spark, data_dir, "source_documents")).where(~is_blank("province"))
+    offered = snapshots.select("document_id", "province", F.isnull("problem").alias("sound")).distinct()
+    counts = stack([read_cleaned(spark, data_dir, MEDICAL, []), offered]).groupBy("province").agg(
+        F.count("year").alias("reported_years"),
+        F.count("document_id").alias("snapshots"),
+        F.count_if("sound").alias("sound_snapshots"),
+    )
+    gaps = {"reported_years": "unknown", "snapshots": "missing", "sound_snapshots": "only_faulty"}
+    coverage = first_match(((F.col(count) == 0, verdict) for count, verdict in gaps.items()), default="covered")
+    return counts.withColumn("coverage", coverage)

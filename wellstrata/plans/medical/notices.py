@@ -37,14 +37,12 @@ def parse_notices(pages: DataFrame) -> DataFrame:
     A region is printed only on its first record, so the following ones inherit it. That window spans one
     notice and reuses the partitioning by address that picked the current page.
     """
-    notices = current_pages(pages, of_kind("notice"), "body")
     start = F.instr("body", LIST_MARKER)
     lines = F.split(F.when(start > 0, F.substr("body", start)).otherwise(""), r"\R")
     tokens = F.array_remove(F.transform(lines, lambda line: without_spaces(line)), "")
-    split_records = F.arrow_udf(_split_notices, "array<array<string>>")
-    records = notices.select(
-        "url", (start > 0).alias("has_marker"), F.posexplode_outer(split_records(tokens)).alias("index", "cells")
-    )
+    split = F.arrow_udf(_split_notices, "array<array<string>>")(tokens)
+    notices = current_pages(pages, of_kind("notice"), (start > 0).alias("has_marker"), split.alias("records"))
+    records = notices.select("url", "has_marker", F.posexplode_outer("records").alias("index", "cells"))
 
     row_no = F.col("index") + 1
     names = F.filter("cells", lambda cell: cell.contains("医院"))
@@ -117,7 +115,7 @@ def hospital_notice_parse(
     """Cut hospital notices into numbered records and publish those of the valid notices.
 
     Hand-made corrections (see `with_corrected_names` and `with_range_regions`) apply before the validation.
-    Writes `hospitals.csv`, `rejected_notices` and `report.json`; returns the records of all notices.
+    Writes `hospitals.csv`, `rejected_notices` and `notice_report.json`; returns the records of all notices.
     """
     folder = output_folder(spark, output_dir, "hospital-notices")
     parsed = parse_notices(read_table(spark, data_dir, "crawled_pages"))
@@ -142,7 +140,7 @@ def hospital_notice_parse(
         lambda: write_json(verdicts.where(~F.col("valid")), rejected_path),
     )
     report = {"hospitals": written["rows"], "rejected_notices": rejected["rows"], "listed_in": rejected_path}
-    write_report(spark, join_path(folder, "report.json"), report)
+    write_report(spark, join_path(folder, "notice_report.json"), report)
     return hospital_records(parsed)
 
 

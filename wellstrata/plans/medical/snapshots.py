@@ -148,7 +148,7 @@ def province_snapshot_normalize(
 ) -> DataFrame:
     """Build the medical resources dataset from saved province tables: whole counts, ten years each, and rates.
 
-    Writes `medical_resources.csv` (the warehouse input), `rejected_snapshots` and `report.json`.
+    Writes `medical_resources.csv` (the warehouse input), `rejected_snapshots` and `snapshot_report.json`.
     """
     folder = output_folder(spark, output_dir, "province-snapshots")
     snapshots = materialize(read_snapshots(read_table(spark, data_dir, "source_documents")), "snapshots")
@@ -167,5 +167,5 @@ def province_snapshot_normalize(
         lambda: write_csv(faulty, join_path(folder, "rejected_snapshots")),
         lambda: write_csv(published, join_path(folder, "medical_resources.csv"), MEDICAL.key),
     )
-    write_report(spark, join_path(folder, "report.json"), {**report, "rejected_snapshots": rejected["rows"]})
+    write_report(spark, join_path(folder, "snapshot_report.json"), {**report, "rejected_snapshots": rejected["rows"]})
     return records

@@ -9,7 +9,12 @@ from wellstrata.plans.portal.content_lists import (
     content_topic_filter,
     home_latest_contents,
 )
-from wellstrata.plans.portal.resource_lists import admin_resource_list, portal_counters, public_resource_pages
+from wellstrata.plans.portal.resource_lists import (
+    admin_resource_list,
+    portal_counters,
+    public_resource_pages,
+    resource_list_page,
+)
 
 __all__ = [
     "resource_register_upsert",
@@ -23,4 +28,5 @@ __all__ = [
     "admin_resource_list",
     "portal_counters",
     "public_resource_pages",
+    "resource_list_page",
 ]

@@ -17,7 +17,7 @@ from wellstrata.session import run_together
 from wellstrata.sources.schemas import RAW_COLUMNS
 from wellstrata.sources.sinks import Counts
 from wellstrata.sources.stored_table import StoredTable
-from wellstrata.sources.tables import count_rows, literal_table
+from wellstrata.sources.tables import literal_table, read_as_delivered
 from wellstrata.vocabulary import DEFAULT_RUN_DATE, PUBLIC, RESOURCE_CLEANED, RESOURCE_PUBLISHED
 
 
@@ -65,10 +65,14 @@ def resource_register_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Register the five datasets with their row counts in the stored catalog, and return the catalog."""
+
+    def count_rows(name: str) -> int:
+        return read_as_delivered(spark, data_dir, name).count()
+
     catalog, *sizes = run_together(
         spark,
         partial(stored_copy, spark, data_dir, output_dir, "data_resource"),
-        *(partial(count_rows, spark, data_dir, name) for name in RAW_COLUMNS),
+        *(partial(count_rows, name) for name in RAW_COLUMNS),
     )
     register_datasets(catalog, dict(zip(RAW_COLUMNS, sizes)), run_date)
     return catalog.read().select(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellstrata.operators.reshape import stack
 from wellstrata.sources.tables import read_table
+from wellstrata.vocabulary import ENABLED
 
 TABLE_OF_KIND = {"content": "portal_content", "resource": "data_resource"}
 
@@ -19,6 +20,12 @@ def with_category_name(rows: DataFrame, categories: DataFrame, kind: str) -> Dat
     return rows.join(names, "category_id", "left")
 
 
+def enabled_in_display_order(entries: DataFrame, id_column: str, *menus: str) -> DataFrame:
+    """The enabled rows of a hand-kept menu table (categories, applications) with their `position` by `sort_rank`."""
+    display_order = Window.partitionBy(*menus).orderBy(F.asc_nulls_first("sort_rank"), id_column)
+    return entries.where(F.col("status") == ENABLED).withColumn("position", F.row_number().over(display_order))
+
+
 def catalog_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find category ids that point nowhere (`unknown`) and categories that nothing uses (`unused`)."""
     uses = (

@@ -19,6 +19,7 @@ from wellstrata.plans.portal.content_lists import published
 from wellstrata.plans.portal.maintenance import commit_changes, midnight, report_change, stored_copy
 from wellstrata.session import run_together
 from wellstrata.sources.schemas import LINE_NO
+from wellstrata.sources.scratch import materialize
 from wellstrata.sources.sinks import Counts, counting, write_json
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.stored_table import StoredTable
@@ -35,8 +36,8 @@ PUBLISHED_WORDS = ("published", "已发布", "1")
 DEFAULT_TYPE = "news"
 
 
-def import_articles(content: StoredTable, articles: DataFrame, run_date: date = DEFAULT_RUN_DATE) -> Counts:
-    """Append raw articles in file order. One whose title or date the table cannot hold is skipped."""
+def importable_rows(articles: DataFrame) -> DataFrame:
+    """Raw articles in the columns of the content table, without those whose title or date it cannot hold."""
     title, day = strip("title"), leading_date("publish_date")
     fits = F.length(title).between(1, COLUMN_LIMITS["title"]) & ((or_empty("publish_date") == "") | day.isNotNull())
     content_type = mapped("content_type", {**{name: name for name in CATEGORY_OF_TYPE}, **TYPE_ALIASES}, DEFAULT_TYPE)
@@ -48,9 +49,13 @@ def import_articles(content: StoredTable, articles: DataFrame, run_date: date =
         day.alias("publishing_date"),
         F.when(F.col("status").isin(*PUBLISHED_WORDS), CONTENT_PUBLISHED).otherwise(CONTENT_DRAFT).alias("status"),
     )
-    filed = batch.withColumn("category_id", mapped("content_type", CATEGORY_IDS, CATEGORY_IDS[DEFAULT_TYPE]))
-    first_id = next_id(content.read(), "content_id")
-    rows = new_rows(filed, content.schema, "content_id", first_id, [LINE_NO], _column_defaults(run_date))
+    return batch.withColumn("category_id", mapped("content_type", CATEGORY_IDS, CATEGORY_IDS[DEFAULT_TYPE]))
+
+
+def import_articles(content: StoredTable, articles: DataFrame, run_date: date = DEFAULT_RUN_DATE) -> Counts:
+    """Append the importable ones of the raw articles in file order, and count those that were skipped."""
+    batch, first_id = importable_rows(articles), next_id(content.read(), "content_id")
+    rows = new_rows(batch, content.schema, "content_id", first_id, [LINE_NO], _column_defaults(run_date))
     offered, appended = run_together(content.spark, articles.count, lambda: counting(rows, content.append))
     return report_change(content, {"inserted": appended["rows"], "skipped": offered - appended["rows"]})
 
@@ -66,7 +71,7 @@ def merge_articles(content: StoredTable, articles: DataFrame, run_date: date = D
     )
     merged = upsert_rows(
         content.read(),
-        keep_last(usable, ["source_url"], [LINE_NO]),
+        materialize(keep_last(usable, ["source_url"], [LINE_NO]), "article-batch"),
         keys=["source_url"],
         update=["title", "summary"],
         id_column="content_id",

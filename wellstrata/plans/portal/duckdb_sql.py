@@ -56,6 +56,10 @@ FROM data_resource WHERE security_level = '公开' AND resource_status = '已发
 WINDOW latest AS (ORDER BY update_time DESC NULLS LAST, resource_id)
 """
 
+FIRST_CATALOG_PAGE = f"""
+SELECT slot::BIGINT AS position, total, * EXCLUDE (page, slot, total) FROM ({PUBLIC_CATALOG_PAGES}) WHERE page = 1
+"""
+
 COUNTERS = """
 SELECT count(*) AS content_count, count(*) FILTER (content_type = 'news') AS news_count,
        count(*) FILTER (content_type = 'policy') AS policy_count,

@@ -6,25 +6,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.operators.numbering import number_rows
+from wellstrata.operators.ranking import page_per_group
 from wellstrata.operators.reshape import stack
 from wellstrata.plans.portal.categories import with_category_name
 from wellstrata.plans.portal.content_lists import published
 from wellstrata.sources.tables import read_table
 from wellstrata.vocabulary import CONTENT_TYPES, PUBLIC, RESOURCE_PUBLISHED
 
+PAGE_SIZE = 10
+
+_PUBLIC_COLUMNS = (
+    "resource_name", "resource_type", "source_type", "file_format", "record_count", "update_time", "description",
+)
+
 
 def published_resources(resources: DataFrame) -> DataFrame:
     return resources.where(F.col("resource_status") == RESOURCE_PUBLISHED)
 
 
-def public_resource_pages(spark: SparkSession, data_dir: str, page_size: int = 10) -> DataFrame:
+def public_resources(resources: DataFrame) -> DataFrame:
+    return published_resources(resources).where(F.col("security_level") == PUBLIC)
+
+
+def public_resource_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """Lay out the whole public catalog in pages, most recently updated first."""
-    shown = ("resource_name", "resource_type", "source_type", "file_format", "record_count", "update_time", "description")
-    visible = published_resources(read_table(spark, data_dir, "data_resource")).where(F.col("security_level") == PUBLIC)
-    numbered = number_rows(visible.select("resource_id", *shown), _latest_first(), "index", start=0, total="total")
+    visible = public_resources(read_table(spark, data_dir, "data_resource")).select("resource_id", *_PUBLIC_COLUMNS)
+    numbered = number_rows(visible, _latest_first(), "index", start=0, total="total")
     page = F.call_function("div", F.col("index"), F.lit(page_size)) + 1
     slot = (F.col("index") % page_size + 1).cast("int")
-    return numbered.select("resource_id", page.alias("page"), slot.alias("slot"), "total", *shown)
+    return numbered.select("resource_id", page.alias("page"), slot.alias("slot"), "total", *_PUBLIC_COLUMNS)
+
+
+def resource_list_page(spark: SparkSession, data_dir: str, page: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
+    """One page of the public catalog with its total, without sorting the rest of the catalog into pages."""
+    visible = public_resources(read_table(spark, data_dir, "data_resource"))
+    rows = page_per_group(visible, ["security_level"], _latest_first(), page, page_size)
+    return rows.select("position", "total", "resource_id", *_PUBLIC_COLUMNS)
 
 
 def admin_resource_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from wellstrata.plans.warehouse.layers import LayerCounts, refresh_dataset
 from wellstrata.session import run_together
 from wellstrata.sources import storage
 from wellstrata.sources.csv_files import save_csv
+from wellstrata.sources.schemas import InputError, require_columns
 from wellstrata.sources.scratch import output_folder
-from wellstrata.sources.tables import InputError, check_input, literal_table
+from wellstrata.sources.tables import literal_table, read_as_delivered
 
 _REPORT_SCHEMA = ", ".join(
     ["dataset string", *(f"{count.name} bigint" for count in fields(LayerCounts)), "layers_ok boolean"]
@@ -39,7 +40,8 @@ def warehouse_refresh_all(
     if unknown := [name for name in datasets if name not in DATASETS]:
         raise InputError(f"Unknown datasets {', '.join(unknown)}; choose from {', '.join(DATASETS)}")
     chosen = [DATASETS[name] for name in dict.fromkeys(datasets)]
-    run_together(spark, *(partial(check_input, spark, data_dir, d.name, d.required) for d in chosen))
+    for dataset in chosen:
+        require_columns(read_as_delivered(spark, data_dir, dataset.name).columns, dataset.required, dataset.name)
 
     warehouse_dir = output_folder(spark, output_dir, "warehouse")
     refresh = partial(_refresh_once, spark, data_dir, warehouse_dir, run_id or uuid4().hex)

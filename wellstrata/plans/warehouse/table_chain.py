@@ -20,7 +20,7 @@ from wellstrata.sources.csv_files import READ_OPTIONS
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.sinks import overwrite_table, write_report
 from wellstrata.sources.storage import absolute_path, join_path
-from wellstrata.sources.tables import land_as_csv, require_columns
+from wellstrata.sources.tables import land_as_csv
 
 
 def build_table_chain(
@@ -41,8 +41,7 @@ def build_table_chain(
     layers = (dataset.raw_layer, dataset.cleaned_layer, dataset.summary_layer)
     raw_table, typed_table, summary_table = (f"`{database}`.{layer}" for layer in layers)
 
-    raw_path, raw_files = land_as_csv(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"))
-    require_columns(raw_files, dataset.columns, dataset.name)
+    raw_path, raw_files = land_as_csv(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"), dataset.columns)
     location = _quoted(join_path(warehouse_dir, "tables"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
     _declare_raw_table(spark, raw_table, raw_files.schema, absolute_path(spark, raw_path))

@@ -76,7 +76,7 @@ def weather_monthly_rollup(
     """Build the monthly weather dataset from hourly responses; return it at full precision.
 
     Writes `weather_environment.csv` (the warehouse input, with `source` on every row), `hourly_readings`,
-    `responses` with their `manifest`, `rejected_responses`, `region_report` and the totals in `report.json`.
+    `saved_responses`, `response_manifest`, `rejected_responses`, `region_report` and `weather_report.json`.
     """
     folder = output_folder(spark, output_dir, "weather-rollup")
     responses = materialize(delivered_once(read_table(spark, data_dir, "weather_responses")), "responses")
@@ -97,7 +97,7 @@ def weather_monthly_rollup(
         "regions": totals.pop("rows"),
         **totals,
     }
-    write_report(spark, join_path(folder, "report.json"), report)
+    write_report(spark, join_path(folder, "weather_report.json"), report)
     return monthly.select(*MONTHLY_COLUMNS)
 
 
@@ -120,11 +120,11 @@ def _publish_months(responses: DataFrame, folder: str, source: str) -> tuple[Dat
 
 def _save_with_manifest(responses: DataFrame, folder: str) -> Counts:
     """Save one JSON line per response. The manifest hashes the lines as read back, so it vouches for the files."""
-    saved = join_path(folder, "responses")
+    saved = join_path(folder, "saved_responses")
     write_json(responses, saved)
     manifest = responses.sparkSession.read.text(saved).select(
         F.inline(F.array(F.from_json("value", _MANIFEST_FIELDS))),
         F.col("_metadata.file_name").alias("raw_file"),
         F.sha2("value", 256).alias("sha256"),
     )
-    return write_json(manifest, join_path(folder, "manifest"))
+    return write_json(manifest, join_path(folder, "response_manifest"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 MEDICAL_COUNTS = (
     "medical_health_institutions",
     "hospitals",
@@ -49,6 +51,9 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
 # A row's place in its file. It decides which of several rows with one key is "first".
 LINE_NO = "line_no"
 
+# What a manifest may state about an export, for the records that do not state it themselves.
+EXPORT_DEFAULTS = ("indicator_name", "unit", "source_url", "update_date")
+
 TABLES: dict[str, dict[str, str]] = {
     **{name: {LINE_NO: "bigint", **dict.fromkeys(names, "string")} for name, names in RAW_COLUMNS.items()},
     "weather_responses": {
@@ -73,10 +78,7 @@ TABLES: dict[str, dict[str, str]] = {
         "file_name": "string",
         "content": "binary",
         "in_manifest": "boolean",
-        "indicator_name": "string",
-        "unit": "string",
-        "source_url": "string",
-        "update_date": "string",
+        **dict.fromkeys(EXPORT_DEFAULTS, "string"),
     },
     "crawled_pages": {
         "fetch_id": "bigint",
@@ -134,3 +136,12 @@ TABLES: dict[str, dict[str, str]] = {
         "status": "int",
     },
 }
+
+
+class InputError(ValueError):
+    """The job cannot run on what it was given, for instance because a table or a required column is missing."""
+
+
+def require_columns(found: Collection[str], required: Iterable[str], name: str) -> None:
+    if missing := [column for column in dict.fromkeys(required) if column not in found]:
+        raise InputError(f"Input {name} lacks the required columns {', '.join(missing)}")

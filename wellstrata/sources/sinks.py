@@ -48,6 +48,16 @@ def overwrite_table(rows: DataFrame, table: str) -> Counts:
     return counting(ordered, lambda counted: counted.write.insertInto(table, overwrite=True))
 
 
+def append_to_database(
+    rows: DataFrame, url: str, table: str, properties: Mapping[str, str], connections: int = 8
+) -> Counts:
+    """Append to a table over JDBC, with few enough `connections` not to swamp the database.
+
+    Each connection commits on its own, so unlike a `StoredTable` the load is not all or nothing.
+    """
+    return counting(rows.repartition(connections), lambda c: c.write.jdbc(url, table, "append", dict(properties)))
+
+
 def write_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> None:
     """Log a job's few closing figures and keep them as one JSON file."""
     log.info("%s: %s", path, json.dumps(figures, ensure_ascii=False, default=str))

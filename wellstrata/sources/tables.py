@@ -1,4 +1,8 @@
-"""Input tables. An input folder holds each as `<name>.parquet`; the five raw datasets may be `<name>.csv`."""
+"""Input tables.
+
+An input folder holds each table as `<name>.parquet`, a file or a folder. The five raw datasets may instead be
+`<name>.csv`, and `export_files` may be a folder of the exports themselves.
+"""
 
 from __future__ import annotations
 
@@ -11,71 +15,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wellstrata.operators.numbering import number_rows
+from wellstrata.operators.numbering import number_in_file_order
 from wellstrata.sources import storage
 from wellstrata.sources.csv_files import read_csv, read_text_csv, save_csv, text_schema
-from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, TABLES
-
-
-class InputError(ValueError):
-    """An input, or a column that the job cannot do without, is missing."""
+from wellstrata.sources.export_folder import read_export_folder
+from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, TABLES, InputError, require_columns
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None
-) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None) -> DataFrame:
     """An input table with its declared columns and types, bound by name.
 
     All columns must be present, unless `required` names the ones that must; the others then read as null.
+    A raw dataset without line numbers gets them in file order.
     """
-    return _as_declared(_read_stored(spark, data_dir, name), name, required)
+    return _as_declared(read_as_delivered(spark, data_dir, name), name, required)
 
 
-def check_input(spark: SparkSession, data_dir: str, name: str, required: Iterable[str]) -> None:
-    """Raise `InputError` unless the table exists with the `required` columns. No rows are read."""
-    require_columns(_read_stored(spark, data_dir, name), required, name)
-
-
-def count_rows(spark: SparkSession, data_dir: str, name: str) -> int:
-    return _read_stored(spark, data_dir, name).count()
+def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with whatever columns its files have."""
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_text_csv(spark, path) if path.endswith(".csv") else read_export_folder(spark, path)
 
 
-def read_raw_csv(
-    spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str] | None = None
-) -> DataFrame:
+def read_raw_csv(spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str]) -> DataFrame:
     """Like `read_table`, but always from the dataset's CSV files in the raw layer; see `land_as_csv`."""
-    _, raw = land_as_csv(spark, data_dir, name, raw_dir)
+    _, raw = land_as_csv(spark, data_dir, name, raw_dir, required)
     return _as_declared(raw, name, required)
 
 
-def land_as_csv(spark: SparkSession, data_dir: str, name: str, raw_dir: str) -> tuple[str, DataFrame]:
+def land_as_csv(
+    spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str]
+) -> tuple[str, DataFrame]:
     """The path of a dataset's raw CSV files, and their content as text.
 
     A dataset delivered as CSV is read where it lies. One delivered as Parquet is first exported to
     `raw_dir/<name>`, so that the raw layer has the same format whichever way the data came.
     """
-    path = table_path(spark, data_dir, name)
+    path, delivered = table_path(spark, data_dir, name), read_as_delivered(spark, data_dir, name)
+    require_columns(delivered.columns, required, name)
     if path.endswith(".csv"):
-        return path, read_text_csv(spark, path)
-    delivered, folder = spark.read.parquet(path), storage.join_path(raw_dir, name)
+        return path, delivered
+    folder = storage.join_path(raw_dir, name)
     save_csv(delivered, folder)
     return folder, read_csv(spark, folder, text_schema(delivered.columns))
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    formats = ("parquet", "csv") if name in RAW_COLUMNS else ("parquet",)
-    candidates = [storage.join_path(data_dir, f"{name}.{extension}") for extension in formats]
+    other_forms = [".csv"] if name in RAW_COLUMNS else [""] if name == "export_files" else []
+    candidates = [storage.join_path(data_dir, name + ending) for ending in (".parquet", *other_forms)]
     for path in candidates:
         if storage.exists(spark, path):
             return path
     raise InputError(f"Input {name} not found: expected {' or '.join(candidates)}")
 
 
-def require_columns(rows: DataFrame, columns: Iterable[str], name: str) -> None:
-    if missing := [column for column in columns if column not in rows.columns]:
-        raise InputError(f"Input {name} lacks the required columns {', '.join(missing)}")
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of settings or counts as a table. Passed as Arrow, they live in the plan with a known size."""
     declared = StructType.fromDDL(schema)
@@ -83,26 +78,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
-def _read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = table_path(spark, data_dir, name)
-    return read_text_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-
-
-def _as_declared(stored: DataFrame, name: str, required: Collection[str] | None) -> DataFrame:
+def _as_declared(delivered: DataFrame, name: str, required: Collection[str] | None) -> DataFrame:
     declared = TABLES[name]
-    require_columns(stored, RAW_COLUMNS.get(name, declared) if required is None else required, name)
-    if LINE_NO in declared and LINE_NO not in stored.columns:
-        stored = _with_line_numbers(stored)
-    found = dict(stored.dtypes)
-    changes = {
-        column: (F.col(column) if column in found else F.lit(None)).cast(kind)
-        for column, kind in declared.items()
-        if found.get(column) != kind
-    }
-    return stored.withColumns(changes).select(*declared)
-
-
-def _with_line_numbers(rows: DataFrame) -> DataFrame:
-    """Number the rows of files that carry no line numbers: by file name, then by place in the file."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return number_rows(rows.withColumn("_place", place), ["_place"], LINE_NO).drop("_place")
+    require_columns(delivered.columns, RAW_COLUMNS.get(name, declared) if required is None else required, name)
+    if LINE_NO in declared and LINE_NO not in delivered.columns:
+        delivered = number_in_file_order(delivered, LINE_NO)
+    found = dict(delivered.dtypes)
+    if list(found.items()) == list(declared.items()):
+        return delivered
+    values = (F.col(column) if column in found else F.lit(None) for column in declared)
+    return delivered.select(*(value.cast(declared[column]).alias(column) for column, value in zip(declared, values)))
