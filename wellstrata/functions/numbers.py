@@ -5,11 +5,13 @@ A pattern guards every cast, because casts alone also take text such as `3.5d`,
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import ColumnOrName, as_column
-from wellstrata.functions.text import SPACE, strip
+from wellstrata.functions.text import SPACE
 
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -17,7 +19,7 @@ _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 def finite(value: ColumnOrName) -> Column:
     """A double with NaN and the infinities turned into null. Spark orders NaN above infinity."""
     value = as_column(value)
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def to_integer(text: ColumnOrName) -> Column:
@@ -28,8 +30,7 @@ def to_integer(text: ColumnOrName) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """A finite decimal with optional sign, fraction and exponent; outer spaces are ignored."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A *+{_NUMBER} *\z"), finite(text.try_cast("double")))
+    return _captured_number(text, rf"\A *+({_NUMBER}) *\z")
 
 
 def to_figure(cell: ColumnOrName) -> Column:
@@ -37,8 +38,8 @@ def to_figure(cell: ColumnOrName) -> Column:
 
     The sign only names the unit, so the value is not rescaled.
     """
-    bare = F.regexp_replace(strip(cell), "[,，]", "")
-    return finite(F.regexp_extract(bare, rf"\A{SPACE}*+({_NUMBER}){SPACE}*+[%％‰]?\z", 1).try_cast("double"))
+    bare = F.regexp_replace(cell, rf"[,，]|{SPACE}++\z", "")
+    return _captured_number(bare, rf"\A{SPACE}*+({_NUMBER}){SPACE}*+[%％‰]?\z")
 
 
 def to_count(text: ColumnOrName, unit_digits: int = 0) -> Column:
@@ -62,3 +63,9 @@ def exact_ratio(part: ColumnOrName, whole: ColumnOrName, per: int = 1, digits: i
     rest = F.try_mod(dividend, divisor + divisor)
     quotient = F.bround(F.try_divide(dividend - rest, divisor)) + F.bround(F.try_divide(rest, divisor))
     return (quotient / 10**digits).cast("double")
+
+
+def _captured_number(text: ColumnOrName, pattern: str) -> Column:
+    # Text such as 1e999 overflows. The remainder keeps every finite value and turns an infinity into NaN,
+    # without the second evaluation of the pattern that `finite` would cause.
+    return F.nanvl(F.regexp_extract(text, pattern, 1).try_cast("double") % math.inf, F.lit(None))

@@ -11,11 +11,6 @@ from wellstrata.functions.expressions import ColumnOrName, as_column
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
 
-_SPACE_CHARACTERS = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -34,7 +29,7 @@ def if_empty(text: ColumnOrName, fallback: Column | str) -> Column:
 
 def strip(text: ColumnOrName) -> Column:
     """Remove white space at both ends."""
-    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
+    return F.regexp_extract(text, rf"(?s){NOT_SPACE}(?:.*{NOT_SPACE})?", 0)
 
 
 def squeeze(text: ColumnOrName) -> Column:

@@ -27,7 +27,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low"))
     with_high = lookup(edges, parents.toDF("high", "high_parent"), ["high"], row_id=["low"])
-    with_both = lookup(with_high, parents.toDF("low", "low_parent"), ["low"], row_id=["high"])
+    with_both = lookup(with_high, parents.toDF("low", "low_parent"), ["low"], row_id=["high"], keys_from=edges)
     # A node's link to its own parent keeps the node attached; its other links pass to the parent.
     upper = F.when(F.col("low") == F.col("high_parent"), F.col("high")).otherwise(F.col("high_parent"))
     lower = F.coalesce("low_parent", "low")

@@ -18,16 +18,23 @@ _MIN_ROWS_PER_SALT = 1_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` that has one row per key.
 
     The rows of a frequent key are spread by `row_id` over as many salts as they need, and only the matching
     rows of `table` are repeated for each salt. Adaptive skew handling cannot replace this, as it gives up
-    when `table` comes straight from an aggregation. Finding the frequent keys takes one extra pass over the
-    key columns, so `rows` should be cheap to read. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+    when `table` comes straight from an aggregation. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+
+    Finding the frequent keys takes one extra pass over the key columns of `rows`, or of `keys_from` if that
+    is a cheaper way to the same keys.
     """
-    salts = _salts_per_key(rows, keys)
+    salts = _salts_per_key(rows if keys_from is None else keys_from, keys)
     if salts is None:
         return rows.join(table, list(keys), how)
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts).cast("int"))

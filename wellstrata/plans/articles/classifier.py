@@ -16,7 +16,7 @@ from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import materialize_counted, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import CONTENT_TYPES
 
 FOLDS = 5
@@ -61,7 +61,7 @@ def article_type_classifier(spark: SparkSession, data_dir: str, output_dir: str
     """Predict each article's content type from its title and summary; held-out accuracy goes to `accuracy.json`."""
     label = F.col("label")
     predictions, counts = materialize_counted(
-        predict_types(read_table(spark, data_dir, "portal_articles")),
+        predict_types(read_spread(spark, data_dir, "portal_articles")),
         "article-types",
         **{name: F.count_if(label == name) for name in CONTENT_TYPES},
         **{f"{name}_right": F.count_if((label == name) & (F.col("predicted_type") == name)) for name in CONTENT_TYPES},

@@ -20,7 +20,7 @@ from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, InputError
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import absolute_path, join_path, write_small_file
-from wellstrata.sources.tables import literal_table, read_raw_csv, read_table
+from wellstrata.sources.tables import literal_table, read_raw_csv, read_spread
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_TYPES, DEFAULT_RUN_DATE, PUBLIC, RESOURCE_CLEANED
 
 REQUIRED_COLUMNS = ("title", "content_type", "source_url")
@@ -80,7 +80,7 @@ def cleaning_metrics(judged: DataFrame) -> dict[str, int]:
 
 def article_cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for the article cleaning without running it; also written to `cleaning_report.txt`."""
-    metrics = cleaning_metrics(with_outcome(prepare(read_table(spark, data_dir, "portal_articles", REQUIRED_COLUMNS))))
+    metrics = cleaning_metrics(with_outcome(prepare(read_spread(spark, data_dir, "portal_articles", REQUIRED_COLUMNS))))
     _write_text_report(spark, output_folder(spark, output_dir, "article-report"), metrics)
     return literal_table(spark, metrics.items(), "metric string, value bigint")
 

@@ -14,7 +14,7 @@ from wellstrata.operators.lookup import lookup
 from wellstrata.plans.articles.fields import with_clean_text
 from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import materialize
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 
 OUTCOMES = ("empty_title", "empty_url", "invalid_url", "duplicate_url", "duplicate_combo", "kept")
 
@@ -56,7 +56,7 @@ def with_outcome(articles: DataFrame) -> DataFrame:
 
 def article_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every raw article whether cleaning keeps it, or which rule removes it."""
-    articles = with_identity(with_clean_text(read_table(spark, data_dir, "portal_articles")))
+    articles = with_identity(with_clean_text(read_spread(spark, data_dir, "portal_articles")))
     return with_outcome(articles).select(LINE_NO, "outcome", "url")
 
 
@@ -66,7 +66,7 @@ def article_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row links only the first row of its address to the first row of its story, so there are at most as
     many links as rows, and articles without a duplicate never enter the graph.
     """
-    articles = with_identity(with_clean_text(read_table(spark, data_dir, "portal_articles")))
+    articles = with_identity(with_clean_text(read_spread(spark, data_dir, "portal_articles")))
     keys = materialize(articles.where(F.col("rejection").isNull()).select(LINE_NO, "url", *_STORY), "article-keys")
 
     def first_sharing(shared: list[str], name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from wellstrata.functions.dates import CHINESE_DATE, NUMERIC_DATE, written_date
 from wellstrata.functions.expressions import ColumnOrName, by_keyword, mapped
 from wellstrata.functions.text import SPACE, abridge, clean_text, empty_as_null, nfkc, strip
 from wellstrata.sources.schemas import LINE_NO
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, PUBLIC
 
 SUMMARY_LENGTH = 200
@@ -60,11 +60,11 @@ def with_normal_fields(articles: DataFrame) -> DataFrame:
 
 def article_title_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise every article's title, and say whether enough of it remains to be usable."""
-    titles = read_table(spark, data_dir, "portal_articles").select(LINE_NO, clean_title("title").alias("title_clean"))
+    titles = read_spread(spark, data_dir, "portal_articles").select(LINE_NO, clean_title("title").alias("title_clean"))
     return titles.withColumn("usable", F.length("title_clean") >= MIN_TITLE_LENGTH)
 
 
 def article_field_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise the text, date, summary, type, category and status of every raw article."""
-    articles = with_normal_fields(with_clean_text(read_table(spark, data_dir, "portal_articles")))
+    articles = with_normal_fields(with_clean_text(read_spread(spark, data_dir, "portal_articles")))
     return articles.select(LINE_NO, "title", "content_type", "category", "publish_date", "source", "summary", "status")

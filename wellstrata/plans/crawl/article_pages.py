@@ -17,7 +17,7 @@ from wellstrata.functions.markup import descendants, element_text, elements_name
 from wellstrata.functions.text import NOT_SPACE, SPACE, abridge, clean_text, cut, nfkc, or_empty, strip
 from wellstrata.plans.articles.fields import SUMMARY_LENGTH
 from wellstrata.plans.crawl.pages import current_pages, of_kind
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 
 # Where the content management systems of public-health sites put each value, best first.
 DATE_META_NAMES = ("firstpublishedtime", "lastmodifiedtime", "publishdate", "PubDate")
@@ -126,7 +126,7 @@ def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _article_pages(spark: SparkSession, data_dir: str, found: Column, selectors: Sequence[str]) -> DataFrame:
-    pages = read_table(spark, data_dir, "crawled_pages")
+    pages = read_spread(spark, data_dir, "crawled_pages")
     return current_pages(pages, of_kind("article"), found.alias("found"), selectors=selectors)
 
 

@@ -17,7 +17,7 @@ from wellstrata.sources.schemas import RAW_COLUMNS
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_json
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_TYPES
 
 
@@ -64,7 +64,7 @@ def article_crawl_extract(spark: SparkSession, data_dir: str, output_dir: str |
     Writes `portal_articles.csv` (the input of `article_clean`) and `site_report`.
     """
     folder = output_folder(spark, output_dir, "crawl")
-    pages = read_table(spark, data_dir, "crawled_pages")
+    pages = read_spread(spark, data_dir, "crawled_pages")
     articles = materialize(extract_articles(pages), "crawled-articles")
     constants = {"content_id": "", "content": "", "status": "published", **CRAWLED_CONSTANTS}
     raw = articles.withColumns({name: F.lit(value) for name, value in constants.items()})
@@ -78,7 +78,7 @@ def article_crawl_extract(spark: SparkSession, data_dir: str, output_dir: str |
 
 def crawl_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per site its fetches, failures, extracted articles and the share of them with a date."""
-    pages = read_table(spark, data_dir, "crawled_pages")
+    pages = read_spread(spark, data_dir, "crawled_pages")
     publish_date = article_pages.publish_date()["value"].alias("publish_date")
     dates = current_pages(pages, of_kind("article"), publish_date, selectors=article_pages.DATE_SELECTORS)
     return site_report(pages, _titled_links(pages).join(dates, "url", "left"))

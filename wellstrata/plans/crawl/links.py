@@ -15,7 +15,7 @@ from wellstrata.operators.ranking import number_within_groups
 from wellstrata.operators.reachability import NODES_PER_BLOCK, hop_counts
 from wellstrata.plans.crawl.pages import current_pages, of_kind
 from wellstrata.sources.scratch import materialize
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 
 # What the path of an article contains, and what marks a link as a script, a mail address or a translation.
 ARTICLE_PATH_MARKS = (".htm", "content_")
@@ -50,7 +50,7 @@ def article_links(pages: DataFrame) -> DataFrame:
 
 def page_article_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract from list pages the absolute links that lead to articles, each at its first sighting."""
-    links = article_links(read_table(spark, data_dir, "crawled_pages"))
+    links = article_links(read_spread(spark, data_dir, "crawled_pages"))
     return links.select("site", "link_url", "anchor_text", "list_fetch_id", "content_type")
 
 
@@ -61,7 +61,7 @@ def crawl_link_depth(spark: SparkSession, data_dir: str, pages_per_block: int =
     `hop_counts`. Most sites fit into one block and are done in one pass, however deep they are.
     """
     hrefs = F.array_distinct(F.array_compact(F.transform("page.elements", lambda a: a["attributes"]["href"])))
-    pages, kinds = read_table(spark, data_dir, "crawled_pages"), of_kind("home", "list", "article")
+    pages, kinds = read_spread(spark, data_dir, "crawled_pages"), of_kind("home", "list", "article")
     current = current_pages(pages, kinds, "site", "page_kind", hrefs.alias("hrefs"), selectors=["a"])
     nodes = materialize(number_within_groups(current, ["site"], ["url"], "node"), "site-pages")
 

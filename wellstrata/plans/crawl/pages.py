@@ -12,7 +12,7 @@ from wellstrata.functions.expressions import ColumnOrName, bind
 from wellstrata.functions.markup import descendants, element_text, elements_named, outline, text_outside
 from wellstrata.functions.text import squeeze
 from wellstrata.operators.dedup import keep_last
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 
 # Wording by which a page shows that its data is gated: "log in" and "apply for data".
 LOGIN_TEXT = "登录"
@@ -65,7 +65,7 @@ def table_width(cells: ColumnOrName) -> Column:
 
 def page_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each HTML page to its visible text: length, excerpt, years mentioned and signs of a login gate."""
-    return describe_text(read_table(spark, data_dir, "crawled_pages"), ~of_kind("notice"))
+    return describe_text(read_spread(spark, data_dir, "crawled_pages"), ~of_kind("notice"))
 
 
 def page_leaf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def page_leaf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     leaves = F.filter(elements_named(page["elements"], "table"), lambda t: F.size(inside(t, "table")) == 0)
     tables = F.filter(F.transform(leaves, matrix), lambda m: (F.size(m) >= 2) & (table_width(m) >= 2))
 
-    pages = read_table(spark, data_dir, "crawled_pages")
+    pages = read_spread(spark, data_dir, "crawled_pages")
     current = current_pages(pages, of_kind("dataset"), tables.alias("tables"), selectors=["table tr", "th", "td"])
     return current.select("url", F.posexplode("tables").alias("index", "cells")).select(
         "url",

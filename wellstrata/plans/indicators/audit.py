@@ -14,7 +14,7 @@ from wellstrata.plans.indicators.publishing import LoadStatus, write_status
 from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.scratch import materialize_counted, output_folder
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread, read_table
 from wellstrata.vocabulary import DEFAULT_RUN_DATE
 
 
@@ -42,7 +42,7 @@ def dataset_page_audit(
     records and an indicator dataset in the same folder stays as it is.
     """
     folder = output_folder(spark, output_dir, "page-audit")
-    audit = audit_catalog(read_table(spark, data_dir, "data_resource"), read_table(spark, data_dir, "crawled_pages"))
+    audit = audit_catalog(read_table(spark, data_dir, "data_resource"), read_spread(spark, data_dir, "crawled_pages"))
     audited, counts = materialize_counted(audit, "audit", failed=F.count_if(F.col("page_status") == "fetch_failed"))
     save_csv(audited.withColumn("checked_date", F.lit(run_date)), join_path(folder, "dataset_catalog"))
     write_status(spark, folder, LoadStatus("public_metadata_only", counts["rows"], counts["failed"], 0), run_date)

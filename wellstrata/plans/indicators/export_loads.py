@@ -20,7 +20,7 @@ from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.schemas import EXPORT_DEFAULTS, RAW_COLUMNS
 from wellstrata.sources.scratch import materialize, materialize_counted, output_folder
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_table
+from wellstrata.sources.tables import literal_table, read_spread
 from wellstrata.vocabulary import DEFAULT_RUN_DATE
 
 MANIFEST_COLUMNS = ("file_name", "indicator_name", "unit")
@@ -103,7 +103,7 @@ def export_manifest_normalize(
 
     Writes `health_statistics.csv` (the warehouse input), `skipped_inputs` and `load_status`.
     """
-    files = read_table(spark, data_dir, "export_files", ["file_id", "content", "in_manifest", *MANIFEST_COLUMNS])
+    files = read_spread(spark, data_dir, "export_files", ["file_id", "content", "in_manifest", *MANIFEST_COLUMNS])
     load = load_exports(manifest_files(files), run_date)
     return _publish(spark, load, output_dir, run_date, replace_dataset=True)
 
@@ -115,14 +115,14 @@ def export_folder_normalize(
 
     Writes the same outputs as `export_manifest_normalize`, but keeps the earlier dataset if nothing was read.
     """
-    files = read_table(spark, data_dir, "export_files", ["file_id", "file_name", "content"])
+    files = read_spread(spark, data_dir, "export_files", ["file_id", "file_name", "content"])
     load = load_exports(folder_files(files), run_date)
     return _publish(spark, load, output_dir, run_date, replace_dataset=load.outcome.records > 0)
 
 
 def export_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the manifest load and the folder load without publishing them, and give the status row of each."""
-    files = read_table(spark, data_dir, "export_files")
+    files = read_spread(spark, data_dir, "export_files")
     modes = {"manifest": manifest_files(files), "folder": folder_files(files)}
     loads = run_together(spark, *(partial(load_exports, chosen, DEFAULT_RUN_DATE) for chosen in modes.values()))
     outcomes = {mode: load.outcome for mode, load in zip(modes, loads)}

@@ -18,7 +18,7 @@ from wellstrata.functions.dates import first_year, heading_year
 from wellstrata.functions.expressions import first_match, first_where
 from wellstrata.functions.numbers import to_figure
 from wellstrata.functions.text import empty_as_null, strip, without_spaces
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import NATIONWIDE
 
 ENCODINGS = ("utf-8", "gb18030")
@@ -71,7 +71,7 @@ def read_blocks(files: DataFrame) -> DataFrame:
 
 def unpivot_records(blocks: DataFrame, *carried: str) -> DataFrame:
     """One row per record and year that has a figure. Of several columns for a year, the last figure counts."""
-    rows = blocks.where(F.col("layout") != "unusable").select("*", F.posexplode("records").alias("index", "cells"))
+    rows = blocks.select("*", F.posexplode("records").alias("index", "cells"))
 
     def cell(role: str) -> Column:
         return F.get("cells", f"{role}_at")
@@ -103,7 +103,7 @@ def unpivot_records(blocks: DataFrame, *carried: str) -> DataFrame:
 
 def export_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each export's encoding, layout and column roles, and count its records."""
-    blocks = read_blocks(read_table(spark, data_dir, "export_files").select("file_id", "content"))
+    blocks = read_blocks(read_spread(spark, data_dir, "export_files").select("file_id", "content"))
     roles = ("year", "region", "indicator", "value", "unit")
     return blocks.groupBy(
         "file_id",
@@ -116,7 +116,7 @@ def export_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_records_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn wide and long indicator exports with differing headers into one record per row and year."""
-    return unpivot_records(read_blocks(read_table(spark, data_dir, "export_files").select("file_id", "content")))
+    return unpivot_records(read_blocks(read_spread(spark, data_dir, "export_files").select("file_id", "content")))
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.scratch import materialize, materialize_counted, output_folder
 from wellstrata.sources.sinks import counting
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import DEFAULT_RUN_DATE, NATIONWIDE
 
 REPORT_SCHEMA = "dataset string, result string, tables array<array<array<string>>>"
@@ -102,7 +102,7 @@ def indicator_records(reports: DataFrame, run_date: date) -> DataFrame:
 
 def report_table_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the year-by-category table among the tables of each saved report, and locate its header."""
-    reports = read_reports(read_table(spark, data_dir, "source_documents")).where(F.col("table").isNotNull())
+    reports = read_reports(read_spread(spark, data_dir, "source_documents")).where(F.col("table").isNotNull())
     years = F.col("table.header.year_columns.year").alias("years")
     position = ("table.table_index", "table.header.header_index", "table.header.category_column")
     return reports.select("document_id", *position, years).distinct()
@@ -116,7 +116,7 @@ def report_tables_reparse(
     Writes `health_statistics.csv`, unless no record was read, along with `skipped_inputs` and `load_status`.
     """
     folder = output_folder(spark, output_dir, "indicator-reports")
-    reports = materialize(read_reports(read_table(spark, data_dir, "source_documents")), "report-tables")
+    reports = materialize(read_reports(read_spread(spark, data_dir, "source_documents")), "report-tables")
     faults = [(F.isnull("table"), "no_data_table"), (~or_empty("dataset").isin(*DATASET_INDICATORS), "unknown_dataset")]
     verdicts = reports.select("document_id", first_match(faults).alias("reason")).distinct()
 

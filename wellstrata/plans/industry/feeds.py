@@ -14,7 +14,7 @@ from wellstrata.functions.documents import parse_object
 from wellstrata.functions.expressions import bind, first_match
 from wellstrata.functions.text import if_empty, join_non_empty, nfkc, or_empty, squeeze
 from wellstrata.functions.urls import percent_encode
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import DEFAULT_RUN_DATE, DEVICES, DRUG_MANUFACTURING, DRUG_RESEARCH, NOT_PUBLIC
 
 REGISTRY_URL = "https://registry.example/"
@@ -173,7 +173,7 @@ def delivered_records(
     spark: SparkSession, data_dir: str, run_date: date, feeds: Sequence[str] = tuple(FEEDS)
 ) -> DataFrame:
     """The product records of every delivery. Repeats are left to the caller, who can drop them narrower."""
-    return one_row_per_record(read_documents(read_table(spark, data_dir, "source_documents"), feeds, run_date))
+    return one_row_per_record(read_documents(read_spread(spark, data_dir, "source_documents"), feeds, run_date))
 
 
 def device_records_flatten(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

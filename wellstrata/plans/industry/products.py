@@ -23,7 +23,7 @@ from wellstrata.sources.schemas import RAW_COLUMNS
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_json, write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_table
+from wellstrata.sources.tables import literal_table, read_spread, read_table
 from wellstrata.vocabulary import DEFAULT_RUN_DATE, INDUSTRY_TYPES, NOT_PUBLIC
 
 PRODUCT_COLUMNS = RAW_COLUMNS["health_industry"]
@@ -85,7 +85,7 @@ def industry_collect_and_clean(
     `industry_report.json`.
     """
     folder = output_folder(spark, output_dir, "industry")
-    parsed = read_documents(read_table(spark, data_dir, "source_documents"), list(FEEDS), run_date)
+    parsed = read_documents(read_spread(spark, data_dir, "source_documents"), list(FEEDS), run_date)
     documents = materialize(parsed, "registry-documents")
     records = materialize(one_row_per_record(documents).distinct(), "product-records")
     products = materialize(clean_products(records), "products")

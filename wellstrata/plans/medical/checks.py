@@ -18,7 +18,7 @@ from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_table
+from wellstrata.sources.tables import literal_table, read_spread, read_table
 
 IDENTITY = ("record_id", "year", "province")
 NULL_POLICIES = {"all": all_of, "any": any_of}
@@ -94,7 +94,7 @@ def province_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     `coverage` is `covered` if a known province has a sound snapshot, `only_faulty` if all its snapshots have a
     problem, `missing` if it has none, and `unknown` for a snapshot of a province that the dataset lacks.
     """
-    snapshots = read_snapshots(read_table(spark, data_dir, "source_documents")).where(~is_blank("province"))
+    snapshots = read_snapshots(read_spread(spark, data_dir, "source_documents")).where(~is_blank("province"))
     offered = snapshots.select("document_id", "province", F.isnull("problem").alias("sound")).distinct()
     counts = stack([read_cleaned(spark, data_dir, MEDICAL, []), offered]).groupBy("province").agg(
         F.count("year").alias("reported_years"),

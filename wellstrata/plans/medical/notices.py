@@ -17,7 +17,7 @@ from wellstrata.sources.csv_files import write_csv
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_json, write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import DEFAULT_RUN_DATE, UNCONFIRMED
 
 # The heading of the yearly list of re-accredited tertiary hospitals, and the two grades that close a record.
@@ -101,7 +101,7 @@ def check_notices(parsed: DataFrame) -> DataFrame:
 
 def hospital_notice_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each hospital notice for missing and repeated names, and list its regions."""
-    return check_notices(parse_notices(read_table(spark, data_dir, "crawled_pages")))
+    return check_notices(parse_notices(read_spread(spark, data_dir, "crawled_pages")))
 
 
 def hospital_notice_parse(
@@ -118,7 +118,7 @@ def hospital_notice_parse(
     Writes `hospitals.csv`, `rejected_notices` and `notice_report.json`; returns the records of all notices.
     """
     folder = output_folder(spark, output_dir, "hospital-notices")
-    parsed = parse_notices(read_table(spark, data_dir, "crawled_pages"))
+    parsed = parse_notices(read_spread(spark, data_dir, "crawled_pages"))
     if name_corrections is not None:
         parsed = with_corrected_names(parsed, name_corrections)
     if region_ranges is not None:

@@ -19,7 +19,7 @@ from wellstrata.sources.schemas import MEDICAL_COUNTS, MEDICAL_RATES
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import DEFAULT_RUN_DATE, UNCONFIRMED
 
 SNAPSHOT_SCHEMA = "province string, province_code string, headers array<string>, rows array<array<string>>"
@@ -136,7 +136,7 @@ def check_records(records: DataFrame) -> dict:
 
 def province_snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each saved province table why it cannot be loaded, if so, and which metrics it lacks."""
-    return read_snapshots(read_table(spark, data_dir, "source_documents")).select(*_VERDICT_COLUMNS).distinct()
+    return read_snapshots(read_spread(spark, data_dir, "source_documents")).select(*_VERDICT_COLUMNS).distinct()
 
 
 def province_snapshot_normalize(
@@ -151,7 +151,7 @@ def province_snapshot_normalize(
     Writes `medical_resources.csv` (the warehouse input), `rejected_snapshots` and `snapshot_report.json`.
     """
     folder = output_folder(spark, output_dir, "province-snapshots")
-    snapshots = materialize(read_snapshots(read_table(spark, data_dir, "source_documents")), "snapshots")
+    snapshots = materialize(read_snapshots(read_spread(spark, data_dir, "source_documents")), "snapshots")
     records = materialize(yearly_records(snapshots), "province-years")
 
     def printed(name: str) -> Column:

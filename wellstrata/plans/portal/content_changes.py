@@ -23,7 +23,7 @@ from wellstrata.sources.scratch import materialize
 from wellstrata.sources.sinks import Counts, counting, write_json
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.stored_table import StoredTable
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_DRAFT, CONTENT_PUBLISHED, CONTENT_TYPES, DEFAULT_RUN_DATE
 
 # How many characters the columns of the content table hold.
@@ -94,7 +94,7 @@ def content_bulk_import(
     Beside the table's change reports, `_reports/published_per_type` counts what is online afterwards.
     """
     content = stored_copy(spark, data_dir, output_dir, "portal_content")
-    import_articles(content, read_table(spark, data_dir, "portal_articles"), run_date)
+    import_articles(content, read_spread(spark, data_dir, "portal_articles"), run_date)
     loaded = content.read()
     per_type = published(loaded).groupBy("content_type").count()
     write_json(per_type, join_path(content.folder, "_reports", "published_per_type"))
@@ -106,7 +106,7 @@ def content_upsert_by_url(
 ) -> DataFrame:
     """Merge the raw article file into the stored content table by address, and return the table."""
     content = stored_copy(spark, data_dir, output_dir, "portal_content")
-    merge_articles(content, read_table(spark, data_dir, "portal_articles"), run_date)
+    merge_articles(content, read_spread(spark, data_dir, "portal_articles"), run_date)
     return content.read().select("content_id", "content_type", "title", "summary", "source_url", "status", "views")
 
 

@@ -16,7 +16,7 @@ from wellstrata.operators.reshape import stack
 from wellstrata.plans.warehouse.datasets import DATASETS
 from wellstrata.session import run_together
 from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS
-from wellstrata.sources.tables import literal_table, read_table
+from wellstrata.sources.tables import literal_table, read_spread, read_table
 from wellstrata.vocabulary import NOT_PUBLIC, UNCONFIRMED
 
 # What publishers write instead of leaving a cell empty.
@@ -42,13 +42,15 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the narrowest type that all values of each raw column fit, and count the values that fit each type."""
+    # Numbers and dates start with a space, sign, point or digit, so one comparison spares most text the patterns.
+    promising = F.col("value") < ":"
     counts = _count_per_column(
         spark,
         _cells(spark, data_dir),
         value_count=F.col("value") != "",
-        integer_count=to_integer("value").isNotNull(),
-        number_count=to_number("value").isNotNull(),
-        date_count=to_date("value").isNotNull(),
+        integer_count=promising & to_integer("value").isNotNull(),
+        number_count=promising & to_number("value").isNotNull(),
+        date_count=promising & to_date("value").isNotNull(),
     )
     values = F.col("value_count")
     types = {"bigint": "integer_count", "double": "number_count", "date": "date_count"}
@@ -59,8 +61,8 @@ def column_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the natural keys that repeat in the raw datasets. A `version_count` of 1 means plain copies."""
 
-    def repeated_keys(name: str, raw: DataFrame) -> DataFrame:
-        key = DATASETS[name].key
+    def repeated_keys(name: str) -> DataFrame:
+        raw, key = read_table(spark, data_dir, name), DATASETS[name].key
         content = (F.sha2(c, 256) if c in _LONG_TEXT else F.col(c) for c in RAW_COLUMNS[name] if c not in key)
         groups = raw.where(all_of(F.col(column) != "" for column in key)).groupBy(*key).agg(
             F.min(LINE_NO).alias("first_line_no"),
@@ -71,19 +73,21 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "first_line_no", F.array(*key).alias("key_values"), "row_count", "version_count"
         )
 
-    return _over_datasets(spark, data_dir, repeated_keys)
+    return _over_datasets(spark, repeated_keys)
 
 
-def _over_datasets(spark: SparkSession, data_dir: str, derive: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-    def labelled(name: str) -> DataFrame:
-        return derive(name, read_table(spark, data_dir, name)).select(F.lit(name).alias("dataset"), "*")
-
-    return stack(run_together(spark, *(partial(labelled, name) for name in RAW_COLUMNS)))
+def _over_datasets(spark: SparkSession, derive: Callable[[str], DataFrame]) -> DataFrame:
+    parts = run_together(spark, *(partial(derive, name) for name in RAW_COLUMNS))
+    return stack(part.select(F.lit(name).alias("dataset"), "*") for name, part in zip(RAW_COLUMNS, parts))
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell. The rows are counted in the task that makes them and never reach a shuffle."""
-    return _over_datasets(spark, data_dir, lambda name, raw: raw.unpivot([], RAW_COLUMNS[name], "column_name", "value"))
+
+    def cells_of(name: str) -> DataFrame:
+        return read_spread(spark, data_dir, name).unpivot([], RAW_COLUMNS[name], "column_name", "value")
+
+    return _over_datasets(spark, cells_of)
 
 
 def _count_per_column(spark: SparkSession, cells: DataFrame, **conditions: Column) -> DataFrame:

@@ -16,39 +16,36 @@ from wellstrata.sources.csv_files import write_csv
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import Counts, write_json, write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread, read_table
 
 MONTH_KEY = ("record_date", "region")
 MONTHLY_COLUMNS = (*MONTH_KEY, *WEATHER_MEASURES, "hours")
+# Precipitation adds up over a month; the other measures are averaged.
+SUMMED_MEASURES = ("precipitation",)
+# Of two readings for one time, the one that is greater in this order counts.
 RECENCY = ("retrieved_at", "response_id", "position")
 
 _PUBLISHED_DECIMALS = {"temperature": 1, "humidity": 1, "precipitation": 1, "wind_speed": 2}
 _MANIFEST_FIELDS = "response_id bigint, region string, representative_station string, retrieved_at string"
 
 
-def timed_readings(responses: DataFrame) -> DataFrame:
-    """The readings with a real time, along with what decides between two readings of one hour."""
-    return readings(usable(responses), "region", "retrieved_at").where(F.col("record_time").isNotNull())
+def latest_readings(responses: DataFrame) -> DataFrame:
+    """Per region and real time the reading retrieved last, with the number of its `versions`.
 
-
-def latest_readings(candidates: DataFrame) -> DataFrame:
-    """Per region and time the reading retrieved last. The key includes the time, so a busy region spreads."""
-    return keep_last(candidates, ["region", "record_time"], RECENCY, versions=F.count("*"))
+    The key includes the time, so a busy region spreads over all tasks. Readings without a real time are
+    dropped by their count afterwards; a filter beforehand would parse every time twice.
+    """
+    candidates = readings(usable(responses), "region", "retrieved_at")
+    latest = keep_last(candidates, ["region", "record_time"], RECENCY, versions=F.count("record_time"))
+    return latest.where(F.col("versions") > 0)
 
 
-def monthly_figures(latest: DataFrame, *further: Column) -> DataFrame:
-    """`MONTHLY_COLUMNS` and any `further` aggregates. Precipitation is a sum, the other measures are means."""
-    return latest.groupBy(month_label("record_time").alias("record_date"), "region").agg(
-        *((F.sum if name == "precipitation" else F.avg)(name).alias(name) for name in WEATHER_MEASURES),
+def monthly_figures(responses: DataFrame) -> DataFrame:
+    """`MONTHLY_COLUMNS`, followed by the counts that `region_quality` adds up."""
+    months = latest_readings(responses).groupBy(month_label("record_time").alias("record_date"), "region")
+    return months.agg(
+        *((F.sum if name in SUMMED_MEASURES else F.avg)(name).alias(name) for name in WEATHER_MEASURES),
         F.count("*").alias("hours"),
-        *further,
-    )
-
-
-def audited_months(responses: DataFrame) -> DataFrame:
-    """The monthly figures with the counts that `region_quality` adds up."""
-    return monthly_figures(
-        latest_readings(timed_readings(responses)),
         *(F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in WEATHER_MEASURES),
         F.count_if(F.col("versions") > 1).alias("duplicate_keys"),
     )
@@ -67,7 +64,7 @@ def region_quality(monthly: DataFrame) -> DataFrame:
 
 def weather_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: hourly rows in, monthly rows out, missing values and implausible months."""
-    return region_quality(audited_months(read_table(spark, data_dir, "weather_responses"))).drop("duplicate_keys")
+    return region_quality(monthly_figures(read_spread(spark, data_dir, "weather_responses"))).drop("duplicate_keys")
 
 
 def weather_monthly_rollup(
@@ -102,7 +99,7 @@ def weather_monthly_rollup(
 
 
 def _publish_months(responses: DataFrame, folder: str, source: str) -> tuple[DataFrame, Counts]:
-    monthly = materialize(audited_months(responses), "months")
+    monthly = materialize(monthly_figures(responses), "months")
     published = monthly.select(
         *MONTH_KEY,
         *(F.bround(name, decimals).alias(name) for name, decimals in _PUBLISHED_DECIMALS.items()),

@@ -14,7 +14,7 @@ from wellstrata.plans.warehouse.datasets import WEATHER
 from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_table
+from wellstrata.sources.tables import read_spread
 
 # Degrees Celsius, percent, millimetres and metres per second. The bounds themselves are plausible.
 PLAUSIBLE_RANGES = {
@@ -44,7 +44,7 @@ def weather_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     One pass writes each record to either `weather_records/verdict=rejected` or `.../verdict=valid`.
     """
     folder = join_path(output_folder(spark, output_dir, "weather-quarantine"), "weather_records")
-    records = read_table(spark, data_dir, WEATHER.name)
+    records = read_spread(spark, data_dir, WEATHER.name)
     checked = with_violations(records.withColumns({name: empty_as_null(name) for name in WEATHER.columns}))
     judged = checked.withColumn("verdict", F.when(F.size("violations") > 0, "rejected").otherwise("valid"))
     judged.write.partitionBy("verdict").parquet(folder, mode="overwrite")

@@ -31,9 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(target))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file, or None for a folder."""
     files, target = _locate(spark, path)
-    return files.getContentSummary(target).getLength()
+    status = files.getFileStatus(target)
+    return status.getLen() if status.isFile() else None
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:

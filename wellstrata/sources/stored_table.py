@@ -13,9 +13,6 @@ one are history, kept for the owner's retention policy. There must be one writer
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,13 +22,10 @@ _FULL, _ADDED = "full", "added"
 
 
 class StoredTable:
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self._partition_by = list(partition_by)
 
     @classmethod
     def starting_from(cls, rows: DataFrame, folder: str) -> StoredTable:
@@ -49,28 +43,29 @@ class StoredTable:
         """The rows after the last finished change, or after the given one."""
         commits = [commit for commit in self._commits() if version is None or commit[0] <= version]
         start = max((index for index, (_, kind) in enumerate(commits) if kind == _FULL), default=0)
-        reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(self._path(*commit)) for commit in commits[start:]] or [reader.parquet()]
-        return reduce(DataFrame.unionByName, parts).select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*(self._path(*commit) for commit in commits[start:]))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Make `rows` the whole table. They may be derived from `read()`. See `append` for `version`."""
+        return self._commit(rows, _FULL, version)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the whole table. They may be derived from `read()`."""
-        self._commit(rows, _FULL, version)
+    def append(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Add `rows` without rewriting what is stored.
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add `rows` without rewriting what is stored."""
-        self._commit(rows, _ADDED, version)
+        A caller that numbers its changes may replay them: one whose `version` has been reached is skipped,
+        and False is returned.
+        """
+        return self._commit(rows, _ADDED, version)
 
-    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        """A change with a `version` that is already stored is skipped, so replaying it is harmless."""
+    def _commit(self, rows: DataFrame, kind: str, version: int | None) -> bool:
         last = self.version()
         if version is None:
             version = 0 if last is None else last + 1
         elif last is not None and version <= last:
-            return
-        writer = rows.select(self.schema.names).write.partitionBy(self._partition_by)
-        writer.parquet(self._path(version, kind), mode="overwrite")
+            return False
+        rows.select(self.schema.names).write.parquet(self._path(version, kind), mode="overwrite")
         storage.write_small_file(self.spark, self._path(version, kind, "_commits"), "")
+        return True
 
     def _commits(self) -> list[tuple[int, str]]:
         markers = storage.list_names(self.spark, storage.join_path(self.folder, "_commits"))

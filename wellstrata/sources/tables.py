@@ -21,6 +21,8 @@ from wellstrata.sources.csv_files import read_csv, read_text_csv, save_csv, text
 from wellstrata.sources.export_folder import read_export_folder
 from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, TABLES, InputError, require_columns
 
+_LEAST_BYTES_PER_TASK = 256 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None) -> DataFrame:
     """An input table with its declared columns and types, bound by name.
@@ -31,6 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Collecti
     return _as_declared(read_as_delivered(spark, data_dir, name), name, required)
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None) -> DataFrame:
+    """Like `read_table`, for jobs whose work per row far outweighs reading it.
+
+    A table delivered as a single file often cannot be split, which would leave all that work to one task. Its
+    rows are dealt out first. A folder of files, as any large table is, is read without a shuffle.
+    """
+    return _dealt_out(read_table(spark, data_dir, name, required), table_path(spark, data_dir, name))
+
+
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with whatever columns its files have."""
     path = table_path(spark, data_dir, name)
@@ -58,7 +69,7 @@ def land_as_csv(
     if path.endswith(".csv"):
         return path, delivered
     folder = storage.join_path(raw_dir, name)
-    save_csv(delivered, folder)
+    save_csv(_dealt_out(delivered, path), folder)
     return folder, read_csv(spark, folder, text_schema(delivered.columns))
 
 
@@ -71,6 +82,14 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     raise InputError(f"Input {name} not found: expected {' or '.join(candidates)}")
 
 
+def tasks_for_file(spark: SparkSession, path: str, portions: int = 1) -> int | None:
+    """How many tasks one of `portions` equal parts of a file can keep busy; None for a folder."""
+    size = storage.file_size(spark, path)
+    if size is None:
+        return None
+    return max(1, min(size // (portions * _LEAST_BYTES_PER_TASK), spark.sparkContext.defaultParallelism))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of settings or counts as a table. Passed as Arrow, they live in the plan with a known size."""
     declared = StructType.fromDDL(schema)
@@ -78,6 +97,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    tasks = tasks_for_file(rows.sparkSession, path)
+    return rows if tasks in (None, 1) else rows.repartition(tasks)
+
+
 def _as_declared(delivered: DataFrame, name: str, required: Collection[str] | None) -> DataFrame:
     declared = TABLES[name]
     require_columns(delivered.columns, RAW_COLUMNS.get(name, declared) if required is None else required, name)

@@ -9,12 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wellstrata.sources import storage
 from wellstrata.sources.schemas import TABLES
-from wellstrata.sources.tables import read_table, table_path
+from wellstrata.sources.tables import read_table, table_path, tasks_for_file
 
 DEFAULT_BATCHES = 3
 
-_SMALLEST_FILE_BYTES = 2**20
-
 
 def table_as_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> DataFrame:
     """The input table as a file stream of about `batches` micro-batches, under its declared schema.
@@ -28,8 +26,7 @@ def table_as_stream(spark: SparkSession, data_dir: str, name: str, folder: str,
         path = split
     elif path.endswith(".csv") or _file_count(spark, path) < max(batches, 2):
         rows = read_table(spark, data_dir, name)
-        affordable = storage.size_in_bytes(spark, path) // (batches * _SMALLEST_FILE_BYTES)
-        files_per_batch = max(1, min(affordable, spark.sparkContext.defaultParallelism))
+        files_per_batch = tasks_for_file(spark, path, batches) or spark.sparkContext.defaultParallelism
         rows.repartitionByRange(batches * files_per_batch, rows.columns[0]).write.parquet(split, mode="overwrite")
         storage.write_small_file(spark, split_done, "")
         path = split

@@ -40,9 +40,9 @@ def track_articles(articles: DataFrame, folder: str) -> DataStreamWriter:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = cleaned_rows(batch, ARTICLES, ["publish_date", "content_type", "source", LINE_NO])
         arrived = arrived.withColumn("publish_month", month_label("publish_date")).drop("publish_date")
-        counted = ledger.read_matching(arrived.select("content_id")).where("counts")
-        ledger.upsert(_ledger_changes(counted, arrived).sortWithinPartitions(*_GROUP), batch_id)
-        recounted = ledger.read_touched(batch_id, *_GROUP).groupBy(*_GROUP).agg(
+        counted = ledger.read_before(batch_id, arrived.select("content_id")).where("counts")
+        revised = ledger.revise(_ledger_changes(counted, arrived), batch_id)
+        recounted = revised.groupBy(*_GROUP).agg(
             F.count_if("counts").alias("article_total"),
             F.count_distinct(F.when(F.col("counts"), F.col("source"))).alias("source_count"),
         )
@@ -54,7 +54,7 @@ def track_articles(articles: DataFrame, folder: str) -> DataStreamWriter:
 def stream_article_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream the raw articles through `track_articles`, resuming where it stopped; return the monthly counts."""
+    """Keep monthly article counts per type current while articles arrive; resumes where it stopped."""
     folder = output_folder(spark, output_dir, "article-stream")
     catch_up(track_articles(table_as_stream(spark, data_dir, ARTICLES.name, folder, batches), folder))
     return article_months(spark, folder)

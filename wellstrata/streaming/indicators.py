@@ -34,7 +34,7 @@ def track_indicators(records: DataFrame, folder: str) -> DataStreamWriter:
 def stream_indicator_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream the raw indicators through `track_indicators`, resuming where it stopped; return current values."""
+    """Keep the last delivered value of every indicator current while records arrive; resumes where it stopped."""
     folder = output_folder(spark, output_dir, "indicator-stream")
     catch_up(track_indicators(table_as_stream(spark, data_dir, INDICATORS.name, folder, batches), folder))
     return current_indicators(spark, folder).read()

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellstrata.operators.dedup import keep_last
 from wellstrata.sources.stored_table import StoredTable
 
-BATCH_ID = "batch_id"
+_BATCH_ID = "batch_id"
 
 
 class UpsertTable:
     """A batch writes only its own rows; readers pick each key's winner, and now and then the table is compacted.
 
-    The winner is the greatest row by `precedence`, then the one of the latest batch. A batch is stored under
-    its id, so one that Spark replays after a restart changes nothing.
+    The winner is the greatest row by `precedence`, then the one of the latest batch. Batch n is stored as
+    version 2n and a compaction after it as 2n + 1, so a batch that Spark replays after a restart changes nothing.
     """
 
     def __init__(
@@ -28,44 +28,42 @@ class UpsertTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         compact_every: int = 20,
     ) -> None:
-        self._stored = StoredTable(spark, folder, StructType.fromDDL(f"{schema}, {BATCH_ID} bigint"), partition_by)
+        self._stored = StoredTable(spark, folder, StructType.fromDDL(f"{schema}, {_BATCH_ID} bigint"))
         self._keys = list(keys)
-        self._precedence = [*precedence, BATCH_ID]
+        self._precedence = [*precedence, _BATCH_ID]
         self._compact_every = compact_every
 
+    def read(self) -> DataFrame:
+        return self._current(self._stored.read())
+
+    def read_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows that were current before a batch and match a row of `wanted`, whose columns are key columns."""
+        return self._current(self._stored.read(2 * batch_id - 1).join(wanted, wanted.columns, "left_semi"))
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
-        last = self._stored.version()
-        stamped = rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        if last is not None and batch_id <= last:
-            # A stateful operator upstream commits its state only if the replayed batch is consumed.
+        if not self._stored.append(rows.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")), 2 * batch_id):
+            # A replayed batch must still be consumed, or a stateful operator upstream never commits its state.
             rows.write.format("noop").mode("append").save()
-        elif (batch_id + 1) % self._compact_every == 0:
-            entries = self._stored.read()
-            self._stored.replace(self._winners(entries.unionByName(stamped.select(entries.columns))), batch_id)
-        else:
-            self._stored.append(stamped, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._winners(self._stored.read()).drop(BATCH_ID)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, whose columns are part of the key."""
-        return self._winners(self._stored.read().join(wanted, wanted.columns, "left_semi")).drop(BATCH_ID)
+        if (batch_id + 1) % self._compact_every == 0:
+            self._stored.replace(keep_last(self._stored.read(), self._keys, self._precedence), 2 * batch_id + 1)
 
-    def read_touched(self, batch_id: int, period: str, *within: str) -> DataFrame:
-        """All current rows of the groups `(period, *within)` that a batch wrote to.
+    def revise(self, rows: DataFrame, batch_id: int, *within: str) -> DataFrame:
+        """Upsert a batch and return all current rows of the groups that it touches, to aggregate them anew.
 
-        The calendar bounds the number of periods, so they become a literal filter that skips the other files.
+        A group is a value of the first key, which must be a calendar period, and of the keys `within`. The
+        calendar bounds the number of periods, so they become a literal filter; as each file is sorted by
+        period, the scan skips the rest.
         """
-        entries = self._stored.read()
-        touched = entries.where(F.col(BATCH_ID) == batch_id).select(period, *within).distinct()
-        periods = [row[period] for row in touched.select(period).distinct().collect()]
-        candidates = entries.where(F.col(period).isin(periods)).join(touched, touched.columns, "left_semi")
-        return self._winners(candidates).drop(BATCH_ID)
+        period, seen = self._keys[0], Observation()
+        self.upsert(rows.sortWithinPartitions(period).observe(seen, F.collect_set(period).alias("periods")), batch_id)
+        entries = self._stored.read().where(F.col(period).isin(list(seen.get["periods"])))
+        if within:
+            touched = entries.where(F.col(_BATCH_ID) == batch_id).select(period, *within).distinct()
+            entries = entries.join(touched, touched.columns, "left_semi")
+        return self._current(entries)
 
-    def _winners(self, entries: DataFrame) -> DataFrame:
-        return keep_last(entries, self._keys, self._precedence)
+    def _current(self, entries: DataFrame) -> DataFrame:
+        return keep_last(entries, self._keys, self._precedence).drop(_BATCH_ID)

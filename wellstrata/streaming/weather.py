@@ -2,41 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wellstrata.functions.dates import month_label
 from wellstrata.plans.warehouse.datasets import WEATHER_MEASURES
-from wellstrata.plans.weather.monthly import MONTH_KEY, RECENCY, latest_readings, monthly_figures, timed_readings
+from wellstrata.plans.weather.monthly import MONTH_KEY, RECENCY, SUMMED_MEASURES, latest_readings
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.storage import join_path
 from wellstrata.streaming.arrivals import DEFAULT_BATCHES, batch_writer, catch_up, table_as_stream
 from wellstrata.streaming.upsert_table import UpsertTable
 
-_REGION_MONTH = "record_date string, region string, " + ", ".join(f"{name} double" for name in WEATHER_MEASURES)
-_READING = f"{_REGION_MONTH}, record_time timestamp_ntz, retrieved_at timestamp_ntz, response_id bigint, position int"
+_MEASURES = ", ".join(f"{name} double" for name in WEATHER_MEASURES)
+_MEASURED_HOURS = ", ".join(f"{name}_hours bigint" for name in WEATHER_MEASURES)
+_READING = f"""day string, region string, record_time timestamp_ntz, {_MEASURES},
+    retrieved_at timestamp_ntz, response_id bigint, position int"""
+_DAY = f"record_date string, day string, region string, {_MEASURES}, {_MEASURED_HOURS}, hours bigint"
+_MONTH = f"record_date string, region string, {_MEASURES}, hours bigint"
 
 
 def weather_months(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, join_path(folder, "weather_months"), f"{_REGION_MONTH}, hours bigint", MONTH_KEY)
+    return UpsertTable(spark, join_path(folder, "weather_months"), _MONTH, MONTH_KEY)
 
 
 def track_weather(responses: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps `weather_months` up to date from a stream of responses.
 
-    Any hour may be revised at any time, so every reading must be kept. That is too much for a state store;
-    they go to a table partitioned by month, and a batch recomputes only the region-months that it touches.
+    Any hour may be revised at any time, so every reading must be kept. That is too much for a state store, and
+    they go to a table instead. A batch adds up anew only the days of the regions that it touches, and then
+    their months from the days. Nothing is ever subtracted, so no floating-point error builds up.
     """
     spark = responses.sparkSession
+    readings = UpsertTable(spark, join_path(folder, "readings"), _READING, ["day", "region", "record_time"], RECENCY)
+    days = UpsertTable(spark, join_path(folder, "weather_days"), _DAY, [*MONTH_KEY, "day"])
     months = weather_months(spark, folder)
-    readings = UpsertTable(
-        spark, join_path(folder, "readings"), _READING, [*MONTH_KEY, "record_time"], RECENCY, ["record_date"]
-    )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_readings(timed_readings(batch))
-        readings.upsert(latest.withColumn("record_date", month_label("record_time")), batch_id)
-        months.upsert(monthly_figures(readings.read_touched(batch_id, *MONTH_KEY)), batch_id)
+        arrived = latest_readings(batch).withColumn("day", F.to_date("record_time").cast("string"))
+        revised_days = _day_totals(readings.revise(arrived, batch_id, "region"))
+        months.upsert(_month_figures(days.revise(revised_days, batch_id, "region")), batch_id)
 
     return batch_writer(responses, folder, apply_batch)
 
@@ -44,7 +48,24 @@ def track_weather(responses: DataFrame, folder: str) -> DataStreamWriter:
 def stream_weather_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Stream the weather responses through `track_weather`, resuming where it stopped; return the months."""
+    """Keep monthly weather per region current while responses arrive; resumes where it stopped."""
     folder = output_folder(spark, output_dir, "weather-stream")
     catch_up(track_weather(table_as_stream(spark, data_dir, "weather_responses", folder, batches), folder))
     return weather_months(spark, folder).read()
+
+
+def _day_totals(readings: DataFrame) -> DataFrame:
+    totals = readings.groupBy("day", "region").agg(
+        *(F.sum(name).alias(name) for name in WEATHER_MEASURES),
+        *(F.count(name).alias(f"{name}_hours") for name in WEATHER_MEASURES),
+        F.count("*").alias("hours"),
+    )
+    return totals.withColumn("record_date", F.substring("day", 1, 7))
+
+
+def _month_figures(days: DataFrame) -> DataFrame:
+    def figure(name: str) -> Column:
+        return F.sum(name) if name in SUMMED_MEASURES else F.try_divide(F.sum(name), F.sum(f"{name}_hours"))
+
+    figures = (figure(name).alias(name) for name in WEATHER_MEASURES)
+    return days.groupBy(*MONTH_KEY).agg(*figures, F.sum("hours").alias("hours"))
