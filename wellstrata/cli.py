@@ -7,11 +7,15 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from wellstrata.jobs import JOBS, SUBJECTS
+from wellstrata.plans.portal.maintenance import ACTIONS, COLUMN_DEFAULTS, PortalTable, apply_change_list
 from wellstrata.session import build_session
 from wellstrata.sources.schemas import InputError
 from wellstrata.sources.scratch import remove_intermediates
@@ -23,23 +27,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "list":
         print(_job_list())
         return 0
-
-    job = JOBS[arguments.job]
     try:
-        options = _job_options(job, arguments)
+        command = _change if arguments.command == "change" else partial(_run, options=_job_options(arguments))
     except ValueError as error:
         parser.error(str(error))
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wellstrata").setLevel(logging.INFO)
-
-    spark = build_session(f"wellstrata {arguments.job}", arguments.master, dict(arguments.conf))
+    spark = build_session(f"wellstrata {arguments.name}", arguments.master, dict(arguments.conf))
     try:
-        result = job(spark, arguments.input, **options)
-        if arguments.save:
-            result.write.parquet(arguments.save)
-            result = spark.read.parquet(arguments.save)
-        if arguments.show:
-            result.show(arguments.show, truncate=40)
+        command(spark, arguments)
     except InputError as error:
         print(f"wellstrata: {error}", file=sys.stderr)
         return 1
@@ -48,21 +45,47 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _run(spark: SparkSession, arguments: argparse.Namespace, options: dict[str, Any]) -> None:
+    result = JOBS[arguments.name](spark, arguments.input, **options)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+        result = spark.read.parquet(arguments.save)
+    if arguments.show:
+        result.show(arguments.show, truncate=40)
+
+
+def _change(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = PortalTable(spark, arguments.name, arguments.input, arguments.output, arguments.run_date)
+    print(json.dumps(apply_change_list(table, arguments.action, arguments.list, arguments.key, arguments.protect)))
+
+
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"type": _name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument("--input", required=True, metavar="DIR", help="the folder with the input tables")
+    shared.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
+    shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    shared.add_argument("--conf", help="a Spark setting", **pairs)
+
     parser = argparse.ArgumentParser(prog="wellstrata", description="A layered public-health warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--input", required=True, metavar="DIR", help="the folder with the input tables")
+
+    run = commands.add_parser("run", parents=[shared], help="run one job")
+    run.add_argument("name", choices=JOBS, metavar="JOB")
     run.add_argument("--output", metavar="DIR", help="where a job that publishes files writes them")
-    run.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     run.add_argument("--save", metavar="DIR", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=10, metavar="ROWS", help="preview this many rows (default: 10)")
-    run.add_argument("--master", help="the Spark master, unless spark-submit names it")
-    pairs = {"type": _name_and_value, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     run.add_argument("--set", help="a further argument of the job, as JSON or plain text", **pairs)
-    run.add_argument("--conf", help="a Spark setting", **pairs)
+
+    change = commands.add_parser("change", parents=[shared], help="apply a CSV list to one of the portal's tables")
+    change.add_argument("name", choices=COLUMN_DEFAULTS)
+    change.add_argument("action", choices=ACTIONS)
+    change.add_argument("list", metavar="CSV", help="a list whose header names columns of the table")
+    change.add_argument("--output", required=True, metavar="DIR", help="where the changed table is kept")
+    repeatable = {"action": "append", "default": []}
+    change.add_argument("--key", metavar="COLUMN", help="what updates match on (default: the id)", **repeatable)
+    change.add_argument("--protect", type=int, metavar="ID", help="an id that is never deleted", **repeatable)
     return parser
 
 
@@ -73,23 +96,24 @@ def _job_list() -> str:
     return "\n".join(lines[1:])
 
 
-def _job_options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
-    accepted = list(inspect.signature(job).parameters)[2:]
+def _job_options(arguments: argparse.Namespace) -> dict[str, Any]:
+    job = arguments.name
+    accepted = list(inspect.signature(JOBS[job]).parameters)[2:]
     options = {name: _json_or_text(value) for name, value in arguments.set}
     if unknown := [name for name in options if name not in accepted]:
-        raise ValueError(f"{job.__name__} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
+        raise ValueError(f"{job} takes no {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
     if "output_dir" in accepted:
         if not arguments.output:
-            raise ValueError(f"{job.__name__} publishes files and needs --output")
+            raise ValueError(f"{job} publishes files and needs --output")
         options["output_dir"] = arguments.output
     elif arguments.output:
-        raise ValueError(f"{job.__name__} publishes no files; use --save to keep its result")
+        raise ValueError(f"{job} publishes no files; use --save to keep its result")
     if "run_date" in accepted:
         options["run_date"] = arguments.run_date
     return options
 
 
-def _summary(documented: Any) -> str:
+def _summary(documented: object) -> str:
     return inspect.getdoc(documented).splitlines()[0]
 
 

@@ -58,6 +58,11 @@ def years_mentioned(text: ColumnOrName) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(years)), ";")
 
 
+def month_start(moment: ColumnOrName) -> Column:
+    """The first day of the month of a date or local timestamp; cheaper to group by than `month_label`."""
+    return F.trunc(as_column(moment).cast("date"), "month")
+
+
 def month_label(day: ColumnOrName) -> Column:
     """`yyyy-MM` of a date or local timestamp."""
     return F.substring(as_column(day).cast("date").cast("string"), 1, 7)

@@ -10,6 +10,7 @@ from wellstrata.functions.expressions import ColumnOrName, as_column
 # Spelled as a property: the (?U) flag would also widen \d to non-ASCII digits.
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
+_CONTROL = r"\x00-\x1F\x7F"
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -48,9 +49,12 @@ def is_blank(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """One line of plain text: no tags, no control characters, single spaces. Null gives empty text."""
-    untagged = F.regexp_replace(or_empty(text), "<[^>]++>", "")
+    text = or_empty(text)
+    untagged = F.regexp_replace(text, "<[^>]++>", "")
     spaced = F.regexp_replace(untagged, SPACE + "+", " ")
-    return F.trim(F.regexp_replace(spaced, r"[\x00-\x1F\x7F]", ""))
+    cleaned = F.trim(F.regexp_replace(spaced, f"[{_CONTROL}]", ""))
+    # Most text is clean already, which one search shows at a fraction of the cost of three replacements.
+    return F.when(text.rlike(f"[<{_CONTROL}{SPACE}]"), cleaned).otherwise(text)
 
 
 def nfkc(text: ColumnOrName) -> Column:

@@ -7,9 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from wellstrata import streaming
-from wellstrata.plans import articles, charts, crawl, indicators, industry, medical, portal, quality, warehouse, weather
+from wellstrata.plans import (
+    articles,
+    charts,
+    crawl,
+    indicators,
+    industry,
+    medical,
+    portal,
+    quality,
+    rebuild,
+    warehouse,
+    weather,
+)
 
-SUBJECTS = (warehouse, medical, indicators, industry, weather, crawl, articles, portal, charts, quality, streaming)
+SUBJECTS = (
+    warehouse, medical, indicators, industry, weather, crawl, articles, rebuild, portal, charts, quality, streaming,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__

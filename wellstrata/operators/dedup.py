@@ -1,13 +1,13 @@
 """One row per key, chosen by a stated order so that every run picks the same one.
 
 These are aggregations, not windows: each task reduces its rows to one per key before the shuffle, so a key
-with a billion copies costs no more than any other. Select the needed columns first, since the surviving row
-travels as a whole.
+with a billion copies costs no more than any other. The surviving row travels as a whole, whatever later steps
+use of it, so name the `values` that are needed beside the keys; the default is all columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +16,42 @@ from wellstrata.functions.expressions import ColumnOrName
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Sequence[str] | None = None,
+    /,
+    **totals: Column,
 ) -> DataFrame:
     """Per key the row that is least in `order`, with any further aggregates over all rows of the key."""
-    return _keep(F.min_by, rows, keys, order, totals)
+    return _keep(lambda row: F.min_by(row, F.struct(*order)), rows, keys, values, totals)
 
 
 def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Sequence[str] | None = None,
+    /,
+    **totals: Column,
 ) -> DataFrame:
     """Per key the row that is greatest in `order`, with any further aggregates over all rows of the key."""
-    return _keep(F.max_by, rows, keys, order, totals)
+    return _keep(lambda row: F.max_by(row, F.struct(*order)), rows, keys, values, totals)
 
 
 def _keep(
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    totals: dict[str, Column],
+    values: Sequence[str] | None,
+    totals: Mapping[str, Column],
 ) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    survivors = rows.groupBy(*keys).agg(
-        pick(F.struct(*values), F.struct(*order)).alias("_survivor"),
+    columns = rows.columns if values is None else list(dict.fromkeys([*keys, *values]))
+    # Spark sorts the rows to aggregate structs, and sorts fastest when the first column alone tells keys apart.
+    # A single key is left as it is, so that a later join or window on it can reuse the shuffle.
+    grouping = [F.xxhash64(*keys).alias("_key_hash"), *keys] if len(keys) > 1 else keys
+    survivors = rows.groupBy(*grouping).agg(
+        pick(F.struct(*(name for name in columns if name not in keys))).alias("_survivor"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return survivors.select(*(name if name in keys else f"_survivor.{name}" for name in rows.columns), *totals)
+    return survivors.select(*(name if name in keys else f"_survivor.{name}" for name in columns), *totals)

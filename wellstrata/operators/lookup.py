@@ -1,6 +1,7 @@
 """Joins that look up one row per key or range.
 
-None of them forces a broadcast: Spark broadcasts a side when its measured size allows and shuffles otherwise.
+A side that can grow is never forced into a broadcast: Spark broadcasts it when its measured size allows, and
+shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import mapped
+from wellstrata.session import shuffle_tasks
 
 _KEY_BUCKETS = 16_384
 _MIN_ROWS_PER_SALT = 1_000
+# Bounds the broadcast of `sift` at two million integers, however many keys are wanted.
+_SIEVE_SLOTS = 2**21
 
 
 def lookup(
@@ -42,6 +46,20 @@ def lookup(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def sift(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows whose `key` is not in the one column of `wanted`.
+
+    This spares costly work on rows that a later join would discard. Only hashes are compared, so the longer
+    `wanted` is, the more other rows pass too.
+    """
+
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), _SIEVE_SLOTS)
+
+    slots = wanted.select(slot(wanted.columns[0]).alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot(key) == F.col("_slot"), "left_semi")
+
+
 def range_lookup(
     rows: DataFrame, ranges: DataFrame, value: str, keys: Sequence[str] = (), bin_width: int = 16
 ) -> DataFrame:
@@ -73,7 +91,7 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     types = [rows.schema[key].dataType for key in keys]
     bucket = F.pmod(F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, types))), _KEY_BUCKETS)
     sizes = dict(rows.groupBy(bucket).count().collect())
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     fair_share = max(sum(sizes.values()) / min(2 * tasks, _KEY_BUCKETS // 4), _MIN_ROWS_PER_SALT)
     # Salts are hashed to tasks, so several per share keep two of them in one task from mattering.
     crowded = {index: 4 * math.ceil(size / fair_share) for index, size in sizes.items() if size > fair_share}

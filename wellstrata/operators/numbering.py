@@ -1,4 +1,4 @@
-"""Gapless row numbers in a sort order, without the single task of a window over the whole table."""
+"""Gapless row numbers, without the single task of a window over a whole table or a whole group."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ import json
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import ColumnOrName
+from wellstrata.session import shuffle_tasks
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the row's place in its lower 33 bits and the partition above them.
 _PLACE_BITS = 33
+# Stretches are hashed to tasks, so it takes many per task to fill them evenly.
+_STRETCHES_PER_TASK = 64
 
 
 def number_rows(
@@ -34,7 +38,42 @@ def number_rows(
     return numbered.withColumn(total, F.lit(sum(sizes.values())).cast("bigint")) if total else numbered
 
 
+def number_within_groups(rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add a bigint column `name` that counts each group's rows in `order`, from 1.
+
+    All rows are numbered together, and each group then subtracts the number of its first row. That number is
+    joined to one stretch of rows at a time, so a large group spreads over many tasks.
+    """
+    stretches = _STRETCHES_PER_TASK * shuffle_tasks(rows.sparkSession)
+
+    def stretch(number: str) -> Column:
+        return F.floor(F.col(number) / F.col("_total") * stretches)
+
+    numbered = number_rows(rows, [*groups, *order], name, total="_total").withColumn("_group", F.struct(*groups))
+    spans = numbered.groupBy("_group", "_total").agg(F.min(name).alias("_first"), F.max(name).alias("_last"))
+    starts = spans.withColumn("_stretch", F.explode(F.sequence(stretch("_first"), stretch("_last"))))
+    placed = numbered.withColumn("_stretch", stretch(name)).join(starts, ["_group", "_stretch"], "left")
+    return placed.select(*rows.columns, (F.col(name) - F.col("_first") + 1).alias(name))
+
+
+def place_in_files() -> Column:
+    """For a file scan: a value that sorts its rows by file name, then by their place in the file."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
+
+
 def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan by file name, then by their place in the file."""
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return number_rows(scanned.withColumn("_place", place), ["_place"], name).drop("_place")
+    """Add to a file scan a bigint column `name` that counts its rows in the order of `place_in_files`.
+
+    Nothing is sorted. The rows of a file split are consecutive already, so each split only needs an offset,
+    and the list of splits is no longer than the one that Spark holds to plan the scan.
+    """
+    placed = materialize(scanned.withColumn("_place", place_in_files()), "lines")
+    placed = placed.withColumns({"_file": F.col("_place.file_path"), "_start": F.col("_place.file_block_start")})
+    splits = sorted(placed.groupBy("_file", "_start").agg(F.min("_place.id"), F.count("*")).collect())
+    offsets = accumulate((size for *_, size in splits), initial=1)
+    shifts = [(file, start, offset - first_id) for (file, start, first_id, _), offset in zip(splits, offsets)]
+    shifted = placed.join(
+        literal_table(scanned.sparkSession, shifts, "_file string, _start bigint, _shift bigint"), ["_file", "_start"]
+    )
+    numbered = shifted.withColumn(name, F.col("_place.id") + F.col("_shift"))
+    return numbered.drop("_place", "_file", "_start", "_shift")

@@ -1,4 +1,4 @@
-"""Positions within groups, for groups of any size."""
+"""The first rows, or one page, of each group, for groups of any size."""
 
 from __future__ import annotations
 
@@ -8,28 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import ColumnOrName
-from wellstrata.operators.lookup import lookup
-from wellstrata.operators.numbering import number_rows
+from wellstrata.operators.numbering import number_within_groups
 
 # Up to this limit Spark drops the losers of a ranking window before the shuffle.
 _LARGEST_PRUNED_LIMIT = 1_000
 _SHARDS = 256
 
 
-def number_within_groups(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str
-) -> DataFrame:
-    """Add a bigint column `name` that counts each group's rows in `order`, from 1.
-
-    A window would sort a whole group in one task. Here all rows are numbered together, and each group then
-    subtracts the number of its first row.
-    """
-    numbered = number_rows(rows, [*groups, *order], name).withColumn("_group", F.struct(*groups))
-    starts = numbered.groupBy("_group").agg(F.min(name).alias("_start"))
-    placed = lookup(numbered, starts, ["_group"], row_id=[name])
-    return placed.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_group", "_start")
-
-
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], limit: int, name: str
 ) -> DataFrame:
@@ -56,5 +41,7 @@ def page_per_group(
     if page < 1 or page_size < 1:
         raise ValueError(f"Page and page size must be positive, not {page} and {page_size}")
     leading = top_per_group(rows, groups, order, page * page_size, "position")
-    totals = rows.groupBy(*groups).agg(F.count("*").alias("total"))
-    return leading.where(F.col("position") > (page - 1) * page_size).join(totals, list(groups))
+    shown = leading.where(F.col("position") > (page - 1) * page_size)
+    group = F.struct(*groups).alias("_group")
+    totals = rows.groupBy(*groups).agg(F.count("*").alias("total")).select(group, "total")
+    return shown.select("*", group).join(totals, "_group").drop("_group")

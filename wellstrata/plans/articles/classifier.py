@@ -77,12 +77,13 @@ def article_type_classifier(spark: SparkSession, data_dir: str, output_dir: str
 def _train(sightings: DataFrame) -> tuple[DataFrame, list[int]]:
     """`(feature, weights)` and the priors, both with one entry per fold and type."""
     slots = [(fold, name) for fold in range(FOLDS) for name in CONTENT_TYPES]
+
+    def outside_fold(fold: int, name: str) -> Column:
+        trains_slot = (F.col("fold") != fold) & (F.col("label") == name)
+        return F.sum(F.when(trains_slot, F.col("count")).otherwise(0)).alias(f"{name}{fold}")
+
     seen = sightings.groupBy("feature", "fold", "label").count()
-    outside_fold = (
-        F.sum(F.when((F.col("fold") != fold) & (F.col("label") == name), F.col("count")).otherwise(0)).alias(f"{name}{fold}")
-        for fold, name in slots
-    )
-    training = seen.groupBy("feature").agg(*outside_fold)
+    training = seen.groupBy("feature").agg(*(outside_fold(*slot) for slot in slots))
     training, totals = materialize_counted(training, "type-counts", **{c: F.sum(c) for c in training.columns[1:]})
 
     def share(fold: int, name: str) -> float:

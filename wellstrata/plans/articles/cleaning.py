@@ -5,55 +5,54 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import all_of
 from wellstrata.functions.text import is_blank, or_empty, serial_id
 from wellstrata.operators.numbering import number_rows
-from wellstrata.operators.reshape import totals_as_rows
-from wellstrata.plans.articles.duplicates import OUTCOMES, with_identity, with_outcome
+from wellstrata.plans.articles.duplicates import REJECTIONS, STORY, best_per_story, first_per_address, with_identity
 from wellstrata.plans.articles.fields import CRAWLED_CONSTANTS, SUMMARY_LENGTH, with_clean_text, with_normal_fields
-from wellstrata.session import run_together
-from wellstrata.sources.csv_files import write_csv
+from wellstrata.sources.csv_files import read_csv, write_csv
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, InputError
-from wellstrata.sources.scratch import materialize, output_folder
+from wellstrata.sources.scratch import materialize_counted, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import absolute_path, join_path, write_small_file
-from wellstrata.sources.tables import literal_table, read_raw_csv, read_spread
+from wellstrata.sources.tables import as_declared, land_as_csv, read_spread
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_TYPES, DEFAULT_RUN_DATE, PUBLIC, RESOURCE_CLEANED
 
+DATASET = "portal_articles"
 REQUIRED_COLUMNS = ("title", "content_type", "source_url")
 
 
-def prepare(raw: DataFrame, match_parsed_dates: bool = False) -> DataFrame:
-    """Every raw row with its identity and normal fields, and flags for what was wrong with it.
+def survivors(raw: DataFrame, *carried: str, match_parsed_dates: bool = False) -> DataFrame:
+    """The kept articles with normal fields and flags for what was wrong, plus a row per reason for rejection.
 
-    With `match_parsed_dates`, mirrors whose dates differ only in spelling count as one story.
+    Each row counts the raw rows that it stands for, so one scan gives both the articles and their account.
+    The summary is only there if `carried` names it. With `match_parsed_dates`, mirrors whose dates differ only
+    in spelling count as one story.
     """
     faults = {
         "content_type_invalid": ~or_empty("content_type").isin(*CATEGORY_OF_TYPE),
         **{f"{name}_fixed": ~F.col(name).eqNullSafe(value) for name, value in CRAWLED_CONSTANTS.items()},
         "empty_content": is_blank("content"),
     }
-    prepared = with_normal_fields(with_identity(with_clean_text(raw)).withColumns(faults))
+    articles = with_normal_fields(with_identity(with_clean_text(raw)).withColumns(faults))
     if match_parsed_dates:
-        return prepared.withColumn("date_text", F.coalesce(F.col("publish_date").cast("string"), "date_text"))
-    return prepared
+        articles = articles.withColumn("date_text", F.coalesce(F.col("publish_date").cast("string"), "date_text"))
+    identity = (LINE_NO, "rejection", "url", *STORY, "summary_length")
+    narrow = articles.select(*identity, "content_type", "category", "publish_date", "status", *faults, *carried)
+    return best_per_story(first_per_address(narrow))
 
 
-def cleaned_articles(judged: DataFrame) -> DataFrame:
-    """The kept rows in the dataset's layout, numbered from the longest summary down."""
-    kept = judged.where(F.col("outcome") == "kept").withColumn("source_url", F.col("url"))
-    fixed = kept.withColumns({"content": or_empty("content"), **{n: F.lit(v) for n, v in CRAWLED_CONSTANTS.items()}})
-    columns = RAW_COLUMNS["portal_articles"]
-    numbered = number_rows(fixed.select(*columns, "summary_length"), [F.desc("summary_length"), "source_url"], "number")
-    return numbered.withColumn("content_id", serial_id("CONTENT_", "number", 5)).select(*columns)
+def cleaning_metrics() -> dict[str, Column]:
+    """Aggregates over `survivors`: the fate of all rows; fixes, types and gaps of the kept; verdicts as 1 or 0."""
+    is_kept, content_type, undated = F.isnull("rejection"), F.col("content_type"), F.isnull("publish_date")
 
+    def total(condition: Column, rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
 
-def cleaning_metrics(judged: DataFrame) -> dict[str, int]:
-    """Outcomes of all rows; fixes, types and gaps of the kept ones; and three verdicts as 1 or 0."""
-    content_type, undated = F.col("content_type"), F.col("publish_date").isNull()
     conditions = {
         "date_unparseable": undated & ~is_blank("date_text"),
         "summary_truncated": F.col("summary_length") > SUMMARY_LENGTH,
@@ -65,22 +64,40 @@ def cleaning_metrics(judged: DataFrame) -> dict[str, int]:
         "empty_content": F.col("empty_content"),
         "non_published": F.col("status") == "draft",
     }
-    is_kept = F.col("outcome") == "kept"
     kept = {name: F.count_if(is_kept & condition) for name, condition in conditions.items()}
     metrics = {
-        "raw_total": F.count("*"),
-        **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES},
+        "raw_total": total(F.lit(True), F.col("story_rows")),
+        **{reason: total(F.col("rejection") == reason, F.col("story_rows")) for reason in REJECTIONS},
+        "duplicate_url": total(is_kept, F.col("story_rows") - F.col("addresses")),
+        "duplicate_combo": total(is_kept, F.col("addresses") - 1),
+        "kept": F.count_if(is_kept),
         **kept,
         "has_invalid_type": F.count_if(is_kept & ~content_type.isin(*CATEGORY_OF_TYPE)) > 0,
         "all_types_present": all_of(kept[f"type_{name}"] > 0 for name in CONTENT_TYPES),
         "all_published": kept["non_published"] == 0,
     }
-    return dict(totals_as_rows(judged, metrics, "metric").collect())
+    return {name: metric.cast("bigint") for name, metric in metrics.items()}
+
+
+def cleaned_articles(kept: DataFrame, raw: DataFrame) -> DataFrame:
+    """Kept `survivors` in the dataset's layout, numbered from the longest summary down.
+
+    The bodies make up most of the bytes, so they join only now, after all the choosing and numbering.
+    """
+    numbered = number_rows(kept, [F.desc("summary_length"), "url"], "number")
+    fields = {
+        "content_id": serial_id("CONTENT_", "number", 5),
+        "source_url": F.col("url"),
+        "content": or_empty("content"),
+        **{name: F.lit(value) for name, value in CRAWLED_CONSTANTS.items()},
+    }
+    return numbered.join(raw.select(LINE_NO, "content"), LINE_NO).withColumns(fields).select(*RAW_COLUMNS[DATASET])
 
 
 def article_cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Account for the article cleaning without running it; also written to `cleaning_report.txt`."""
-    metrics = cleaning_metrics(with_outcome(prepare(read_spread(spark, data_dir, "portal_articles", REQUIRED_COLUMNS))))
+    """Account for the article cleaning without publishing it; also written to `cleaning_report.txt`."""
+    articles = survivors(read_spread(spark, data_dir, DATASET, REQUIRED_COLUMNS))
+    metrics = articles.agg(*(metric.alias(name) for name, metric in cleaning_metrics().items())).first().asDict()
     _write_text_report(spark, output_folder(spark, output_dir, "article-report"), metrics)
     return literal_table(spark, metrics.items(), "metric string, value bigint")
 
@@ -99,17 +116,19 @@ def article_clean(
     folder = output_folder(spark, output_dir, "article-clean")
     if absolute_path(spark, folder) == absolute_path(spark, data_dir):
         raise InputError("The cleaned file has the name of the raw one, so it needs a folder of its own")
-    raw = read_raw_csv(spark, data_dir, "portal_articles", join_path(folder, "raw"), REQUIRED_COLUMNS)
-    prepared = materialize(prepare(raw, match_parsed_dates), "prepared-articles")
-    outcomes = materialize(with_outcome(prepared).select(LINE_NO, "outcome"), "article-outcomes")
-    judged = prepared.join(outcomes, LINE_NO)
-    articles, metrics = run_together(spark, lambda: cleaned_articles(judged), lambda: cleaning_metrics(judged))
+    files = land_as_csv(spark, data_dir, DATASET, join_path(folder, "raw"), REQUIRED_COLUMNS)
+    raw = as_declared(files.read(spark), DATASET, REQUIRED_COLUMNS)
+
+    chosen = survivors(raw, "summary", match_parsed_dates=match_parsed_dates)
+    chosen, metrics = materialize_counted(chosen, "article-survivors", **cleaning_metrics())
+    del metrics["rows"]
+    articles = cleaned_articles(chosen.where(F.isnull("rejection")), raw)
 
-    path = join_path(folder, "portal_articles.csv")
+    path = join_path(folder, f"{DATASET}.csv")
     written = write_csv(articles, path, [F.desc_nulls_last("publish_date"), "content_type", "title", "content_id"])
     _write_text_report(spark, folder, metrics)
     entry = {
-        "resource_name": "portal_articles",
+        "resource_name": DATASET,
         "file_format": "CSV",
         "storage_location": path,
         "record_count": written["rows"],
@@ -119,7 +138,7 @@ def article_clean(
         "type_counts": {name: metrics[f"type_{name}"] for name in CATEGORY_OF_TYPE},
     }
     write_report(spark, join_path(folder, "catalog_entry.json"), entry)
-    return articles
+    return read_csv(spark, path, articles.schema).fillna("")
 
 
 def _write_text_report(spark: SparkSession, folder: str, metrics: Mapping[str, int]) -> None:

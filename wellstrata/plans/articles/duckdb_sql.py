@@ -74,7 +74,8 @@ SELECT * FROM (
            count(*) FILTER (content_type = 'knowledge') AS type_knowledge,
            count(*) FILTER (content_type = 'application') AS type_application,
            count(*) FILTER (summary = '') AS empty_summary, count(*) - count(publish_date) AS empty_date,
-           count(*) FILTER ({blank("raw.content")}) AS empty_content, count(*) FILTER (status = 'draft') AS non_published,
+           count(*) FILTER ({blank("raw.content")}) AS empty_content,
+           count(*) FILTER (status = 'draft') AS non_published,
            (count(*) FILTER (category = '') > 0)::BIGINT AS has_invalid_type,
            (least(type_news, type_policy, type_knowledge) > 0)::BIGINT AS all_types_present,
            (non_published = 0)::BIGINT AS all_published
@@ -83,7 +84,8 @@ UNPIVOT (value FOR metric IN (COLUMNS(*)))
 """
 
 HANDED_OVER_ARTICLES = f"""
-SELECT line_no, {each(text, "content_id content_type title category publish_date source source_url status summary content")}
+SELECT line_no,
+       {each(text, "content_id content_type title category publish_date source source_url status summary content")}
 FROM portal_articles
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,48 +18,50 @@ from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import materialize
 from wellstrata.sources.tables import read_spread
 
-OUTCOMES = ("empty_title", "empty_url", "invalid_url", "duplicate_url", "duplicate_combo", "kept")
+REJECTIONS = ("empty_title", "empty_url", "invalid_url")
 
 # Mirrors of an article share these. The date counts as it was written, so two spellings stay apart.
-_STORY = ("title", "source", "date_text")
+STORY = ("title", "source", "date_text")
 
 
 def with_identity(articles: DataFrame) -> DataFrame:
     """Add to articles with clean text the `rejection` of unusable ones, and what identifies the others."""
-    rejection = first_match(
-        [
-            (F.col("title") == "", "empty_title"),
-            (is_blank("source_url"), "empty_url"),
-            (~is_web_url("source_url"), "invalid_url"),
-        ]
-    )
+    faults = (F.col("title") == "", is_blank("source_url"), ~is_web_url("source_url"))
     identity = {
         "url": F.when(F.col("rejection").isNull(), page_address("source_url")),
         "date_text": or_empty("publish_date"),
         "summary_length": F.length("summary"),
     }
-    return articles.withColumn("rejection", rejection).withColumns(identity)
+    return articles.withColumn("rejection", first_match(zip(faults, REJECTIONS))).withColumns(identity)
 
 
-def with_outcome(articles: DataFrame) -> DataFrame:
-    """Add one of `OUTCOMES` to the result of `with_identity`, which is read twice.
+def first_per_address(identified: DataFrame) -> DataFrame:
+    """The first row of each address, with the number of `rows` that it stands for.
 
-    The first row of an address stays, and of those the one with the longest summary per story. Winners are
-    found by aggregation and joined back by line number, so a much-copied article crowds no task.
+    Rejected rows have no address. They shrink to one row per reason, so that they can still be counted.
     """
-    usable = articles.where(F.col("rejection").isNull()).select(LINE_NO, "url", *_STORY, "summary_length")
-    per_address = keep_first(usable, ["url"], [LINE_NO])
-    per_story = keep_first(per_address, _STORY, [-F.col("summary_length"), "url"])
-    marked = articles.join(per_address.select(LINE_NO, F.lit("duplicate_combo").alias("_first")), LINE_NO, "left")
-    marked = marked.join(per_story.select(LINE_NO, F.lit("kept").alias("_best")), LINE_NO, "left")
-    outcome = F.coalesce("rejection", "_best", "_first", F.lit("duplicate_url"))
-    return marked.withColumn("outcome", outcome).drop("_first", "_best")
+    return keep_first(identified, ["rejection", "url"], [LINE_NO], rows=F.count("*"))
+
+
+def best_per_story(per_address: DataFrame) -> DataFrame:
+    """Per story the address with the longest summary, and the `addresses` and `story_rows` that it stands for."""
+    longest_first = [-F.col("summary_length"), "url"]
+    totals = {"addresses": F.count("*"), "story_rows": F.sum("rows")}
+    return keep_first(per_address, ["rejection", *STORY], longest_first, **totals).drop("rows")
 
 
 def article_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every raw article whether cleaning keeps it, or which rule removes it."""
-    articles = with_identity(with_clean_text(read_spread(spark, data_dir, "portal_articles")))
-    return with_outcome(articles).select(LINE_NO, "outcome", "url")
+    """Say for every raw article whether cleaning keeps it, or which rule removes it.
+
+    Winners are found by aggregation and joined back by line number, so a much-copied article crowds no task.
+    """
+    articles = _identities(spark, data_dir)
+    per_address = first_per_address(articles)
+    firsts = per_address.select(LINE_NO, F.lit("duplicate_combo").alias("if_first"))
+    winners = best_per_story(per_address).select(LINE_NO, F.lit("kept").alias("if_best"))
+    marked = articles.join(firsts, LINE_NO, "left").join(winners, LINE_NO, "left")
+    outcome = F.coalesce("rejection", "if_best", "if_first", F.lit("duplicate_url"))
+    return marked.select(LINE_NO, outcome.alias("outcome"), "url")
 
 
 def article_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,21 +70,30 @@ def article_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row links only the first row of its address to the first row of its story, so there are at most as
     many links as rows, and articles without a duplicate never enter the graph.
     """
+    articles = _identities(spark, data_dir).where(F.col("rejection").isNull())
+
+    def with_first_sharing(rows: DataFrame, shared: Sequence[str], name: str) -> DataFrame:
+        firsts = articles.groupBy(*shared).agg(F.min(LINE_NO).alias(name), F.count("*").alias("rows"))
+        repeated = firsts.where(F.col("rows") > 1).drop("rows")
+        return lookup(rows, repeated, shared, [LINE_NO], keys_from=articles).withColumn(name, F.coalesce(name, LINE_NO))
+
+    linked = with_first_sharing(with_first_sharing(articles, STORY, "mirror"), ["url"], "node")
+    links = materialize(linked.select(LINE_NO, "node", "mirror"), "article-links")
+    roots = component_roots(links.select("node", "mirror"))
+
+    # From here on a node stands for all rows of its address, so only the last join sees every row again.
+    nodes = links.groupBy("node").agg(F.count("*").alias("rows")).join(roots, "node", "left")
+    nodes = materialize(nodes.select("node", "rows", F.coalesce("root", "node").alias("group_line_no")), "addresses")
+    sizes = nodes.groupBy("group_line_no").agg(F.sum("rows").alias("group_size"))
+    shared = lookup(nodes, sizes.where(F.col("group_size") > 1), ["group_line_no"], ["node"], "inner")
+    return lookup(links, shared, ["node"], [LINE_NO]).select(
+        LINE_NO,
+        F.coalesce("group_line_no", LINE_NO).alias("group_line_no"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
+
+
+def _identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored, because cleaning the text is the costly part and the result is read several times."""
     articles = with_identity(with_clean_text(read_spread(spark, data_dir, "portal_articles")))
-    keys = materialize(articles.where(F.col("rejection").isNull()).select(LINE_NO, "url", *_STORY), "article-keys")
-
-    def first_sharing(shared: list[str], name: str) -> DataFrame:
-        firsts = keys.groupBy(*shared).agg(F.min(LINE_NO).alias(name), F.count("*").alias("rows"))
-        repeated = firsts.where(F.col("rows") > 1)
-        return lookup(keys, repeated, shared, [LINE_NO], "inner").select(LINE_NO, name)
-
-    ends = keys.select(LINE_NO).join(first_sharing(["url"], "node"), LINE_NO, "left")
-    ends = ends.join(first_sharing(list(_STORY), "mirror"), LINE_NO, "left")
-    ends = materialize(ends.withColumns({end: F.coalesce(end, LINE_NO) for end in ("node", "mirror")}), "article-links")
-
-    roots = component_roots(ends.select("node", "mirror"))
-    group = F.coalesce("root", "node").alias("group_line_no")
-    members = materialize(lookup(ends, roots, ["node"], [LINE_NO]).select(LINE_NO, group), "article-groups")
-    sizes = members.groupBy("group_line_no").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
-    sized = lookup(members, sizes, ["group_line_no"], [LINE_NO]).fillna({"group_size": 1})
-    return sized.select(LINE_NO, "group_line_no", "group_size")
+    return materialize(articles.select(LINE_NO, "rejection", "url", *STORY, "summary_length"), "article-identities")

@@ -16,12 +16,13 @@ from wellstrata.plans.charts import tables
 from wellstrata.plans.warehouse.datasets import ARTICLES, MEDICAL, Dataset
 from wellstrata.plans.warehouse.layers import build_layers, read_cleaned_layer, read_summary_layer
 from wellstrata.session import run_together
-from wellstrata.sources.csv_files import read_text_csv, write_csv_file
+from wellstrata.sources.csv_files import read_csv, write_csv_file
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError
 from wellstrata.sources.scratch import intermediate_folder, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_table
+from wellstrata.sources.tables import read_table
 from wellstrata.vocabulary import CONTENT_TYPES
 
 log = logging.getLogger(__name__)
@@ -95,7 +96,8 @@ def chart_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = F.sort_array(F.collect_list(F.struct(chart.order(), F.struct(*chart.columns).alias("row"))))["row"]
         gathered = chart.from_inputs(spark, data_dir).agg(rows.alias("rows"))
         series = F.struct(*(F.col("rows")[column].alias(column) for column in chart.columns))
-        return gathered.select(F.lit(name).alias("chart"), F.to_json("rows" if chart.slice_order else series).alias("payload"))
+        document = F.to_json("rows" if chart.slice_order else series)
+        return gathered.select(F.lit(name).alias("chart"), document.alias("payload"))
 
     return stack(run_together(spark, *(partial(payload, name, chart) for name, chart in CHARTS.items())))
 
@@ -122,7 +124,7 @@ def chart_bridge_refresh(
             return {"header": None, "row_count": 0, "total": 0, "ok": False, "error": str(error)}
         path = join_path(folder, f"{name}.csv")
         write_csv_file(rows, path, chart.columns, [chart.order()])
-        return _verify(read_text_csv(spark, path), chart)
+        return _verify(read_csv(spark, path), chart)
 
     results = dict(zip(CHARTS, run_together(spark, *(partial(refresh, *entry) for entry in CHARTS.items()))))
     write_report(spark, join_path(folder, "chart_report.json"), results)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellstrata.functions.dates import month_label
 from wellstrata.operators.dedup import keep_last
 from wellstrata.operators.reshape import totals_as_rows
-from wellstrata.plans.portal.categories import enabled_in_display_order
+from wellstrata.plans.portal.menus import enabled_categories
 from wellstrata.plans.portal.resource_lists import published_resources
 from wellstrata.plans.warehouse.cleaning import read_cleaned
 from wellstrata.plans.warehouse.datasets import ARTICLES, MEDICAL, MEDICAL_TOTALS
@@ -39,14 +39,15 @@ def institutions_by_type(cleaned_medical: DataFrame) -> DataFrame:
 
 def content_trend(article_summary: DataFrame) -> DataFrame:
     """A column per content type. Conditional sums need one shuffle, where `pivot` takes two."""
-    totals = (_total(F.when(F.col("content_type") == name, F.col("article_total"))).alias(name) for name in CONTENT_TYPES)
+    of_type = {name: F.when(F.col("content_type") == name, F.col("article_total")) for name in CONTENT_TYPES}
+    totals = (_total(articles).alias(name) for name, articles in of_type.items())
     return article_summary.groupBy(F.col("publish_month").alias("month")).agg(*totals)
 
 
 def resources_by_category(resources: DataFrame, categories: DataFrame) -> DataFrame:
     """Entries are counted before the join, which then has one row per category on either side."""
     counts = published_resources(resources).groupBy(F.col("category_id").alias("cate_id")).count()
-    menu = enabled_in_display_order(categories.where(F.col("cate_kind") == "resource"), "cate_id", "cate_kind")
+    menu = enabled_categories(categories).where(F.col("cate_kind") == "resource")
     return menu.join(counts, "cate_id", "left").select(
         "cate_id", "position", F.col("cate_name").alias("name"), F.coalesce("count", F.lit(0)).alias("value")
     )
@@ -77,7 +78,8 @@ def chart_institution_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_content_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published articles per month, with one column per content type."""
     articles = read_cleaned(spark, data_dir, ARTICLES, ["publish_date", "content_type"])
-    return content_trend(articles.withColumns({"publish_month": month_label("publish_date"), "article_total": F.lit(1)}))
+    as_summary = {"publish_month": month_label("publish_date"), "article_total": F.lit(1)}
+    return content_trend(articles.withColumns(as_summary))
 
 
 def chart_resource_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from wellstrata.plans.crawl import article_pages
 from wellstrata.plans.crawl.links import article_links
 from wellstrata.plans.crawl.pages import current_pages, of_kind
 from wellstrata.session import run_together
-from wellstrata.sources.csv_files import write_csv
+from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.schemas import RAW_COLUMNS
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_json
@@ -68,9 +68,10 @@ def article_crawl_extract(spark: SparkSession, data_dir: str, output_dir: str |
     articles = materialize(extract_articles(pages), "crawled-articles")
     constants = {"content_id": "", "content": "", "status": "published", **CRAWLED_CONSTANTS}
     raw = articles.withColumns({name: F.lit(value) for name, value in constants.items()})
+    ordered = raw.orderBy("site", "source_url").select(*RAW_COLUMNS["portal_articles"])
     run_together(
         spark,
-        lambda: write_csv(raw.select(*RAW_COLUMNS["portal_articles"]), join_path(folder, "portal_articles.csv")),
+        lambda: save_csv(ordered, join_path(folder, "portal_articles.csv")),
         lambda: write_json(site_report(pages, articles), join_path(folder, "site_report")),
     )
     return articles
@@ -89,5 +90,9 @@ def _titled_links(pages: DataFrame) -> DataFrame:
 
     An address occurs once per site, and only for sites that it names, so joins on it are not skewed.
     """
-    title = explode_if(clean_title("anchor_text"), lambda t: (F.length(t) >= MIN_TITLE_LENGTH) & (t != F.col("site_name")))
-    return article_links(pages).select("site", "site_name", "content_type", F.col("link_url").alias("url"), title.alias("title"))
+
+    def is_title(text: Column) -> Column:
+        return (F.length(text) >= MIN_TITLE_LENGTH) & (text != F.col("site_name"))
+
+    title = explode_if(clean_title("anchor_text"), is_title).alias("title")
+    return article_links(pages).select("site", "site_name", "content_type", F.col("link_url").alias("url"), title)

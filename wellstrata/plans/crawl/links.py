@@ -11,7 +11,7 @@ from wellstrata.functions.text import strip
 from wellstrata.functions.urls import resolve_link, url_path, without_empty_query
 from wellstrata.operators.dedup import keep_first
 from wellstrata.operators.lookup import lookup
-from wellstrata.operators.ranking import number_within_groups
+from wellstrata.operators.numbering import number_within_groups
 from wellstrata.operators.reachability import NODES_PER_BLOCK, hop_counts
 from wellstrata.plans.crawl.pages import current_pages, of_kind
 from wellstrata.sources.scratch import materialize

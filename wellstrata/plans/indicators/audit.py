@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.text import if_empty
-from wellstrata.operators.lookup import lookup
+from wellstrata.operators.lookup import lookup, sift
 from wellstrata.plans.crawl.pages import describe_text
 from wellstrata.plans.indicators.publishing import LoadStatus, write_status
 from wellstrata.sources.csv_files import save_csv
@@ -20,16 +20,20 @@ from wellstrata.vocabulary import DEFAULT_RUN_DATE
 
 def audit_catalog(resources: DataFrame, pages: DataFrame) -> DataFrame:
     """The catalog's own years and access status stay unless the page shows years or a gate."""
-    gated = F.col("has_login_link") | F.col("has_apply_data_link")
-    seen = describe_text(pages, F.lit(True)).select(F.col("url").alias("page_url"), "observed_years", gated.alias("gated"))
     listed = resources.where(F.col("page_url").isNotNull())
+    seen = describe_text(sift(pages, "url", listed.select("page_url")), wanted=F.lit(True)).select(
+        F.col("url").alias("page_url"),
+        "observed_years",
+        (F.col("has_login_link") | F.col("has_apply_data_link")).alias("gated"),
+    )
+    access = F.when(F.col("gated"), "requires_login_or_application").otherwise(F.col("access_status"))
     return lookup(listed, seen, ["page_url"], row_id=["resource_id"]).select(
         "resource_id",
         "resource_name",
         "page_url",
         F.when(F.isnull("gated"), "fetch_failed").otherwise("public_metadata_fetched").alias("page_status"),
         if_empty("observed_years", F.col("coverage_years")).alias("observed_years"),
-        F.when(F.col("gated"), "requires_login_or_application").otherwise(F.col("access_status")).alias("access_status"),
+        access.alias("access_status"),
     )
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.expressions import by_keyword
+from wellstrata.functions.expressions import any_of, by_keyword, first_match
 from wellstrata.functions.text import empty_as_null, strip
 from wellstrata.operators.dedup import keep_last
 from wellstrata.operators.lookup import lookup
@@ -17,10 +18,11 @@ from wellstrata.plans.indicators.exports import read_blocks, unpivot_records
 from wellstrata.plans.indicators.publishing import SKIPPED_FOLDER, LoadStatus, write_dataset, write_status
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import save_csv
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import EXPORT_DEFAULTS, RAW_COLUMNS
 from wellstrata.sources.scratch import materialize, materialize_counted, output_folder
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_spread
+from wellstrata.sources.tables import read_spread
 from wellstrata.vocabulary import DEFAULT_RUN_DATE
 
 MANIFEST_COLUMNS = ("file_name", "indicator_name", "unit")
@@ -41,6 +43,15 @@ DATA_PORTAL_URL = "https://share.opendata.example/"
 _KEY = ("year", "category", "indicator_name", "source_url")
 
 
+@dataclass(frozen=True)
+class FileChoice:
+    """Which files a load `takes`, the `defaults` of each, and the columns that put them in `order`."""
+
+    takes: Column
+    defaults: Column
+    order: Sequence[str]
+
+
 @dataclass(frozen=True)
 class ExportLoad:
     indicators: DataFrame
@@ -48,51 +59,49 @@ class ExportLoad:
     outcome: LoadStatus
 
 
-def manifest_files(files: DataFrame) -> DataFrame:
+def by_manifest() -> FileChoice:
     """The files that the manifest lists, in its order and with its defaults."""
     stated = (empty_as_null(strip(name)) for name in EXPORT_DEFAULTS)
-    return _to_load(files.where("in_manifest"), _defaults(*stated), ["file_id"])
+    return FileChoice(F.col("in_manifest"), _defaults(*stated), ["file_id"])
 
 
-def folder_files(files: DataFrame) -> DataFrame:
+def by_file_name() -> FileChoice:
     """The CSV exports of a folder, in name order and with the defaults that their names imply."""
     name = F.lower("file_name")
     rules = [
         (keywords, _defaults(indicator, unit, DATA_PORTAL_URL + keywords[0], None))
         for keywords, indicator, unit in FILE_NAME_RULES
     ]
-    exports = files.where(F.col("file_name").endswith(".csv") & ~name.isin(*NOT_EXPORTS))
-    return _to_load(exports, by_keyword(name, rules), ["file_name", "file_id"])
+    is_export = F.col("file_name").endswith(".csv") & ~name.isin(*NOT_EXPORTS)
+    return FileChoice(is_export, by_keyword(name, rules), ["file_name", "file_id"])
+
+
+def read_records(files: DataFrame, *choices: FileChoice) -> DataFrame:
+    """Parse and store, once each, the files that any of the `choices` takes."""
+    taken = files.where(any_of(choice.takes for choice in choices)).select("file_id", "content")
+    return materialize(unpivot_records(read_blocks(taken)), "export-records")
 
 
-def load_exports(files: DataFrame, run_date: date) -> ExportLoad:
-    """Read the result of `manifest_files` or `folder_files`; of records with one key the last counts.
+def load_exports(files: DataFrame, records: DataFrame, choice: FileChoice, run_date: date) -> ExportLoad:
+    """Complete the chosen files' `records` with their defaults; of records with one key the last counts.
 
     A file is skipped whole if it is unusable or has a record whose indicator nobody names.
     """
-    first_block = F.col("rows_before") == 0
-    blocks, counts = materialize_counted(read_blocks(files), "export-blocks", files=F.count_if(first_block))
-    filled = {
-        "indicator_name": F.coalesce("indicator_name", "defaults.indicator_name"),
-        "unit": F.coalesce("unit", "defaults.unit", F.lit("")),
-        "source_url": F.coalesce("source", "defaults.source_url", F.lit("")),
-        "retrieved_date": F.coalesce("update_date", "defaults.update_date", F.lit(run_date.isoformat())),
-    }
-    records = unpivot_records(blocks, "file_name", "defaults", "file_order").withColumns(filled)
+    verdicts, file_counts = materialize_counted(_judge(files, records, choice), "exports", skipped=F.count("reason"))
+    accepted = lookup(records, verdicts.where(F.isnull("reason")), ["file_id"], row_id=["row_no"], how="inner")
+    filled = accepted.withColumns(
+        {
+            "indicator_name": F.coalesce("indicator_name", "defaults.indicator_name"),
+            "unit": F.coalesce("unit", "defaults.unit", F.lit("")),
+            "source_url": F.coalesce("source", "defaults.source_url", F.lit("")),
+            "retrieved_date": F.coalesce("update_date", "defaults.update_date", F.lit(run_date.isoformat())),
+        }
+    )
     columns = RAW_COLUMNS["health_statistics"]
-    records = materialize(records.select(*columns, "file_id", "file_name", "file_order", "row_no"), "export-records")
-
-    def skipping(rows: DataFrame, reason: str) -> DataFrame:
-        return rows.select("file_id", "file_name", F.lit(reason).alias("reason"))
-
-    unusable = skipping(blocks.where(F.col("layout") == "unusable"), "unusable")
-    unnamed = skipping(records.where(F.col("indicator_name").isNull()), "no_indicator_name")
-    skipped, skipped_counts = materialize_counted(unusable.unionByName(unnamed).distinct(), "skipped-exports")
-
-    accepted = lookup(records, skipped.select("file_id"), ["file_id"], ["row_no"], "left_anti")
-    latest = keep_last(accepted.drop("file_id", "file_name"), _KEY, ["file_order", "row_no"])
-    indicators, result_counts = materialize_counted(latest.select(*columns), "indicators")
-    figures = (counts["files"], skipped_counts["rows"], result_counts["rows"])
+    latest = keep_last(filled, _KEY, [*choice.order, "row_no"], columns).select(*columns)
+    indicators, record_counts = materialize_counted(latest, "indicators")
+    skipped = verdicts.where(F.isnotnull("reason")).select("file_id", "file_name", "reason")
+    figures = (file_counts["rows"], file_counts["skipped"], record_counts["rows"])
     return ExportLoad(indicators, skipped, LoadStatus(_status(*figures), *figures))
 
 
@@ -104,7 +113,8 @@ def export_manifest_normalize(
     Writes `health_statistics.csv` (the warehouse input), `skipped_inputs` and `load_status`.
     """
     files = read_spread(spark, data_dir, "export_files", ["file_id", "content", "in_manifest", *MANIFEST_COLUMNS])
-    load = load_exports(manifest_files(files), run_date)
+    choice = by_manifest()
+    load = load_exports(files, read_records(files, choice), choice, run_date)
     return _publish(spark, load, output_dir, run_date, replace_dataset=True)
 
 
@@ -116,17 +126,21 @@ def export_folder_normalize(
     Writes the same outputs as `export_manifest_normalize`, but keeps the earlier dataset if nothing was read.
     """
     files = read_spread(spark, data_dir, "export_files", ["file_id", "file_name", "content"])
-    load = load_exports(folder_files(files), run_date)
+    choice = by_file_name()
+    load = load_exports(files, read_records(files, choice), choice, run_date)
     return _publish(spark, load, output_dir, run_date, replace_dataset=load.outcome.records > 0)
 
 
 def export_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the manifest load and the folder load without publishing them, and give the status row of each."""
     files = read_spread(spark, data_dir, "export_files")
-    modes = {"manifest": manifest_files(files), "folder": folder_files(files)}
-    loads = run_together(spark, *(partial(load_exports, chosen, DEFAULT_RUN_DATE) for chosen in modes.values()))
-    outcomes = {mode: load.outcome for mode, load in zip(modes, loads)}
-    rows = [(mode, o.status, o.inputs, o.skipped_inputs, o.records) for mode, o in outcomes.items()]
+    choices = {"manifest": by_manifest(), "folder": by_file_name()}
+    records = read_records(files, *choices.values())
+
+    def status_row(mode: str) -> tuple:
+        return mode, *astuple(load_exports(files, records, choices[mode], DEFAULT_RUN_DATE).outcome)
+
+    rows = run_together(spark, *(partial(status_row, mode) for mode in choices))
     schema = "mode string, status string, file_count bigint, skipped_files bigint, records bigint"
     return literal_table(spark, rows, schema)
 
@@ -136,10 +150,15 @@ def _defaults(*values: Column | str | None) -> Column:
     return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in named))
 
 
-def _to_load(files: DataFrame, defaults: Column, order: list[str]) -> DataFrame:
-    return files.select(
-        "file_id", "file_name", "content", defaults.alias("defaults"), F.struct(*order).alias("file_order")
+def _judge(files: DataFrame, records: DataFrame, choice: FileChoice) -> DataFrame:
+    """Per chosen file its defaults, and the `reason` to skip it if there is one."""
+    unnamed = records.where(F.isnull("indicator_name")).groupBy("file_id")
+    faults = unnamed.agg(F.lit(True).alias("unnamed"), F.bool_or(F.isnull("year")).alias("unusable"))
+    reason = first_match(
+        [(F.col("unusable"), "unusable"), (F.col("unnamed") & F.isnull("defaults.indicator_name"), "no_indicator_name")]
     )
+    chosen = files.where(choice.takes).select("file_id", "file_name", choice.defaults.alias("defaults"))
+    return chosen.join(faults, "file_id", "left").select(*chosen.columns, reason.alias("reason"))
 
 
 def _status(files: int, skipped: int, records: int) -> str:

@@ -34,6 +34,15 @@ HEADER_ALIASES = {
     "date": ("update_date", "更新日期", "发布日期", "采集日期"),
 }
 
+_ROLE_OF_TEXT = {
+    "category": "region",
+    "indicator_name": "indicator",
+    "unit": "unit",
+    "source": "source",
+    "update_date": "date",
+}
+
+_LARGE_FILE_BYTES = 1024**2
 _RECORDS_PER_BLOCK = 500
 _RECORDS_PER_BATCH = 20_000
 _BLOCK = pa.schema(
@@ -50,10 +59,13 @@ def read_blocks(files: DataFrame) -> DataFrame:
     """Replace each file's `content` by blocks of its records, and work out the file's layout.
 
     Every file gives at least one block. Each carries the headers, the column number of every role (such as
-    `year_at`) and the `years` with their columns, so no record has to be joined to its file.
+    `year_at`) and the `years` with their columns, so the blocks of a large file can go to different tasks.
     """
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
-    blocks = files.mapInArrow(_split_files, schema).withColumn("headers", F.transform("headers", without_spaces))
+    is_large = F.octet_length("content") > _LARGE_FILE_BYTES
+    small, large = (files.where(size).mapInArrow(_split_files, schema) for size in (~is_large, is_large))
+    blocks = small.union(large.repartition("file_id", "rows_before"))
+    blocks = blocks.withColumn("headers", F.transform("headers", without_spaces))
 
     def column_of(aliases: Iterable[str]) -> Column:
         return F.array_min(F.transform("headers", lambda header, at: F.when(F.lower(header).isin(*aliases), at)))
@@ -69,9 +81,15 @@ def read_blocks(files: DataFrame) -> DataFrame:
     return blocks.withColumn("layout", first_match(layouts, default="unusable")).drop("header_years")
 
 
-def unpivot_records(blocks: DataFrame, *carried: str) -> DataFrame:
-    """One row per record and year that has a figure. Of several columns for a year, the last figure counts."""
-    rows = blocks.select("*", F.posexplode("records").alias("index", "cells"))
+def unpivot_records(blocks: DataFrame) -> DataFrame:
+    """One row per record and year that has a figure. Of several columns for a year, the last figure counts.
+
+    An unusable file leaves a single row without a year, so that a load can tell it from one without figures.
+    """
+    unusable = F.col("layout") == "unusable"
+    stand_in = F.array_repeat(F.array(), (F.col("rows_before") == 0).cast("int"))
+    listed = F.when(unusable, stand_in).otherwise(blocks.records)
+    rows = blocks.select("*", F.posexplode(listed).alias("index", "cells"))
 
     def cell(role: str) -> Column:
         return F.get("cells", f"{role}_at")
@@ -85,19 +103,17 @@ def unpivot_records(blocks: DataFrame, *carried: str) -> DataFrame:
 
     in_one_row = F.array(figure(first_year(cell("year")), to_figure(cell("value"))))
     figures = F.when(F.col("layout") == "wide", F.transform("years", in_year_columns)).otherwise(in_one_row)
-    texts = {"category": "region", "indicator_name": "indicator", "unit": "unit", "source": "source", "update_date": "date"}
+    stated = F.filter("figures", lambda one: unusable | (one["year"].isNotNull() & one["indicator_value"].isNotNull()))
     records = rows.select(
         "file_id",
-        *carried,
+        "layout",
         (F.col("rows_before") + F.col("index") + 1).alias("row_no"),
-        *(strip(cell(role)).alias(name) for name, role in texts.items()),
+        *(strip(cell(role)).alias(name) for name, role in _ROLE_OF_TEXT.items()),
         figures.alias("figures"),
     )
-    stated = F.filter("figures", lambda entry: entry["year"].isNotNull() & entry["indicator_value"].isNotNull())
-    filled = records.withColumns({name: empty_as_null(name) for name in texts}).fillna({"category": NATIONWIDE})
+    filled = records.withColumns({name: empty_as_null(name) for name in _ROLE_OF_TEXT}).fillna({"category": NATIONWIDE})
     return filled.select("*", F.inline(stated)).select(
-        "file_id", "row_no", "year", "category", "indicator_name", "indicator_value", "unit", "source",
-        "update_date", *carried,
+        "file_id", "row_no", "year", "category", "indicator_name", "indicator_value", "unit", "source", "update_date"
     )
 
 
@@ -116,7 +132,8 @@ def export_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_records_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn wide and long indicator exports with differing headers into one record per row and year."""
-    return unpivot_records(read_blocks(read_spread(spark, data_dir, "export_files").select("file_id", "content")))
+    blocks = read_blocks(read_spread(spark, data_dir, "export_files").select("file_id", "content"))
+    return unpivot_records(blocks).where(F.col("year").isNotNull())
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +161,7 @@ def _side_by_side(files: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 
 def _blocks(content: bytes) -> Iterator[dict]:
     encoding, text = _decode(content)
-    records = filter(None, csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")))
+    records = filter(None, csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")))
     headers, rows_before = next(records, []), 0
     while True:
         block = list(islice(records, _RECORDS_PER_BLOCK))

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wellstrata.sources.csv_files import save_csv, write_csv
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table
 
 DATASET_FOLDER = "health_statistics.csv"
 SKIPPED_FOLDER = "skipped_inputs"
@@ -26,7 +26,9 @@ class LoadStatus:
 
 
 def write_dataset(indicators: DataFrame, folder: str) -> None:
-    write_csv(indicators, join_path(folder, DATASET_FOLDER), ["year", "indicator_name", "category"])
+    """The other columns break ties, because the warehouse keeps the first line of an indicator."""
+    order = dict.fromkeys(["year", "indicator_name", "category", *indicators.columns])
+    write_csv(indicators, join_path(folder, DATASET_FOLDER), list(order))
 
 
 def write_status(spark: SparkSession, folder: str, outcome: LoadStatus, run_date: date) -> None:

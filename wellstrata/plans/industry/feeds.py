@@ -147,10 +147,12 @@ FEEDS = {
 }
 
 
-def read_documents(documents: DataFrame, feeds: Sequence[str], run_date: date) -> DataFrame:
-    """Per delivery of the chosen feeds its `records`; or null and the `payload`, if that is no JSON object.
+def flatten_documents(documents: DataFrame, feeds: Sequence[str], run_date: date) -> DataFrame:
+    """One row per delivery and product record of the chosen feeds, with the record's `position` from 1.
 
-    All feeds are read in one scan, and each payload is parsed once, under its own feed's schema.
+    A delivery without records keeps one row without position. If that is because it is no JSON object, the
+    row is marked `unreadable` and holds the `payload`. All feeds are read in one scan, and each payload is
+    parsed once, under its own feed's schema.
     """
 
     def records(feed: Feed) -> Column:
@@ -159,21 +161,22 @@ def read_documents(documents: DataFrame, feeds: Sequence[str], run_date: date) -
 
     by_feed = first_match((F.col("feed") == name, records(FEEDS[name])) for name in feeds)
     parsed = documents.where(F.col("feed").isin(*feeds)).withColumn("records", by_feed)
-    unread = F.when(F.col("records").isNull(), F.col("payload"))
-    return parsed.select("document_id", "feed", "records", unread.alias("payload"))
+    unreadable = F.col("records").isNull()
+    marked = parsed.withColumns({"unreadable": unreadable, "payload": F.when(unreadable, F.col("payload"))})
+    return marked.select("*", F.posexplode_outer("records").alias("index", "record")).select(
+        "document_id", (F.col("index") + 1).alias("position"), "feed", "record.*", "unreadable", "payload"
+    )
 
 
-def one_row_per_record(documents: DataFrame) -> DataFrame:
-    """Unpack the result of `read_documents`; `position` counts a document's records from 1."""
-    unpacked = documents.select("document_id", "feed", F.posexplode("records").alias("index", "record"))
-    return unpacked.select("document_id", (F.col("index") + 1).alias("position"), "feed", "record.*")
+def only_records(flattened: DataFrame) -> DataFrame:
+    return flattened.where(F.col("position").isNotNull()).drop("unreadable", "payload")
 
 
 def delivered_records(
     spark: SparkSession, data_dir: str, run_date: date, feeds: Sequence[str] = tuple(FEEDS)
 ) -> DataFrame:
     """The product records of every delivery. Repeats are left to the caller, who can drop them narrower."""
-    return one_row_per_record(read_documents(read_spread(spark, data_dir, "source_documents"), feeds, run_date))
+    return only_records(flatten_documents(read_spread(spark, data_dir, "source_documents"), feeds, run_date))
 
 
 def device_records_flatten(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -15,15 +15,16 @@ from wellstrata.functions.text import or_empty
 from wellstrata.operators.dedup import keep_first
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.ranking import top_per_group
-from wellstrata.plans.industry.feeds import FEEDS, delivered_records, one_row_per_record, read_documents
+from wellstrata.plans.industry.feeds import FEEDS, delivered_records, flatten_documents, only_records
 from wellstrata.plans.industry.groups import category_group, status_group
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import write_csv
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import RAW_COLUMNS
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_json, write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_spread, read_table
+from wellstrata.sources.tables import read_spread, read_table
 from wellstrata.vocabulary import DEFAULT_RUN_DATE, INDUSTRY_TYPES, NOT_PUBLIC
 
 PRODUCT_COLUMNS = RAW_COLUMNS["health_industry"]
@@ -85,14 +86,14 @@ def industry_collect_and_clean(
     `industry_report.json`.
     """
     folder = output_folder(spark, output_dir, "industry")
-    parsed = read_documents(read_spread(spark, data_dir, "source_documents"), list(FEEDS), run_date)
-    documents = materialize(parsed, "registry-documents")
-    records = materialize(one_row_per_record(documents).distinct(), "product-records")
+    flattened = flatten_documents(read_spread(spark, data_dir, "source_documents"), list(FEEDS), run_date)
+    flattened = materialize(flattened.distinct(), "product-records")
+    records = only_records(flattened)
     products = materialize(clean_products(records), "products")
 
     dataset = products.select(*PRODUCT_COLUMNS)
     raw = records.withColumn("source", F.col("feed")).select(*PRODUCT_COLUMNS)
-    unreadable = documents.where(F.col("records").isNull()).drop("records").distinct()
+    unreadable = flattened.where("unreadable").select("document_id", "feed", "payload")
     order = ["industry_type", "approval_date", "industry_id"]
     figures, set_aside, _, _ = run_together(
         spark,
@@ -101,7 +102,8 @@ def industry_collect_and_clean(
         lambda: write_csv(raw, join_path(folder, "raw_products")),
         lambda: write_csv(dataset, join_path(folder, "health_industry.csv"), order),
     )
-    write_report(spark, join_path(folder, "industry_report.json"), {**figures, "unreadable_documents": set_aside["rows"]})
+    report = {**figures, "unreadable_documents": set_aside["rows"]}
+    write_report(spark, join_path(folder, "industry_report.json"), report)
     return dataset
 
 
@@ -134,8 +136,8 @@ def approx_industry_distinct_products(spark: SparkSession, data_dir: str) -> Dat
 
     A theta sketch depends only on the set of names, so neither row order nor repeats move the estimate.
     """
-    named = (F.col("product_name") != "") & (F.col("category") != "")
-    products = read_table(spark, data_dir, "health_industry").where(named & F.col("industry_type").isin(*INDUSTRY_TYPES))
+    usable = (F.col("product_name") != "") & (F.col("category") != "") & F.col("industry_type").isin(*INDUSTRY_TYPES)
+    products = read_table(spark, data_dir, "health_industry").where(usable)
     return products.groupBy("industry_type", "category").agg(
         F.count("*").alias("row_count"),
         F.theta_sketch_estimate(F.theta_sketch_agg("product_name", _SKETCH_SIZE_LOG2)).alias("distinct_products"),

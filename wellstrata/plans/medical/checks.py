@@ -14,11 +14,12 @@ from wellstrata.operators.reshape import stack, totals_as_rows
 from wellstrata.plans.medical.snapshots import SHARES, read_snapshots
 from wellstrata.plans.warehouse.cleaning import read_cleaned
 from wellstrata.plans.warehouse.datasets import MEDICAL, MEDICAL_YEARS
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_spread, read_table
+from wellstrata.sources.tables import read_spread, read_table
 
 IDENTITY = ("record_id", "year", "province")
 NULL_POLICIES = {"all": all_of, "any": any_of}

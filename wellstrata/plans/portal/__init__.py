@@ -1,6 +1,5 @@
 """The portal's own tables: the lists that it serves, and batch changes to content and catalog."""
 
-from wellstrata.plans.portal.catalog_changes import resource_register_upsert
 from wellstrata.plans.portal.categories import catalog_orphan_check
 from wellstrata.plans.portal.content_changes import content_bulk_import, content_upsert_by_url
 from wellstrata.plans.portal.content_lists import (
@@ -9,6 +8,8 @@ from wellstrata.plans.portal.content_lists import (
     content_topic_filter,
     home_latest_contents,
 )
+from wellstrata.plans.portal.menus import application_menu, category_menu
+from wellstrata.plans.portal.registration import resource_register_upsert
 from wellstrata.plans.portal.resource_lists import (
     admin_resource_list,
     portal_counters,
@@ -17,16 +18,18 @@ from wellstrata.plans.portal.resource_lists import (
 )
 
 __all__ = [
-    "resource_register_upsert",
-    "catalog_orphan_check",
-    "content_bulk_import",
-    "content_upsert_by_url",
-    "admin_content_list",
+    "home_latest_contents",
     "content_list_page",
     "content_topic_filter",
-    "home_latest_contents",
+    "admin_content_list",
+    "resource_list_page",
+    "public_resource_pages",
     "admin_resource_list",
+    "application_menu",
+    "category_menu",
     "portal_counters",
-    "public_resource_pages",
-    "resource_list_page",
+    "catalog_orphan_check",
+    "content_bulk_import",
+    "content_upsert_by_url",
+    "resource_register_upsert",
 ]

@@ -1,10 +1,8 @@
-"""Batch changes to the portal's content table: import, merge by address, and delete."""
+"""Loads raw articles into the portal's content table, as new rows or merged by address."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +12,13 @@ from wellstrata.functions.expressions import mapped
 from wellstrata.functions.text import cut, is_blank, or_empty, strip
 from wellstrata.functions.urls import is_web_url, page_address
 from wellstrata.operators.dedup import keep_last
-from wellstrata.operators.mutations import delete_rows, new_rows, next_id, upsert_rows
 from wellstrata.plans.portal.content_lists import published
-from wellstrata.plans.portal.maintenance import commit_changes, midnight, report_change, stored_copy
-from wellstrata.session import run_together
+from wellstrata.plans.portal.maintenance import PortalTable
 from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import materialize
-from wellstrata.sources.sinks import Counts, counting, write_json
+from wellstrata.sources.sinks import Counts, write_json
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.stored_table import StoredTable
-from wellstrata.sources.tables import read_spread
+from wellstrata.sources.tables import read_table
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_DRAFT, CONTENT_PUBLISHED, CONTENT_TYPES, DEFAULT_RUN_DATE
 
 # How many characters the columns of the content table hold.
@@ -35,6 +30,8 @@ CATEGORY_IDS = {"news": 1, "policy": 2, "knowledge": 3}
 PUBLISHED_WORDS = ("published", "已发布", "1")
 DEFAULT_TYPE = "news"
 
+_REQUIRED_COLUMNS = ("title", "source_url")
+
 
 def importable_rows(articles: DataFrame) -> DataFrame:
     """Raw articles in the columns of the content table, without those whose title or date it cannot hold."""
@@ -52,15 +49,12 @@ def importable_rows(articles: DataFrame) -> DataFrame:
     return batch.withColumn("category_id", mapped("content_type", CATEGORY_IDS, CATEGORY_IDS[DEFAULT_TYPE]))
 
 
-def import_articles(content: StoredTable, articles: DataFrame, run_date: date = DEFAULT_RUN_DATE) -> Counts:
+def import_articles(content: PortalTable, articles: DataFrame) -> Counts:
     """Append the importable ones of the raw articles in file order, and count those that were skipped."""
-    batch, first_id = importable_rows(articles), next_id(content.read(), "content_id")
-    rows = new_rows(batch, content.schema, "content_id", first_id, [LINE_NO], _column_defaults(run_date))
-    offered, appended = run_together(content.spark, articles.count, lambda: counting(rows, content.append))
-    return report_change(content, {"inserted": appended["rows"], "skipped": offered - appended["rows"]})
+    return content.insert(importable_rows(articles), [LINE_NO], offered=articles.count())
 
 
-def merge_articles(content: StoredTable, articles: DataFrame, run_date: date = DEFAULT_RUN_DATE) -> Counts:
+def merge_articles(content: PortalTable, articles: DataFrame) -> Counts:
     """Merge raw articles by address. Known ones take only the new title and summary; editors' other work stays."""
     usable = articles.where(~is_blank("title") & is_web_url("source_url")).select(
         LINE_NO,
@@ -69,21 +63,8 @@ def merge_articles(content: StoredTable, articles: DataFrame, run_date: date = D
         cut("summary", COLUMN_LIMITS["summary"]).alias("summary"),
         mapped("content_type", {name: name for name in CONTENT_TYPES}, DEFAULT_TYPE).alias("content_type"),
     )
-    merged = upsert_rows(
-        content.read(),
-        materialize(keep_last(usable, ["source_url"], [LINE_NO]), "article-batch"),
-        keys=["source_url"],
-        update=["title", "summary"],
-        id_column="content_id",
-        order=[LINE_NO],
-        defaults=_column_defaults(run_date),
-    )
-    return commit_changes(content, merged)
-
-
-def delete_articles(content: StoredTable, ids: DataFrame, protected: Sequence[int] = ()) -> Counts:
-    """Delete the articles listed in `ids(content_id)`, except `protected` ones. Unknown ids are ignored."""
-    return commit_changes(content, delete_rows(content.read(), ids, "content_id", protected))
+    batch = materialize(keep_last(usable, ["source_url"], [LINE_NO]), "article-batch")
+    return content.upsert(batch, keys=["source_url"], update=["title", "summary"], order=[LINE_NO])
 
 
 def content_bulk_import(
@@ -93,8 +74,8 @@ def content_bulk_import(
 
     Beside the table's change reports, `_reports/published_per_type` counts what is online afterwards.
     """
-    content = stored_copy(spark, data_dir, output_dir, "portal_content")
-    import_articles(content, read_spread(spark, data_dir, "portal_articles"), run_date)
+    content = PortalTable(spark, "portal_content", data_dir, output_dir, run_date)
+    import_articles(content, read_table(spark, data_dir, "portal_articles", _REQUIRED_COLUMNS))
     loaded = content.read()
     per_type = published(loaded).groupBy("content_type").count()
     write_json(per_type, join_path(content.folder, "_reports", "published_per_type"))
@@ -105,11 +86,6 @@ def content_upsert_by_url(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Merge the raw article file into the stored content table by address, and return the table."""
-    content = stored_copy(spark, data_dir, output_dir, "portal_content")
-    merge_articles(content, read_spread(spark, data_dir, "portal_articles"), run_date)
+    content = PortalTable(spark, "portal_content", data_dir, output_dir, run_date)
+    merge_articles(content, read_table(spark, data_dir, "portal_articles", _REQUIRED_COLUMNS))
     return content.read().select("content_id", "content_type", "title", "summary", "source_url", "status", "views")
-
-
-def _column_defaults(run_date: date) -> dict[str, Any]:
-    now = midnight(run_date)
-    return {"status": CONTENT_PUBLISHED, "views": 0, "create_time": now, "update_time": now}

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import any_of, mapped
 from wellstrata.functions.text import if_empty
-from wellstrata.operators.ranking import number_within_groups, page_per_group, top_per_group
+from wellstrata.operators.numbering import number_within_groups
+from wellstrata.operators.ranking import page_per_group, top_per_group
 from wellstrata.plans.portal.categories import with_category_name
 from wellstrata.sources.tables import read_table
 from wellstrata.vocabulary import CONTENT_PUBLISHED, CONTENT_TYPES
@@ -83,7 +84,8 @@ def admin_content_list(spark: SparkSession, data_dir: str) -> DataFrame:
     content = read_table(spark, data_dir, "portal_content").select(
         "content_id", "content_type", "title", "category_id", "status", "views", "update_time"
     )
-    ranked = number_within_groups(content, ["content_type"], [F.desc_nulls_last("update_time"), "content_id"], "position")
+    latest_first = [F.desc_nulls_last("update_time"), "content_id"]
+    ranked = number_within_groups(content, ["content_type"], latest_first, "position")
     named = with_category_name(ranked, read_table(spark, data_dir, "catalog_categories"), "content")
     return named.select("content_id", "content_type", "position", "title", "category", "status", "views", "update_time")
 

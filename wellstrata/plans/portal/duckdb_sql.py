@@ -9,17 +9,20 @@ FROM portal_content c LEFT JOIN catalog_categories ON cate_kind = 'content' AND
 
 HOME_PAGE_ARTICLES = """
 SELECT content_type,
-       row_number() OVER (PARTITION BY content_type ORDER BY publishing_date DESC NULLS LAST, content_id)::INT AS position,
+       row_number() OVER (PARTITION BY content_type ORDER BY publishing_date DESC NULLS LAST, content_id)::INT
+           AS position,
        content_id, title, summary, publishing_date, source
 FROM portal_content WHERE status = 1
 QUALIFY position <= CASE content_type WHEN 'news' THEN 6 WHEN 'policy' THEN 3 WHEN 'knowledge' THEN 3 END
 """
 
 SECOND_LIST_PAGES = f"""
-SELECT request, row_number() OVER (PARTITION BY request ORDER BY publishing_date DESC NULLS LAST, content_id) AS position,
+SELECT request,
+       row_number() OVER (PARTITION BY request ORDER BY publishing_date DESC NULLS LAST, content_id) AS position,
        count(*) OVER (PARTITION BY request) AS total,
        content_id, content_type, title, summary, source, source_url, publishing_date, views, category
-FROM ({_CONTENT}) JOIN (SELECT unnest(['all', 'news', 'policy', 'knowledge']) AS request) ON request IN ('all', content_type)
+FROM ({_CONTENT})
+JOIN (SELECT unnest(['all', 'news', 'policy', 'knowledge']) AS request) ON request IN ('all', content_type)
 WHERE status = 1 QUALIFY position BETWEEN 13 AND 24
 """
 
@@ -49,7 +52,8 @@ FROM data_resource LEFT JOIN catalog_categories ON cate_kind = 'resource' AND ca
 """
 
 PUBLIC_CATALOG_PAGES = """
-SELECT resource_id, (row_number() OVER latest + 9) // 10 AS page, ((row_number() OVER latest - 1) % 10 + 1)::INT AS slot,
+SELECT resource_id, (row_number() OVER latest + 9) // 10 AS page,
+       ((row_number() OVER latest - 1) % 10 + 1)::INT AS slot,
        count(*) OVER () AS total, resource_name, resource_type, source_type, file_format, record_count, update_time,
        description
 FROM data_resource WHERE security_level = '公开' AND resource_status = '已发布'
@@ -91,7 +95,8 @@ SELECT {_NEXT_CONTENT_ID}, kind, CASE kind WHEN 'policy' THEN 2 WHEN 'knowledge'
        left(coalesce(summary, ''), 500), left(coalesce(source, ''), 100), left(coalesce(source_url, ''), 300), day,
        CASE WHEN status IN ('published', '已发布', '1') THEN 1 ELSE 0 END, 0
 FROM (SELECT *, {stripped("title")} AS heading, left(publish_date, 10) AS stamp,
-             CASE WHEN regexp_full_match(stamp, '\d{{8}}') THEN {real_day("concat_ws('-', stamp[1:4], stamp[5:6], stamp[7:8])")}
+             CASE WHEN regexp_full_match(stamp, '\d{{8}}')
+                  THEN {real_day("concat_ws('-', stamp[1:4], stamp[5:6], stamp[7:8])")}
                   WHEN regexp_full_match(stamp, '\d{{4}}[-/.]\d\d?[-/.]\d\d?') THEN {real_day("stamp")} END AS day,
              CASE WHEN content_type IN ('policy', '政策') THEN 'policy'
                   WHEN content_type IN ('knowledge', '知识') THEN 'knowledge'

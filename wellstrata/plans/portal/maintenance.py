@@ -1,42 +1,150 @@
-"""What the batch changes to the portal's tables share."""
+"""Batch changes to the portal's tables: insert, merge, correct, delete and reload."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellstrata.functions.expressions import ColumnOrName
+from wellstrata.operators import mutations
+from wellstrata.operators.dedup import keep_last
 from wellstrata.operators.mutations import CHANGE, DELETED, INSERTED, UPDATED
+from wellstrata.operators.numbering import number_in_file_order
+from wellstrata.operators.reshape import stack
+from wellstrata.sources.csv_files import read_csv
+from wellstrata.sources.schemas import LINE_NO, TABLES, InputError, require_columns, schema_of, table_schema
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.sinks import Counts, counting, write_report
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.stored_table import StoredTable
 from wellstrata.sources.tables import read_table
+from wellstrata.vocabulary import CONTENT_PUBLISHED, DEFAULT_RUN_DATE, ENABLED, PUBLIC, RESOURCE_PUBLISHED
 
+# The portal's tables, and what a new row holds where it states nothing.
+COLUMN_DEFAULTS = {
+    "portal_content": {"status": CONTENT_PUBLISHED, "views": 0},
+    "data_resource": {"record_count": 0, "security_level": PUBLIC, "resource_status": RESOURCE_PUBLISHED},
+    "catalog_categories": {"sort_rank": 0, "status": ENABLED},
+    "application_info": {"sort_rank": 0, "status": ENABLED},
+}
+# The columns of a new row that default to the run date.
+TIME_STAMPS = {"portal_content": ("create_time", "update_time"), "data_resource": ("create_time",)}
 
-def stored_copy(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> StoredTable:
-    """The table `name` under `output_dir`, copied from the input on first use. The input is never changed."""
-    folder = join_path(output_folder(spark, output_dir, "portal"), name)
-    return StoredTable.starting_from(read_table(spark, data_dir, name), folder)
+ACTIONS = ("insert", "update", "upsert", "delete", "reload")
 
 
-def commit_changes(table: StoredTable, changed: DataFrame) -> Counts:
-    """Make the result of a mutation the table's content, all or nothing, and report what it did."""
+class PortalTable:
+    """One of the portal's tables. Each change takes effect completely or not at all, and returns its counts.
 
-    def write(rows: DataFrame) -> None:
-        table.replace(rows.where(~F.col(CHANGE).eqNullSafe(DELETED)))
+    The table starts as the input, which is never changed. Changes go to `<output_dir>/<name>`, with their
+    counts in `_reports/<version>.json`; other jobs read the changed table if given that folder as their input.
+    """
 
-    kinds = (INSERTED, UPDATED, DELETED)
-    counts = counting(changed, write, **{kind: F.count_if(F.col(CHANGE) == kind) for kind in kinds})
-    return report_change(table, {kind: counts[kind] for kind in kinds})
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        output_dir: str | None = None,
+        run_date: date = DEFAULT_RUN_DATE,
+    ) -> None:
+        self.spark = spark
+        self.name = name
+        self.folder = join_path(output_folder(spark, output_dir, "portal"), name)
+        self.id_column = next(iter(TABLES[name]))
+        self.now = F.lit(run_date).cast("timestamp_ntz")
+        self._data_dir = data_dir
+        self._defaults = {**COLUMN_DEFAULTS[name], **dict.fromkeys(TIME_STAMPS.get(name, ()), self.now)}
+        self._stored = StoredTable(spark, self.folder, schema_of({**TABLES[name], CHANGE: "string"}))
 
+    def read(self) -> DataFrame:
+        if self._stored.version() is None:
+            return read_table(self.spark, self._data_dir, self.name)
+        return self._stored.read().drop(CHANGE)
 
-def report_change(table: StoredTable, figures: dict) -> dict:
-    """Keep the figures of the table's latest change in `_reports/<version>.json`."""
-    write_report(table.spark, join_path(table.folder, "_reports", f"{table.version():08d}.json"), figures)
-    return figures
+    def last_written(self) -> DataFrame:
+        """The rows that the latest change wrote, with what it did to each in the column `change`."""
+        return self._stored.read_last_written()
 
+    def insert(self, batch: DataFrame, order: Sequence[ColumnOrName], offered: int | None = None) -> Counts:
+        """Append `batch` with new ids in `order`. If it was picked from `offered` rows, the rest count as skipped."""
+        current = self.read()
+        added = self._new_rows(batch, mutations.next_id(current, self.id_column), order)
+        if self._stored.version() is None:
+            counts = self._rewrite(stack([current, added]))
+        else:
+            counts = {INSERTED: counting(added, self._stored.append)["rows"], UPDATED: 0, DELETED: 0}
+        return self._report(counts if offered is None else {**counts, "skipped": offered - counts[INSERTED]})
 
-def midnight(day: date) -> Column:
-    return F.lit(day).cast("timestamp_ntz")
+    def update(self, changes: DataFrame, keys: Sequence[str]) -> Counts:
+        """Give all rows with a key in `changes` (one row per key) its non-null values. Other keys are ignored."""
+        return self._report(self._rewrite(mutations.update_rows(self.read(), changes, keys, [self.id_column])))
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        update: Sequence[str],
+        order: Sequence[ColumnOrName],
+        defaults: Mapping[str, Any] | None = None,
+    ) -> Counts:
+        """Merge `batch` (one row per key): known keys take its `update` columns, the others are inserted."""
+        defaults = {**self._defaults, **(defaults or {})}
+        merged = mutations.upsert_rows(self.read(), batch, keys, update, self.id_column, order, defaults)
+        return self._report(self._rewrite(merged))
+
+    def delete(self, ids: DataFrame, protected: Sequence[int] = ()) -> Counts:
+        """Delete the rows whose id is in `ids`, except `protected` ones. Unknown ids are ignored."""
+        return self._report(self._rewrite(mutations.delete_rows(self.read(), ids, self.id_column, protected)))
+
+    def reload(self, entries: DataFrame, order: Sequence[ColumnOrName]) -> Counts:
+        """Replace all rows by `entries`, with ids that start again at 1 in `order`."""
+        return self._report(self._rewrite(self._new_rows(entries, 1, order)))
+
+    def _new_rows(self, batch: DataFrame, first_id: int, order: Sequence[ColumnOrName]) -> DataFrame:
+        rows = mutations.new_rows(batch, table_schema(self.name), self.id_column, first_id, order, self._defaults)
+        return rows.withColumn(CHANGE, F.lit(INSERTED))
+
+    def _rewrite(self, changed: DataFrame) -> Counts:
+        def write(rows: DataFrame) -> None:
+            self._stored.replace(rows.where(~F.col(CHANGE).eqNullSafe(DELETED)))
+
+        kinds = (INSERTED, UPDATED, DELETED)
+        counts = counting(changed, write, **{kind: F.count_if(F.col(CHANGE) == kind) for kind in kinds})
+        return {kind: counts[kind] for kind in kinds}
+
+    def _report(self, counts: Counts) -> Counts:
+        write_report(self.spark, join_path(self.folder, "_reports", f"{self._stored.version():08d}.json"), counts)
+        return counts
+
+
+def apply_change_list(
+    table: PortalTable, action: str, path: str, keys: Sequence[str] = (), protected: Sequence[int] = ()
+) -> Counts:
+    """Carry out one of `ACTIONS` for the rows of a CSV list, whose header names some of the table's columns.
+
+    Updates match on `keys`, by default the id. Where the list repeats a key, its last line counts.
+    """
+    if action not in ACTIONS:
+        raise InputError(f"Unknown action {action}; choose from {', '.join(ACTIONS)}")
+    listed, types = read_csv(table.spark, path), TABLES[table.name]
+    require_columns(types, listed.columns, table.name)
+    rows = number_in_file_order(listed, LINE_NO).withColumns({c: F.col(c).cast(types[c]) for c in listed.columns})
+    if action == "insert":
+        return table.insert(rows, [LINE_NO])
+    if action == "reload":
+        return table.reload(rows, [LINE_NO])
+
+    keys = list(keys) if keys and action != "delete" else [table.id_column]
+    require_columns(listed.columns, keys, path)
+    if action == "delete":
+        return table.delete(rows, protected)
+    latest = keep_last(rows.dropna(subset=keys), keys, [LINE_NO])
+    values = [name for name in listed.columns if name not in (*keys, table.id_column)]
+    if action == "update":
+        return table.update(latest.select(*keys, *values), keys)
+    return table.upsert(latest, keys, values, [LINE_NO])

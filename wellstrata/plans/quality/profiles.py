@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import partial
 
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from wellstrata.functions.dates import to_date
 from wellstrata.functions.expressions import all_of, first_match
 from wellstrata.functions.numbers import to_integer, to_number
-from wellstrata.functions.text import strip
+from wellstrata.functions.text import SPACE, is_blank
 from wellstrata.operators.reshape import stack
 from wellstrata.plans.warehouse.datasets import DATASETS
 from wellstrata.session import run_together
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS
-from wellstrata.sources.tables import literal_table, read_spread, read_table
+from wellstrata.sources.tables import read_spread, read_table
 from wellstrata.vocabulary import NOT_PUBLIC, UNCONFIRMED
 
 # What publishers write instead of leaving a cell empty.
@@ -24,17 +26,20 @@ SENTINELS = (UNCONFIRMED, NOT_PUBLIC, "-", "--", "—", "...", "暂无", "无",
 
 # Free text that is compared by its hash, so that it need not be shuffled.
 _LONG_TEXT = ("summary", "content")
+_ALL_COLUMNS = [(name, column) for name, columns in RAW_COLUMNS.items() for column in columns]
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per raw column the values that are null, blank or a mark for "no value", and the share left."""
+    marks = "|".join(map(re.escape, SENTINELS))
+    says_nothing = F.col("value").rlike(rf"\A{SPACE}*+(?:{marks})?{SPACE}*+\z")
     counts = _count_per_column(
         spark,
-        _cells(spark, data_dir).withColumn("value", strip("value")),
+        _cells(spark, data_dir).withColumn("is_blank", F.when(says_nothing, is_blank("value"))),
         row_count=F.lit(True),
         null_count=F.col("value").isNull(),
-        blank_count=F.col("value") == "",
-        sentinel_count=F.col("value").isin(*SENTINELS),
+        blank_count=F.col("is_blank"),
+        sentinel_count=~F.col("is_blank"),
     )
     covered = F.col("row_count") - F.col("null_count") - F.col("blank_count") - F.col("sentinel_count")
     return counts.withColumn("coverage_pct", F.coalesce(F.try_divide(100 * covered, "row_count"), F.lit(0.0)))
@@ -70,29 +75,34 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(F.struct(*content)).alias("version_count"),
         )
         return groups.where(F.col("row_count") > 1).select(
-            "first_line_no", F.array(*key).alias("key_values"), "row_count", "version_count"
+            F.lit(name).alias("dataset"),
+            "first_line_no",
+            F.array(*key).alias("key_values"),
+            "row_count",
+            "version_count",
         )
 
     return _over_datasets(spark, repeated_keys)
 
 
 def _over_datasets(spark: SparkSession, derive: Callable[[str], DataFrame]) -> DataFrame:
-    parts = run_together(spark, *(partial(derive, name) for name in RAW_COLUMNS))
-    return stack(part.select(F.lit(name).alias("dataset"), "*") for name, part in zip(RAW_COLUMNS, parts))
+    return stack(run_together(spark, *(partial(derive, name) for name in RAW_COLUMNS)))
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per cell. The rows are counted in the task that makes them and never reach a shuffle."""
+    """One `(column_no, value)` per cell. They are counted in the task that makes them and never reach a shuffle."""
 
     def cells_of(name: str) -> DataFrame:
-        return read_spread(spark, data_dir, name).unpivot([], RAW_COLUMNS[name], "column_name", "value")
+        columns = RAW_COLUMNS[name]
+        cells = read_spread(spark, data_dir, name).select(F.posexplode(F.array(*columns)).alias("index", "value"))
+        return cells.select((F.col("index") + _ALL_COLUMNS.index((name, columns[0]))).alias("column_no"), "value")
 
     return _over_datasets(spark, cells_of)
 
 
 def _count_per_column(spark: SparkSession, cells: DataFrame, **conditions: Column) -> DataFrame:
     """Every column gets its row, even that of an empty dataset."""
-    keys = ["dataset", "column_name"]
-    counts = cells.groupBy(*keys).agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))
-    declared = [(name, column) for name, columns in RAW_COLUMNS.items() for column in columns]
-    return literal_table(spark, declared, "dataset string, column_name string").join(counts, keys, "left").fillna(0)
+    counts = cells.groupBy("column_no").agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))
+    numbered = ((number, *names) for number, names in enumerate(_ALL_COLUMNS))
+    declared = literal_table(spark, numbered, "column_no int, dataset string, column_name string")
+    return declared.join(counts, "column_no", "left").drop("column_no").fillna(0)

@@ -41,13 +41,7 @@ def valid_rows(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = (LINE_NO,
     return typed_rows(raw, dataset, keep).where(is_valid(dataset))
 
 
-def cleaned_rows(raw: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None) -> DataFrame:
-    """The first valid row of each key. Naming the needed `columns` keeps the scan and the shuffle narrow."""
-    wanted = dataset.columns if columns is None else [*dataset.key, *columns]
-    narrow = valid_rows(raw, dataset).select(*dict.fromkeys([*wanted, LINE_NO]))
-    return keep_first(narrow, dataset.key, [LINE_NO]).select(*wanted)
-
-
 def read_cleaned(spark: SparkSession, data_dir: str, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
-    """The key and `columns` of a dataset's cleaned rows, straight from its input table."""
-    return cleaned_rows(read_table(spark, data_dir, dataset.name, [*dataset.required, *columns]), dataset, columns)
+    """The key and `columns` of each key's first valid row, straight from the dataset's input table."""
+    raw = read_table(spark, data_dir, dataset.name, [*dataset.required, *columns])
+    return keep_first(valid_rows(raw, dataset), dataset.key, [LINE_NO], columns)

@@ -56,8 +56,8 @@ class Dataset:
         return self.types.get(column, "string")
 
     @property
-    def cleaned_schema(self) -> str:
-        return ", ".join(f"{name} {self.type_of(name)}" for name in self.columns)
+    def cleaned_types(self) -> dict[str, str]:
+        return {name: self.type_of(name) for name in self.columns}
 
 
 def medical_totals(cleaned: DataFrame) -> DataFrame:

@@ -108,7 +108,8 @@ _LAYERS = {
     "portal_articles": (VALID_ARTICLES, CLEANED_ARTICLES, MONTHLY_ARTICLES),
 }
 _SIZES = " UNION ALL ".join(
-    f"""SELECT '{name}' AS dataset, (SELECT count(*) FROM {name}) AS ods_rows, (SELECT count(*) FROM ({valid})) AS valid,
+    f"""SELECT '{name}' AS dataset, (SELECT count(*) FROM {name}) AS ods_rows,
+               (SELECT count(*) FROM ({valid})) AS valid,
                (SELECT count(*) FROM ({cleaned})) AS dwd_rows, (SELECT count(*) FROM ({summary})) AS ads_rows"""
     for name, (valid, cleaned, summary) in _LAYERS.items()
 )

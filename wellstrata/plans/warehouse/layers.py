@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.operators.dedup import keep_first
+from wellstrata.operators.numbering import place_in_files
 from wellstrata.plans.warehouse.cleaning import is_valid, typed_rows
 from wellstrata.plans.warehouse.datasets import ARTICLES, INDICATORS, INDUSTRY, MEDICAL, WEATHER, Dataset
 from wellstrata.sources.csv_files import read_csv, save_csv, write_csv
-from wellstrata.sources.schemas import LINE_NO
+from wellstrata.sources.schemas import LINE_NO, schema_of
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.sinks import counting, write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import literal_table, read_raw_csv
+from wellstrata.sources.tables import land_as_csv
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ def build_layers(raw: DataFrame, dataset: Dataset, warehouse_dir: str) -> LayerC
     """
     judged = typed_rows(raw, dataset).withColumn("valid", is_valid(dataset))
     keyed = judged.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in dataset.key})
-    survivors = keep_first(keyed, dataset.key, [LINE_NO], copies=F.count("*"))
+    survivors = keep_first(keyed, dataset.key, [LINE_NO], [*dataset.columns, "valid"], copies=F.count("*"))
 
     def write_cleaned(rows: DataFrame) -> None:
         save_csv(rows.where("valid").select(*dataset.columns), join_path(warehouse_dir, dataset.cleaned_layer))
@@ -62,18 +63,21 @@ def build_layers(raw: DataFrame, dataset: Dataset, warehouse_dir: str) -> LayerC
 
 def refresh_dataset(spark: SparkSession, dataset: Dataset, data_dir: str, warehouse_dir: str) -> LayerCounts:
     """Rebuild a dataset's layers from its raw CSV and report the counts in `reports/<dataset>.json`."""
-    raw = read_raw_csv(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"), dataset.required)
-    counts = build_layers(raw, dataset, warehouse_dir)
+    raw = land_as_csv(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"), dataset.required).read(spark)
+    # Only the order of the lines matters here, and that is known without a pass to count them.
+    order = F.col(LINE_NO).cast("bigint") if LINE_NO in raw.columns else place_in_files()
+    absent = {name: F.lit(None).cast("string") for name in dataset.columns if name not in raw.columns}
+    counts = build_layers(raw.withColumns({LINE_NO: order, **absent}), dataset, warehouse_dir)
     write_report(spark, join_path(warehouse_dir, "reports", f"{dataset.name}.json"), asdict(counts))
     return counts
 
 
 def read_cleaned_layer(spark: SparkSession, dataset: Dataset, warehouse_dir: str) -> DataFrame:
-    return read_csv(spark, join_path(warehouse_dir, dataset.cleaned_layer), dataset.cleaned_schema)
+    return read_csv(spark, join_path(warehouse_dir, dataset.cleaned_layer), schema_of(dataset.cleaned_types))
 
 
 def read_summary_layer(spark: SparkSession, dataset: Dataset, warehouse_dir: str) -> DataFrame:
-    schema = dataset.summarize(literal_table(spark, [], dataset.cleaned_schema)).schema
+    schema = dataset.summarize(spark.createDataFrame([], schema_of(dataset.cleaned_types))).schema
     return read_csv(spark, join_path(warehouse_dir, dataset.summary_layer), schema)
 
 

@@ -15,9 +15,10 @@ from wellstrata.plans.warehouse.layers import LayerCounts, refresh_dataset
 from wellstrata.session import run_together
 from wellstrata.sources import storage
 from wellstrata.sources.csv_files import save_csv
+from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError, require_columns
 from wellstrata.sources.scratch import output_folder
-from wellstrata.sources.tables import literal_table, read_as_delivered
+from wellstrata.sources.tables import read_as_delivered
 
 _REPORT_SCHEMA = ", ".join(
     ["dataset string", *(f"{count.name} bigint" for count in fields(LayerCounts)), "layers_ok boolean"]

@@ -11,12 +11,12 @@ from dataclasses import replace
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wellstrata.plans.warehouse.cleaning import valid_rows
 from wellstrata.plans.warehouse.datasets import ARTICLES, INDICATORS, INDUSTRY, MEDICAL, WEATHER, Dataset
 from wellstrata.session import run_together
-from wellstrata.sources.csv_files import READ_OPTIONS
+from wellstrata.sources.csv_files import CsvFiles
+from wellstrata.sources.schemas import InputError
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.sinks import overwrite_table, write_report
 from wellstrata.sources.storage import absolute_path, join_path
@@ -41,10 +41,10 @@ def build_table_chain(
     layers = (dataset.raw_layer, dataset.cleaned_layer, dataset.summary_layer)
     raw_table, typed_table, summary_table = (f"`{database}`.{layer}" for layer in layers)
 
-    raw_path, raw_files = land_as_csv(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"), dataset.columns)
+    raw_files = land_as_csv(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"), dataset.columns)
     location = _quoted(join_path(warehouse_dir, "tables"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
-    _declare_raw_table(spark, raw_table, raw_files.schema, absolute_path(spark, raw_path))
+    _declare_raw_table(spark, raw_table, raw_files)
 
     def fill_tables() -> tuple[int, int]:
         typed = valid_rows(spark.table(raw_table), dataset, keep=())
@@ -93,13 +93,13 @@ def article_table_chain(
     return build_table_chain(spark, ARTICLES, data_dir, output_dir, database)
 
 
-def _declare_raw_table(spark: SparkSession, table: str, schema: StructType, path: str) -> None:
-    """An external table, so nothing done to it ever touches the raw files."""
+def _declare_raw_table(spark: SparkSession, table: str, files: CsvFiles) -> None:
+    """An external table, so nothing done to it touches the raw files. They may have moved or changed columns."""
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_quoted(path)}")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=path, source="csv", schema=schema, **READ_OPTIONS)
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise InputError(f"{table} holds data of its own and cannot be declared over the raw files")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, absolute_path(spark, files.path), "csv", files.schema, **files.options)
 
 
 def _fill(table: str, rows: DataFrame) -> int:

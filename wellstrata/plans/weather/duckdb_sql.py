@@ -19,7 +19,9 @@ SELECT response_id, region, problem, coalesce(missing, uneven) AS field, len(hou
 FROM ({_DIAGNOSED})
 """
 
-_FINITE = each(lambda name: f"CASE WHEN isfinite({name}) THEN {name} END", "temperature humidity precipitation wind_speed")
+_FINITE = each(
+    lambda name: f"CASE WHEN isfinite({name}) THEN {name} END", "temperature humidity precipitation wind_speed"
+)
 
 HOURLY_READINGS = rf"""
 SELECT response_id, position::INT AS position,
@@ -55,7 +57,12 @@ SELECT region, sum(hours)::BIGINT AS hourly_rows, count(*) AS monthly_rows,
 FROM ({_MONTHS}) GROUP BY region
 """
 
-_BOUNDS = {"temperature": "BETWEEN -50 AND 50", "humidity": "BETWEEN 0 AND 100", "precipitation": ">= 0", "wind_speed": ">= 0"}
+_BOUNDS = {
+    "temperature": "BETWEEN -50 AND 50",
+    "humidity": "BETWEEN 0 AND 100",
+    "precipitation": ">= 0",
+    "wind_speed": ">= 0",
+}
 _MEASURE_VIOLATIONS = ", ".join(
     f"""CASE WHEN {text(name)} IS NULL THEN 'missing:{name}' WHEN {number(name)} IS NULL THEN 'unreadable:{name}'
              WHEN NOT ({number(name)} {bounds}) THEN 'range:{name}' END"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.dates import month_label
+from wellstrata.functions.dates import month_label, month_start
 from wellstrata.functions.expressions import all_of
 from wellstrata.operators.dedup import keep_last
 from wellstrata.plans.warehouse.datasets import WEATHER_MEASURES
@@ -29,26 +29,28 @@ _PUBLISHED_DECIMALS = {"temperature": 1, "humidity": 1, "precipitation": 1, "win
 _MANIFEST_FIELDS = "response_id bigint, region string, representative_station string, retrieved_at string"
 
 
-def latest_readings(responses: DataFrame) -> DataFrame:
+def latest_readings(responses: DataFrame, *carried: str) -> DataFrame:
     """Per region and real time the reading retrieved last, with the number of its `versions`.
 
     The key includes the time, so a busy region spreads over all tasks. Readings without a real time are
     dropped by their count afterwards; a filter beforehand would parse every time twice.
     """
     candidates = readings(usable(responses), "region", "retrieved_at")
-    latest = keep_last(candidates, ["region", "record_time"], RECENCY, versions=F.count("record_time"))
+    values = [*WEATHER_MEASURES, *carried]
+    latest = keep_last(candidates, ["region", "record_time"], RECENCY, values, versions=F.count("record_time"))
     return latest.where(F.col("versions") > 0)
 
 
 def monthly_figures(responses: DataFrame) -> DataFrame:
     """`MONTHLY_COLUMNS`, followed by the counts that `region_quality` adds up."""
-    months = latest_readings(responses).groupBy(month_label("record_time").alias("record_date"), "region")
-    return months.agg(
+    months = latest_readings(responses).groupBy(month_start("record_time").alias("record_date"), "region")
+    figures = months.agg(
         *((F.sum if name in SUMMED_MEASURES else F.avg)(name).alias(name) for name in WEATHER_MEASURES),
         F.count("*").alias("hours"),
         *(F.count_if(F.isnull(name)).alias(f"missing_{name}") for name in WEATHER_MEASURES),
         F.count_if(F.col("versions") > 1).alias("duplicate_keys"),
     )
+    return figures.withColumn("record_date", month_label("record_date"))
 
 
 def region_quality(monthly: DataFrame) -> DataFrame:

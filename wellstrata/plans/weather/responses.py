@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.dates import local_minute, month_label
+from wellstrata.functions.dates import local_minute, month_label, month_start
 from wellstrata.functions.expressions import all_of, first_match
 from wellstrata.functions.numbers import finite
 from wellstrata.sources.tables import read_table
@@ -92,11 +92,14 @@ def approx_weather_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     def profile(measure: str, name: str) -> Column:
         estimates = F.percentile_approx(measure, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
         quantiles = (estimates[index].alias(label) for index, label in enumerate(_QUANTILES))
-        return F.struct(F.lit(name).alias("measure"), F.count(measure).alias("value_count"), *quantiles)
+        # Values without a real time count as none. Filtering them out first would parse every time twice.
+        value_count = F.count_if(F.isnotnull(measure) & F.isnotnull("record_time"))
+        return F.struct(F.lit(name).alias("measure"), value_count.alias("value_count"), *quantiles)
 
     profiles = F.array(*(profile(measure, name) for measure, name in LIST_OF_MEASURE.items()))
-    monthly = readings(responses).groupBy(month_label("record_time").alias("month")).agg(profiles.alias("all"))
-    return monthly.select("month", F.inline("all")).where(F.col("month").isNotNull() & (F.col("value_count") > 0))
+    monthly = readings(responses).groupBy(month_start("record_time").alias("month")).agg(profiles.alias("all"))
+    listed = monthly.select(month_label("month").alias("month"), F.inline("all"))
+    return listed.where(F.col("value_count") > 0)
 
 
 def _length(name: str) -> Column:

@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The streams keep state for every key that they have seen, which must not have to fit into memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this a JSON object that repeats a key counts as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operation doubles the time spent building plans.
@@ -31,6 +36,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that the tail of one Spark job does not leave the cluster idle.
 

@@ -1,12 +1,12 @@
 """UTF-8 CSV with a header and RFC 4180 quoting, the format in which datasets are handed over.
 
 Every value survives the trip, line breaks and outer white space included; only empty text comes back as null.
-A file that may hold quoted line breaks cannot be split, so parallelism comes from the number of files.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,35 +17,51 @@ from wellstrata.sources.scratch import intermediate_folder
 from wellstrata.sources.sinks import Counts, counting
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
-# With enforceSchema off, a file whose header differs from the schema fails the job instead of shifting columns.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
-WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
+@dataclass(frozen=True)
+class CsvFiles:
+    """A CSV file, or a folder of them, whose header names the columns of `schema` in order.
+
+    A file that may hold `quoted_line_breaks` cannot be split, so parallelism then comes from the number of files.
+    """
 
+    path: str
+    schema: StructType
+    quoted_line_breaks: bool = True
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**READ_OPTIONS).csv(path).columns
+    @classmethod
+    def as_text(cls, spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> CsvFiles:
+        """The files with every column as text, named by the header whatever their order."""
+        header = spark.read.options(**_DIALECT, multiLine="true").csv(path).columns
+        return cls(path, text_schema(header), quoted_line_breaks)
 
+    @property
+    def options(self) -> dict[str, str]:
+        """With `enforceSchema` off, a file with another header fails the job instead of shifting columns."""
+        return {**_DIALECT, "multiLine": str(self.quoted_line_breaks).lower(), "enforceSchema": "false"}
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read every file under `path`, whose header must name the columns of `schema` in order."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).options(**self.options).csv(self.path)
+
+
+def text_schema(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in columns])
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read every file under `path` with all columns as text, named by the header whatever their order."""
-    return read_csv(spark, path, text_schema(read_header(spark, path)))
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read every file under `path`; without a `schema`, all columns are text."""
+    return (CsvFiles.as_text(spark, path) if schema is None else CsvFiles(path, schema)).read(spark)
 
 
 def save_csv(rows: DataFrame, folder: str) -> None:
-    rows.write.options(**WRITE_OPTIONS).csv(folder, mode="overwrite")
+    """Replace `folder` with CSV parts."""
+    rows.write.options(**_WRITE_OPTIONS).csv(folder, mode="overwrite")
 
 
 def write_csv(rows: DataFrame, folder: str, order: Sequence[ColumnOrName] = (), **counts: Column) -> Counts:
-    """Replace `folder` with CSV parts. With an `order`, the parts read in name order are sorted by it."""
+    """Like `save_csv`, counting the rows. With an `order`, the parts read in name order are sorted by it."""
     ordered = rows.orderBy(*order) if order else rows
     return counting(ordered, lambda counted: save_csv(counted, folder), **counts)
 

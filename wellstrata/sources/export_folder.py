@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellstrata.functions.text import strip
 from wellstrata.operators.numbering import number_in_file_order, number_rows
 from wellstrata.sources import storage
-from wellstrata.sources.csv_files import read_text_csv
+from wellstrata.sources.csv_files import read_csv
 from wellstrata.sources.schemas import EXPORT_DEFAULTS, require_columns
 
 MANIFEST_FILE = "manifest.csv"
@@ -26,7 +26,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest_path = storage.join_path(folder, MANIFEST_FILE)
     if storage.exists(spark, manifest_path):
-        manifest = read_text_csv(spark, manifest_path)
+        manifest = read_csv(spark, manifest_path)
         require_columns(manifest.columns, MANIFEST_COLUMNS, MANIFEST_FILE)
         stated = [name for name in EXPORT_DEFAULTS if name in manifest.columns]
         entries = number_in_file_order(manifest, "entry").select(strip("file").alias("file_name"), "entry", *stated)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
+
+from pyspark.sql.types import StructType
 
 MEDICAL_COUNTS = (
     "medical_health_institutions",
@@ -135,6 +137,15 @@ TABLES: dict[str, dict[str, str]] = {
         "sort_rank": "int",
         "status": "int",
     },
+    "application_info": {
+        "app_id": "bigint",
+        "app_name": "string",
+        "app_desc": "string",
+        "app_icon": "string",
+        "app_url": "string",
+        "sort_rank": "int",
+        "status": "int",
+    },
 }
 
 
@@ -142,6 +153,15 @@ class InputError(ValueError):
     """The job cannot run on what it was given, for instance because a table or a required column is missing."""
 
 
+def schema_of(types: Mapping[str, str]) -> StructType:
+    """The schema of columns that are given by name and SQL type."""
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+
+def table_schema(name: str) -> StructType:
+    return schema_of(TABLES[name])
+
+
 def require_columns(found: Collection[str], required: Iterable[str], name: str) -> None:
     if missing := [column for column in dict.fromkeys(required) if column not in found]:
         raise InputError(f"Input {name} lacks the required columns {', '.join(missing)}")

@@ -38,6 +38,12 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    files, target = _locate(spark, path)
+    return files.getContentSummary(target).getLength()
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     files, target = _locate(spark, path)
     with closing(files.create(target, True)) as stream:

@@ -1,6 +1,7 @@
 """A Parquet table whose changes take effect completely or not at all.
 
-Each change is written to a numbered folder of its own and counts only once its marker exists:
+Spark cannot overwrite a folder that it is reading, and an overwrite that is stopped leaves nothing behind.
+Each change therefore goes to a numbered folder of its own, and counts only once its marker exists:
 
     00000000-full/       all rows
     00000001-added/      rows added since
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from wellstrata.sources import storage
 
 _FULL, _ADDED = "full", "added"
+_MARKERS = "_commits"
 
 
 class StoredTable:
@@ -27,23 +29,26 @@ class StoredTable:
         self.folder = folder
         self.schema = schema
 
-    @classmethod
-    def starting_from(cls, rows: DataFrame, folder: str) -> StoredTable:
-        """Open the table in `folder`; on first use it starts as a copy of `rows`."""
-        table = cls(rows.sparkSession, folder, rows.schema)
-        if table.version() is None:
-            table.replace(rows)
-        return table
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return bool(storage.list_names(spark, storage.join_path(folder, _MARKERS)))
 
     def version(self) -> int | None:
         """The number of the last finished change, or None before the first."""
-        return max((version for version, _ in self._commits()), default=None)
+        markers = self._markers()
+        return int(markers[-1].partition("-")[0]) if markers else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows after the last finished change, or after the given one."""
-        commits = [commit for commit in self._commits() if version is None or commit[0] <= version]
-        start = max((index for index, (_, kind) in enumerate(commits) if kind == _FULL), default=0)
-        return self.spark.read.schema(self.schema).parquet(*(self._path(*commit) for commit in commits[start:]))
+    def parts(self) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        markers = self._markers()
+        start = max((index for index, name in enumerate(markers) if name.endswith(_FULL)), default=0)
+        return [storage.join_path(self.folder, name) for name in markers[start:]]
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self.parts())
+
+    def read_last_written(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self.parts()[-1:])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> bool:
         """Make `rows` the whole table. They may be derived from `read()`. See `append` for `version`."""
@@ -63,13 +68,10 @@ class StoredTable:
             version = 0 if last is None else last + 1
         elif last is not None and version <= last:
             return False
-        rows.select(self.schema.names).write.parquet(self._path(version, kind), mode="overwrite")
-        storage.write_small_file(self.spark, self._path(version, kind, "_commits"), "")
+        name = f"{version:08d}-{kind}"
+        rows.select(self.schema.names).write.parquet(storage.join_path(self.folder, name), mode="overwrite")
+        storage.write_small_file(self.spark, storage.join_path(self.folder, _MARKERS, name), "")
         return True
 
-    def _commits(self) -> list[tuple[int, str]]:
-        markers = storage.list_names(self.spark, storage.join_path(self.folder, "_commits"))
-        return sorted((int(version), kind) for version, kind in (name.split("-") for name in markers))
-
-    def _path(self, version: int, kind: str, *within: str) -> str:
-        return storage.join_path(self.folder, *within, f"{version:08d}-{kind}")
+    def _markers(self) -> list[str]:
+        return storage.list_names(self.spark, storage.join_path(self.folder, _MARKERS))

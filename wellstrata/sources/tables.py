@@ -1,27 +1,34 @@
 """Input tables.
 
-An input folder holds each table as `<name>.parquet`, a file or a folder. The five raw datasets may instead be
-`<name>.csv`, and `export_files` may be a folder of the exports themselves.
+An input folder holds each table in the first of these forms that it has:
+
+    <name>/           a `StoredTable`, as the portal's batch changes leave it
+    <name>.parquet    a file or a folder
+    <name>.csv        a file or a folder, for the five raw datasets
+    export_files/     the exports themselves, for the table of that name
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
-from typing import Any
+from collections.abc import Collection
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wellstrata.operators.numbering import number_in_file_order
 from wellstrata.sources import storage
-from wellstrata.sources.csv_files import read_csv, read_text_csv, save_csv, text_schema
+from wellstrata.sources.csv_files import CsvFiles, save_csv, text_schema
 from wellstrata.sources.export_folder import read_export_folder
-from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, TABLES, InputError, require_columns
+from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, TABLES, InputError, require_columns, table_schema
+from wellstrata.sources.stored_table import StoredTable
+
+# A session setting: the datasets, separated by commas, whose CSV files hold no quoted line breaks.
+# Only then can Spark split a large file between tasks.
+SINGLE_LINE_INPUTS = "spark.wellstrata.singleLineInputs"
 
 _LEAST_BYTES_PER_TASK = 256 * 1024
+# Spark's own split size. A file that gives every core this much needs no help to be read in parallel.
+_BYTES_PER_SPLIT = 128 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None) -> DataFrame:
@@ -30,14 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Collecti
     All columns must be present, unless `required` names the ones that must; the others then read as null.
     A raw dataset without line numbers gets them in file order.
     """
-    return _as_declared(read_as_delivered(spark, data_dir, name), name, required)
+    return as_declared(read_as_delivered(spark, data_dir, name), name, required)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None) -> DataFrame:
     """Like `read_table`, for jobs whose work per row far outweighs reading it.
 
-    A table delivered as a single file often cannot be split, which would leave all that work to one task. Its
-    rows are dealt out first. A folder of files, as any large table is, is read without a shuffle.
+    A table delivered as one modest file would leave all that work to one task, so its rows are dealt out
+    first. A large file, or a folder of files, is read without a shuffle.
     """
     return _dealt_out(read_table(spark, data_dir, name, required), table_path(spark, data_dir, name))
 
@@ -47,35 +54,51 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     path = table_path(spark, data_dir, name)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_text_csv(spark, path) if path.endswith(".csv") else read_export_folder(spark, path)
-
-
-def read_raw_csv(spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str]) -> DataFrame:
-    """Like `read_table`, but always from the dataset's CSV files in the raw layer; see `land_as_csv`."""
-    _, raw = land_as_csv(spark, data_dir, name, raw_dir, required)
-    return _as_declared(raw, name, required)
+    if path.endswith(".csv"):
+        return _delivered_csv(spark, path, name).read(spark)
+    if StoredTable.exists(spark, path):
+        return StoredTable(spark, path, table_schema(name)).read()
+    return read_export_folder(spark, path)
 
 
-def land_as_csv(
-    spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str]
-) -> tuple[str, DataFrame]:
-    """The path of a dataset's raw CSV files, and their content as text.
+def land_as_csv(spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str]) -> CsvFiles:
+    """A dataset's files in the raw layer, where every column is text.
 
-    A dataset delivered as CSV is read where it lies. One delivered as Parquet is first exported to
-    `raw_dir/<name>`, so that the raw layer has the same format whichever way the data came.
+    A dataset delivered as CSV is read where it lies. Any other is first exported to `raw_dir/<name>`, so that
+    the raw layer has the same format whichever way the data came.
     """
-    path, delivered = table_path(spark, data_dir, name), read_as_delivered(spark, data_dir, name)
-    require_columns(delivered.columns, required, name)
+    path = table_path(spark, data_dir, name)
     if path.endswith(".csv"):
-        return path, delivered
-    folder = storage.join_path(raw_dir, name)
+        files = _delivered_csv(spark, path, name)
+        require_columns(files.schema.names, required, name)
+        return files
+    delivered, folder = read_as_delivered(spark, data_dir, name), storage.join_path(raw_dir, name)
+    require_columns(delivered.columns, required, name)
+    if LINE_NO not in delivered.columns:
+        delivered = number_in_file_order(delivered, LINE_NO).select(LINE_NO, *delivered.columns)
     save_csv(_dealt_out(delivered, path), folder)
-    return folder, read_csv(spark, folder, text_schema(delivered.columns))
+    return CsvFiles(folder, text_schema(delivered.columns))
+
+
+def as_declared(delivered: DataFrame, name: str, required: Collection[str] | None = None) -> DataFrame:
+    """The rows of a file scan in the declared layout of the table `name`; see `read_table`."""
+    declared = TABLES[name]
+    require_columns(delivered.columns, RAW_COLUMNS.get(name, declared) if required is None else required, name)
+    if LINE_NO in declared and LINE_NO not in delivered.columns:
+        delivered = number_in_file_order(delivered, LINE_NO)
+    found = dict(delivered.dtypes)
+    if list(found.items()) == list(declared.items()):
+        return delivered
+    values = (F.col(column) if column in found else F.lit(None) for column in declared)
+    return delivered.select(*(value.cast(declared[column]).alias(column) for column, value in zip(declared, values)))
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    other_forms = [".csv"] if name in RAW_COLUMNS else [""] if name == "export_files" else []
-    candidates = [storage.join_path(data_dir, name + ending) for ending in (".parquet", *other_forms)]
+    stem = storage.join_path(data_dir, name)
+    if StoredTable.exists(spark, stem):
+        return stem
+    other_forms = [f"{stem}.csv"] if name in RAW_COLUMNS else [stem] if name == "export_files" else []
+    candidates = [f"{stem}.parquet", *other_forms]
     for path in candidates:
         if storage.exists(spark, path):
             return path
@@ -83,32 +106,19 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def tasks_for_file(spark: SparkSession, path: str, portions: int = 1) -> int | None:
-    """How many tasks one of `portions` equal parts of a file can keep busy; None for a folder."""
-    size = storage.file_size(spark, path)
-    if size is None:
+    """How many tasks one of `portions` equal parts of a file can keep busy; None for a folder or a large file."""
+    size, cores = storage.file_size(spark, path), spark.sparkContext.defaultParallelism
+    if size is None or size >= cores * _BYTES_PER_SPLIT:
         return None
-    return max(1, min(size // (portions * _LEAST_BYTES_PER_TASK), spark.sparkContext.defaultParallelism))
+    return max(1, min(size // (portions * _LEAST_BYTES_PER_TASK), cores))
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows of settings or counts as a table. Passed as Arrow, they live in the plan with a known size."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+def _delivered_csv(spark: SparkSession, path: str, name: str) -> CsvFiles:
+    single_line = name in spark.conf.get(SINGLE_LINE_INPUTS, "").split(",")
+    return CsvFiles.as_text(spark, path, quoted_line_breaks=not single_line)
 
 
 def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    """Every table starts with its id. Dealing by id spares the sort that makes a round-robin deal repeatable."""
     tasks = tasks_for_file(rows.sparkSession, path)
-    return rows if tasks in (None, 1) else rows.repartition(tasks)
-
-
-def _as_declared(delivered: DataFrame, name: str, required: Collection[str] | None) -> DataFrame:
-    declared = TABLES[name]
-    require_columns(delivered.columns, RAW_COLUMNS.get(name, declared) if required is None else required, name)
-    if LINE_NO in declared and LINE_NO not in delivered.columns:
-        delivered = number_in_file_order(delivered, LINE_NO)
-    found = dict(delivered.dtypes)
-    if list(found.items()) == list(declared.items()):
-        return delivered
-    values = (F.col(column) if column in found else F.lit(None) for column in declared)
-    return delivered.select(*(value.cast(declared[column]).alias(column) for column, value in zip(declared, values)))
+    return rows if tasks in (None, 1) else rows.repartition(tasks, rows.columns[0])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wellstrata.sources import storage
-from wellstrata.sources.schemas import TABLES
+from wellstrata.sources.schemas import InputError, table_schema
 from wellstrata.sources.tables import read_table, table_path, tasks_for_file
 
 DEFAULT_BATCHES = 3
@@ -17,23 +18,16 @@ DEFAULT_BATCHES = 3
 def table_as_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> DataFrame:
     """The input table as a file stream of about `batches` micro-batches, under its declared schema.
 
-    A Parquet folder with enough files is streamed in place, and files added to it later are picked up by the
-    next run. Any other input is split once, in arrival order, into `folder/arrivals`.
+    A Parquet folder is streamed in place, and files added to it later are picked up by the next run. Any other
+    input is a one-off delivery: it is split once, in arrival order, into `folder/arrivals`.
     """
-    path, split = table_path(spark, data_dir, name), storage.join_path(folder, "arrivals")
-    split_done = storage.join_path(split, "_complete")
-    if storage.exists(spark, split_done):
-        path = split
-    elif path.endswith(".csv") or _file_count(spark, path) < max(batches, 2):
-        rows = read_table(spark, data_dir, name)
-        files_per_batch = tasks_for_file(spark, path, batches) or spark.sparkContext.defaultParallelism
-        rows.repartitionByRange(batches * files_per_batch, rows.columns[0]).write.parquet(split, mode="overwrite")
-        storage.write_small_file(spark, split_done, "")
-        path = split
-
-    schema = ", ".join(f"{column} {kind}" for column, kind in TABLES[name].items())
-    files_per_batch = max(1, -(-_file_count(spark, path) // batches))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    path = table_path(spark, data_dir, name)
+    if not path.endswith(".parquet") or storage.file_size(spark, path) is not None:
+        path = storage.join_path(folder, "arrivals")
+        _split_once(spark, data_dir, name, path, batches)
+    files = sum(not entry.startswith(("_", ".")) for entry in storage.list_names(spark, path))
+    reader = spark.readStream.schema(table_schema(name))
+    return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
 
 
 def batch_writer(rows: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -47,5 +41,15 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _file_count(spark: SparkSession, path: str) -> int:
-    return sum(not name.startswith(("_", ".")) for name in storage.list_names(spark, path))
+def _split_once(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> None:
+    """The marker holds the input's size, so that a changed delivery fails instead of going unnoticed."""
+    source, marker = table_path(spark, data_dir, name), storage.join_path(folder, "_split_from")
+    size = str(storage.total_size(spark, source))
+    split_size = storage.read_small_file(spark, marker) if storage.exists(spark, marker) else ""
+    if not split_size:
+        rows = read_table(spark, data_dir, name)
+        files_per_batch = tasks_for_file(spark, source, batches) or spark.sparkContext.defaultParallelism
+        rows.repartitionByRange(batches * files_per_batch, rows.columns[0]).write.parquet(folder, mode="overwrite")
+        storage.write_small_file(spark, marker, size)
+    elif split_size != size:
+        raise InputError(f"{source} has changed since it was streamed; deliver a growing input as a Parquet folder")

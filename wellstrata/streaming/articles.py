@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wellstrata.functions.dates import month_label
-from wellstrata.operators.reshape import stack
-from wellstrata.plans.warehouse.cleaning import cleaned_rows
+from wellstrata.operators.dedup import keep_first
+from wellstrata.plans.warehouse.cleaning import valid_rows
 from wellstrata.plans.warehouse.datasets import ARTICLES
 from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import output_folder
@@ -16,9 +16,9 @@ from wellstrata.sources.storage import join_path
 from wellstrata.streaming.arrivals import DEFAULT_BATCHES, batch_writer, catch_up, table_as_stream
 from wellstrata.streaming.upsert_table import UpsertTable
 
-_GROUP = ("publish_month", "content_type")
-_MONTH = "publish_month string, content_type string, article_total bigint, source_count bigint"
-_ARTICLE = "publish_month string, content_type string, content_id string, line_no bigint, source string, counts boolean"
+_GROUP = {"publish_month": "string", "content_type": "string"}
+_MONTH = {**_GROUP, "article_total": "bigint", "source_count": "bigint"}
+_LEDGER_ENTRY = {**_GROUP, "content_id": "string", "counted_source": "string"}
 
 
 def article_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,26 +29,27 @@ def article_months(spark: SparkSession, folder: str) -> DataFrame:
 def track_articles(articles: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps `article_months` up to date from a stream of raw articles.
 
-    A row with a lower line number displaces the one counted so far, possibly into another month. Streaming
-    aggregations cannot take a row back, so a ledger records which rows count, and a batch recounts the months
-    in which that changed.
+    A row with a lower line number displaces the one counted so far, possibly into another month, and streaming
+    aggregations cannot take a row back. So the state store keeps, per content id, the row that counts and the
+    months and types that the id has appeared under. A batch restates its ids under all of these in a ledger,
+    and recounts those months only.
     """
-    spark = articles.sparkSession
-    months = _months(spark, folder)
-    ledger = UpsertTable(spark, join_path(folder, "ledger"), _ARTICLE, [*_GROUP, "content_id", LINE_NO])
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = cleaned_rows(batch, ARTICLES, ["publish_date", "content_type", "source", LINE_NO])
-        arrived = arrived.withColumn("publish_month", month_label("publish_date")).drop("publish_date")
-        counted = ledger.read_before(batch_id, arrived.select("content_id")).where("counts")
-        revised = ledger.revise(_ledger_changes(counted, arrived), batch_id)
-        recounted = revised.groupBy(*_GROUP).agg(
-            F.count_if("counts").alias("article_total"),
-            F.count_distinct(F.when(F.col("counts"), F.col("source"))).alias("source_count"),
+    months = _months(articles.sparkSession, folder)
+    ledger = UpsertTable(articles.sparkSession, join_path(folder, "ledger"), _LEDGER_ENTRY, [*_GROUP, "content_id"])
+
+    def apply_batch(touched: DataFrame, batch_id: int) -> None:
+        counted_source = F.when(F.col("seen_in") == F.col("group"), F.col("source")).alias("counted_source")
+        entries = touched.withColumn("seen_in", F.explode("groups")).select("seen_in.*", "content_id", counted_source)
+        recounted = ledger.revise(entries, batch_id).groupBy(*_GROUP).agg(
+            F.count("counted_source").alias("article_total"),
+            F.count_distinct("counted_source").alias("source_count"),
         )
         months.upsert(recounted, batch_id)
 
-    return batch_writer(articles, folder, apply_batch)
+    group = F.struct(month_label("publish_date").alias("publish_month"), "content_type")
+    versions = valid_rows(articles, ARTICLES).withColumn("group", group)
+    counted = keep_first(versions, ["content_id"], [LINE_NO], ["group", "source"], groups=F.collect_set("group"))
+    return batch_writer(counted, folder, apply_batch)
 
 
 def stream_article_monthly(
@@ -61,11 +62,4 @@ def stream_article_monthly(
 
 
 def _months(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, join_path(folder, "article_months"), _MONTH, _GROUP)
-
-
-def _ledger_changes(counted: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrivals that now count and the rows that they displace. A content id has at most one row of each."""
-    wins = F.row_number().over(Window.partitionBy("content_id").orderBy(LINE_NO, F.desc_nulls_last("counts"))) == 1
-    contenders = stack([counted, arrived]).withColumn("wins", wins)
-    return contenders.where(F.col("wins") == F.isnull("counts")).withColumn("counts", F.col("wins"))
+    return UpsertTable(spark, join_path(folder, "article_months"), _MONTH, list(_GROUP))

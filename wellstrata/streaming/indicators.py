@@ -17,8 +17,8 @@ from wellstrata.streaming.upsert_table import UpsertTable
 
 
 def current_indicators(spark: SparkSession, folder: str) -> UpsertTable:
-    schema = f"{INDICATORS.cleaned_schema}, {LINE_NO} bigint, versions bigint"
-    return UpsertTable(spark, join_path(folder, "current_indicators"), schema, INDICATORS.key)
+    columns = {**INDICATORS.cleaned_types, LINE_NO: "bigint", "versions": "bigint"}
+    return UpsertTable(spark, join_path(folder, "current_indicators"), columns, INDICATORS.key)
 
 
 def track_indicators(records: DataFrame, folder: str) -> DataStreamWriter:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wellstrata.operators.dedup import keep_last
+from wellstrata.sources.schemas import schema_of
+from wellstrata.sources.storage import total_size
 from wellstrata.sources.stored_table import StoredTable
 
 _BATCH_ID = "batch_id"
+_MOST_PARTS = 1_000
 
 
 class UpsertTable:
@@ -25,12 +27,12 @@ class UpsertTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        columns: Mapping[str, str],
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         compact_every: int = 20,
     ) -> None:
-        self._stored = StoredTable(spark, folder, StructType.fromDDL(f"{schema}, {_BATCH_ID} bigint"))
+        self._stored = StoredTable(spark, folder, schema_of({**columns, _BATCH_ID: "bigint"}))
         self._keys = list(keys)
         self._precedence = [*precedence, _BATCH_ID]
         self._compact_every = compact_every
@@ -38,16 +40,12 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._current(self._stored.read())
 
-    def read_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows that were current before a batch and match a row of `wanted`, whose columns are key columns."""
-        return self._current(self._stored.read(2 * batch_id - 1).join(wanted, wanted.columns, "left_semi"))
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
         if not self._stored.append(rows.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")), 2 * batch_id):
             # A replayed batch must still be consumed, or a stateful operator upstream never commits its state.
             rows.write.format("noop").mode("append").save()
-        if (batch_id + 1) % self._compact_every == 0:
+        if (batch_id + 1) % self._compact_every == 0 and self._is_worth_compacting():
             self._stored.replace(keep_last(self._stored.read(), self._keys, self._precedence), 2 * batch_id + 1)
 
     def revise(self, rows: DataFrame, batch_id: int, *within: str) -> DataFrame:
@@ -65,5 +63,10 @@ class UpsertTable:
             entries = entries.join(touched, touched.columns, "left_semi")
         return self._current(entries)
 
+    def _is_worth_compacting(self) -> bool:
+        """Waiting until the table has doubled keeps the total cost of compaction in proportion to the input."""
+        oldest, *added = (total_size(self._stored.spark, part) for part in self._stored.parts())
+        return sum(added) >= oldest or len(added) >= _MOST_PARTS
+
     def _current(self, entries: DataFrame) -> DataFrame:
         return keep_last(entries, self._keys, self._precedence).drop(_BATCH_ID)

@@ -13,12 +13,11 @@ from wellstrata.sources.storage import join_path
 from wellstrata.streaming.arrivals import DEFAULT_BATCHES, batch_writer, catch_up, table_as_stream
 from wellstrata.streaming.upsert_table import UpsertTable
 
-_MEASURES = ", ".join(f"{name} double" for name in WEATHER_MEASURES)
-_MEASURED_HOURS = ", ".join(f"{name}_hours bigint" for name in WEATHER_MEASURES)
-_READING = f"""day string, region string, record_time timestamp_ntz, {_MEASURES},
-    retrieved_at timestamp_ntz, response_id bigint, position int"""
-_DAY = f"record_date string, day string, region string, {_MEASURES}, {_MEASURED_HOURS}, hours bigint"
-_MONTH = f"record_date string, region string, {_MEASURES}, hours bigint"
+_MEASURES = dict.fromkeys(WEATHER_MEASURES, "double")
+_RECENCY = dict(zip(RECENCY, ("timestamp_ntz", "bigint", "int")))
+_READING = {"day": "string", "region": "string", "record_time": "timestamp_ntz", **_MEASURES, **_RECENCY}
+_MONTH = {"record_date": "string", "region": "string", **_MEASURES, "hours": "bigint"}
+_DAY = {**_MONTH, "day": "string", **{f"{name}_hours": "bigint" for name in WEATHER_MEASURES}}
 
 
 def weather_months(spark: SparkSession, folder: str) -> UpsertTable:
@@ -38,7 +37,7 @@ def track_weather(responses: DataFrame, folder: str) -> DataStreamWriter:
     months = weather_months(spark, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = latest_readings(batch).withColumn("day", F.to_date("record_time").cast("string"))
+        arrived = latest_readings(batch, *RECENCY).withColumn("day", F.to_date("record_time").cast("string"))
         revised_days = _day_totals(readings.revise(arrived, batch_id, "region"))
         months.upsert(_month_figures(days.revise(revised_days, batch_id, "region")), batch_id)
 
