@@ -22,13 +22,17 @@ def titles(data_dir):
 def duplicate_groups(data_dir):
     """Every row takes the least label among the rows that share a key with it, until nothing changes."""
     keys = {
-        row["line_no"]: (trim(row["source_url"]).split("#")[0], (clean(row["title"]), clean(row["source"]), row["publish_date"] or ""))
+        row["line_no"]: (
+            trim(row["source_url"]).split("#")[0],
+            (clean(row["title"]), clean(row["source"]), row["publish_date"] or ""),
+        )
         for row in input_rows(data_dir, "portal_articles")
         if clean(row["title"]) and re.match("https?://", row["source_url"] or "")
     }
     labels, previous = {line_no: line_no for line_no in keys}, None
     while labels != previous:
-        least = {key: labels[line_no] for line_no in sorted(keys, key=labels.get, reverse=True) for key in keys[line_no]}
+        descending = sorted(keys, key=labels.get, reverse=True)
+        least = {key: labels[line_no] for line_no in descending for key in keys[line_no]}
         previous, labels = labels, {line_no: min(least[key] for key in keys[line_no]) for line_no in keys}
     sizes = Counter(labels.values())
     return [(line_no, label, sizes[label]) for line_no, label in labels.items()]

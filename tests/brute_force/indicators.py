@@ -40,7 +40,7 @@ def layouts(data_dir):
         for attempt in ("gb18030", "utf-8"):
             with suppress(UnicodeDecodeError):
                 encoding, text = attempt, export["content"].decode(attempt)
-        lines = [line for line in csv.reader(io.StringIO(re.sub("^﻿", "", text), newline="")) if line]
+        lines = [line for line in csv.reader(io.StringIO(re.sub("^\ufeff", "", text), newline="")) if line]
         headers = [re.sub(S, "", header) for header in at(lines, 0) or []]
         places = {
             role: next((place for place, header in enumerate(headers) if header.lower() in aliases.split()), None)
@@ -50,7 +50,8 @@ def layouts(data_dir):
         layout = "wide" if years else "unusable" if None in (places["year"], places["value"]) else "long"
         yield dict(
             export, encoding=encoding, layout=layout, years=years, year_columns=len(years), places=places,
-            lines=lines[1:], data_rows=len(lines[1:]), **{f"{role}_header": at(headers, places[role]) for role in ROLES},
+            lines=lines[1:], data_rows=len(lines[1:]),
+            **{f"{role}_header": at(headers, places[role]) for role in ROLES},
         )
 
 
@@ -82,13 +83,15 @@ def load(exports, defaults):
             continue
         for r in records:
             key, source = (r["year"], r["category"], r["indicator_name"] or name), r["source"] or url
-            latest[key, source] = (*key, r["indicator_value"], r["unit"] or unit, source, r["update_date"] or stamp or "2026-07-01")
+            retrieved = r["update_date"] or stamp or "2026-07-01"
+            latest[key, source] = (*key, r["indicator_value"], r["unit"] or unit, source, retrieved)
     return list(latest.values()), len(exports), skipped
 
 
 def manifest_load(data_dir):
     listed = sorted((export for export in layouts(data_dir) if export["in_manifest"]), key=lambda e: e["file_id"])
-    return load(listed, lambda export: [trim(export[c]) for c in ("indicator_name", "unit", "source_url", "update_date")])
+    stated = ("indicator_name", "unit", "source_url", "update_date")
+    return load(listed, lambda export: [trim(export[c]) for c in stated])
 
 
 def folder_load(data_dir):
@@ -133,7 +136,8 @@ def report_tables(data_dir):
             for header_index, row in enumerate(table if 3 <= len(table) <= 30 else []):
                 width = max(map(len, table))
                 columns = [place for place, cell in enumerate(row) if heading_year(cell)]
-                if len(columns) >= max(2, width - 2) and columns[0] and (figures := list(figures_below(table, header_index, columns))):
+                is_header = len(columns) >= max(2, width - 2) and columns[0]
+                if is_header and (figures := list(figures_below(table, header_index, columns))):
                     years = [heading_year(row[column]) for column in columns]
                     found.append((len(table) * width, table_index, header_index, columns[0] - 1, years, figures))
         if found:

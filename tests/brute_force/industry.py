@@ -127,7 +127,8 @@ def listing(doc):
 def trial(doc):
     doc = doc.get("protocolSection")
     key = text(doc, "identificationModule.nctId").upper()
-    tested = [(text(i, "type").lower(), text(i, "name")) for i in elements(doc, "armsInterventionsModule.interventions")]
+    interventions = elements(doc, "armsInterventionsModule.interventions")
+    tested = [(text(i, "type").lower(), text(i, "name")) for i in interventions]
     names = [name for kind, name in tested if name and kind in ("drug", "biological")][:3]
     places = [text(place, "country") for place in elements(doc, "contactsLocationsModule.locations")]
     yield (

@@ -76,7 +76,8 @@ class Tree(HTMLParser):
 def current(data_dir, *kinds):
     fetches = sorted(input_rows(data_dir, "crawled_pages"), key=lambda page: page["fetch_id"])
     latest = {page["url"]: page for page in fetches if page["http_status"] == 200 and page["body"] is not None}
-    return [dict(page, root=Tree(page["body"]).root) for page in latest.values() if not kinds or page["page_kind"] in kinds]
+    wanted = [page for page in latest.values() if not kinds or page["page_kind"] in kinds]
+    return [dict(page, root=Tree(page["body"]).root) for page in wanted]
 
 
 def split_address(address):
@@ -210,7 +211,8 @@ def crawled_articles(data_dir):
         url, heading, kind = link["link_url"], title(link["anchor_text"]), link["content_type"]
         category = {"news": "新闻公告", "policy": "政策资讯", "knowledge": "健康知识"}.get(kind, "")
         if len(heading) >= 6 and heading != link["site_name"]:
-            yield link["site"], url, heading, kind, category, dates.get(url), names.get(url) or link["site_name"], leads.get(url, "")
+            source = names.get(url) or link["site_name"]
+            yield link["site"], url, heading, kind, category, dates.get(url), source, leads.get(url, "")
 
 
 def site_reports(data_dir):

@@ -32,8 +32,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
     }
-    session = build_session("wellstrata-tests", "local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("wellstrata-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     remove_intermediates(session)
@@ -61,11 +63,24 @@ def inputs(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Makes small data take the paths of large data: no broadcasts, and shuffles are not merged into one task."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

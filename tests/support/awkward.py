@@ -5,15 +5,16 @@ import io
 import json
 import math
 from datetime import date, datetime
+from functools import partial
 from random import Random
 
 from tests.support.tables import HOURLY_LISTS
 from wellstrata.plans.medical.snapshots import METRIC_LABELS
-from wellstrata.sources.schemas import MEDICAL_COUNTS, MEDICAL_RATES
+from wellstrata.sources.schemas import EXPORT_DEFAULTS, MEDICAL_COUNTS, MEDICAL_RATES
 
 ODD_TEXT = [
-    None, None, "", " ", "　", "\xa0\t", "a,b", 'say "hi"', '"', "two\nlines", "cr\rlf\r\n", "back\\slash\\", "#1",
-    "﻿mark", "nul\x00", "😀𠀀", "ｆｕｌｌ", " 无法确认　", "N/A", "n/a", "—", "<b>粗</b> \x01 体", "a b", "a\x1fb",
+    None, None, "", " ", "\u3000", "\xa0\t", "a,b", 'say "hi"', '"', "two\nlines", "cr\rlf\r\n", "back\\slash\\", "#1",
+    "\ufeffmark", "nul\x00", "😀𠀀", "ｆｕｌｌ", " 无法确认\u3000", "N/A", "n/a", "—", "<b>粗</b> \x01 体", "a\u2028b", "a\x1fb",
 ]
 ODD_NUMBERS = [
     "1,200", "12.5", "12.50", " 7 ", "+3", "-4", "-0.0", "1e2", "1E-2", ".5", "5.", "1e999", "NaN", "Infinity", "3.5d",
@@ -25,7 +26,9 @@ ODD_DATES = [
     "发布 2023年3月4日 2024-01-05", "2024-99-99 2023年3月4日", "0000-01-01", "2024-01-055", "12024-01-05", "2024-01 10",
     "2024-01-05x", "２０２４-01-05", "1582-10-10", "2024-01-05\n", "1899-12-31", "2031-12-31", "2032",
 ]
-ODD_YEARS = ["2013", "2014", " 2023 ", "+2015", "02015", "2024", "1989", "2026", "2019年", "2019.0", "4294969311", "9" * 20]
+ODD_YEARS = [
+    "2013", "2014", " 2023 ", "+2015", "02015", "2024", "1989", "2026", "2019年", "2019.0", "4294969311", "9" * 20,
+]
 ODD_CELLS = ["1,204.5", "1，016", " 3.2% ", "4 ‰", "5％", "6%%", "%", "1001", "-1", "0", "1000", "暂无", *ODD_NUMBERS]
 
 
@@ -119,23 +122,25 @@ def _address(pick: Picker) -> str:
 def portal_articles(pick: Picker) -> list[dict]:
     odd_titles = [
         "2024-13-5 标题标题标题", "2024.1.5  2024年1月5日 首页 > 中心要闻 > 正文标题很长", "首页正文标题很长", "长" * 200, "长" * 201,
-        "２０２４－１－５　ＡＢＣ１２３", "甲 > 中心要闻 中心要闻> 乙", "<p></p>", " 标题3 ", "＜b＞全角标签＜/b＞", "首页 2024-1-5 标题", "a<b &amp; c",
+        "２０２４－１－５\u3000ＡＢＣ１２３", "甲 > 中心要闻 中心要闻> 乙", "<p></p>", " 标题3 ", "＜b＞全角标签＜/b＞", "首页 2024-1-5 标题", "a<b &amp; c",
     ]
 
     def row():
         address = _address(pick)
-        odd_addresses = [f" {address}", f"{address}　", f"{address} #top", address.upper(), "ftp://x", address * 12]
+        odd_addresses = [f" {address}", f"{address}\u3000", f"{address} #top", address.upper(), "ftp://x", address * 12]
         return {
             "content_id": pick.mostly([f"W{n}" for n in range(90)], share=0.1),
             "title": pick.mostly([f"标题{n}" for n in range(25)], odd_titles, 0.3),
-            "content_type": pick.mostly(["news", "policy", "knowledge"], ["application", " news ", "政策", "News", " "], 0.3),
+            "content_type": pick.mostly(
+                ["news", "policy", "knowledge"], ["application", " news ", "政策", "News", " "], 0.3
+            ),
             "category": pick.mostly(["传染病", "政策解读"], ["应用", " <i>健康知识</i>", "新闻公告", "政策资讯"], 0.4),
             "publish_date": pick.mostly(["2024-01-05", "2024-03-31"], ODD_DATES, 0.4),
             "source": pick.mostly(["甲报", "乙报"], ["<b>甲报</b>", "报" * 101]),
             "source_url": pick.mostly([address], odd_addresses),
             "summary": pick.mostly(["短", "稍长", "😀" * 200, "😀" * 201, "摘 \n要" * 200]),
             "content": pick.mostly(["正文"], share=0.6),
-            "status": pick.mostly(["published"], ["draft", " draft　", "Draft", "已发布", "1"]),
+            "status": pick.mostly(["published"], ["draft", " draft\u3000", "Draft", "已发布", "1"]),
             "security_level": pick.mostly(["公开", "内部"]),
             "data_source": pick.mostly(["crawler"]),
         }
@@ -168,7 +173,7 @@ def weather_responses(pick: Picker) -> list[dict]:
 
 def source_documents(pick: Picker) -> list[dict]:
     def leaf(*usual, odd=()):
-        return pick.mostly(usual, [*odd, 7, True, {"a": "b"}, ["x"], " Ｗｉｄｅ　 ﬁ㎎ ", "a*~/ é+%", "＂ß"])
+        return pick.mostly(usual, [*odd, 7, True, {"a": "b"}, ["x"], " Ｗｉｄｅ\u3000 ﬁ㎎ ", "a*~/ é+%", "＂ß"])
 
     def day():
         return leaf("20200105", "2026-07-01", "2026-6-30", "2027", odd=ODD_DATES)
@@ -188,7 +193,9 @@ def source_documents(pick: Picker) -> list[dict]:
             k_number=identifier("k"), device_name=leaf("Pump", ""), product_code=leaf("ABC", "", "A(B)"),
             advisory_committee_description=leaf("Dental", "dental", "Ear, Nose, Throat", "Radiology (old)", ""),
             country_code=leaf("US", ""), state=leaf("CA", " "), city=leaf("Town", None), decision_date=day(),
-            decision_description=leaf("Substantially Equivalent", "NOT substantially  equivalent", "Rescinded", "Withdrawn"),
+            decision_description=leaf(
+                "Substantially Equivalent", "NOT substantially  equivalent", "Rescinded", "Withdrawn"
+            ),
         )
 
     def drug():
@@ -228,7 +235,8 @@ def source_documents(pick: Picker) -> list[dict]:
         def table():
             years = pick.some(lambda: leaf("2019", " 2020年 ", "2021年", odd=["1899", "2020 年"]), 4, 1)
             header = pick.some(lambda: "地区", 3) + years
-            body = pick.some(lambda: pick.some(lambda: leaf("甲县", " 乙县 ", "12.5", "7", odd=ODD_CELLS), len(header) + 1), 6)
+            cell = partial(leaf, "甲县", " 乙县 ", "12.5", "7", odd=ODD_CELLS)
+            body = pick.some(lambda: pick.some(cell, len(header) + 1), 6)
             return pick.some(lambda: ["标题"], 1) + [header] + body * pick.choice([1, 1, 1, 6])
 
         dataset = leaf("高血压病", "糖尿病", "法定报告传染病", "慢性病患病率")
@@ -246,12 +254,16 @@ def source_documents(pick: Picker) -> list[dict]:
         labels = [label for label in METRIC_LABELS.values() for _ in range(pick.choices([0, 1, 2], [1, 40, 4])[0])]
         rows = [[label, *pick.some(cell, 7, 3)] for label in labels] + [[], None, ["其他", "缺"]]
         pick.shuffle(rows)
-        return part(province=leaf(*(f"{n}省" for n in range(25))), province_code=leaf("51", " 52"), headers=headers, rows=rows)
+        name = leaf(*(f"{n}省" for n in range(25)))
+        return part(province=name, province_code=leaf("51", " 52"), headers=headers, rows=rows)
 
     def document(build):
         payload = json.dumps(build(), ensure_ascii=pick.random() < 0.5)
-        broken = [payload[:-1], f"{payload} x", f"[{payload}]", f"{payload},{payload}", "null", "{'a': 1}", f" {payload}\n"]
-        return {"feed": build.__name__, "fetched_at": datetime(2026, 1, 1), "payload": pick.mostly([payload], broken, 0.08)}
+        broken = [
+            payload[:-1], f"{payload} x", f"[{payload}]", f"{payload},{payload}", "null", "{'a': 1}", f" {payload}\n",
+        ]
+        delivered = pick.mostly([payload], broken, 0.08)
+        return {"feed": build.__name__, "fetched_at": datetime(2026, 1, 1), "payload": delivered}
 
     builders = pick.choices([device, drug, listing, trial, report, province], k=450)
     return pick.with_repeats([document(build) for build in builders], "document_id")
@@ -259,7 +271,7 @@ def source_documents(pick: Picker) -> list[dict]:
 
 def export_files(pick: Picker) -> list[dict]:
     cells = {
-        "Year": ["2019", "截至2020-12", "120199", "不详"], "年 份": ["2021年度"], "地区": ["甲县", " ", "乙县　"],
+        "Year": ["2019", "截至2020-12", "120199", "不详"], "年 份": ["2021年度"], "地区": ["甲县", " ", "乙县\u3000"],
         "REGION": ["丙县"], "病种": ["甲病", "乙病"], "单位": ["%", ""], "来源": ["年鉴", ""], "更新日期": ["2026-01-01", ""],
         **dict.fromkeys(["数值", "值", "2019", "2019年", "2020 年", "1899", "备注"], ["1.5", "2", *ODD_CELLS]),
     }
@@ -273,7 +285,7 @@ def export_files(pick: Picker) -> list[dict]:
         for _ in range(pick.choices([0, 5, 500, 1100], [3, 40, 1, 1])[0]):
             record = [pick.mostly(cells[header], share=0.05) for header in headers] + ["surplus"]
             writer.writerow(record[: pick.choices([-1, None, 1, 0], [20, 1, 1, 1])[0]])
-        text = pick.choice(["", "﻿"]) + lines.getvalue()
+        text = pick.choice(["", "\ufeff"]) + lines.getvalue()
         return pick.choices([text.encode(), text.encode("gb18030"), b"", b"\xff\xff,\x81"], [10, 8, 1, 1])[0]
 
     def row():
@@ -282,7 +294,7 @@ def export_files(pick: Picker) -> list[dict]:
             "file_name": stem + pick.choice([".csv"] * 6 + [".CSV", ".txt"]),
             "content": content(),
             "in_manifest": pick.random() < 0.7,
-            **{name: pick.mostly([" 默认 "], share=0.5) for name in ("indicator_name", "unit", "source_url", "update_date")},
+            **{name: pick.mostly([" 默认 "], share=0.5) for name in EXPORT_DEFAULTS},
         }
 
     return pick.some(row, 90, 90)
@@ -294,26 +306,32 @@ def crawled_pages(pick: Picker) -> list[dict]:
     words = [
         "这是一段足够长的正文内容，用来充当摘要和标题。", "短文", " 五个字标题 ", "首页 &gt; 中心要闻 &gt; 很长的文章标题", "\n", "登录", "申请数据",
         "来源：甲报。", "图片来源：乙社", "来源: Daily News 2024", "来源：本站稿件", "来源：丙\n", "来源：", "发布时间：2024-1-5", "发布时间: 2024/2/30",
-        "2023年3月4日", "2022.5.6", "120199 1999", "&nbsp;&amp;&#65306;", "ＡＢＣ　１", "1 < 2", "&lt;b&gt;", "长" * 260, "甲地卫生网站",
+        "2023年3月4日", "2022.5.6", "120199 1999", "&nbsp;&amp;&#65306;", "ＡＢＣ\u3000１", "1 < 2", "&lt;b&gt;",
+        "长" * 260, "甲地卫生网站",
     ]
     markings = [
-        "", "", ' class="date"', " CLASS='left info'", " class=source", ' class="Date"', ' class="article-info"', ' id="xw_box"',
-        ' class="content con"', ' class="article-source time"', ' style="color:red;display:none"', ' title="a>b" class="text"',
+        "", "", ' class="date"', " CLASS='left info'", " class=source", ' class="Date"',
+        ' class="article-info"', ' id="xw_box"',
+        ' class="content con"', ' class="article-source time"', ' style="color:red;display:none"',
+        ' title="a>b" class="text"',
     ]
 
     def href(site):
         path = pick.choice(paths)
         name = path.rsplit("/", 1)[1]
         forms = [
-            path, f"https://{site}{path}", f"//{site}/x/..{path}", name, f"./{name}#top", f"../{name}", f"../../..{path}",
-            f"t/{name}", f"https://other.example{path}", f"ftp://{site}{path}", "", "#top", "?", "..", "mailto:a@b.example",
+            path, f"https://{site}{path}", f"//{site}/x/..{path}",
+            name, f"./{name}#top", f"../{name}", f"../../..{path}",
+            f"t/{name}", f"https://other.example{path}", f"ftp://{site}{path}",
+            "", "#top", "?", "..", "mailto:a@b.example",
         ]
         return pick.choice(forms).replace("&", "&amp;")
 
     def table(depth):
         def cell():
             tag = pick.choice(["td", "TH"])
-            return f"<{tag}>{table(depth - 1) if depth and pick.random() < 0.08 else pick.choice(['', *words[1:12]])}</{tag}>"
+            inner = table(depth - 1) if depth and pick.random() < 0.08 else pick.choice(["", *words[1:12]])
+            return f"<{tag}>{inner}</{tag}>"
 
         return "<table>" + "".join(pick.some(lambda: f"<tr>{''.join(pick.some(cell, 3))}</tr>", 4)) + "</table>"
 
@@ -337,7 +355,7 @@ def crawled_pages(pick: Picker) -> list[dict]:
         lines = ["1", "甲等", pick.choices(["2020年度三级医院复审名单", "名单"], [9, 1])[0]]
         for number in range(1, pick.choice([1, 3, 3, 50])):
             names = pick.choices([[f"第{number}人民医 院"], [], ["医院集团", "中心医院"]], [12, 1, 2])[0]
-            record = [f" {number}　", *pick.some(lambda: pick.choice(["甲市", "𠀀州", "～市"]), 2), *names]
+            record = [f" {number}\u3000", *pick.some(lambda: pick.choice(["甲市", "𠀀州", "～市"]), 2), *names]
             lines += [*record, pick.choice(["甲等", "乙 等"]), *pick.some(lambda: pick.choice(["", "1", "市（州）", "甲等"]), 1)]
         return pick.choice(["\n", "\r\n"]).join(line for line in lines if pick.random() < 0.995)
 
@@ -399,7 +417,7 @@ def data_resource(pick: Picker) -> list[dict]:
 
 
 def catalog_categories(pick: Picker) -> list[dict]:
-    kinds = {1: "content", 2: "content", 4: "content", 11: "resource", 12: "resource", 13: "resource", 14: "resource", 20: "other"}
+    kinds = {**dict.fromkeys([1, 2, 4], "content"), **dict.fromkeys([11, 12, 13, 14], "resource"), 20: "other"}
     return [
         {
             "cate_id": cate_id,

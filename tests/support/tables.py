@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -36,6 +37,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv_input(path: Path, header: Sequence[str], rows: Iterable[Sequence]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as lines:
+        csv.writer(lines).writerows([header, *rows])
+    return str(path)
+
+
 def input_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -50,7 +58,7 @@ def csv_rows(folder: Path) -> list[dict]:
 
 
 def json_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+    return [line.decode() for part in sorted(Path(folder).glob("part-*")) for line in part.read_bytes().splitlines()]
 
 
 def json_rows(folder: Path) -> list[dict]:
