@@ -1,30 +1,19 @@
 """The Spark session, and the input folders on which every job is cross-checked."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support import awkward
 from tests.support.tables import write_tables
-from wellstrata.session import build_session
+from wellstrata.session import build_session, run_together
 from wellstrata.sources.schemas import TABLES
 from wellstrata.sources.scratch import remove_intermediates
 
 
-def pytest_addoption(parser):
-    parser.addoption(
-        "--tables",
-        default="sf0.01,awkward,empty",
-        help="inputs for the cross-checks: folders under TEST_DATA_DIR, 'empty', 'awkward' or 'awkward-<seed>'",
-    )
-
-
-def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
-        metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
-
-
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving, far from both UTC and China, shows up any result that depends on it.
@@ -33,6 +22,8 @@ def spark():
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # No test runs long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     # Each task gets a second attempt, as on a cluster.
     session = build_session("wellstrata-tests", "local[*,2]", settings)
@@ -47,13 +38,31 @@ def samples() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory) -> str:
-    """In turn: sample tables, small tables full of odd values, and tables without rows."""
-    if request.param == "empty":
-        return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
-    if request.param.startswith("awkward"):
-        return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.all_tables(seed=request.param))
-    return str(request.getfixturevalue("samples") / request.param)
+def on_all_inputs(spark, samples, tmp_path_factory):
+    """Runs `check(data_dir, output_dir)` side by side on sample tables, tables full of odd values and empty tables.
+
+    TEST_TABLES may name other inputs: folders under TEST_DATA_DIR, `empty`, `awkward` or `awkward-<seed>`.
+    """
+
+    def folder_of(name: str) -> str:
+        if name == "empty":
+            return write_tables(tmp_path_factory.mktemp(name), **dict.fromkeys(TABLES, []))
+        if name.startswith("awkward"):
+            return write_tables(tmp_path_factory.mktemp(name), **awkward.all_tables(seed=name))
+        return str(samples / name)
+
+    folders = [folder_of(name) for name in os.environ.get("TEST_TABLES", "sf0.01,awkward,empty").split(",")]
+
+    def run_on(data_dir: str, output_dir: Path, check: Callable[[str, Path], None]) -> None:
+        try:
+            check(data_dir, output_dir)
+        except Exception as error:
+            raise AssertionError(f"on {data_dir}: {error}") from error
+
+    def run(check: Callable[[str, Path], None]) -> None:
+        run_together(spark, *(partial(run_on, folder, tmp_path_factory.mktemp("output"), check) for folder in folders))
+
+    return run
 
 
 @pytest.fixture

@@ -49,15 +49,18 @@ FEEDS = [
 
 
 @pytest.mark.parametrize(("job", "expected"), CASES, ids=job_name)
-def test_job_matches_brute_force(spark, data_dir, tmp_path, job, expected):
-    assert_rows(run_job(job, spark, data_dir, tmp_path), expected(data_dir))
+def test_job_matches_brute_force(spark, on_all_inputs, job, expected):
+    on_all_inputs(lambda data, output: assert_rows(run_job(job, spark, data, output), expected(data)))
 
 
 @pytest.mark.parametrize(("job", "feed"), FEEDS, ids=job_name)
-def test_feed_matches_brute_force(spark, data_dir, job, feed):
-    assert_rows(job(spark, data_dir), plain_industry.records(data_dir, feed))
+def test_feed_matches_brute_force(spark, on_all_inputs, job, feed):
+    on_all_inputs(lambda data, _: assert_rows(job(spark, data), plain_industry.records(data, feed)))
 
 
-def test_feed_sample_matches_brute_force(spark, data_dir, tmp_path):
-    expected = plain_industry.sample(data_dir, {"device": 150, "drug": 150, "listing": 100, "trial": 100})
-    assert_rows(industry.industry_feed_quota(spark, data_dir, tmp_path), expected)
+def test_feed_sample_matches_brute_force(spark, on_all_inputs):
+    def check(data_dir, output_dir):
+        expected = plain_industry.sample(data_dir, {"device": 150, "drug": 150, "listing": 100, "trial": 100})
+        assert_rows(industry.industry_feed_quota(spark, data_dir, output_dir), expected)
+
+    on_all_inputs(check)

@@ -73,5 +73,5 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "statement"), CASES, ids=job_name)
-def test_job_matches_sql(spark, data_dir, tmp_path, job, statement):
-    assert_matches_sql(run_job(job, spark, data_dir, tmp_path), statement, data_dir)
+def test_job_matches_sql(spark, on_all_inputs, job, statement):
+    on_all_inputs(lambda data, output: assert_matches_sql(run_job(job, spark, data, output), statement, data))

@@ -52,12 +52,16 @@ def test_the_cleaner_needs_only_title_type_and_address(spark, tmp_path):
         articles.article_clean(spark, data_dir, tmp_path / "out")
 
 
-def test_every_titled_article_gets_a_type(spark, data_dir, tmp_path):
-    predictions = articles.article_type_classifier(spark, data_dir, tmp_path)
-    titled = [row for row in input_rows(data_dir, "portal_articles") if clean(row["title"])]
-    labels = [(row["line_no"], row["content_type"] if row["content_type"] in CONTENT_TYPES else None) for row in titled]
-    assert_rows(predictions.select("line_no", "label"), labels)
-    assert {row.predicted_type for row in predictions.collect()} <= set(CONTENT_TYPES)
+def test_every_titled_article_gets_a_type(spark, on_all_inputs):
+    def check(data_dir, output_dir):
+        predictions = articles.article_type_classifier(spark, data_dir, output_dir)
+        rows = input_rows(data_dir, "portal_articles")
+        stated = {row["line_no"]: row["content_type"] for row in rows if clean(row["title"])}
+        labels = [(line_no, kind if kind in CONTENT_TYPES else None) for line_no, kind in stated.items()]
+        assert_rows(predictions.select("line_no", "label"), labels)
+        assert {row.predicted_type for row in predictions.collect()} <= set(CONTENT_TYPES)
+
+    on_all_inputs(check)
 
 
 @pytest.mark.parametrize(("scale", "least_accuracy"), [("sf0.01", 0.65), ("sf0.1", 0.75)])

@@ -1,5 +1,6 @@
 """The raw article file made from saved pages, link depth on a long chain, and the payload manifest."""
 
+from datetime import date
 from hashlib import sha256
 
 from tests.support.comparing import assert_rows
@@ -36,6 +37,13 @@ def test_link_depth_has_no_limit(spark, inputs):
     assert_rows(depths.select("url", "depth"), expected)
 
 
+def test_long_pages_of_unclosed_and_hidden_elements_are_read_to_their_end(spark, inputs):
+    body = "<noscript>1999</noscript><p>一段没有结束标签的正文" * 20_000 + "发布时间：2024-1-5"
+    data_dir = inputs(crawled_pages=[page("/long.html", "article", body)])
+    assert_rows(crawl.page_publish_date(spark, data_dir).drop("url"), [(date(2024, 1, 5), "label")])
+    assert_rows(crawl.page_visible_text(spark, data_dir).select("observed_years"), [("2024",)])
+
+
 def test_the_payload_manifest_is_kept_as_json(spark, inputs, tmp_path):
     fetch = page("/", "home", "首页", fetch_id=1)
     quality.payload_manifest(spark, inputs(crawled_pages=[fetch] * 2, source_documents=[], export_files=[]), tmp_path)

@@ -51,7 +51,11 @@ def test_the_quarantine_holds_every_record_once(spark, inputs, tmp_path):
     assert_rows(stored, [(1, "valid"), (2, "rejected"), (3, "valid")])
 
 
-def test_percentiles_lie_within_one_percent_of_their_rank(spark, data_dir):
+def test_percentiles_lie_within_one_percent_of_their_rank(spark, on_all_inputs):
+    on_all_inputs(lambda data_dir, _: check_percentiles(spark, data_dir))
+
+
+def check_percentiles(spark, data_dir):
     measures = "temperature, humidity, precipitation, wind_speed"
     timed = f"SELECT strftime(record_time, '%Y-%m'), {measures} FROM ({HOURLY_READINGS}) WHERE record_time IS NOT NULL"
     values = defaultdict(list)

@@ -48,6 +48,12 @@ def first_where(items: ColumnOrName, condition: Callable[[Column], Column]) -> C
     return F.get(F.filter(items, condition), 0)
 
 
+def first_result(items: ColumnOrName, compute: Callable[[Column], Column], result_type: str) -> Column:
+    """The first result of `compute` on an array's elements that is not null. Later ones are not computed."""
+    nothing = F.lit(None).cast(result_type)
+    return F.aggregate(items, nothing, lambda found, item: F.coalesce(found, compute(item)))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with a costly `value` computed once however often `body` mentions it."""
     return F.transform(F.array(value), body)[0]

@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wellstrata.functions.expressions import ColumnOrName, bind, first_where
+from wellstrata.functions.expressions import ColumnOrName, first_where
 
 _ELEMENT = pa.struct(
     {
@@ -48,18 +48,19 @@ _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
 
 
-def outline(body: ColumnOrName, selectors: Collection[str]) -> Column:
+def outline(body: ColumnOrName, selectors: Collection[str] = (), hidden_tag: str | None = None) -> Column:
     """The text pieces of a page and its elements that `selectors` mention, both in document order.
 
-    `pieces` are the stretches of text between tags, entities decoded, without comments, scripts and styles.
-    Each of `elements` has the `names` it answers to (`div`, `.info`, `#main`), its `attributes`, and the
-    span of pieces and of later elements inside it. An element runs to its end tag, to that of an enclosing
-    element, or to the end of the page, so no page is too malformed to read.
+    `pieces` are the stretches of text between tags, entities decoded, without comments, scripts, styles and
+    whatever lies inside a `hidden_tag`. Each of `elements` has the `names` it answers to (`div`, `.info`,
+    `#main`), its `attributes`, and the span of pieces and of later elements inside it. An element runs to its
+    end tag, to that of an enclosing element, or to the end of the page, so no page is too malformed to read.
     """
     wanted = frozenset(name for selector in selectors for name in selector.split())
 
     def page_outline(bodies: pa.Array) -> pa.Array:
-        return pa.array([None if html is None else _scan(html, wanted) for html in bodies.to_pylist()], _OUTLINE)
+        outlines = [None if html is None else _scan(html, wanted, hidden_tag) for html in bodies.to_pylist()]
+        return pa.array(outlines, _OUTLINE)
 
     return F.arrow_udf(page_outline, from_arrow_type(_OUTLINE))(body)
 
@@ -98,22 +99,14 @@ def first_matches(page: Column, selectors: Sequence[str]) -> Column:
     return F.transform(F.lit([selector.split() for selector in selectors]), first)
 
 
-def text_outside(page: Column, name: str) -> Column:
-    """The text pieces of the page that lie in no element called `name`."""
-
-    def uncovered(covers: Column) -> Column:
-        def is_covered(index: Column) -> Column:
-            return F.exists(covers, lambda e: (index - e["first_piece"]).between(0, e["piece_count"] - 1))
-
-        return F.filter(page["pieces"], lambda _, index: ~is_covered(index))
-
-    return bind(elements_named(page["elements"], name), uncovered)
-
-
-def _scan(html: str, wanted: frozenset[str]) -> dict:
+def _scan(html: str, wanted: frozenset[str], hidden_tag: str | None) -> dict:
     pieces, elements, stack, open_tags = [], [], [], Counter()
     by_attribute = any(name[0] in ".#" for name in wanted)
 
+    def add_text(text: str) -> None:
+        if text and not open_tags.get(hidden_tag):
+            pieces.append(unescape(text))
+
     def close_innermost() -> str:
         tag, element = stack.pop()
         open_tags[tag] -= 1
@@ -139,8 +132,7 @@ def _scan(html: str, wanted: frozenset[str]) -> dict:
 
     read_to = 0
     for markup in _MARKUP.finditer(html):
-        if markup.start() > read_to:
-            pieces.append(unescape(html[read_to : markup.start()]))
+        add_text(html[read_to : markup.start()])
         read_to = markup.end()
         if tag := (markup["tag"] or "").lower():
             if not markup["closing"]:
@@ -148,8 +140,7 @@ def _scan(html: str, wanted: frozenset[str]) -> dict:
             elif open_tags[tag]:
                 while close_innermost() != tag:
                     pass
-    if read_to < len(html):
-        pieces.append(unescape(html[read_to:]))
+    add_text(html[read_to:])
     while stack:
         close_innermost()
     return {"pieces": pieces, "elements": elements}

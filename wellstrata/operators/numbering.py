@@ -33,6 +33,7 @@ def number_rows(
     part = F.shiftright("_id", _PLACE_BITS).cast("int")
     sizes = dict(ranged.groupBy(part).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
+    # As JSON the offsets reach Spark in one call and fold into one constant, however many there are.
     offset = F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>")[part]
     numbered = ranged.withColumn(name, offset + F.col("_id") % (1 << _PLACE_BITS)).drop("_id")
     return numbered.withColumn(total, F.lit(sum(sizes.values())).cast("bigint")) if total else numbered

@@ -8,69 +8,69 @@ from collections import defaultdict
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wellstrata.sources.scratch import IterationState
+from wellstrata.sources.scratch import intermediate_folder
+from wellstrata.sources.sinks import write_parquet
 
 NODES_PER_BLOCK = 5_000
 
+# A way to a node. It is `pending` until the node's own block has followed it up.
+_WAY = pa.schema({"graph": pa.string(), "node": pa.int64(), "hops": pa.int64(), "pending": pa.bool_()})
+
 
 def hop_counts(edges: DataFrame, starts: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
     """`(graph, node, hops)` for every node that `edges(graph, source, target)` reach from `starts(graph, node)`.
 
     A plain breadth-first search needs one Spark job per hop, which long chains make unbearable. Instead each
     graph is cut into blocks of consecutive node numbers. A pass follows all paths inside the blocks that have
-    news and hands the hops that leave a block to the next pass. The result is exact for any numbering; the
-    closer linked nodes are numbered, the fewer passes it takes. `edges` is read once per pass.
+    news, stores only what it found, and hands the hops that leave a block to the next pass. The result is exact
+    for any numbering; the closer linked nodes are numbered, the fewer passes it takes. `edges` is scanned once
+    per pass, and only those of the active blocks are shuffled.
     """
+    spark, schema = edges.sparkSession, from_arrow_schema(_WAY)
 
     def in_blocks(rows: DataFrame, node: str) -> DataFrame:
         return rows.withColumn("block", F.floor(F.col(node) / nodes_per_block))
 
-    def explore(key: tuple[pa.Scalar, ...], links: pa.Table, known: pa.Table) -> pa.Table:
+    def explore(key: tuple[pa.Scalar, ...], links: pa.Table, ways: pa.Table) -> pa.Table:
         graph, block = (part.as_py() for part in key)
-        found = _improvements(links.to_pydict(), known.to_pydict())
-        columns = {
-            "graph": pa.array([graph] * len(found), pa.string()),
-            "node": pa.array(found.keys(), pa.int64()),
-            "hops": pa.array(found.values(), pa.int64()),
-            "pending": pa.array((node // nodes_per_block != block for node in found), pa.bool_()),
-        }
-        return pa.table(columns)
+        found = _shorter_ways(links.to_pydict(), ways.to_pydict())
+        leaves_block = [node // nodes_per_block != block for node in found]
+        return pa.table([[graph] * len(found), list(found), list(found.values()), leaves_block], _WAY)
 
-    state = IterationState("hops")
-    reached = starts.select("graph", "node", F.lit(0).cast("bigint").alias("hops"), F.lit(True).alias("pending"))
+    pending = starts.select("graph", "node", F.lit(0).cast("bigint").alias("hops"), F.lit(True).alias("pending"))
+    followed, folders = pending.limit(0), []
     while True:
-        active = in_blocks(reached.where("pending"), "node").select("graph", "block").distinct()
-        links, known = (
+        active = in_blocks(pending, "node").select("graph", "block").distinct()
+        links, ways = (
             rows.join(active, ["graph", "block"], "left_semi").groupBy("graph", "block")
-            for rows in (in_blocks(edges, "source"), in_blocks(reached, "node"))
-        )
-        found = links.cogroup(known).applyInArrow(explore, "graph string, node long, hops long, pending boolean")
-        # The least hop count wins. On a tie the entry that was already followed up does, which ends cycles.
-        best = F.min(F.col("hops") * 2 + F.col("pending").cast("int"))
-        merged = (
-            reached.withColumn("pending", F.lit(False))
-            .unionByName(found)
-            .groupBy("graph", "node")
-            .agg(F.shiftright(best, 1).alias("hops"), (best % 2 == 1).alias("pending"))
+            for rows in (in_blocks(edges, "source"), in_blocks(followed.unionByName(pending), "node"))
         )
-        reached, counts = state.advance(merged, pending=F.count_if("pending"))
+        found = links.cogroup(ways).applyInArrow(explore, schema)
+        shortest = found.groupBy("graph", "node", "pending").agg(F.min("hops").alias("hops"))
+        folders.append(intermediate_folder(spark, "hops"))
+        counts = write_parquet(shortest, folders[-1], pending=F.count_if("pending"))
+        followed = spark.read.schema(schema).parquet(*folders).where(~F.col("pending"))
         if not counts["pending"]:
-            return reached.drop("pending")
+            return followed.groupBy("graph", "node").agg(F.min("hops").alias("hops"))
+        pending = spark.read.schema(schema).parquet(folders[-1]).where("pending")
 
 
-def _improvements(links: dict[str, list], known: dict[str, list]) -> dict[int, int]:
-    """The hop counts that get smaller by following one block's links from its pending nodes."""
+def _shorter_ways(links: dict[str, list], ways: dict[str, list]) -> dict[int, int]:
+    """The hop counts that beat the known ones when one block's links are followed from its pending nodes."""
     targets = defaultdict(list)
     for source, target in zip(links["source"], links["target"]):
         targets[source].append(target)
-    best = dict(zip(known["node"], known["hops"]))
-    queue = sorted((best[node], node) for node, pending in zip(known["node"], known["pending"]) if pending)
-    improved = {}
+    # The shortest way to each node comes up first, and on a tie the one already followed, which ends cycles.
+    queue = sorted(zip(ways["hops"], ways["pending"], ways["node"]))
+    reached, shorter = set(), {}
     while queue:
-        hops, node = heapq.heappop(queue)
-        for target in targets.pop(node, ()):
-            if target not in best or hops + 1 < best[target]:
-                best[target] = improved[target] = hops + 1
-                heapq.heappush(queue, (hops + 1, target))
-    return improved
+        hops, is_new, node = heapq.heappop(queue)
+        if is_new and node not in reached:
+            shorter[node] = hops
+            for target in targets[node]:
+                if target not in reached:
+                    heapq.heappush(queue, (hops + 1, True, target))
+        reached.add(node)
+    return shorter

@@ -1,20 +1,21 @@
 """Publication date, publisher and summary of an article page.
 
 Sites mark these up in many ways, so each value is a list of candidates from the most to the least reliable.
-The functions return expressions over the outline in column `page`.
+The functions return expressions over the outline in column `page`; being large, each is built only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.dates import CHINESE_DATE, NUMERIC_DATE, written_date
-from wellstrata.functions.expressions import any_of, bind, first_where
-from wellstrata.functions.markup import descendants, element_text, elements_named, first_matches
-from wellstrata.functions.text import NOT_SPACE, SPACE, abridge, clean_text, cut, nfkc, or_empty, strip
+from wellstrata.functions.expressions import any_of, bind, first_result, first_where
+from wellstrata.functions.markup import descendants, element_text, elements_named, first_matches, outline
+from wellstrata.functions.text import NOT_SPACE, SPACE, abridge, clean_text, cut, empty_as_null, nfkc, or_empty, strip
 from wellstrata.plans.articles.fields import SUMMARY_LENGTH
 from wellstrata.plans.crawl.pages import current_pages, of_kind
 from wellstrata.sources.tables import read_spread
@@ -32,6 +33,7 @@ BODY_ELEMENTS = (
 
 # The labels "published on:" and "source:"; "picture source:" is a photo credit.
 DATE_LABEL = rf"发布时间[：:]{SPACE}*"
+SOURCE_WORD = "来源"
 SOURCE_LABEL = rf"(?<!图片)来源[：:]{SPACE}*"
 # Words of legal notices, which often follow the source label, and the punctuation that may end a name.
 LEGAL_WORDS = ("版权", "免责", "所有文字", "音视频", "稿件")
@@ -46,35 +48,35 @@ _SOURCE_LENGTHS = (2, 50)
 _MIN_LEAD_LENGTH, _MIN_PARAGRAPH_LENGTH = 11, 16
 
 
+@cache
 def publish_date() -> Column:
     """`struct(value, found_by)` for the first candidate that holds a real day, else null."""
 
-    def dated(texts: Column, read: Callable[[Column], Column] = lambda text: text) -> Column:
-        return first_where(F.transform(texts, lambda text: written_date(read(text))), F.isnotnull)
+    def labelled_date(text: Column) -> Column:
+        return written_date(F.regexp_extract(text, f"{DATE_LABEL}({NUMERIC_DATE})", 1))
 
     hidden = F.filter(_elements("div"), lambda div: div["attributes"]["style"].contains("display:none"))
-    labelled = f"{DATE_LABEL}({NUMERIC_DATE})"
+    labelled = _first_in_text(_elements(*DATE_LABEL_TAGS), labelled_date, "date")
     return _first_stage(
-        meta=dated(_meta_contents(DATE_META_NAMES)),
-        marked=dated(_texts(first_matches(F.col("page"), DATE_ELEMENTS))),
-        hidden=dated(_texts(hidden)),
-        label=dated(_texts(_elements(*DATE_LABEL_TAGS)), lambda text: F.regexp_extract(text, labelled, 1)),
-        text=written_date(F.regexp_extract(F.array_join("page.pieces", ""), CHINESE_DATE, 0)),
+        meta=first_result(_meta_contents(DATE_META_NAMES), written_date, "date"),
+        marked=_first_in_text(first_matches(F.col("page"), DATE_ELEMENTS), written_date, "date"),
+        hidden=_first_in_text(hidden, written_date, "date"),
+        label=F.when(_page_text().rlike(DATE_LABEL + NUMERIC_DATE), labelled),
+        text=written_date(F.regexp_extract(_page_text(), CHINESE_DATE, 0)),
     )
 
 
+@cache
 def source_name() -> Column:
     """The name after the first source label, or null if there is none or it is no publisher's name."""
 
-    def captured(texts: Column, pattern: str) -> Column:
-        return first_where(F.transform(texts, lambda text: F.regexp_extract(text, pattern, 1)), lambda c: c != "")
+    def captured(elements: Column, pattern: str) -> Column:
+        return _first_in_text(elements, lambda text: empty_as_null(F.regexp_extract(text, pattern, 1)), "string")
 
     up_to_date = rf"{SOURCE_LABEL}([^\n]+?)(?:{SPACE}+发布时间|{SPACE}+\d{{4}}|{SPACE}*\z)"
     marked = F.slice(F.array_compact(first_matches(F.col("page"), SOURCE_ELEMENTS)), 1, 1)
-    found = F.coalesce(
-        captured(_texts(_elements(*SOURCE_LABEL_TAGS)), up_to_date),
-        captured(_texts(marked), rf"{SOURCE_LABEL}({NOT_SPACE}+)"),
-    )
+    candidates = captured(_elements(*SOURCE_LABEL_TAGS), up_to_date), captured(marked, f"{SOURCE_LABEL}({NOT_SPACE}+)")
+    found = F.when(_page_text().contains(SOURCE_WORD), F.coalesce(*candidates))
     shortest, longest = _SOURCE_LENGTHS
 
     def if_plausible(name: Column) -> Column:
@@ -84,21 +86,21 @@ def source_name() -> Column:
     return bind(F.rtrim(cut(strip(found), longest), F.lit(TRAILING_PUNCTUATION)), if_plausible)
 
 
+@cache
 def summary() -> Column:
     """`struct(value, found_by)` for the description, the body's lead or the first real paragraph, else null."""
 
-    def first_of_length(texts: Column, shortest: int) -> Column:
-        cleaned = F.transform(F.array_compact(texts), lambda text: clean_text(nfkc(text)))
-        return first_where(cleaned, lambda text: F.length(text) >= shortest)
+    def of_length(shortest: int) -> Callable[[Column], Column]:
+        return lambda raw: bind(clean_text(nfkc(raw)), lambda text: F.when(F.length(text) >= shortest, text))
 
     def lead(body: Column) -> Column:
         return F.get(elements_named(descendants(F.col("page"), body), "p"), 0)
 
     leads = F.transform(first_matches(F.col("page"), BODY_ELEMENTS), lead)
     return _first_stage(
-        meta=first_of_length(_meta_contents(["description"]), 1),
-        container=first_of_length(_texts(leads), _MIN_LEAD_LENGTH),
-        paragraph=first_of_length(_texts(_elements("p")), _MIN_PARAGRAPH_LENGTH),
+        meta=bind(_meta_contents(["description"])[0], of_length(1)),
+        container=_first_in_text(leads, of_length(_MIN_LEAD_LENGTH), "string"),
+        paragraph=_first_in_text(_elements("p"), of_length(_MIN_PARAGRAPH_LENGTH), "string"),
     )
 
 
@@ -127,7 +129,7 @@ def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _article_pages(spark: SparkSession, data_dir: str, found: Column, selectors: Sequence[str]) -> DataFrame:
     pages = read_spread(spark, data_dir, "crawled_pages")
-    return current_pages(pages, of_kind("article"), found.alias("found"), selectors=selectors)
+    return current_pages(pages, of_kind("article"), found.alias("found"), page=outline("body", selectors))
 
 
 def _first_stage(**stages: Column) -> Column:
@@ -143,8 +145,15 @@ def _elements(*tags: str) -> Column:
     return elements_named(F.col("page.elements"), *tags)
 
 
-def _texts(elements: Column) -> Column:
-    return F.transform(elements, lambda element: element_text(F.col("page"), element))
+def _page_text() -> Column:
+    """One search of this spares a page without a label the search of every element, nested ones again and again."""
+    return F.array_join("page.pieces", "")
+
+
+def _first_in_text(elements: Column, read: Callable[[Column], Column], result_type: str) -> Column:
+    """The first value that `read` finds in the text of `elements`, of which only one is held at a time."""
+    present = F.array_compact(elements)
+    return first_result(present, lambda element: bind(element_text(F.col("page"), element), read), result_type)
 
 
 def _meta_contents(names: Sequence[str]) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import explode_if, mapped
+from wellstrata.functions.markup import outline
 from wellstrata.operators.reshape import stack
 from wellstrata.plans.articles.fields import CRAWLED_CONSTANTS, MIN_TITLE_LENGTH, clean_title
 from wellstrata.plans.crawl import article_pages
@@ -23,13 +24,14 @@ from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_TYPES
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """One record per site and linked article. A link whose page was never saved stays, without details."""
+    selectors = [*article_pages.DATE_SELECTORS, *article_pages.SOURCE_SELECTORS, *article_pages.SUMMARY_SELECTORS]
     details = current_pages(
         pages,
         of_kind("article"),
         article_pages.publish_date()["value"].alias("publish_date"),
         article_pages.source_name().alias("source"),
         article_pages.summary().alias("summary"),
-        selectors=[*article_pages.DATE_SELECTORS, *article_pages.SOURCE_SELECTORS, *article_pages.SUMMARY_SELECTORS],
+        page=outline("body", selectors),
     )
     categories = {name: CATEGORY_OF_TYPE[name] for name in CONTENT_TYPES}
     return _titled_links(pages).join(details, "url", "left").select(
@@ -81,7 +83,7 @@ def crawl_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per site its fetches, failures, extracted articles and the share of them with a date."""
     pages = read_spread(spark, data_dir, "crawled_pages")
     publish_date = article_pages.publish_date()["value"].alias("publish_date")
-    dates = current_pages(pages, of_kind("article"), publish_date, selectors=article_pages.DATE_SELECTORS)
+    dates = current_pages(pages, of_kind("article"), publish_date, page=outline("body", article_pages.DATE_SELECTORS))
     return site_report(pages, _titled_links(pages).join(dates, "url", "left"))
 
 

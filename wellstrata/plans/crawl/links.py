@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import any_of, explode_if
-from wellstrata.functions.markup import text_pieces
+from wellstrata.functions.markup import outline, text_pieces
 from wellstrata.functions.text import strip
 from wellstrata.functions.urls import resolve_link, url_path, without_empty_query
 from wellstrata.operators.dedup import keep_first
@@ -36,7 +36,7 @@ def article_links(pages: DataFrame) -> DataFrame:
     shortest = F.when(F.col("content_type") == "policy", _MIN_POLICY_ANCHOR_LENGTH).otherwise(_MIN_ANCHOR_LENGTH)
     titled = F.filter(F.transform(page["elements"], anchor), lambda a: (a.href != "") & (F.length(a.text) >= shortest))
     origin = ("site", "site_name", "content_type")
-    lists = current_pages(pages, of_kind("list"), *origin, titled.alias("anchors"), selectors=["a"])
+    lists = current_pages(pages, of_kind("list"), *origin, titled.alias("anchors"), page=outline("body", ["a"]))
     anchors = lists.select("url", "fetch_id", *origin, F.posexplode("anchors").alias("index", "anchor"))
     links = anchors.select(
         *origin,
@@ -57,13 +57,15 @@ def page_article_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_link_depth(spark: SparkSession, data_dir: str, pages_per_block: int = NODES_PER_BLOCK) -> DataFrame:
     """The least number of links from its site's home page to each saved page; null if none leads there.
 
-    A site's pages are numbered by address, which puts a section's list pages and articles into one block of
-    `hop_counts`. Most sites fit into one block and are done in one pass, however deep they are.
+    A site's pages are numbered so that addresses which differ only in a number follow each other in counting
+    order. A chain of list pages thus crosses each block of `hop_counts` once. Most sites fit into one block and
+    are done in one pass, however deep they are.
     """
     hrefs = F.array_distinct(F.array_compact(F.transform("page.elements", lambda a: a["attributes"]["href"])))
     pages, kinds = read_spread(spark, data_dir, "crawled_pages"), of_kind("home", "list", "article")
-    current = current_pages(pages, kinds, "site", "page_kind", hrefs.alias("hrefs"), selectors=["a"])
-    nodes = materialize(number_within_groups(current, ["site"], ["url"], "node"), "site-pages")
+    current = current_pages(pages, kinds, "site", "page_kind", hrefs.alias("hrefs"), page=outline("body", ["a"]))
+    counting_order = [F.regexp_replace("url", r"\d+(?=[^/]*\z)", ""), F.length("url"), "url"]
+    nodes = materialize(number_within_groups(current, ["site"], counting_order, "node"), "site-pages")
 
     links = nodes.select("site", "url", F.col("node").alias("source"), F.explode("hrefs").alias("href"))
     resolved = links.select("site", "source", explode_if(resolve_link("url", "href"), F.isnotnull).alias("url"))

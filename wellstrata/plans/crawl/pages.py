@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.dates import years_mentioned
 from wellstrata.functions.expressions import ColumnOrName, bind
-from wellstrata.functions.markup import descendants, element_text, elements_named, outline, text_outside
+from wellstrata.functions.markup import descendants, element_text, elements_named, outline
 from wellstrata.functions.text import squeeze
 from wellstrata.operators.dedup import keep_last
 from wellstrata.sources.tables import read_spread
@@ -24,19 +22,17 @@ def of_kind(*kinds: str) -> Column:
     return F.col("page_kind").isin(*kinds)
 
 
-def current_pages(
-    pages: DataFrame, wanted: Column, *columns: ColumnOrName, selectors: Collection[str] = ()
-) -> DataFrame:
+def current_pages(pages: DataFrame, wanted: Column, *columns: ColumnOrName, page: Column | None = None) -> DataFrame:
     """`url`, `fetch_id` and `columns` of each address's last successful fetch, if that one is `wanted`.
 
-    With `selectors`, the columns may use `page`, the outline of the body. They are computed for every fetch
+    If `page` is an `outline` of the body, the columns may use it by that name. They are computed for every fetch
     before the last is picked: a few re-fetched pages are parsed in vain, but no HTML is ever shuffled.
     Fetches that are not wanted are not parsed, yet still supersede earlier ones.
     """
     fetched = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     fetched = fetched.withColumns({"_wanted": wanted, "body": F.when(wanted, F.col("body"))})
-    if selectors:
-        fetched = fetched.withColumn("page", outline("body", selectors))
+    if page is not None:
+        fetched = fetched.withColumn("page", page)
     latest = keep_last(fetched.select("url", "fetch_id", "_wanted", *columns), ["url"], ["fetch_id"])
     return latest.where("_wanted").drop("_wanted")
 
@@ -53,9 +49,8 @@ def describe_text(pages: DataFrame, wanted: Column) -> DataFrame:
             text.contains(APPLICATION_TEXT).alias("has_apply_data_link"),
         )
 
-    visible = squeeze(F.array_join(text_outside(F.col("page"), "noscript"), " "))
-    described = current_pages(pages, wanted, bind(visible, describe).alias("text"), selectors=["noscript"])
-    return described.select("url", "text.*")
+    described = bind(squeeze(F.array_join("page.pieces", " ")), describe).alias("text")
+    return current_pages(pages, wanted, described, page=outline("body", hidden_tag="noscript")).select("url", "text.*")
 
 
 def table_width(cells: ColumnOrName) -> Column:
@@ -88,7 +83,8 @@ def page_leaf_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = F.filter(F.transform(leaves, matrix), lambda m: (F.size(m) >= 2) & (table_width(m) >= 2))
 
     pages = read_spread(spark, data_dir, "crawled_pages")
-    current = current_pages(pages, of_kind("dataset"), tables.alias("tables"), selectors=["table tr", "th", "td"])
+    parts = outline("body", ["table", "tr", "th", "td"])
+    current = current_pages(pages, of_kind("dataset"), tables.alias("tables"), page=parts)
     return current.select("url", F.posexplode("tables").alias("index", "cells")).select(
         "url",
         (F.col("index") + 1).alias("table_no"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,12 +155,7 @@ def flatten_documents(documents: DataFrame, feeds: Sequence[str], run_date: date
     row is marked `unreadable` and holds the `payload`. All feeds are read in one scan, and each payload is
     parsed once, under its own feed's schema.
     """
-
-    def records(feed: Feed) -> Column:
-        parsed = parse_object("payload", feed.schema, leaf=lambda text: squeeze(nfkc(text)))
-        return bind(parsed, lambda document: F.when(document.isNotNull(), feed.records(document, run_date)))
-
-    by_feed = first_match((F.col("feed") == name, records(FEEDS[name])) for name in feeds)
+    by_feed = first_match((F.col("feed") == name, _records_in_payload(name, run_date)) for name in feeds)
     parsed = documents.where(F.col("feed").isin(*feeds)).withColumn("records", by_feed)
     unreadable = F.col("records").isNull()
     marked = parsed.withColumns({"unreadable": unreadable, "payload": F.when(unreadable, F.col("payload"))})
@@ -199,6 +195,14 @@ def trial_records_flatten(spark: SparkSession, data_dir: str, run_date: date = D
     return delivered_records(spark, data_dir, run_date, ["trial"]).drop("position", "feed").distinct()
 
 
+@cache
+def _records_in_payload(name: str, run_date: date) -> Column:
+    """A large expression that all jobs on the feed share, so it is built only once."""
+    feed = FEEDS[name]
+    parsed = parse_object("payload", feed.schema, leaf=lambda text: squeeze(nfkc(text)))
+    return bind(parsed, lambda document: F.when(document.isNotNull(), feed.records(document, run_date)))
+
+
 def _record(**fields: Column) -> Column:
     return F.struct(*(fields[name].alias(name) for name in RECORD_FIELDS))
 

@@ -29,15 +29,15 @@ _PUBLISHED_DECIMALS = {"temperature": 1, "humidity": 1, "precipitation": 1, "win
 _MANIFEST_FIELDS = "response_id bigint, region string, representative_station string, retrieved_at string"
 
 
-def latest_readings(responses: DataFrame, *carried: str) -> DataFrame:
+def latest_readings(responses: DataFrame) -> DataFrame:
     """Per region and real time the reading retrieved last, with the number of its `versions`.
 
     The key includes the time, so a busy region spreads over all tasks. Readings without a real time are
     dropped by their count afterwards; a filter beforehand would parse every time twice.
     """
     candidates = readings(usable(responses), "region", "retrieved_at")
-    values = [*WEATHER_MEASURES, *carried]
-    latest = keep_last(candidates, ["region", "record_time"], RECENCY, values, versions=F.count("record_time"))
+    versions = F.count("record_time")
+    latest = keep_last(candidates, ["region", "record_time"], RECENCY, WEATHER_MEASURES, versions=versions)
     return latest.where(F.col("versions") > 0)
 
 

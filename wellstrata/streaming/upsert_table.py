@@ -56,8 +56,11 @@ class UpsertTable:
         period, the scan skips the rest.
         """
         period, seen = self._keys[0], Observation()
-        self.upsert(rows.sortWithinPartitions(period).observe(seen, F.collect_set(period).alias("periods")), batch_id)
-        entries = self._stored.read().where(F.col(period).isin(list(seen.get["periods"])))
+        periods = F.collect_set(period).cast("array<string>").alias("periods")
+        self.upsert(rows.sortWithinPartitions(period).observe(seen, periods), batch_id)
+        kind = self._stored.schema[period].dataType.simpleString()
+        listed = ", ".join(f"{kind}('{value}')" for value in seen.get["periods"])
+        entries = self._stored.read().where(f"{period} IN ({listed or 'NULL'})")
         if within:
             touched = entries.where(F.col(_BATCH_ID) == batch_id).select(period, *within).distinct()
             entries = entries.join(touched, touched.columns, "left_semi")

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wellstrata.functions.dates import month_label
+from wellstrata.operators.dedup import keep_last
 from wellstrata.plans.warehouse.datasets import WEATHER_MEASURES
-from wellstrata.plans.weather.monthly import MONTH_KEY, RECENCY, SUMMED_MEASURES, latest_readings
+from wellstrata.plans.weather.monthly import MONTH_KEY, RECENCY, SUMMED_MEASURES
+from wellstrata.plans.weather.responses import readings, usable
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.storage import join_path
 from wellstrata.streaming.arrivals import DEFAULT_BATCHES, batch_writer, catch_up, table_as_stream
@@ -15,9 +18,10 @@ from wellstrata.streaming.upsert_table import UpsertTable
 
 _MEASURES = dict.fromkeys(WEATHER_MEASURES, "double")
 _RECENCY = dict(zip(RECENCY, ("timestamp_ntz", "bigint", "int")))
-_READING = {"day": "string", "region": "string", "record_time": "timestamp_ntz", **_MEASURES, **_RECENCY}
+_READING_KEY = ("day", "region", "record_time")
+_READING = {"day": "date", "region": "string", "record_time": "timestamp_ntz", **_MEASURES, **_RECENCY}
 _MONTH = {"record_date": "string", "region": "string", **_MEASURES, "hours": "bigint"}
-_DAY = {**_MONTH, "day": "string", **{f"{name}_hours": "bigint" for name in WEATHER_MEASURES}}
+_DAY = {**_MONTH, "day": "date", **{f"{name}_hours": "bigint" for name in WEATHER_MEASURES}}
 
 
 def weather_months(spark: SparkSession, folder: str) -> UpsertTable:
@@ -32,16 +36,16 @@ def track_weather(responses: DataFrame, folder: str) -> DataStreamWriter:
     their months from the days. Nothing is ever subtracted, so no floating-point error builds up.
     """
     spark = responses.sparkSession
-    readings = UpsertTable(spark, join_path(folder, "readings"), _READING, ["day", "region", "record_time"], RECENCY)
+    hours = UpsertTable(spark, join_path(folder, "readings"), _READING, _READING_KEY, RECENCY)
     days = UpsertTable(spark, join_path(folder, "weather_days"), _DAY, [*MONTH_KEY, "day"])
     months = weather_months(spark, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = latest_readings(batch, *RECENCY).withColumn("day", F.to_date("record_time").cast("string"))
-        revised_days = _day_totals(readings.revise(arrived, batch_id, "region"))
+        revised_days = _day_totals(hours.revise(keep_last(batch, _READING_KEY, RECENCY), batch_id, "region"))
         months.upsert(_month_figures(days.revise(revised_days, batch_id, "region")), batch_id)
 
-    return batch_writer(responses, folder, apply_batch)
+    timed = readings(usable(responses), "region", "retrieved_at").where(F.isnotnull("record_time"))
+    return batch_writer(timed.withColumn("day", F.to_date("record_time")), folder, apply_batch)
 
 
 def stream_weather_monthly(
@@ -59,7 +63,7 @@ def _day_totals(readings: DataFrame) -> DataFrame:
         *(F.count(name).alias(f"{name}_hours") for name in WEATHER_MEASURES),
         F.count("*").alias("hours"),
     )
-    return totals.withColumn("record_date", F.substring("day", 1, 7))
+    return totals.withColumn("record_date", month_label("day"))
 
 
 def _month_figures(days: DataFrame) -> DataFrame:
