@@ -289,7 +289,7 @@ def export_files(pick: Picker) -> list[dict]:
         return pick.choices([text.encode(), text.encode("gb18030"), b"", b"\xff\xff,\x81"], [10, 8, 1, 1])[0]
 
     def row():
-        stem = pick.choice(["Hypertension", "慢性病_diabetes", "糖尿病", "infectious", "survey", "Manifest", "高血压"])
+        stem = pick.choice(["Hypertension", "慢性病_diabetes", "糖尿病", "infectious", "census", "Manifest", "高血压"])
         return {
             "file_name": stem + pick.choice([".csv"] * 6 + [".CSV", ".txt"]),
             "content": content(),

@@ -11,7 +11,7 @@ from wellstrata.sources.schemas import RAW_COLUMNS
 
 EXPORTS = [
     export("糖尿病.csv", '地区,2021年,2020\n"乙\n县","1,200",--\n,3‰,4\n', "gb18030", indicator_name="甲率"),
-    export("survey.csv", "年份,数值\n2019,5\n"),
+    export("census.csv", "年份,数值\n2019,5\n"),
     export("notes.csv", "备注\n无\n", indicator_name="乙率"),
     export("chronic.csv", "年份,数值\n"),
 ]
@@ -33,7 +33,7 @@ def test_faulty_exports_are_named_and_stop_no_others(spark, inputs, many_partiti
     expected = [("2020", "全国", name, "4.0"), ("2021", "乙\n县", name, "1200.0"), ("2021", "全国", name, "3.0")]
     assert [tuple(row.values())[:4] for row in rows] == expected
     skipped = {row["file_name"]: row["reason"] for row in csv_rows(tmp_path / "skipped_inputs")}
-    assert skipped == {"survey.csv": "no_indicator_name", "notes.csv": "unusable"}
+    assert skipped == {"census.csv": "no_indicator_name", "notes.csv": "unusable"}
     assert status(tmp_path) == ("partial_success", 3, 2)
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from tests.support.comparing import assert_rows
 from tests.support.examples import medical_row, notice, snapshot
-from tests.support.tables import csv_rows, json_rows, report
+from tests.support.tables import csv_rows, json_rows, report, write_csv_input
 from wellstrata.plans import medical
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import RAW_COLUMNS
@@ -58,7 +58,7 @@ def test_corrections_apply_to_their_own_notice_before_validation(spark, inputs,
         inputs(crawled_pages=NOTICES),
         tmp_path,
         name_corrections=literal_table(spark, [(FLAWED, 1, "更正医院")], "url string, row_no int, institution_name string"),
-        region_ranges=literal_table(spark, [(SOUND, 2, 40, "丙市")], "url string, first int, last int, region string"),
+        region_ranges=write_csv_input(tmp_path / "r.csv", ["url", "first", "last", "region"], [(SOUND, 2, 40, "丙市")]),
     )
     expected = [("第一医院", "甲市"), ("第二医院", "丙市"), ("更正医院", "乙州")]
     assert_rows(records.select("institution_name", "region"), expected)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellstrata.functions.expressions import ColumnOrName
 from wellstrata.operators.lookup import lookup
 from wellstrata.sources.scratch import IterationState
 
@@ -34,7 +35,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     return _downward(with_both, upper, lower, (upper != F.col("high")) | (lower != F.col("low")))
 
 
-def _downward(links: DataFrame, one, other, moved) -> DataFrame:
+def _downward(links: DataFrame, one: ColumnOrName, other: ColumnOrName, moved: Column) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
     ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved"))
     return ends.where(F.col("high") != F.col("low")).groupBy("high", "low").agg(F.max("moved").alias("moved"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ def new_rows(
     """`batch` as rows of `schema`: ids count up in `order`, and values not given take their default."""
     numbered = number_rows(batch.drop(id_column), order, id_column, start=first_id)
 
-    def value(name: str):
+    def value(name: str) -> Column:
         given = F.col(name) if name in numbered.columns else F.lit(None)
         return F.coalesce(given, F.lit(defaults[name])) if name in defaults else given
 

@@ -41,7 +41,7 @@ FROM (SELECT *, {clean("summary")} AS digest, {clean("category")} AS section,
       FROM portal_articles)
 """
 
-_JUDGED = f"""
+_DECIDED = f"""
 SELECT *, length({clean("raw.summary")}) AS size
 FROM ({ROW_OUTCOMES}) JOIN ({NORMAL_FIELDS}) USING (line_no)
 JOIN (SELECT line_no, article AS raw FROM portal_articles article) USING (line_no)
@@ -51,18 +51,18 @@ CLEANED_ARTICLE_FILE = f"""
 SELECT printf('CONTENT_%05d', row_number() OVER (ORDER BY size DESC, url)) AS content_id, title, content_type, category,
        publish_date, source, url AS source_url, summary, coalesce(raw.content, '') AS content, status,
        '公开' AS security_level, 'crawler' AS data_source
-FROM ({_JUDGED}) WHERE outcome = 'kept'
+FROM ({_DECIDED}) WHERE outcome = 'kept'
 """
 
 _OUTCOME_COUNTS = each(
-    lambda name: f"(SELECT count(*) FROM judged WHERE outcome = '{name}')",
+    lambda name: f"(SELECT count(*) FROM decided WHERE outcome = '{name}')",
     "empty_title empty_url invalid_url duplicate_url duplicate_combo kept",
 )
 
 CLEANING_METRICS = f"""
-WITH judged AS ({_JUDGED})
+WITH decided AS ({_DECIDED})
 SELECT * FROM (
-    SELECT (SELECT count(*) FROM judged) AS raw_total, {_OUTCOME_COUNTS},
+    SELECT (SELECT count(*) FROM decided) AS raw_total, {_OUTCOME_COUNTS},
            count(*) FILTER (publish_date IS NULL AND NOT {blank("raw.publish_date")}) AS date_unparseable,
            count(*) FILTER (size > 200) AS summary_truncated,
            count(*) - count(*) FILTER (raw.content_type IN ('news', 'policy', 'knowledge', 'application'))
@@ -79,7 +79,7 @@ SELECT * FROM (
            (count(*) FILTER (category = '') > 0)::BIGINT AS has_invalid_type,
            (least(type_news, type_policy, type_knowledge) > 0)::BIGINT AS all_types_present,
            (non_published = 0)::BIGINT AS all_published
-    FROM judged WHERE outcome = 'kept')
+    FROM decided WHERE outcome = 'kept')
 UNPIVOT (value FOR metric IN (COLUMNS(*)))
 """
 

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wellstrata.plans.warehouse.datasets import ARTICLES
 from wellstrata.sources.csv_files import read_csv, save_csv
-from wellstrata.sources.schemas import LINE_NO
+from wellstrata.sources.schemas import LINE_NO, table_schema
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_table
@@ -20,4 +19,4 @@ def article_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = join_path(output_folder(spark, output_dir, "handover"), "article_handover")
     save_csv(read_table(spark, data_dir, ARTICLES.name), folder)
-    return read_csv(spark, folder).select(F.col(LINE_NO).cast("bigint"), *ARTICLES.columns, "summary", "content")
+    return read_csv(spark, folder, table_schema(ARTICLES.name)).select(LINE_NO, *ARTICLES.columns, "summary", "content")

@@ -62,15 +62,15 @@ def crawl_link_depth(spark: SparkSession, data_dir: str, pages_per_block: int =
     are done in one pass, however deep they are.
     """
     hrefs = F.array_distinct(F.array_compact(F.transform("page.elements", lambda a: a["attributes"]["href"])))
+    linked = F.array_distinct(F.transform(hrefs, lambda href: resolve_link("url", href))).alias("linked")
     pages, kinds = read_spread(spark, data_dir, "crawled_pages"), of_kind("home", "list", "article")
-    current = current_pages(pages, kinds, "site", "page_kind", hrefs.alias("hrefs"), page=outline("body", ["a"]))
+    current = current_pages(pages, kinds, "site", "page_kind", linked, page=outline("body", ["a"]))
     counting_order = [F.regexp_replace("url", r"\d+(?=[^/]*\z)", ""), F.length("url"), "url"]
     nodes = materialize(number_within_groups(current, ["site"], counting_order, "node"), "site-pages")
 
-    links = nodes.select("site", "url", F.col("node").alias("source"), F.explode("hrefs").alias("href"))
-    resolved = links.select("site", "source", explode_if(resolve_link("url", "href"), F.isnotnull).alias("url"))
+    links = nodes.select("site", F.col("node").alias("source"), F.explode("linked").alias("url"))
     targets = nodes.select("site", "url", F.col("node").alias("target"))
-    edges = lookup(resolved, targets, ["site", "url"], row_id=["source"], how="inner")
+    edges = lookup(links, targets, ["site", "url"], row_id=["source"], how="inner")
 
     graph = F.col("site").alias("graph")
     depths = hop_counts(

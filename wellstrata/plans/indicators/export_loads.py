@@ -87,7 +87,7 @@ def load_exports(files: DataFrame, records: DataFrame, choice: FileChoice, run_d
 
     A file is skipped whole if it is unusable or has a record whose indicator nobody names.
     """
-    verdicts, file_counts = materialize_counted(_judge(files, records, choice), "exports", skipped=F.count("reason"))
+    verdicts, file_counts = materialize_counted(_verdicts(files, records, choice), "files", skipped=F.count("reason"))
     accepted = lookup(records, verdicts.where(F.isnull("reason")), ["file_id"], row_id=["row_no"], how="inner")
     filled = accepted.withColumns(
         {
@@ -150,7 +150,7 @@ def _defaults(*values: Column | str | None) -> Column:
     return F.struct(*(F.lit(value).cast("string").alias(name) for name, value in named))
 
 
-def _judge(files: DataFrame, records: DataFrame, choice: FileChoice) -> DataFrame:
+def _verdicts(files: DataFrame, records: DataFrame, choice: FileChoice) -> DataFrame:
     """Per chosen file its defaults, and the `reason` to skip it if there is one."""
     unnamed = records.where(F.isnull("indicator_name")).groupBy("file_id")
     faults = unnamed.agg(F.lit(True).alias("unnamed"), F.bool_or(F.isnull("year")).alias("unusable"))

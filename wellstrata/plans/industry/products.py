@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date
 from types import MappingProxyType
@@ -15,6 +14,7 @@ from wellstrata.functions.text import or_empty
 from wellstrata.operators.dedup import keep_first
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.ranking import top_per_group
+from wellstrata.operators.reshape import stack
 from wellstrata.plans.industry.feeds import FEEDS, delivered_records, flatten_documents, only_records
 from wellstrata.plans.industry.groups import category_group, status_group
 from wellstrata.session import run_together
@@ -32,6 +32,12 @@ DEFAULT_QUOTAS = MappingProxyType({"device": 150, "drug": 150, "listing": 100, "
 
 # Each feed has its own id prefix, so records with one id come from one feed and this orders them fully.
 _ARRIVAL = ("document_id", "position")
+_FIGURE = "section string, name string, value bigint"
+_ALWAYS_REPORTED = {
+    "rows": ("raw", "clean", "duplicates_removed", "dropped_incomplete", "region_not_public"),
+    "raw_missing": PRODUCT_COLUMNS,
+    "clean_missing": PRODUCT_COLUMNS,
+}
 # 2^14 retained hashes count exactly up to that many names, and within 0.8% (one standard error) beyond.
 _SKETCH_SIZE_LOG2 = 14
 
@@ -47,34 +53,40 @@ def clean_products(records: DataFrame) -> DataFrame:
     return keep_first(complete, ["industry_id"], _ARRIVAL).withColumns(controlled)
 
 
-def cleaning_figures(records: DataFrame, products: DataFrame) -> dict[str, dict[str, int]]:
-    """Removals, distributions and missing values before and after `clean_products`, by report section.
+def cleaning_figures(records: DataFrame, products: DataFrame) -> DataFrame:
+    """`(section, name, value)`: removals, distributions and missing values before and after `clean_products`.
 
-    Types, categories and states come from short controlled lists, so the figures stay few for any input.
+    Each row lists the figures that it adds to, and one aggregation sums them all. The duplicates are what is
+    left of the raw records without the clean and the dropped ones.
     """
-    raw, clean, dropped = run_together(
-        records.sparkSession,
-        lambda: _profile(records.withColumn("source", F.col("feed")), "raw", {"type": "industry_type"}),
-        lambda: _profile(products, "clean", {"type": "industry_type", "category": "category", "status": "status"}),
-        lambda: _count_dropped(records, products),
+
+    def tally(rows: DataFrame, *entries: tuple) -> DataFrame:
+        listed = (F.struct(F.lit(section), F.lit(name), F.lit(n).cast("bigint")) for section, name, n in entries)
+        return rows.select(F.inline(F.array(*(entry.cast(f"struct<{_FIGURE}>") for entry in listed))))
+
+    def profile(stage: str) -> list[tuple]:
+        missing = ((f"{stage}_missing", c, or_empty(F.col(c).cast("string")) == "") for c in PRODUCT_COLUMNS)
+        return [("rows", stage, 1), (f"{stage}_type", F.col("industry_type"), 1), *missing]
+
+    raw = tally(records.withColumn("source", F.col("feed")), *profile("raw"), ("rows", "duplicates_removed", 1))
+    clean = tally(
+        products,
+        *profile("clean"),
+        ("rows", "duplicates_removed", -1),
+        ("rows", "region_not_public", F.col("registrant_region") == NOT_PUBLIC),
+        ("clean_category", F.col("category"), 1),
+        ("clean_status", F.col("status"), 1),
     )
-    before, after = raw.pop("rows"), clean.pop("rows")
-    rows = {
-        "raw": before["all"],
-        "clean": after["all"],
-        "duplicates_removed": before["all"] - after["all"] - dropped,
-        "dropped_incomplete": dropped,
-        "region_not_public": after["region_not_public"],
-    }
-    return {"rows": rows, **raw, **clean}
+    dropped = tally(_dropped(records, products), ("rows", "dropped_incomplete", 1), ("rows", "duplicates_removed", -1))
+    zeros = [(section, name, 0) for section, names in _ALWAYS_REPORTED.items() for name in names]
+    entries = stack([raw, clean, dropped, literal_table(records.sparkSession, zeros, _FIGURE)])
+    return entries.groupBy("section", "name").agg(F.sum("value").alias("value"))
 
 
 def industry_cleaning_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Profile the product records before and after cleaning: removals, distributions and missing values."""
     records = materialize(delivered_records(spark, data_dir, run_date).distinct(), "product-records")
-    figures = cleaning_figures(records, materialize(clean_products(records), "products"))
-    rows = [(section, *figure) for section, counts in figures.items() for figure in counts.items()]
-    return literal_table(spark, rows, "section string, name string, value bigint")
+    return cleaning_figures(records, materialize(clean_products(records), "products"))
 
 
 def industry_collect_and_clean(
@@ -83,7 +95,7 @@ def industry_collect_and_clean(
     """Turn the four registry feeds into one cleaned product dataset without duplicates.
 
     Writes `health_industry.csv` (the warehouse input), `raw_products`, `unreadable_documents` and
-    `industry_report.json`.
+    `industry_report.json`, which holds the figures of `industry_cleaning_report`.
     """
     folder = output_folder(spark, output_dir, "industry")
     flattened = flatten_documents(read_spread(spark, data_dir, "source_documents"), list(FEEDS), run_date)
@@ -95,10 +107,10 @@ def industry_collect_and_clean(
     raw = records.withColumn("source", F.col("feed")).select(*PRODUCT_COLUMNS)
     unreadable = flattened.where("unreadable").select("document_id", "feed", "payload")
     order = ["industry_type", "approval_date", "industry_id"]
-    figures, set_aside, _, _ = run_together(
+    set_aside, figures, *_ = run_together(
         spark,
-        lambda: cleaning_figures(records, products),
         lambda: write_json(unreadable, join_path(folder, "unreadable_documents")),
+        lambda: _by_section(cleaning_figures(records, products)),
         lambda: write_csv(raw, join_path(folder, "raw_products")),
         lambda: write_csv(dataset, join_path(folder, "health_industry.csv"), order),
     )
@@ -144,27 +156,17 @@ def approx_industry_distinct_products(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def _profile(rows: DataFrame, stage: str, distributions: Mapping[str, str]) -> dict[str, dict[str, int]]:
-    groups = rows.groupBy(*distributions.values()).agg(
-        F.count("*").alias("all"),
-        F.count_if(F.col("registrant_region") == NOT_PUBLIC).alias("region_not_public"),
-        F.array(*(F.count_if(or_empty(F.col(c).cast("string")) == "") for c in PRODUCT_COLUMNS)).alias("missing"),
-    )
-    counted = groups.collect()
-    sections = {"rows": {name: sum(group[name] for group in counted) for name in ("all", "region_not_public")}}
-    for section, column in distributions.items():
-        totals = sections[f"{stage}_{section}"] = defaultdict(int)
-        for group in counted:
-            totals[group[column]] += group["all"]
-    sections[f"{stage}_missing"] = {
-        column: sum(group["missing"][index] for group in counted) for index, column in enumerate(PRODUCT_COLUMNS)
-    }
+def _by_section(figures: DataFrame) -> dict[str, dict[str, int]]:
+    """Types, categories and states come from short controlled lists, so the figures stay few for any input."""
+    sections: dict[str, dict[str, int]] = {}
+    for section, name, value in sorted(figures.collect()):
+        sections.setdefault(section, {})[name] = value
     return sections
 
 
-def _count_dropped(records: DataFrame, products: DataFrame) -> int:
+def _dropped(records: DataFrame, products: DataFrame) -> DataFrame:
     """Incomplete records that arrived while their id was still free; later ones count as duplicates."""
     arrival = F.struct(*_ARRIVAL)
     incomplete = records.where(~is_complete()).select(F.upper("industry_id").alias("industry_id"), *_ARRIVAL)
     matched = lookup(incomplete, products.select("industry_id", arrival.alias("taken")), ["industry_id"], _ARRIVAL)
-    return matched.where(F.col("taken").isNull() | (arrival < F.col("taken"))).count()
+    return matched.where(F.col("taken").isNull() | (arrival < F.col("taken")))

@@ -13,7 +13,7 @@ from wellstrata.functions.text import serial_id, without_spaces
 from wellstrata.operators.lookup import range_lookup
 from wellstrata.plans.crawl.pages import current_pages, of_kind
 from wellstrata.session import run_together
-from wellstrata.sources.csv_files import write_csv
+from wellstrata.sources.csv_files import read_csv, write_csv
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_json, write_report
 from wellstrata.sources.storage import join_path
@@ -109,20 +109,22 @@ def hospital_notice_parse(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    name_corrections: DataFrame | None = None,
-    region_ranges: DataFrame | None = None,
+    name_corrections: DataFrame | str | None = None,
+    region_ranges: DataFrame | str | None = None,
 ) -> DataFrame:
     """Cut hospital notices into numbered records and publish those of the valid notices.
 
-    Hand-made corrections (see `with_corrected_names` and `with_range_regions`) apply before the validation.
+    Hand-made corrections (see `with_corrected_names` and `with_range_regions`) apply before the validation;
+    each list is a DataFrame or the path of a CSV file.
+
     Writes `hospitals.csv`, `rejected_notices` and `notice_report.json`; returns the records of all notices.
     """
     folder = output_folder(spark, output_dir, "hospital-notices")
     parsed = parse_notices(read_spread(spark, data_dir, "crawled_pages"))
     if name_corrections is not None:
-        parsed = with_corrected_names(parsed, name_corrections)
+        parsed = with_corrected_names(parsed, _as_table(spark, name_corrections, "row_no"))
     if region_ranges is not None:
-        parsed = with_range_regions(parsed, region_ranges)
+        parsed = with_range_regions(parsed, _as_table(spark, region_ranges, "first", "last"))
         parsed = parsed.withColumn("region", F.coalesce("range_region", "region"))
     parsed = materialize(parsed, "hospitals")
 
@@ -144,6 +146,11 @@ def hospital_notice_parse(
     return hospital_records(parsed)
 
 
+def _as_table(spark: SparkSession, listed: DataFrame | str, *numbers: str) -> DataFrame:
+    rows = read_csv(spark, listed) if isinstance(listed, str) else listed
+    return rows.withColumns({name: F.col(name).cast("int") for name in numbers})
+
+
 def _split_notices(notices: pa.Array) -> pa.Array:
     records = [list(_numbered_records(tokens)) for tokens in notices.to_pylist()]
     return pa.array(records, pa.list_(pa.list_(pa.string())))

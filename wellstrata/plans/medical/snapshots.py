@@ -82,11 +82,11 @@ def read_snapshots(documents: DataFrame) -> DataFrame:
             (garbled, "bad_number"),
         ]
     )
-    judged = read.select(
+    checked = read.select(
         "document_id", "table.province", "table.province_code", "years", "metrics", problem.alias("problem")
     )
     named = F.when(F.col("problem") == "missing_metrics", F.array_join(F.sort_array(lacking), ", "))
-    return judged.withColumn("missing_metrics", named)
+    return checked.withColumn("missing_metrics", named)
 
 
 def yearly_records(snapshots: DataFrame) -> DataFrame:

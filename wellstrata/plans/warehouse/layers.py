@@ -36,8 +36,8 @@ def build_layers(raw: DataFrame, dataset: Dataset, warehouse_dir: str) -> LayerC
     Rejected rows go through the deduplication under a null key, where they shrink to one row that carries
     their number. All counts are thus known in the stage that writes, and agree with what it wrote.
     """
-    judged = typed_rows(raw, dataset).withColumn("valid", is_valid(dataset))
-    keyed = judged.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in dataset.key})
+    checked = typed_rows(raw, dataset).withColumn("valid", is_valid(dataset))
+    keyed = checked.withColumns({name: F.when(F.col("valid"), F.col(name)) for name in dataset.key})
     survivors = keep_first(keyed, dataset.key, [LINE_NO], [*dataset.columns, "valid"], copies=F.count("*"))
 
     def write_cleaned(rows: DataFrame) -> None:

@@ -46,7 +46,7 @@ def weather_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     folder = join_path(output_folder(spark, output_dir, "weather-quarantine"), "weather_records")
     records = read_spread(spark, data_dir, WEATHER.name)
     checked = with_violations(records.withColumns({name: empty_as_null(name) for name in WEATHER.columns}))
-    judged = checked.withColumn("verdict", F.when(F.size("violations") > 0, "rejected").otherwise("valid"))
-    judged.write.partitionBy("verdict").parquet(folder, mode="overwrite")
-    rejected = spark.read.schema(judged.schema).parquet(folder).where(F.col("verdict") == "rejected")
+    labelled = checked.withColumn("verdict", F.when(F.size("violations") > 0, "rejected").otherwise("valid"))
+    labelled.write.partitionBy("verdict").parquet(folder, mode="overwrite")
+    rejected = spark.read.schema(labelled.schema).parquet(folder).where(F.col("verdict") == "rejected")
     return rejected.select(LINE_NO, "record_date", "region", "violations")

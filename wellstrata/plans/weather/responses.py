@@ -83,7 +83,7 @@ def weather_hourly_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weather_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the 5th, 50th and 95th percentile of each hourly measure per month, to judge plausible ranges.
+    """Estimate the 5th, 50th and 95th percentile of each hourly measure per month, to check plausible ranges.
 
     Each task keeps one small mergeable summary per month and measure; the readings themselves are not sorted.
     """
