@@ -16,14 +16,19 @@ from wellstrata.sources.scratch import remove_intermediates
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, far from both UTC and China, shows up any result that depends on it.
+    java_options = [
+        # Executors often start without a UTF-8 locale, and no result may depend on that.
+        "-Dfile.encoding=US-ASCII",
+        # No test runs long enough to repay the optimising compiler or the concurrent collector.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    ]
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, far from both UTC and China, shows up any result that depends on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # No test runs long enough to repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
     }
     # Each task gets a second attempt, as on a cluster.
     session = build_session("wellstrata-tests", "local[*,2]", settings)

@@ -1,5 +1,6 @@
 """How single values read. All text is made up for the tests, and much of it is deliberately corrupt."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -140,6 +141,20 @@ def test_a_json_value_of_the_wrong_type_counts_as_absent(check):
     check(lambda payload: parse_object(payload, "name string, tags array<string>"), expected)
 
 
+def test_an_odd_list_element_spoils_no_other(check):
+    def names(payload):
+        return parse_object(payload, "items array<struct<name string>>")["items"]["name"]
+
+    check(names, {'{"items": [3, [{"name": "x"}], "{\\"name\\": \\"y\\"}", {"name": "z"}]}': [None, None, None, "z"]})
+
+
+@pytest.mark.parametrize("escaped", [False, True])
+def test_json_strings_come_back_exactly(check, escaped):
+    texts = ["中文😀", "_", "", 'a "b": \\', "7", "{}", '\n"' * 20_000]
+    payloads = {json.dumps({"rows": [[value]]}, ensure_ascii=escaped): {"rows": [[value]]} for value in texts}
+    check(lambda payload: parse_object(payload, "rows array<array<string>>"), payloads)
+
+
 @pytest.mark.parametrize(
     ("html", "selector", "expected"),
     [

@@ -1,4 +1,9 @@
-"""JSON documents under a declared schema."""
+"""JSON documents under a declared schema, in which a value of the wrong JSON type counts as absent.
+
+Left to itself, `from_json` turns a number or an object into text, and gives up on a whole list for one odd
+element. So every JSON string is marked before parsing, and the elements of a list are parsed one by one.
+The variant type would need neither, but it decodes text in the JVM's default charset, which may be ASCII.
+"""
 
 from __future__ import annotations
 
@@ -6,44 +11,54 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from wellstrata.functions.expressions import ColumnOrName, bind
 
 LeafReader = Callable[[Column], Column]
 
+# Put at the start of every string, keys included. No other JSON value starts with it when turned into text.
+_MARK = "_"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT_JSON = {"allowSingleQuotes": "false"}
+
 
 def parse_object(payload: ColumnOrName, schema: str, leaf: LeafReader = lambda text: text) -> Column:
     """A JSON object as a struct of the DDL `schema`, whose leaves are strings; null for any other payload.
 
-    A value of the wrong JSON type counts as absent, and only that value. `from_json` would instead turn a
-    number or object into text, and give up on a whole list for one odd element. `leaf` is applied to every
-    string of the result, absent ones included.
+    An absent list is empty, and an absent object has only absent fields. `leaf` is applied to every string of
+    the result, absent ones included.
     """
-    declared = StructType.fromDDL(schema)
+    marked = F.regexp_replace(payload, _STRING, f'"{_MARK}$1')
     # The parser ignores whatever follows the first value. Inside a list, such a tail is an error or an
     # extra element.
-    values = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(",null]")))
-    shaped = F.try_variant_get(values, "$", ArrayType(_with_open_leaves(declared)).simpleString())
+    values = F.from_json(F.concat(F.lit("["), marked, F.lit(",null]")), "array<string>", _STRICT_JSON)
+
+    def only_object(texts: Column) -> Column:
+        is_object = (F.size(texts) == 2) & texts[0].startswith("{")
+        return F.when(is_object, _parse(texts[0], StructType.fromDDL(schema), leaf))
 
-    def only_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & items[0].isNotNull(), _read(items[0], declared, leaf))
+    return bind(values, only_object)
 
-    return bind(shaped, only_object)
 
+def _parse(text: Column, declared: DataType, leaf: LeafReader) -> Column:
+    """Read a list element, which the parser has left as text."""
+    if isinstance(declared, StringType):
+        return _read(text, declared, leaf)
+    return bind(F.from_json(text, _parsed_type(declared)), lambda value: _read(value, declared, leaf))
 
-def _with_open_leaves(declared: DataType) -> DataType:
+
+def _parsed_type(declared: DataType) -> str:
     if isinstance(declared, StructType):
-        return StructType([StructField(field.name, _with_open_leaves(field.dataType)) for field in declared])
-    if isinstance(declared, ArrayType):
-        return ArrayType(_with_open_leaves(declared.elementType))
-    return VariantType()
+        fields = (f"`{_MARK}{field.name}`: {_parsed_type(field.dataType)}" for field in declared)
+        return f"struct<{', '.join(fields)}>"
+    return "array<string>" if isinstance(declared, ArrayType) else "string"
 
 
 def _read(value: Column, declared: DataType, leaf: LeafReader) -> Column:
-    """Rebuild `value` with string leaves; an absent list becomes empty and an absent object all absent."""
+    """Turn a value of the `_parsed_type` into one of the declared type."""
     if isinstance(declared, StructType):
-        return F.struct(*(_read(value[f.name], f.dataType, leaf).alias(f.name) for f in declared))
+        return F.struct(*(_read(value[_MARK + f.name], f.dataType, leaf).alias(f.name) for f in declared))
     if isinstance(declared, ArrayType):
-        return F.coalesce(F.transform(value, lambda item: _read(item, declared.elementType, leaf)), F.array())
-    return leaf(F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
+        return F.coalesce(F.transform(value, lambda text: _parse(text, declared.elementType, leaf)), F.array())
+    return leaf(F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))))

@@ -21,8 +21,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Without this a JSON object that repeats a key counts as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column operation doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
