@@ -21,6 +21,7 @@ CASES = [
     (warehouse.weather_warehouse, warehouse_sql.QUARTERLY_WEATHER),
     (warehouse.article_warehouse, warehouse_sql.MONTHLY_ARTICLES),
     (warehouse.warehouse_refresh_all, warehouse_sql.LAYER_COUNTS),
+    (warehouse.warehouse_rejection_report, warehouse_sql.REJECTIONS_BY_RULE),
     (warehouse.medical_table_chain, warehouse_sql.TYPED_MEDICAL),
     (warehouse.indicator_table_chain, warehouse_sql.TYPED_INDICATORS),
     (warehouse.industry_table_chain, warehouse_sql.TYPED_PRODUCTS),

@@ -8,6 +8,7 @@ from wellstrata.plans.warehouse.layers import (
     weather_warehouse,
 )
 from wellstrata.plans.warehouse.refresh import warehouse_refresh_all
+from wellstrata.plans.warehouse.rejections import warehouse_rejection_report
 from wellstrata.plans.warehouse.table_chain import (
     article_table_chain,
     indicator_table_chain,
@@ -23,6 +24,7 @@ __all__ = [
     "weather_warehouse",
     "article_warehouse",
     "warehouse_refresh_all",
+    "warehouse_rejection_report",
     "medical_table_chain",
     "indicator_table_chain",
     "industry_table_chain",

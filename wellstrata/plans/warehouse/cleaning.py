@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.dates import to_date
-from wellstrata.functions.expressions import all_of
+from wellstrata.functions.expressions import all_of, first_match
 from wellstrata.functions.numbers import to_integer, to_number
 from wellstrata.functions.text import empty_as_null
 from wellstrata.operators.dedup import keep_first
@@ -16,7 +16,7 @@ from wellstrata.plans.warehouse.datasets import Dataset
 from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.tables import read_table
 
-READERS = {
+_READERS = {
     "string": empty_as_null,
     "int": lambda text: to_integer(text).try_cast("int"),
     "bigint": to_integer,
@@ -27,7 +27,7 @@ READERS = {
 
 def typed_rows(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = (LINE_NO,)) -> DataFrame:
     """The dataset's columns in their types, with empty and unreadable text as null."""
-    typed = (READERS[dataset.type_of(name)](name).alias(name) for name in dataset.columns)
+    typed = (_READERS[dataset.type_of(name)](name).alias(name) for name in dataset.columns)
     return raw.select(*typed, *keep)
 
 
@@ -37,6 +37,15 @@ def is_valid(dataset: Dataset) -> Column:
     return all_of([*present, *(F.col(name).isin(*values) for name, values in dataset.allowed.items())])
 
 
+def violation(dataset: Dataset, column: str) -> Column:
+    """What is wrong with a required column of a raw row, such as `unreadable:year`; null if nothing is."""
+    value = _READERS[dataset.type_of(column)](column)
+    faults = {"missing": empty_as_null(column).isNull(), "unreadable": value.isNull()}
+    if column in dataset.allowed:
+        faults["not_allowed"] = ~value.isin(*dataset.allowed[column])
+    return first_match((condition, f"{fault}:{column}") for fault, condition in faults.items())
+
+
 def valid_rows(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = (LINE_NO,)) -> DataFrame:
     return typed_rows(raw, dataset, keep).where(is_valid(dataset))
 

@@ -120,3 +120,50 @@ SELECT dataset, ods_rows, ods_rows - valid AS rejected_rows, valid - dwd_rows AS
            AS layers_ok
 FROM ({_SIZES})
 """
+
+
+def _rule(column: str, read=text, allowed: str = "IS NOT NULL") -> str:
+    return f"""WHEN {text(column)} IS NULL THEN 'missing:{column}'
+               WHEN {read(column)} IS NULL THEN 'unreadable:{column}'
+               WHEN NOT {read(column)} {allowed} THEN 'not_allowed:{column}'"""
+
+
+def _year(value: str) -> str:
+    return f"try_cast({integer(value)} AS INT)"
+
+
+_RULES = {
+    "medical_resources": [_rule("province"), _rule("year", _year, "BETWEEN 2014 AND 2023")],
+    "health_statistics": [
+        _rule("year", _year, "BETWEEN 1990 AND 2025"),
+        *map(_rule, ["category", "indicator_name"]),
+        _rule("indicator_value", number),
+    ],
+    "health_industry": [
+        _rule("industry_id"),
+        _rule("industry_type", text, "IN ('医疗器械', '药品制造', '药品研发')"),
+        *map(_rule, ["product_name", "category"]),
+        _rule("approval_date", date),
+        _rule("status"),
+    ],
+    "weather_environment": [
+        _rule("record_date", date),
+        _rule("region"),
+        *(_rule(measure, number) for measure in ["temperature", "humidity", "precipitation", "wind_speed"]),
+    ],
+    "portal_articles": [
+        _rule("content_id"),
+        _rule("content_type", text, "IN ('knowledge', 'news', 'policy')"),
+        *map(_rule, ["title", "category"]),
+        _rule("publish_date", date),
+        *map(_rule, ["source", "source_url"]),
+        _rule("status", text, "= 'published'"),
+    ],
+}
+
+REJECTIONS_BY_RULE = " UNION ALL ".join(
+    f"""SELECT '{name}' AS dataset, violation, count(*) AS row_count, min(line_no) AS first_line_no
+        FROM (SELECT line_no, CASE {" ".join(rules)} END AS violation FROM {name})
+        WHERE violation IS NOT NULL GROUP BY violation"""
+    for name, rules in _RULES.items()
+)

@@ -7,9 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.expressions import first_match
 from wellstrata.functions.text import empty_as_null
-from wellstrata.plans.warehouse.cleaning import READERS
+from wellstrata.plans.warehouse.cleaning import violation
 from wellstrata.plans.warehouse.datasets import WEATHER
 from wellstrata.sources.schemas import LINE_NO
 from wellstrata.sources.scratch import output_folder
@@ -28,14 +27,13 @@ PLAUSIBLE_RANGES = {
 def with_violations(records: DataFrame) -> DataFrame:
     """Add `violations`: for each checked column the first of missing, unreadable and out of range."""
 
-    def violation(name: str) -> Column:
-        value = READERS[WEATHER.type_of(name)](name)
-        checks = [(empty_as_null(name).isNull(), f"missing:{name}"), (value.isNull(), f"unreadable:{name}")]
-        if name in PLAUSIBLE_RANGES:
-            checks.append((~F.col(name).try_cast("double").between(*PLAUSIBLE_RANGES[name]), f"range:{name}"))
-        return first_match(checks)
+    def first_violation(name: str) -> Column:
+        if name not in PLAUSIBLE_RANGES:
+            return violation(WEATHER, name)
+        implausible = ~F.col(name).try_cast("double").between(*PLAUSIBLE_RANGES[name])
+        return F.coalesce(violation(WEATHER, name), F.when(implausible, f"range:{name}"))
 
-    return records.withColumn("violations", F.array_compact(F.array(*map(violation, WEATHER.required))))
+    return records.withColumn("violations", F.array_compact(F.array(*map(first_violation, WEATHER.required))))
 
 
 def weather_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

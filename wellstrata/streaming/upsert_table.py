@@ -51,16 +51,13 @@ class UpsertTable:
     def revise(self, rows: DataFrame, batch_id: int, *within: str) -> DataFrame:
         """Upsert a batch and return all current rows of the groups that it touches, to aggregate them anew.
 
-        A group is a value of the first key, which must be a calendar period, and of the keys `within`. The
-        calendar bounds the number of periods, so they become a literal filter; as each file is sorted by
+        A group is a value of the first key, which must be a calendar period as text, and of the keys `within`.
+        The calendar bounds the number of periods, so they become a literal filter; as each file is sorted by
         period, the scan skips the rest.
         """
         period, seen = self._keys[0], Observation()
-        periods = F.collect_set(period).cast("array<string>").alias("periods")
-        self.upsert(rows.sortWithinPartitions(period).observe(seen, periods), batch_id)
-        kind = self._stored.schema[period].dataType.simpleString()
-        listed = ", ".join(f"{kind}('{value}')" for value in seen.get["periods"])
-        entries = self._stored.read().where(f"{period} IN ({listed or 'NULL'})")
+        self.upsert(rows.sortWithinPartitions(period).observe(seen, F.collect_set(period).alias("periods")), batch_id)
+        entries = self._stored.read().where(F.col(period).isin(list(seen.get["periods"])))
         if within:
             touched = entries.where(F.col(_BATCH_ID) == batch_id).select(period, *within).distinct()
             entries = entries.join(touched, touched.columns, "left_semi")

@@ -19,9 +19,9 @@ from wellstrata.streaming.upsert_table import UpsertTable
 _MEASURES = dict.fromkeys(WEATHER_MEASURES, "double")
 _RECENCY = dict(zip(RECENCY, ("timestamp_ntz", "bigint", "int")))
 _READING_KEY = ("day", "region", "record_time")
-_READING = {"day": "date", "region": "string", "record_time": "timestamp_ntz", **_MEASURES, **_RECENCY}
+_READING = {"day": "string", "region": "string", "record_time": "timestamp_ntz", **_MEASURES, **_RECENCY}
 _MONTH = {"record_date": "string", "region": "string", **_MEASURES, "hours": "bigint"}
-_DAY = {**_MONTH, "day": "date", **{f"{name}_hours": "bigint" for name in WEATHER_MEASURES}}
+_DAY = {**_MONTH, "day": "string", **{f"{name}_hours": "bigint" for name in WEATHER_MEASURES}}
 
 
 def weather_months(spark: SparkSession, folder: str) -> UpsertTable:
@@ -45,7 +45,7 @@ def track_weather(responses: DataFrame, folder: str) -> DataStreamWriter:
         months.upsert(_month_figures(days.revise(revised_days, batch_id, "region")), batch_id)
 
     timed = readings(usable(responses), "region", "retrieved_at").where(F.isnotnull("record_time"))
-    return batch_writer(timed.withColumn("day", F.to_date("record_time")), folder, apply_batch)
+    return batch_writer(timed.withColumn("day", F.to_date("record_time").cast("string")), folder, apply_batch)
 
 
 def stream_weather_monthly(
