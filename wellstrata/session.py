@@ -21,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A class loader per session is of no use to a single job, and slows down the compiling of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
