@@ -29,7 +29,8 @@ _CONFIDENCES = 1 << _CONFIDENCE_BITS
 _SITUATIONS = _CONFIDENCES**2
 _DIGIT_BITS = 32
 _DIGIT = 1 << _DIGIT_BITS
-_HEAD = struct.Struct("<III")
+# The numbers of ids and of distinct ids, and the bytes of the tables that list these and the lanes' sizes.
+_HEAD, _HEAD_SIZE = "<III", 12
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -43,16 +44,16 @@ def encode_ids(ids: np.ndarray) -> bytes:
         coder.narrow(*model.observe(model.predict(), symbols), model.total_bits)
     digits, digit_counts = coder.finish()
     tables = zlib.compress(np.concatenate([np.diff(alphabet, prepend=0), digit_counts]).astype("<u4").tobytes(), 1)
-    return b"".join([_HEAD.pack(len(ids), len(alphabet), len(tables)), tables, digits.astype("<u4").tobytes()])
+    return struct.pack(_HEAD, len(ids), len(alphabet), len(tables)) + tables + digits.astype("<u4").tobytes()
 
 
 def decode_ids(coded: bytes) -> np.ndarray:
-    count, alphabet_size, tables_size = _HEAD.unpack_from(coded)
-    tables = np.frombuffer(zlib.decompress(coded[_HEAD.size : _HEAD.size + tables_size]), "<u4")
+    count, alphabet_size, tables_size = struct.unpack_from(_HEAD, coded)
+    tables = np.frombuffer(zlib.decompress(coded[_HEAD_SIZE : _HEAD_SIZE + tables_size]), "<u4")
     alphabet, digit_counts = np.cumsum(tables[:alphabet_size], dtype="<u4"), tables[alphabet_size:]
     lanes, steps = _shape(count)
     model = _Model(alphabet_size, lanes)
-    coder = _Decoder(np.frombuffer(coded, "<u4", offset=_HEAD.size + tables_size), digit_counts)
+    coder = _Decoder(np.frombuffer(coded, "<u4", offset=_HEAD_SIZE + tables_size), digit_counts)
     columns = np.empty((steps, lanes), "<u4")
     for column in columns:
         prediction = model.predict()

@@ -34,7 +34,7 @@ from wellstrata.llm.task_files import CorruptFileError, open_in_task, read_manif
 from wellstrata.llm.tokenizing import shared_encoder
 
 _MAGIC = b"WSTOKEN1"
-_FIELDS, _CHECKSUM = struct.Struct("<IIII"), struct.Struct("<I")
+_FIELDS_SIZE, _HEAD_SIZE = 16, 20
 
 
 class Block(NamedTuple):
@@ -96,8 +96,8 @@ def write_blocks(blocks: Iterable[Block], stream: BinaryIO) -> dict[str, int]:
     for doc_ids, lengths, ids in blocks:
         table = zlib.compress(np.concatenate([np.diff(doc_ids, prepend=0), lengths]).astype("<i8").tobytes())
         coded = encode_ids(ids)
-        fields = _FIELDS.pack(len(doc_ids), len(table), len(coded), zlib.crc32(ids))
-        stream.write(fields + _CHECKSUM.pack(zlib.crc32(coded, zlib.crc32(fields + table))) + table)
+        fields = struct.pack("<4I", len(doc_ids), len(table), len(coded), zlib.crc32(ids))
+        stream.write(fields + struct.pack("<I", zlib.crc32(coded, zlib.crc32(fields + table))) + table)
         stream.write(coded)
         totals["documents"] += len(doc_ids)
         totals["ids"] += len(ids)
@@ -108,12 +108,12 @@ def read_blocks(stream: BinaryIO) -> Iterator[Block]:
     """The blocks of one file, each checked before and after decoding."""
     if stream.read(len(_MAGIC)) != _MAGIC:
         raise CorruptFileError("Not a token file")
-    while head := stream.read(_FIELDS.size + _CHECKSUM.size):
-        if len(head) < _FIELDS.size + _CHECKSUM.size:
+    while head := stream.read(_HEAD_SIZE):
+        if len(head) < _HEAD_SIZE:
             raise CorruptFileError("A block is cut off")
-        documents, table_size, coded_size, ids_crc32 = _FIELDS.unpack_from(head)
+        documents, table_size, coded_size, ids_crc32, block_crc32 = struct.unpack("<5I", head)
         body = stream.read(table_size + coded_size)
-        if _CHECKSUM.pack(zlib.crc32(body, zlib.crc32(head[: _FIELDS.size]))) != head[_FIELDS.size :]:
+        if zlib.crc32(body, zlib.crc32(head[:_FIELDS_SIZE])) != block_crc32:
             raise CorruptFileError("A block fails its checksum")
         table, ids = np.frombuffer(zlib.decompress(body[:table_size]), "<i8"), decode_ids(body[table_size:])
         if zlib.crc32(ids) != ids_crc32:

@@ -13,19 +13,34 @@ from wellstrata.llm.task_files import CorruptFileError
 
 STORED, DEFLATED = 0, 8
 
-# The records' signatures and layouts. Fields that are not needed are skipped as padding.
-_END = b"PK\x05\x06", struct.Struct("<10xHIIH")
-_END_LOCATOR_64 = b"PK\x06\x07", struct.Struct("<8xQ4x")
-_END_64 = b"PK\x06\x06", struct.Struct("<32xQQQ")
-_CENTRAL_HEADER = b"PK\x01\x02", struct.Struct("<8xHH4xIIIHHH8xI")
-_LOCAL_HEADER = b"PK\x03\x04", struct.Struct("<26xHH")
-
 _LONGEST_COMMENT = 0xFFFF
 _IN_ZIP64_FIELD, _ZIP64_FIELD_ID = 0xFFFFFFFF, 1
 _ENCRYPTED_FLAG, _UTF8_FLAG = 1, 1 << 11
 _CHUNK_BYTES = 1 << 18
 
 
+class _Record(NamedTuple):
+    signature: bytes
+    layout: str
+
+    @property
+    def size(self) -> int:
+        return struct.calcsize(self.layout)
+
+    def fields(self, data: bytes, place: int = 0) -> tuple[int, ...]:
+        if not data.startswith(self.signature, place) or place + self.size > len(data):
+            raise CorruptFileError(f"Expected the ZIP record {self.signature!r}")
+        return struct.unpack_from(self.layout, data, place)
+
+
+# The fixed parts of the format's records. Fields that are not needed are skipped as padding.
+_END = _Record(b"PK\x05\x06", "<10xHIIH")
+_END_LOCATOR_64 = _Record(b"PK\x06\x07", "<8xQ4x")
+_END_64 = _Record(b"PK\x06\x06", "<32xQQQ")
+_CENTRAL_HEADER = _Record(b"PK\x01\x02", "<8xHH4xIIIHHH8xI")
+_LOCAL_HEADER = _Record(b"PK\x03\x04", "<26xHH")
+
+
 class Member(NamedTuple):
     name: str
     method: int
@@ -39,8 +54,8 @@ def read_directory(file: pa.NativeFile) -> dict[str, Member]:
     entries, size, offset = _locate_directory(file)
     directory, place, members = read_range(file, offset, size), 0, {}
     for _ in range(entries):
-        flags, method, crc32, packed, plain, *lengths, header = _fields(_CENTRAL_HEADER, directory, place)
-        name_start = place + _CENTRAL_HEADER[1].size
+        flags, method, crc32, packed, plain, *lengths, header = _CENTRAL_HEADER.fields(directory, place)
+        name_start = place + _CENTRAL_HEADER.size
         extra_start, place = name_start + lengths[0], name_start + sum(lengths)
         name = directory[name_start:extra_start].decode("utf-8" if flags & _UTF8_FLAG else "cp437")
         if flags & _ENCRYPTED_FLAG:
@@ -52,8 +67,8 @@ def read_directory(file: pa.NativeFile) -> dict[str, Member]:
 
 def data_offset(file: pa.NativeFile, member: Member) -> int:
     """Where a member's bytes begin. Its local header may differ in length from its entry in the directory."""
-    fixed = _LOCAL_HEADER[1].size
-    return member.header_offset + fixed + sum(_fields(_LOCAL_HEADER, read_range(file, member.header_offset, fixed)))
+    name_size, extra_size = _LOCAL_HEADER.fields(read_range(file, member.header_offset, _LOCAL_HEADER.size))
+    return member.header_offset + _LOCAL_HEADER.size + name_size + extra_size
 
 
 def member_chunks(file: pa.NativeFile, member: Member) -> Iterator[bytes]:
@@ -78,19 +93,19 @@ def read_range(file: pa.NativeFile, offset: int, length: int) -> bytes:
 
 def _locate_directory(file: pa.NativeFile) -> tuple[int, ...]:
     """The central directory's number of entries, size and offset."""
-    (signature, layout), locator_size = _END, _END_LOCATOR_64[1].size
-    tail_size = min(file.size(), locator_size + layout.size + _LONGEST_COMMENT)
+    tail_size = min(file.size(), _END_LOCATOR_64.size + _END.size + _LONGEST_COMMENT)
     tail = read_range(file, file.size() - tail_size, tail_size)
     # The comment may hold the signature too. The real record is the one whose comment ends with the file.
-    place = len(tail) - layout.size + 1
-    while place > 0 and (place := tail.rfind(signature, 0, place + len(signature) - 1)) >= 0:
-        *directory, comment_size = layout.unpack_from(tail, place)
-        if place + layout.size + comment_size != len(tail):
+    place = len(tail) - _END.size + 1
+    while place > 0 and (place := tail.rfind(_END.signature, 0, place + len(_END.signature) - 1)) >= 0:
+        *directory, comment_size = _END.fields(tail, place)
+        if place + _END.size + comment_size != len(tail):
             continue
-        if place < locator_size or not tail.startswith(_END_LOCATOR_64[0], place - locator_size):
+        locator = place - _END_LOCATOR_64.size
+        if locator < 0 or not tail.startswith(_END_LOCATOR_64.signature, locator):
             return tuple(directory)
-        (offset,) = _fields(_END_LOCATOR_64, tail, place - locator_size)
-        return _fields(_END_64, read_range(file, offset, _END_64[1].size))
+        (offset,) = _END_LOCATOR_64.fields(tail, locator)
+        return _END_64.fields(read_range(file, offset, _END_64.size))
     raise CorruptFileError("The file has no ZIP directory")
 
 
@@ -106,10 +121,3 @@ def _widened(values: list[int], extra: bytes) -> list[int]:
             return [next(wide) if value == _IN_ZIP64_FIELD else value for value in values]
         place += 4 + size
     raise CorruptFileError("A directory entry lacks its ZIP64 field")
-
-
-def _fields(record: tuple[bytes, struct.Struct], data: bytes, place: int = 0) -> tuple[int, ...]:
-    signature, layout = record
-    if not data.startswith(signature, place) or place + layout.size > len(data):
-        raise CorruptFileError(f"Expected the ZIP record {signature!r}")
-    return layout.unpack_from(data, place)
