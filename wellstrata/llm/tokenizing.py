@@ -37,6 +37,11 @@ _WORDWISE_PRE_TOKENIZERS = [
 ]
 # No combining mark starts with a lower byte. Before a mark, a letter's case decides whether the two compose.
 _FIRST_MARK_BYTE = 0xCC
+# Those steps do nothing to a run of these letters but lower it and spell its bytes.
+_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Byte-level vocabularies spell the bytes that are not printable in Latin-1 as U+0100 and onwards.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -74,12 +79,8 @@ class TextEncoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._ask_library(texts.to_pylist())
-
-    def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-        return np.fromiter(chain.from_iterable(encoded), "<u4", bounds[-1]), bounds
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return _in_a_row([encoding.ids for encoding in encodings])
 
 
 class WordwiseEncoder(TextEncoder):
@@ -87,6 +88,7 @@ class WordwiseEncoder(TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = 21, pool_size: int = 1 << 23) -> None:
         super().__init__(tokenizer)
+        self._split_word = tokenizer.model.tokenize
         self._added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         self._slot_shift = 64 - slot_bits
         self._words = np.zeros(1 << slot_bits, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
@@ -116,7 +118,7 @@ class WordwiseEncoder(TextEncoder):
 
     def _learn(self, data: bytes, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         spans = zip(starts.tolist(), (starts + lengths).tolist())
-        ids, bounds = self._ask_library([data[start:end].decode(errors="replace") for start, end in spans])
+        ids, bounds = _in_a_row([self._ask_library(data[start:end]) for start, end in spans])
         if self._used + len(ids) > len(self._pool):
             self._pool = np.concatenate([self._pool[: self._used], ids])
         self._pool[self._used : self._used + len(ids)] = ids
@@ -126,10 +128,25 @@ class WordwiseEncoder(TextEncoder):
         self._used += len(ids)
         return words
 
+    def _ask_library(self, spelled: bytes) -> list[int]:
+        """Plain words go straight to the tokenizer's model, which is five times as fast as its whole pipeline."""
+        if spelled.isalpha():
+            return [token.id for token in self._split_word(spelled.lower().decode())]
+        word = spelled.decode(errors="replace")
+        if _LATIN_WORD.fullmatch(word):
+            byte_level = word.lower().encode().decode("latin-1").translate(_BYTE_SPELLING)
+            return [token.id for token in self._split_word(byte_level)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._slot_shift).view(np.int64)
 
 
+def _in_a_row(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+    return np.fromiter(chain.from_iterable(encoded), "<u4", bounds[-1]), bounds
+
+
 def _fold_variants(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Make `Word,` the same word as `word`: lower ASCII capitals, and cut before ASCII signs that follow a letter."""
     lowered = data | 0x20
