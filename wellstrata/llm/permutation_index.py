@@ -43,7 +43,7 @@ class PermutationIndex:
         self,
         queries: DataFrame,
         neighbours: int,
-        rerank_share: float = 0.08,
+        rerank_share: float = 0.1,
         least_reranked: int = 100,
         block_queries: int = 8192,
     ) -> DataFrame:
@@ -75,7 +75,7 @@ class PermutationIndex:
 
 
 def build_index(
-    vectors: DataFrame, pivot_count: int = 1024, depth: int = 96, segment_rows: int = 8192, seed: int = 0
+    vectors: DataFrame, pivot_count: int = 2048, depth: int = 128, segment_rows: int = 8192, seed: int = 0
 ) -> PermutationIndex:
     """Index every row of `vec_id` and `embedding`. The pivots are a seeded sample of `pivot_count` distinct vectors.
 
