@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wellstrata.functions.text import clean_text
 from wellstrata.sources.schemas import LINE_NO
-from wellstrata.sources.scratch import materialize_counted, output_folder
+from wellstrata.sources.scratch import frees_stages, materialize_counted, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_spread
@@ -57,6 +57,7 @@ def predict_types(articles: DataFrame) -> DataFrame:
     return weighed.groupBy(LINE_NO, "label", "fold").agg(best["type"].alias("predicted_type")).drop("fold")
 
 
+@frees_stages
 def article_type_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each article's content type from its title and summary; held-out accuracy goes to `accuracy.json`."""
     label = F.col("label")

@@ -15,7 +15,7 @@ from wellstrata.operators.dedup import keep_first
 from wellstrata.operators.lookup import lookup
 from wellstrata.plans.articles.fields import with_clean_text
 from wellstrata.sources.schemas import LINE_NO
-from wellstrata.sources.scratch import materialize
+from wellstrata.sources.scratch import frees_stages, materialize
 from wellstrata.sources.tables import read_spread
 
 REJECTIONS = ("empty_title", "empty_url", "invalid_url")
@@ -64,6 +64,7 @@ def article_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(LINE_NO, outcome.alias("outcome"), "url")
 
 
+@frees_stages
 def article_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the articles that share an address or a story, directly or through chains of edits and mirrors.
 

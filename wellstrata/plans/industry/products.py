@@ -21,7 +21,7 @@ from wellstrata.session import run_together
 from wellstrata.sources.csv_files import write_csv
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import RAW_COLUMNS
-from wellstrata.sources.scratch import materialize, output_folder
+from wellstrata.sources.scratch import frees_stages, materialize, output_folder
 from wellstrata.sources.sinks import write_json, write_report
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_spread, read_table
@@ -89,6 +89,7 @@ def industry_cleaning_report(spark: SparkSession, data_dir: str, run_date: date
     return cleaning_figures(records, materialize(clean_products(records), "products"))
 
 
+@frees_stages
 def industry_collect_and_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

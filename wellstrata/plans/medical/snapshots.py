@@ -16,7 +16,7 @@ from wellstrata.plans.warehouse.datasets import MEDICAL, MEDICAL_YEARS
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import write_csv
 from wellstrata.sources.schemas import MEDICAL_COUNTS, MEDICAL_RATES
-from wellstrata.sources.scratch import materialize, output_folder
+from wellstrata.sources.scratch import frees_stages, materialize, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_spread
@@ -139,6 +139,7 @@ def province_snapshot_validation(spark: SparkSession, data_dir: str) -> DataFram
     return read_snapshots(read_spread(spark, data_dir, "source_documents")).select(*_VERDICT_COLUMNS).distinct()
 
 
+@frees_stages
 def province_snapshot_normalize(
     spark: SparkSession,
     data_dir: str,

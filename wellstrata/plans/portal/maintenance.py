@@ -17,7 +17,7 @@ from wellstrata.operators.numbering import number_in_file_order
 from wellstrata.operators.reshape import stack
 from wellstrata.sources.csv_files import read_csv
 from wellstrata.sources.schemas import LINE_NO, TABLES, InputError, require_columns, schema_of, table_schema
-from wellstrata.sources.scratch import output_folder
+from wellstrata.sources.scratch import frees_stages, output_folder
 from wellstrata.sources.sinks import Counts, counting, write_report
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.stored_table import StoredTable
@@ -122,6 +122,7 @@ class PortalTable:
         return counts
 
 
+@frees_stages
 def apply_change_list(
     table: PortalTable, action: str, path: str, keys: Sequence[str] = (), protected: Sequence[int] = ()
 ) -> Counts:

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellstrata.plans import articles, crawl, indicators, industry, medical, warehouse, weather
 from wellstrata.session import run_together
-from wellstrata.sources.scratch import output_folder
+from wellstrata.sources.scratch import frees_stages, output_folder
 from wellstrata.sources.storage import join_path
 from wellstrata.vocabulary import DEFAULT_RUN_DATE
 
 __all__ = ["warehouse_from_sources"]
 
 
+@frees_stages
 def warehouse_from_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

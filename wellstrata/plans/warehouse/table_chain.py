@@ -17,12 +17,13 @@ from wellstrata.plans.warehouse.datasets import ARTICLES, INDICATORS, INDUSTRY,
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import CsvFiles
 from wellstrata.sources.schemas import InputError
-from wellstrata.sources.scratch import output_folder
+from wellstrata.sources.scratch import frees_stages, output_folder
 from wellstrata.sources.sinks import overwrite_table, write_report
 from wellstrata.sources.storage import absolute_path, join_path
 from wellstrata.sources.tables import land_as_csv
 
 
+@frees_stages
 def build_table_chain(
     spark: SparkSession,
     dataset: Dataset,

@@ -13,7 +13,7 @@ from wellstrata.plans.weather.plausibility import PLAUSIBLE_RANGES
 from wellstrata.plans.weather.responses import STATION_COLUMNS, delivered_once, diagnose, readings, usable
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import write_csv
-from wellstrata.sources.scratch import materialize, output_folder
+from wellstrata.sources.scratch import frees_stages, materialize, output_folder
 from wellstrata.sources.sinks import Counts, write_json, write_report
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_spread, read_table
@@ -69,6 +69,7 @@ def weather_region_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_quality(monthly_figures(read_spread(spark, data_dir, "weather_responses"))).drop("duplicate_keys")
 
 
+@frees_stages
 def weather_monthly_rollup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, source: str = "hourly weather archive"
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,5 +47,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resu
     Every step runs to its end; the first failure, in argument order, is raised afterwards.
     """
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wellstrata.functions.expressions import ColumnOrName
 from wellstrata.sources import storage
-from wellstrata.sources.scratch import intermediate_folder
+from wellstrata.sources.scratch import frees_stages, intermediate_folder
 from wellstrata.sources.sinks import Counts, counting
 
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
@@ -32,10 +32,10 @@ class CsvFiles:
     quoted_line_breaks: bool = True
 
     @classmethod
-    def as_text(cls, spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> CsvFiles:
+    def as_text(cls, spark: SparkSession, path: str) -> CsvFiles:
         """The files with every column as text, named by the header whatever their order."""
         header = spark.read.options(**_DIALECT, multiLine="true").csv(path).columns
-        return cls(path, text_schema(header), quoted_line_breaks)
+        return cls(path, text_schema(header))
 
     @property
     def options(self) -> dict[str, str]:
@@ -55,6 +55,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return (CsvFiles.as_text(spark, path) if schema is None else CsvFiles(path, schema)).read(spark)
 
 
+def with_byte_order_mark(rows: DataFrame) -> DataFrame:
+    """Make every CSV part written from `rows` begin with the mark by which spreadsheets recognise UTF-8."""
+    return rows.withColumnRenamed(rows.columns[0], f"\N{BYTE ORDER MARK}{rows.columns[0]}")
+
+
 def save_csv(rows: DataFrame, folder: str) -> None:
     """Replace `folder` with CSV parts."""
     rows.write.options(**_WRITE_OPTIONS).csv(folder, mode="overwrite")
@@ -66,13 +71,14 @@ def write_csv(rows: DataFrame, folder: str, order: Sequence[ColumnOrName] = (),
     return counting(ordered, lambda counted: save_csv(counted, folder), **counts)
 
 
+@frees_stages
 def write_csv_file(rows: DataFrame, path: str, columns: Sequence[str], order: Sequence[ColumnOrName]) -> None:
-    """Write a finished aggregate as one named file, for readers that cannot take a folder of parts.
+    """Write one named file, for readers that cannot take a folder of parts. `columns` must need no quotes.
 
-    The aggregation stays parallel; only its result passes through the one task that writes the file.
+    Ranges of rows are sorted and rendered in parallel; only joining the finished parts is serial.
     """
     spark = rows.sparkSession
-    parts = intermediate_folder(spark, "single-file")
-    save_csv(rows.repartition(1).sortWithinPartitions(*order).select(*columns), parts)
-    (part,) = (name for name in storage.list_names(spark, parts) if name.startswith("part-"))
-    storage.copy_file(spark, storage.join_path(parts, part), path)
+    folder = intermediate_folder(spark, "single-file")
+    rows.orderBy(*order).select(*columns).write.options(**_WRITE_OPTIONS).csv(folder, header=False)
+    parts = (storage.join_path(folder, name) for name in storage.list_names(spark, folder) if name.startswith("part-"))
+    storage.join_files(spark, ",".join(columns) + "\n", parts, path)

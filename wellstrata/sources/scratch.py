@@ -7,6 +7,10 @@ and later steps get column pruning and true sizes to plan with.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from wellstrata.sources import storage
 from wellstrata.sources.sinks import Counts, write_parquet
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
 _intermediate_folders: set[str] = set()
+# The folders made so far by the innermost running function that `frees_stages`.
+_stages: ContextVar[dict[str, SparkSession] | None] = ContextVar("stages", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +47,7 @@ def intermediate_folder(spark: SparkSession, label: str) -> str:
     """A new folder for rows that are only needed until the job's result has been consumed."""
     folder = _unused_folder(spark, f"intermediate/{label}")
     _intermediate_folders.add(folder)
+    _note_stage(spark, folder)
     return folder
 
 
@@ -55,6 +65,29 @@ def materialize_counted(rows: DataFrame, label: str, **counts: Column) -> tuple[
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), observed
 
 
+def frees_stages(step: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """When `step` ends, remove the intermediate folders that it made, except those that its DataFrame still reads."""
+
+    @wraps(step)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        made, result = {}, None
+        outer = _stages.set(made)
+        try:
+            result = step(*arguments, **options)
+            return result
+        finally:
+            _stages.reset(outer)
+            files = result.inputFiles() if made and isinstance(result, DataFrame) else []
+            names_in_use = {name for file in files for name in file.split("/")[:-1]}
+            for folder, spark in made.items():
+                if folder.rpartition("/")[2] in names_in_use:
+                    _note_stage(spark, folder)
+                elif folder in _intermediate_folders:
+                    _remove(spark, folder)
+
+    return run
+
+
 def remove_intermediates(spark: SparkSession) -> None:
     """Free the intermediate folders made by this process. Results that read them become unusable."""
     for folder in list(_intermediate_folders):
@@ -78,6 +111,11 @@ class IterationState:
         return spark.read.schema(rows.schema).parquet(self._folder), observed
 
 
+def _note_stage(spark: SparkSession, folder: str) -> None:
+    if (made := _stages.get()) is not None:
+        made[folder] = spark
+
+
 def _unused_folder(spark: SparkSession, label: str) -> str:
     run = f"wellstrata-{spark.sparkContext.applicationId}"
     return storage.join_path(shared_folder(spark), run, f"{label}-{uuid4().hex[:12]}")

@@ -3,11 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    name: str
+    size: int
+    modified_ms: int
+
+
 def join_path(folder: str | os.PathLike, *names: str) -> str:
     return "/".join([os.fspath(folder).rstrip("/"), *names])
 
@@ -31,6 +39,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(target))
 
 
+def list_files(spark: SparkSession, folder: str) -> Iterator[StoredFile]:
+    """All files under a folder, named by their relative paths. Unlike Spark's readers, this leaves none out."""
+    files, target = _locate(spark, folder)
+    for entry in files.listStatus(target):
+        name = entry.getPath().getName()
+        if entry.isDirectory():
+            inside = list_files(spark, join_path(folder, name))
+            yield from (file._replace(name=f"{name}/{file.name}") for file in inside)
+        else:
+            yield StoredFile(name, entry.getLen(), entry.getModificationTime())
+
+
+def split_size(spark: SparkSession) -> int:
+    """The most bytes of a file that Spark gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in a file, or None for a folder."""
     files, target = _locate(spark, path)
@@ -56,12 +81,15 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
-def copy_file(spark: SparkSession, source: str, destination: str) -> None:
-    """Copy one file, replacing the content of `destination`."""
-    delete_source, overwrite = False, True
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source), *_locate(spark, destination), delete_source, overwrite, _settings(spark)
-    )
+def join_files(spark: SparkSession, head: str, sources: Iterable[str], destination: str) -> None:
+    """Replace the content of `destination` by `head` and the bytes of the `sources`, which are streamed through."""
+    files, target = _locate(spark, destination)
+    with closing(files.create(target, True)) as joined:
+        joined.write(head.encode("utf-8"))
+        for source in sources:
+            source_files, part = _locate(spark, source)
+            with closing(source_files.open(part)) as stream:
+                stream.transferTo(joined)
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
