@@ -1,6 +1,7 @@
 """Input forms, stored tables and scratch space."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_rows
 from tests.support.tables import write_csv_input
+from wellstrata.session import run_together
 from wellstrata.sources import scratch
 from wellstrata.sources.csv_files import read_csv, save_csv
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError
 from wellstrata.sources.sinks import append_to_database
 from wellstrata.sources.stored_table import StoredTable
-from wellstrata.sources.tables import SINGLE_LINE_INPUTS, read_as_delivered, read_table
+from wellstrata.sources.tables import read_as_delivered, read_table
 
 
 def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
@@ -40,16 +42,37 @@ def test_a_byte_order_mark_is_no_part_of_the_header(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "weather_environment", ["region"]).select("region"), [("甲",)])
 
 
-def test_a_file_of_single_lines_is_split_and_keeps_its_order(spark, configure, tmp_path):
-    write_csv_input(tmp_path / "weather_environment.csv", ["region"], [(f"r{n}",) for n in range(1, 2_001)])
-    configure({SINGLE_LINE_INPUTS: "weather_environment", "spark.sql.files.maxPartitionBytes": "2000"})
+@pytest.mark.parametrize("breaks", ["", "\n", "\r\n", "\r"])
+def test_one_large_file_is_split_and_keeps_its_rows_and_order(spark, configure, tmp_path, breaks):
+    # Made-up cells: quotes and commas at every place in a line, and one cell that is longer than several splits.
+    dice = Random(0)
+    sources = ["".join(dice.choices(['"', ",", "字", " ", breaks], k=dice.randrange(9))) for _ in range(1_500)]
+    sources[700] = f'line "{breaks},' * 2_000
+    rows = [(f"r{n}", source, source[:3]) for n, source in enumerate(sources)]
+    write_csv_input(tmp_path / "weather_environment.csv", ["region", "source", "humidity"], rows)
+    configure({"spark.sql.files.maxPartitionBytes": "4000"})
     delivered = read_as_delivered(spark, str(tmp_path), "weather_environment")
     assert delivered.select(F.spark_partition_id()).distinct().count() > 3
-    rows = read_table(spark, str(tmp_path), "weather_environment", ["region"])
-    assert_rows(rows.select("line_no", "region"), [(n, f"r{n}") for n in range(1, 2_001)])
+    found = read_table(spark, str(tmp_path), "weather_environment", ["region"])
+    expected = [(n, *(cell or None for cell in row)) for n, row in enumerate(rows, 1)]
+    assert_rows(found.select("line_no", "region", "source", "humidity"), expected)
 
 
-def test_files_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path):
+def test_delivered_files_may_differ_in_columns_and_habits(spark, tmp_path):
+    folder = tmp_path / "weather_environment.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes('\N{BYTE ORDER MARK}region,source\n甲,5" pipe\n\n乙,"two\nlines"\n'.encode())
+    (folder / "b.csv").write_bytes("source,a.b,region\r\n站,,丙".encode())
+    rows = read_table(spark, str(tmp_path), "weather_environment", ["region"]).select("line_no", "region", "source")
+    assert_rows(rows, [(1, "甲", '5" pipe'), (2, "乙", "two\nlines"), (3, "丙", "站")])
+
+
+def test_lines_may_end_with_a_carriage_return_alone(spark, tmp_path):
+    (tmp_path / "weather_environment.csv").write_bytes("region\r甲\r乙\r".encode())
+    assert_rows(read_table(spark, str(tmp_path), "weather_environment", ["region"]).select("region"), ["甲", "乙"])
+
+
+def test_parts_of_one_output_with_different_headers_fail_instead_of_shifting_columns(spark, tmp_path):
     write_csv_input(tmp_path / "a.csv", ["one", "two"], [(1, 2)])
     write_csv_input(tmp_path / "b.csv", ["two", "one"], [(2, 1)])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -103,6 +126,19 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, monke
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["foreign.txt"]
 
 
+def test_a_step_frees_the_stages_that_its_result_does_not_read(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    earlier = scratch.materialize(spark.range(3), "earlier")
+
+    @scratch.frees_stages
+    def step():
+        (stage,) = run_together(spark, lambda: scratch.materialize(earlier, "stage"))
+        return scratch.materialize(stage, "result").where("id > 0")
+
+    assert step().count() == 2
+    assert sorted(path.name.split("-")[0] for path in tmp_path.glob("*/intermediate/*")) == ["earlier", "result"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})

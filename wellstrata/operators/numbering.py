@@ -62,13 +62,14 @@ def place_in_files() -> Column:
     return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
 
 
-def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
+def number_in_file_order(scanned: DataFrame, name: str, place: Column | None = None) -> DataFrame:
     """Add to a file scan a bigint column `name` that counts its rows in the order of `place_in_files`.
 
     Nothing is sorted. The rows of a file split are consecutive already, so each split only needs an offset,
-    and the list of splits is no longer than the one that Spark holds to plan the scan.
+    and the list of splits is no longer than the one that Spark holds to plan the scan. Rows that are no longer a
+    file scan bring their `place` along.
     """
-    placed = materialize(scanned.withColumn("_place", place_in_files()), "lines")
+    placed = materialize(scanned.withColumn("_place", place_in_files() if place is None else place), "lines")
     placed = placed.withColumns({"_file": F.col("_place.file_path"), "_start": F.col("_place.file_block_start")})
     splits = sorted(placed.groupBy("_file", "_start").agg(F.min("_place.id"), F.count("*")).collect())
     offsets = accumulate((size for *_, size in splits), initial=1)

@@ -13,10 +13,10 @@ from wellstrata.plans.warehouse.cleaning import is_valid, typed_rows
 from wellstrata.plans.warehouse.datasets import ARTICLES, INDICATORS, INDUSTRY, MEDICAL, WEATHER, Dataset
 from wellstrata.sources.csv_files import read_csv, save_csv, write_csv
 from wellstrata.sources.schemas import LINE_NO, schema_of
-from wellstrata.sources.scratch import output_folder
+from wellstrata.sources.scratch import frees_stages, output_folder
 from wellstrata.sources.sinks import counting, write_report
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import land_as_csv
+from wellstrata.sources.tables import read_raw_layer
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,10 @@ def build_layers(raw: DataFrame, dataset: Dataset, warehouse_dir: str) -> LayerC
     )
 
 
+@frees_stages
 def refresh_dataset(spark: SparkSession, dataset: Dataset, data_dir: str, warehouse_dir: str) -> LayerCounts:
     """Rebuild a dataset's layers from its raw CSV and report the counts in `reports/<dataset>.json`."""
-    raw = land_as_csv(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"), dataset.required).read(spark)
+    raw = read_raw_layer(spark, data_dir, dataset.name, join_path(warehouse_dir, "raw"), dataset.required)
     # Only the order of the lines matters here, and that is known without a pass to count them.
     order = F.col(LINE_NO).cast("bigint") if LINE_NO in raw.columns else place_in_files()
     absent = {name: F.lit(None).cast("string") for name in dataset.columns if name not in raw.columns}

@@ -18,7 +18,7 @@ from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError, require_columns
 from wellstrata.sources.scratch import output_folder
-from wellstrata.sources.tables import read_as_delivered
+from wellstrata.sources.tables import delivered_columns
 
 _REPORT_SCHEMA = ", ".join(
     ["dataset string", *(f"{count.name} bigint" for count in fields(LayerCounts)), "layers_ok boolean"]
@@ -42,7 +42,7 @@ def warehouse_refresh_all(
         raise InputError(f"Unknown datasets {', '.join(unknown)}; choose from {', '.join(DATASETS)}")
     chosen = [DATASETS[name] for name in dict.fromkeys(datasets)]
     for dataset in chosen:
-        require_columns(read_as_delivered(spark, data_dir, dataset.name).columns, dataset.required, dataset.name)
+        require_columns(delivered_columns(spark, data_dir, dataset.name), dataset.required, dataset.name)
 
     warehouse_dir = output_folder(spark, output_dir, "warehouse")
     refresh = partial(_refresh_once, spark, data_dir, warehouse_dir, run_id or uuid4().hex)

@@ -17,18 +17,13 @@ from pyspark.sql import functions as F
 
 from wellstrata.operators.numbering import number_in_file_order
 from wellstrata.sources import storage
+from wellstrata.sources.csv_delivery import CsvDelivery
 from wellstrata.sources.csv_files import CsvFiles, save_csv, text_schema
 from wellstrata.sources.export_folder import read_export_folder
 from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, TABLES, InputError, require_columns, table_schema
 from wellstrata.sources.stored_table import StoredTable
 
-# A session setting: the datasets, separated by commas, whose CSV files hold no quoted line breaks.
-# Only then can Spark split a large file between tasks.
-SINGLE_LINE_INPUTS = "spark.wellstrata.singleLineInputs"
-
 _LEAST_BYTES_PER_TASK = 256 * 1024
-# Spark's own split size. A file that gives every core this much needs no help to be read in parallel.
-_BYTES_PER_SPLIT = 128 * 1024**2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None) -> DataFrame:
@@ -43,8 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Collecti
 def read_spread(spark: SparkSession, data_dir: str, name: str, required: Collection[str] | None = None) -> DataFrame:
     """Like `read_table`, for jobs whose work per row far outweighs reading it.
 
-    A table delivered as one modest file would leave all that work to one task, so its rows are dealt out
-    first. A large file, or a folder of files, is read without a shuffle.
+    A table that fits into a single split would leave all that work to one task, so its rows are dealt out first.
+    That shuffles one split at most: a larger file, or a folder of files, is read as it lies.
     """
     return _dealt_out(read_table(spark, data_dir, name, required), table_path(spark, data_dir, name))
 
@@ -55,24 +50,42 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     if path.endswith(".csv"):
-        return _delivered_csv(spark, path, name).read(spark)
+        return CsvDelivery.survey(spark, path).read()
     if StoredTable.exists(spark, path):
         return StoredTable(spark, path, table_schema(name)).read()
     return read_export_folder(spark, path)
 
 
+def delivered_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns of an input table, without a scan. Of a CSV folder, one file is asked."""
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return CsvFiles.as_text(spark, path).schema.names
+    return read_as_delivered(spark, data_dir, name).columns
+
+
+def read_raw_layer(spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str]) -> DataFrame:
+    """The rows of `land_as_csv`, for jobs that need no files: delivered CSV is never copied."""
+    if not table_path(spark, data_dir, name).endswith(".csv"):
+        return land_as_csv(spark, data_dir, name, raw_dir, required).read(spark)
+    delivered = read_as_delivered(spark, data_dir, name)
+    require_columns(delivered.columns, required, name)
+    return delivered
+
+
 def land_as_csv(spark: SparkSession, data_dir: str, name: str, raw_dir: str, required: Collection[str]) -> CsvFiles:
     """A dataset's files in the raw layer, where every column is text.
 
-    A dataset delivered as CSV is read where it lies. Any other is first exported to `raw_dir/<name>`, so that
-    the raw layer has the same format whichever way the data came.
+    CSV that Spark can split stays where it lies. Any other delivery is first exported to `raw_dir/<name>` in parts,
+    so that the raw layer has the same format, and is read in parallel, whichever way the data came.
     """
     path = table_path(spark, data_dir, name)
-    if path.endswith(".csv"):
-        files = _delivered_csv(spark, path, name)
+    delivery = CsvDelivery.survey(spark, path) if path.endswith(".csv") else None
+    if delivery and (files := delivery.in_place()):
         require_columns(files.schema.names, required, name)
         return files
-    delivered, folder = read_as_delivered(spark, data_dir, name), storage.join_path(raw_dir, name)
+    delivered = delivery.read() if delivery else read_as_delivered(spark, data_dir, name)
+    folder = storage.join_path(raw_dir, name)
     require_columns(delivered.columns, required, name)
     if LINE_NO not in delivered.columns:
         delivered = number_in_file_order(delivered, LINE_NO).select(LINE_NO, *delivered.columns)
@@ -106,18 +119,13 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def tasks_for_file(spark: SparkSession, path: str, portions: int = 1) -> int | None:
-    """How many tasks one of `portions` equal parts of a file can keep busy; None for a folder or a large file."""
+    """How many tasks one of `portions` equal parts of a file can keep busy; None if it has several splits."""
     size, cores = storage.file_size(spark, path), spark.sparkContext.defaultParallelism
-    if size is None or size >= cores * _BYTES_PER_SPLIT:
+    if size is None or size > storage.split_size(spark):
         return None
     return max(1, min(size // (portions * _LEAST_BYTES_PER_TASK), cores))
 
 
-def _delivered_csv(spark: SparkSession, path: str, name: str) -> CsvFiles:
-    single_line = name in spark.conf.get(SINGLE_LINE_INPUTS, "").split(",")
-    return CsvFiles.as_text(spark, path, quoted_line_breaks=not single_line)
-
-
 def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
     """Every table starts with its id. Dealing by id spares the sort that makes a round-robin deal repeatable."""
     tasks = tasks_for_file(rows.sparkSession, path)
