@@ -25,12 +25,12 @@ NAME_PATTERNS = {
     "diabetes|糖尿病": ("糖尿病患病率", "‰"),
     "infectious|传染病": (None, "1/10万"),
 }
-# The indicator and unit of each queried dataset.
+# The indicator, unit and page of each queried dataset.
 REPORTED = {
-    "高血压病": ("高血压患病率", "‰"),
-    "慢性病患病率": ("慢性病患病率", "‰"),
-    "糖尿病": ("糖尿病患病率", "‰"),
-    "法定报告传染病": ("法定报告传染病发病率", "1/10万"),
+    "高血压病": ("高血压患病率", "‰", "hypertension"),
+    "慢性病患病率": ("慢性病患病率", "‰", "chronic"),
+    "糖尿病": ("糖尿病患病率", "‰", "diabetes"),
+    "法定报告传染病": ("法定报告传染病发病率", "1/10万", "infectious"),
 }
 
 
@@ -150,8 +150,9 @@ def report_indicators(data_dir):
     for table in report_tables(data_dir):
         dataset, result = field(table["doc"], "dataset"), field(table["doc"], "result")
         for year, category, value in table["figures"] if dataset in REPORTED else []:
-            base, unit = REPORTED[dataset]
+            base, unit, page = REPORTED[dataset]
             name = base if result in (None, "", "合计", "全部", "全国", base) else f"{base}（{result}）"
             if unit != "‰" or 0 <= value <= 1000:
-                latest[year, category, name] = (year, category, name, value, unit, dataset, "2026-07-01")
+                url = f"https://share.opendata.example/{page}"
+                latest[year, category, name] = (year, category, name, value, unit, url, "2026-07-01", dataset)
     return latest.values()

@@ -1,13 +1,16 @@
 """What the indicator loads publish, and when they leave the earlier dataset alone."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_rows
 from tests.support.examples import document, export, page
-from tests.support.tables import csv_rows
-from wellstrata.plans import indicators
-from wellstrata.sources.schemas import RAW_COLUMNS
+from tests.support.tables import csv_rows, write_csv_input
+from wellstrata.plans import indicators, warehouse
+from wellstrata.plans.warehouse.datasets import INDICATORS
+from wellstrata.sources.schemas import RAW_COLUMNS, InputError
 
 EXPORTS = [
     export("糖尿病.csv", '地区,2021年,2020\n"乙\n县","1,200",--\n,3‰,4\n', "gb18030", indicator_name="甲率"),
@@ -63,3 +66,60 @@ def test_loads_without_records_keep_the_earlier_dataset(spark, inputs, tmp_path)
     assert (audited["observed_years"], audited["checked_date"]) == ("1998;2002", "2026-07-01")
     assert status(tmp_path) == ("public_metadata_only", 0, 0)
     assert csv_rows(tmp_path / "health_statistics.csv") == earlier
+
+
+@pytest.mark.parametrize("encoding", ["gb18030", "utf-8-sig"])
+def test_a_folder_gives_the_same_loads_as_its_files_in_a_table(spark, inputs, tmp_path, encoding):
+    files = [
+        export("sub/chronic.csv", "年份,数值\n2019,1\n", indicator_name="糖尿病患病率", unit="‰"),
+        export("_diabetes.csv", "年份,数值\n2020,2\n", indicator_name="乙率"),
+        export("empty.csv", ""),
+        export("chronic.csv", "年份,数值\n2021,3\n", in_manifest=False),
+    ]
+    folder = tmp_path / "export_files"
+    (folder / "sub").mkdir(parents=True)
+    for file in files:
+        (folder / file["file_name"]).write_bytes(file["content"])
+    manifest = "unit,file,indicator_name\n‰,./sub/chronic.csv,糖尿病患病率\n,_diabetes.csv, 乙率 \n,empty.csv\n"
+    (folder / "manifest.csv").write_text(manifest, encoding)
+
+    states = [("manifest", "partial_success", 3, 1, 2), ("folder", "partial_success", 4, 1, 3)]
+    for data_dir in (str(tmp_path), inputs(export_files=files)):
+        assert_rows(indicators.export_ingest_status(spark, data_dir), states)
+    loaded = indicators.export_manifest_normalize(spark, str(tmp_path))
+    assert_rows(loaded.select("year", "indicator_name", "unit"), [(2019, "糖尿病患病率", "‰"), (2020, "乙率", "")])
+
+
+def test_the_intake_accounts_for_every_file_and_misses_none(spark, tmp_path):
+    folder = tmp_path / "export_files"
+    listed = [("b/_e.csv", " 甲率 ", " "), ("a/_e.csv", "乙率", "‰"), ("b/_e.csv", "丙率", "")]
+    write_csv_input(folder / "manifest.csv", ["file", "indicator_name", "unit"], listed)
+    contents = {"b/_e.csv": b"", "a/_e.csv": b"\xff", "字 1%20.txt": b"note"}
+    for name, content in contents.items():
+        if name == "a/_e.csv":
+            with pytest.raises(InputError, match="a/_e.csv"):
+                indicators.export_delivery_intake(spark, str(tmp_path))
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content)
+    entries = [(1, "甲率", None), (2, "乙率", "‰"), (None, None, None)]
+    expected = [
+        (name, len(content), sha256(content).hexdigest(), *entry, None, None)
+        for (name, content), entry in zip(contents.items(), entries)
+    ]
+    assert_rows(indicators.export_delivery_intake(spark, str(tmp_path)), expected)
+
+
+def test_of_conflicting_sources_the_warehouse_stores_the_first_to_arrive(spark, inputs, tmp_path):
+    figures = {"m": 5, "a": 1, "z": 9}
+    files = [export("e.csv", f"年份,数值,来源\n2019,{value},{source}\n", indicator_name="甲率") for source, value in figures.items()]
+    indicators.export_manifest_normalize(spark, inputs(export_files=files), tmp_path)
+    warehouse.indicator_warehouse(spark, str(tmp_path), tmp_path / "warehouse")
+    (stored,) = csv_rows(tmp_path / "warehouse" / INDICATORS.cleaned_layer)
+    assert (stored["indicator_value"], stored["source_url"]) == ("5.0", "m")
+
+
+def test_reparsed_reports_load_into_the_warehouse(spark, inputs, tmp_path):
+    indicators.report_tables_reparse(spark, inputs(source_documents=[REPORT]), tmp_path)
+    typed = warehouse.indicator_table_chain(spark, str(tmp_path), tmp_path / "warehouse")
+    url = "https://share.opendata.example/diabetes"
+    assert_rows(typed.select("category", "indicator_value", "source_url"), [("甲县", 1.0, url), ("乙县", 2.0, url)])

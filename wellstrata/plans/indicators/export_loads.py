@@ -15,14 +15,20 @@ from wellstrata.functions.text import empty_as_null, strip
 from wellstrata.operators.dedup import keep_last
 from wellstrata.operators.lookup import lookup
 from wellstrata.plans.indicators.exports import read_blocks, unpivot_records
-from wellstrata.plans.indicators.publishing import SKIPPED_FOLDER, LoadStatus, write_dataset, write_status
+from wellstrata.plans.indicators.publishing import (
+    DATA_PORTAL_URL,
+    SKIPPED_FOLDER,
+    LoadStatus,
+    write_dataset,
+    write_status,
+)
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import EXPORT_DEFAULTS, RAW_COLUMNS
-from wellstrata.sources.scratch import materialize, materialize_counted, output_folder
+from wellstrata.sources.scratch import frees_stages, materialize, materialize_counted, output_folder
 from wellstrata.sources.storage import join_path
-from wellstrata.sources.tables import read_spread
+from wellstrata.sources.tables import read_table
 from wellstrata.vocabulary import DEFAULT_RUN_DATE
 
 MANIFEST_COLUMNS = ("file_name", "indicator_name", "unit")
@@ -38,7 +44,6 @@ FILE_NAME_RULES = (
     (("diabetes", "糖尿病"), "糖尿病患病率", "‰"),
     (("infectious", "传染病"), None, "1/10万"),
 )
-DATA_PORTAL_URL = "https://share.opendata.example/"
 
 _KEY = ("year", "category", "indicator_name", "source_url")
 
@@ -54,9 +59,21 @@ class FileChoice:
 
 @dataclass(frozen=True)
 class ExportLoad:
-    indicators: DataFrame
+    """The completed `records` of a load, before repeated keys are merged, and the files that it skipped."""
+
+    records: DataFrame
     skipped_files: DataFrame
-    outcome: LoadStatus
+    file_count: int
+    skipped_count: int
+
+    def outcome(self, merged_records: int) -> LoadStatus:
+        if not self.file_count:
+            status = "no_input_exports"
+        elif not merged_records:
+            status = "input_parse_failed"
+        else:
+            status = "partial_success" if self.skipped_count else "normalized_from_legal_exports"
+        return LoadStatus(status, self.file_count, self.skipped_count, merged_records)
 
 
 def by_manifest() -> FileChoice:
@@ -83,11 +100,11 @@ def read_records(files: DataFrame, *choices: FileChoice) -> DataFrame:
 
 
 def load_exports(files: DataFrame, records: DataFrame, choice: FileChoice, run_date: date) -> ExportLoad:
-    """Complete the chosen files' `records` with their defaults; of records with one key the last counts.
+    """Complete the chosen files' `records` with their defaults, and note the order of their `arrival`.
 
     A file is skipped whole if it is unusable or has a record whose indicator nobody names.
     """
-    verdicts, file_counts = materialize_counted(_verdicts(files, records, choice), "files", skipped=F.count("reason"))
+    verdicts, counts = materialize_counted(_verdicts(files, records, choice), "files", skipped=F.count("reason"))
     accepted = lookup(records, verdicts.where(F.isnull("reason")), ["file_id"], row_id=["row_no"], how="inner")
     filled = accepted.withColumns(
         {
@@ -95,16 +112,14 @@ def load_exports(files: DataFrame, records: DataFrame, choice: FileChoice, run_d
             "unit": F.coalesce("unit", "defaults.unit", F.lit("")),
             "source_url": F.coalesce("source", "defaults.source_url", F.lit("")),
             "retrieved_date": F.coalesce("update_date", "defaults.update_date", F.lit(run_date.isoformat())),
+            "arrival": F.struct(*choice.order, "row_no"),
         }
     )
-    columns = RAW_COLUMNS["health_statistics"]
-    latest = keep_last(filled, _KEY, [*choice.order, "row_no"], columns).select(*columns)
-    indicators, record_counts = materialize_counted(latest, "indicators")
     skipped = verdicts.where(F.isnotnull("reason")).select("file_id", "file_name", "reason")
-    figures = (file_counts["rows"], file_counts["skipped"], record_counts["rows"])
-    return ExportLoad(indicators, skipped, LoadStatus(_status(*figures), *figures))
+    return ExportLoad(filled, skipped, counts["rows"], counts["skipped"])
 
 
+@frees_stages
 def export_manifest_normalize(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -112,12 +127,13 @@ def export_manifest_normalize(
 
     Writes `health_statistics.csv` (the warehouse input), `skipped_inputs` and `load_status`.
     """
-    files = read_spread(spark, data_dir, "export_files", ["file_id", "content", "in_manifest", *MANIFEST_COLUMNS])
+    files = read_table(spark, data_dir, "export_files", ["file_id", "content", "in_manifest", *MANIFEST_COLUMNS])
     choice = by_manifest()
     load = load_exports(files, read_records(files, choice), choice, run_date)
-    return _publish(spark, load, output_dir, run_date, replace_dataset=True)
+    return _publish(spark, load, output_dir, run_date, keep_earlier_if_empty=False)
 
 
+@frees_stages
 def export_folder_normalize(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -125,20 +141,22 @@ def export_folder_normalize(
 
     Writes the same outputs as `export_manifest_normalize`, but keeps the earlier dataset if nothing was read.
     """
-    files = read_spread(spark, data_dir, "export_files", ["file_id", "file_name", "content"])
+    files = read_table(spark, data_dir, "export_files", ["file_id", "file_name", "content"])
     choice = by_file_name()
     load = load_exports(files, read_records(files, choice), choice, run_date)
-    return _publish(spark, load, output_dir, run_date, replace_dataset=load.outcome.records > 0)
+    return _publish(spark, load, output_dir, run_date, keep_earlier_if_empty=True)
 
 
+@frees_stages
 def export_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the manifest load and the folder load without publishing them, and give the status row of each."""
-    files = read_spread(spark, data_dir, "export_files")
+    files = read_table(spark, data_dir, "export_files")
     choices = {"manifest": by_manifest(), "folder": by_file_name()}
     records = read_records(files, *choices.values())
 
     def status_row(mode: str) -> tuple:
-        return mode, *astuple(load_exports(files, records, choices[mode], DEFAULT_RUN_DATE).outcome)
+        load = load_exports(files, records, choices[mode], DEFAULT_RUN_DATE)
+        return mode, *astuple(load.outcome(load.records.select(*_KEY).distinct().count()))
 
     rows = run_together(spark, *(partial(status_row, mode) for mode in choices))
     schema = "mode string, status string, file_count bigint, skipped_files bigint, records bigint"
@@ -161,21 +179,16 @@ def _verdicts(files: DataFrame, records: DataFrame, choice: FileChoice) -> DataF
     return chosen.join(faults, "file_id", "left").select(*chosen.columns, reason.alias("reason"))
 
 
-def _status(files: int, skipped: int, records: int) -> str:
-    if not files:
-        return "no_input_exports"
-    if not records:
-        return "input_parse_failed"
-    return "partial_success" if skipped else "normalized_from_legal_exports"
-
-
 def _publish(
-    spark: SparkSession, load: ExportLoad, output_dir: str | None, run_date: date, replace_dataset: bool
+    spark: SparkSession, load: ExportLoad, output_dir: str | None, run_date: date, keep_earlier_if_empty: bool
 ) -> DataFrame:
-    folder = output_folder(spark, output_dir, "indicator-exports")
+    """Of records with one key the last counts. Sources that report the same figure are written in order of arrival."""
+    folder, columns = output_folder(spark, output_dir, "indicator-exports"), RAW_COLUMNS["health_statistics"]
+    latest = keep_last(load.records, _KEY, ["arrival"], [*columns, "arrival"])
+    indicators, counts = materialize_counted(latest, "indicators")
     steps = [partial(save_csv, load.skipped_files, join_path(folder, SKIPPED_FOLDER))]
-    if replace_dataset:
-        steps.append(partial(write_dataset, load.indicators, folder))
+    if counts["rows"] or not keep_earlier_if_empty:
+        steps.append(partial(write_dataset, indicators, folder, "arrival"))
     run_together(spark, *steps)
-    write_status(spark, folder, load.outcome, run_date)
-    return load.indicators
+    write_status(spark, folder, load.outcome(counts["rows"]), run_date)
+    return indicators.select(*columns)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
 from collections.abc import Iterable, Iterator
 from itertools import islice
 
@@ -18,11 +15,11 @@ from wellstrata.functions.dates import first_year, heading_year
 from wellstrata.functions.expressions import first_match, first_where
 from wellstrata.functions.numbers import to_figure
 from wellstrata.functions.text import empty_as_null, strip, without_spaces
-from wellstrata.sources.tables import read_spread
+from wellstrata.session import shuffle_tasks
+from wellstrata.sources.export_folder import csv_records
+from wellstrata.sources.tables import read_table
 from wellstrata.vocabulary import NATIONWIDE
 
-ENCODINGS = ("utf-8", "gb18030")
-
 # The headers, in lower case, under which publishers export each role.
 HEADER_ALIASES = {
     "year": ("year", "年份", "年度", "调查年份", "时间", "数据时间"),
@@ -42,7 +39,6 @@ _ROLE_OF_TEXT = {
     "update_date": "date",
 }
 
-_LARGE_FILE_BYTES = 1024**2
 _RECORDS_PER_BLOCK = 500
 _RECORDS_PER_BATCH = 20_000
 _BLOCK = pa.schema(
@@ -62,9 +58,8 @@ def read_blocks(files: DataFrame) -> DataFrame:
     `year_at`) and the `years` with their columns, so the blocks of a large file can go to different tasks.
     """
     schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
-    is_large = F.octet_length("content") > _LARGE_FILE_BYTES
-    small, large = (files.where(size).mapInArrow(_split_files, schema) for size in (~is_large, is_large))
-    blocks = small.union(large.repartition("file_id", "rows_before"))
+    blocks = files.mapInArrow(_split_files, schema)
+    blocks = blocks.repartition(shuffle_tasks(files.sparkSession), "file_id", "rows_before")
     blocks = blocks.withColumn("headers", F.transform("headers", without_spaces))
 
     def column_of(aliases: Iterable[str]) -> Column:
@@ -119,7 +114,7 @@ def unpivot_records(blocks: DataFrame) -> DataFrame:
 
 def export_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each export's encoding, layout and column roles, and count its records."""
-    blocks = read_blocks(read_spread(spark, data_dir, "export_files").select("file_id", "content"))
+    blocks = read_blocks(read_table(spark, data_dir, "export_files").select("file_id", "content"))
     roles = ("year", "region", "indicator", "value", "unit")
     return blocks.groupBy(
         "file_id",
@@ -132,13 +127,12 @@ def export_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_records_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn wide and long indicator exports with differing headers into one record per row and year."""
-    blocks = read_blocks(read_spread(spark, data_dir, "export_files").select("file_id", "content"))
+    blocks = read_blocks(read_table(spark, data_dir, "export_files").select("file_id", "content"))
     return unpivot_records(blocks).where(F.col("year").isNotNull())
 
 
 def _split_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decode and split files in Python: Spark's CSV reader takes one encoding and one header for all files."""
-    csv.field_size_limit(sys.maxsize)
     for batch in batches:
         files = batch.drop_columns("content")
         owners, blocks, held = [], [], 0
@@ -160,8 +154,7 @@ def _side_by_side(files: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 
 
 def _blocks(content: bytes) -> Iterator[dict]:
-    encoding, text = _decode(content)
-    records = filter(None, csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline="")))
+    encoding, records = csv_records(content)
     headers, rows_before = next(records, []), 0
     while True:
         block = list(islice(records, _RECORDS_PER_BLOCK))
@@ -169,12 +162,3 @@ def _blocks(content: bytes) -> Iterator[dict]:
         if len(block) < _RECORDS_PER_BLOCK:
             return
         rows_before += len(block)
-
-
-def _decode(content: bytes) -> tuple[str | None, str]:
-    for encoding in ENCODINGS:
-        try:
-            return encoding, content.decode(encoding)
-        except UnicodeDecodeError:
-            continue
-    return None, ""

@@ -7,12 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellstrata.sources.csv_files import save_csv, write_csv
+from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.literals import literal_table
+from wellstrata.sources.schemas import RAW_COLUMNS
 from wellstrata.sources.storage import join_path
 
 DATASET_FOLDER = "health_statistics.csv"
 SKIPPED_FOLDER = "skipped_inputs"
+# Each dataset has a page here, which is the source of figures that name none.
+DATA_PORTAL_URL = "https://share.opendata.example/"
 
 
 @dataclass(frozen=True)
@@ -25,10 +28,10 @@ class LoadStatus:
     records: int
 
 
-def write_dataset(indicators: DataFrame, folder: str) -> None:
-    """The other columns break ties, because the warehouse keeps the first line of an indicator."""
-    order = dict.fromkeys(["year", "indicator_name", "category", *indicators.columns])
-    write_csv(indicators, join_path(folder, DATASET_FOLDER), list(order))
+def write_dataset(indicators: DataFrame, folder: str, *tie_breakers: str) -> None:
+    """The warehouse keeps the first line of an indicator, so the `tie_breakers` must not depend on its value."""
+    ordered = indicators.orderBy("year", "indicator_name", "category", *tie_breakers)
+    save_csv(ordered.select(*RAW_COLUMNS["health_statistics"]), join_path(folder, DATASET_FOLDER))
 
 
 def write_status(spark: SparkSession, folder: str, outcome: LoadStatus, run_date: date) -> None:

@@ -15,10 +15,17 @@ from wellstrata.functions.numbers import to_figure
 from wellstrata.functions.text import is_blank, or_empty, strip
 from wellstrata.operators.dedup import keep_last
 from wellstrata.plans.crawl.pages import table_width
-from wellstrata.plans.indicators.publishing import SKIPPED_FOLDER, LoadStatus, write_dataset, write_status
+from wellstrata.plans.indicators.publishing import (
+    DATA_PORTAL_URL,
+    SKIPPED_FOLDER,
+    LoadStatus,
+    write_dataset,
+    write_status,
+)
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import save_csv
-from wellstrata.sources.scratch import materialize, materialize_counted, output_folder
+from wellstrata.sources.schemas import RAW_COLUMNS
+from wellstrata.sources.scratch import frees_stages, materialize, materialize_counted, output_folder
 from wellstrata.sources.sinks import counting
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_spread
@@ -26,12 +33,12 @@ from wellstrata.vocabulary import DEFAULT_RUN_DATE, NATIONWIDE
 
 REPORT_SCHEMA = "dataset string, result string, tables array<array<array<string>>>"
 
-# The indicator and unit that each queried dataset reports.
+# The indicator and unit that each queried dataset reports, and its page on the data portal.
 DATASET_INDICATORS = {
-    "高血压病": ("高血压患病率", "‰"),
-    "慢性病患病率": ("慢性病患病率", "‰"),
-    "糖尿病": ("糖尿病患病率", "‰"),
-    "法定报告传染病": ("法定报告传染病发病率", "1/10万"),
+    "高血压病": ("高血压患病率", "‰", "hypertension"),
+    "慢性病患病率": ("慢性病患病率", "‰", "chronic"),
+    "糖尿病": ("糖尿病患病率", "‰", "diabetes"),
+    "法定报告传染病": ("法定报告传染病发病率", "1/10万", "infectious"),
 }
 # Query results that stand for the whole population ("total", "all"), and so add nothing to the indicator's name.
 OVERALL_RESULTS = ("", "合计", "全部", NATIONWIDE)
@@ -67,10 +74,11 @@ def read_reports(documents: DataFrame) -> DataFrame:
     )
 
 
-def indicator_records(reports: DataFrame, run_date: date) -> DataFrame:
+def indicator_records(reports: DataFrame, run_date: date, portal_url: str) -> DataFrame:
     """One record per year, category and indicator: the last plausible figure that any report gives for it."""
-    base_name = mapped("dataset", {dataset: name for dataset, (name, _) in DATASET_INDICATORS.items()})
-    unit = mapped("dataset", {dataset: unit for dataset, (_, unit) in DATASET_INDICATORS.items()})
+    base_name, unit, page = (
+        mapped("dataset", dict(zip(DATASET_INDICATORS, values))) for values in zip(*DATASET_INDICATORS.values())
+    )
     overall = or_empty("result").isin(*OVERALL_RESULTS, base_name)
     name = F.when(overall, base_name).otherwise(F.concat(base_name, F.lit("（"), "result", F.lit("）")))
     rows = reports.where(F.col("dataset").isin(*DATASET_INDICATORS)).select(
@@ -96,8 +104,8 @@ def indicator_records(reports: DataFrame, run_date: date) -> DataFrame:
         F.inline(F.filter(F.transform("year_columns", figure), plausible)),
     )
     latest = keep_last(records, ["year", "category", "indicator_name"], ["document_id", "row_index", "column"])
-    retrieved = F.lit(run_date.isoformat()).alias("retrieved_date")
-    return latest.select("year", "category", "indicator_name", "indicator_value", "unit", "dataset", retrieved)
+    origin = {"source_url": F.concat(F.lit(portal_url), page), "retrieved_date": F.lit(run_date.isoformat())}
+    return latest.withColumns(origin).select(*RAW_COLUMNS["health_statistics"], "dataset")
 
 
 def report_table_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +116,17 @@ def report_table_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.select("document_id", *position, years).distinct()
 
 
+@frees_stages
 def report_tables_reparse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    portal_url: str = DATA_PORTAL_URL,
 ) -> DataFrame:
     """Rebuild the indicator dataset from the saved result tables of earlier report queries.
 
-    Writes `health_statistics.csv`, unless no record was read, along with `skipped_inputs` and `load_status`.
+    Writes `health_statistics.csv` (the warehouse input) unless no record was read, `skipped_inputs` and `load_status`.
     """
     folder = output_folder(spark, output_dir, "indicator-reports")
     reports = materialize(read_reports(read_spread(spark, data_dir, "source_documents")), "report-tables")
@@ -125,7 +138,7 @@ def report_tables_reparse(
 
     (indicators, found), inputs = run_together(
         spark,
-        partial(materialize_counted, indicator_records(reports, run_date), "indicators"),
+        partial(materialize_counted, indicator_records(reports, run_date, portal_url), "indicators"),
         partial(counting, verdicts, write_skipped, skipped=F.count("reason")),
     )
     if found["rows"]:

@@ -2,42 +2,102 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.text import strip
-from wellstrata.operators.numbering import number_in_file_order, number_rows
+from wellstrata.functions.text import empty_as_null, strip
+from wellstrata.operators.numbering import number_rows
 from wellstrata.sources import storage
-from wellstrata.sources.csv_files import read_csv
-from wellstrata.sources.schemas import EXPORT_DEFAULTS, require_columns
+from wellstrata.sources.literals import literal_table
+from wellstrata.sources.schemas import EXPORT_DEFAULTS, InputError, require_columns
+from wellstrata.sources.scratch import materialize
+from wellstrata.sources.task_storage import open_in_task
 
+ENCODINGS = ("utf-8", "gb18030")
 MANIFEST_FILE = "manifest.csv"
 MANIFEST_COLUMNS = ("file", "indicator_name", "unit")
 
+# Spark's readers pass over files and folders so named, and over empty files, without a word.
+_HIDDEN_FROM_SPARK = r"(\A|/)[_.]|\._COPYING_(/|\z)"
+_MISSING_FILES_NAMED = 5
+
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file with its bytes, numbered in manifest order and then by name.
+def read_export_folder(spark: SparkSession, folder: str, require_listed: bool = False) -> DataFrame:
+    """One row per file under `folder` with its bytes, numbered in manifest order and then by name.
 
-    A file that the manifest lists but the folder lacks comes with no bytes, so the load reports it as skipped.
+    `file_name` is the path relative to the folder, which is also how the manifest names a file. A file that is listed
+    twice comes twice. One that is listed but absent is an error with `require_listed`; otherwise it comes with no
+    bytes, so that a load reports it as skipped. `entry_no` is the place among the manifest's records.
     """
-    stored = spark.read.format("binaryFile").load(folder)
-    files = stored.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    files = files.where(F.col("file_name") != MANIFEST_FILE)
-
-    manifest_path = storage.join_path(folder, MANIFEST_FILE)
-    if storage.exists(spark, manifest_path):
-        manifest = read_csv(spark, manifest_path)
-        require_columns(manifest.columns, MANIFEST_COLUMNS, MANIFEST_FILE)
-        stated = [name for name in EXPORT_DEFAULTS if name in manifest.columns]
-        entries = number_in_file_order(manifest, "entry").select(strip("file").alias("file_name"), "entry", *stated)
-        files = files.join(entries.where(F.col("file_name") != ""), "file_name", "full")
-
-    unstated = [name for name in ("entry", *EXPORT_DEFAULTS) if name not in files.columns]
-    files = files.withColumns(dict.fromkeys(unstated, F.lit(None).cast("string")))
-    return number_rows(files, [F.asc_nulls_last("entry"), "file_name"], "file_id").select(
+    location = storage.absolute_path(spark, folder)
+    sizes = {file.name: file.size for file in storage.list_files(spark, folder)}
+    has_manifest = sizes.pop(MANIFEST_FILE, None) is not None
+    present = literal_table(spark, sizes.items(), "file_name string, size bigint")
+    entries = _manifest_entries(spark, storage.join_path(folder, MANIFEST_FILE) if has_manifest else None)
+    files = number_rows(present.join(entries, "file_name", "full"), [F.asc_nulls_last("entry_no"), "file_name"], "file_id")
+    if require_listed and (missing := files.where(F.isnull("size")).orderBy("entry_no").take(_MISSING_FILES_NAMED)):
+        names = ", ".join(row.file_name for row in missing)
+        raise InputError(f"{MANIFEST_FILE} lists files that {folder} does not hold, such as {names}")
+    return files.join(_contents(present, location), "file_name", "left").select(
         "file_id",
         "file_name",
         F.coalesce("content", F.lit(b"")).alias("content"),
-        F.isnotnull("entry").alias("in_manifest"),
+        F.isnotnull("entry_no").alias("in_manifest"),
         *EXPORT_DEFAULTS,
+        "entry_no",
     )
+
+
+def csv_records(content: bytes) -> tuple[str | None, Iterator[list[str]]]:
+    """The first of `ENCODINGS` that fits a file, and its records but for empty lines. An undecodable file has none."""
+    csv.field_size_limit(sys.maxsize)
+    for encoding in ENCODINGS:
+        try:
+            text = content.decode(encoding).removeprefix("\N{BYTE ORDER MARK}")
+        except UnicodeDecodeError:
+            continue
+        return encoding, filter(None, csv.reader(io.StringIO(text, newline="")))
+    return None, iter(())
+
+
+def _contents(present: DataFrame, location: str) -> DataFrame:
+    """`file_name` and `content` of the files that are not empty."""
+
+    def read_hidden(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                with open_in_task(f"{location}/{name}") as file:
+                    yield pa.record_batch({"file_name": [name], "content": [file.read()]})
+
+    is_hidden = F.col("file_name").rlike(_HIDDEN_FROM_SPARK)
+    hidden = present.where(is_hidden & (F.col("size") > 0)).mapInArrow(read_hidden, "file_name string, content binary")
+    scanned = present.sparkSession.read.format("binaryFile").load(location, recursiveFileLookup=True)
+    visible = scanned.select(F.substr("path", F.lit(len(location) + 2)).alias("file_name"), "content")
+    return visible.where(~is_hidden).union(hidden)
+
+
+def _manifest_entries(spark: SparkSession, path: str | None) -> DataFrame:
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = pa.array(list(csv_records(batch["content"][0].as_py())[1]), pa.list_(pa.string()))
+            yield pa.record_batch({"entry_no": pa.array(range(len(cells)), pa.int64()), "cells": cells})
+
+    schema = "entry_no bigint, cells array<string>"
+    records, header = literal_table(spark, [], schema), []
+    if path:
+        records = materialize(spark.read.format("binaryFile").load(path).mapInArrow(split, schema), "manifest")
+        header = [name.strip() for first in records.where("entry_no = 0").collect() for name in first.cells]
+        require_columns(header, MANIFEST_COLUMNS, MANIFEST_FILE)
+
+    def cell(name: str) -> Column:
+        return empty_as_null(F.get("cells", header.index(name))) if name in header else F.lit(None).cast("string")
+
+    relative = F.regexp_replace(F.translate(strip(cell("file")), "\\", "/"), r"\A(\./)+", "")
+    entries = records.select(relative.alias("file_name"), "entry_no", *(cell(name).alias(name) for name in EXPORT_DEFAULTS))
+    return entries.where((F.col("entry_no") > 0) & (F.col("file_name") != ""))
