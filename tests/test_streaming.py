@@ -1,5 +1,6 @@
 """The streams keep their tables current batch by batch, whatever arrives late and wherever they are stopped."""
 
+import re
 from datetime import datetime
 from functools import partial
 from itertools import count
@@ -11,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.comparing import assert_rows
 from tests.support.examples import article, indicator_row, response
-from tests.support.tables import arrow_table
+from tests.support.tables import arrow_table, write_csv_input
 from wellstrata import streaming
 from wellstrata.sources import storage
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError
+from wellstrata.streaming.arrivals import table_as_stream
 from wellstrata.streaming.upsert_table import UpsertTable
 
 # Per stream: its input, the columns to look at, and three deliveries with the expected table after each.
@@ -65,9 +67,10 @@ def test_late_deliveries_and_a_stop_in_mid_batch(spark, monkeypatch, tmp_path, j
     run = partial(job, spark, str(tmp_path / "in"), str(tmp_path / "out"))
     write_small_file = storage.write_small_file
 
-    def commit_and_stop(*arguments):
-        write_small_file(*arguments)
-        raise RuntimeError("stopped on purpose")
+    def commit_and_stop(session, path, text):
+        write_small_file(session, path, text)
+        if "_commits" in path:
+            raise RuntimeError("stopped on purpose")
 
     for number, (rows, expected) in enumerate(deliveries):
         deliver(tmp_path / "in", table, rows)
@@ -97,3 +100,55 @@ def test_compaction_keeps_the_winners_and_gets_rarer(spark, tmp_path):
         expected.update(batch)
     assert_rows(table.read(), expected.items())
     assert [path.name for path in tmp_path.glob("*-full")] == ["00000003-full"]
+
+
+def test_a_changed_delivery_of_equal_size_is_refused(spark, tmp_path):
+    def stream(value: str) -> None:
+        row = indicator_row(value, unit="", source_url="", retrieved_date="")
+        write_csv_input(tmp_path / "in" / "health_statistics.csv", list(row), [row.values()])
+        table_as_stream(spark, str(tmp_path / "in"), "health_statistics", str(tmp_path / "out"), 1)
+
+    stream("11.5")
+    stream("11.5")
+    with pytest.raises(InputError, match="has changed"):
+        stream("99.9")
+
+
+def test_a_rewritten_file_of_a_folder_is_refused(spark, tmp_path):
+    deliver(tmp_path, "portal_articles", [article("a")])
+    table_as_stream(spark, str(tmp_path), "portal_articles", str(tmp_path / "out"), 1)
+    pq.write_table(arrow_table("portal_articles", [article("b")]), next(tmp_path.glob("*.parquet/delivery-*")))
+    with pytest.raises(InputError, match="delivery-0.parquet has changed"):
+        table_as_stream(spark, str(tmp_path), "portal_articles", str(tmp_path / "out"), 1)
+
+
+@pytest.fixture
+def revisions(monkeypatch):
+    """The rows that each call of `revise` hands on to be aggregated anew."""
+    returned, revise = [], UpsertTable.revise
+
+    def recorded(*arguments, **options):
+        returned.append(revise(*arguments, **options))
+        return returned[-1]
+
+    monkeypatch.setattr(UpsertTable, "revise", recorded)
+    return returned
+
+
+def test_a_batch_of_articles_does_not_read_the_earlier_ones(spark, revisions, tmp_path):
+    for batch in range(10):
+        rows = [article(f"{batch}-{n}", publish_date=f"2024-{n % 12 + 1}-1", source=f"报{n % 5}") for n in range(300)]
+        deliver(tmp_path, "portal_articles", rows)
+    months = streaming.stream_article_monthly(spark, str(tmp_path), str(tmp_path / "out"), batches=10)
+    assert_rows(months, [(f"2024-{month:02d}", "news", 250, 5) for month in range(1, 13)])
+    rows_read = [spark.read.parquet(*revised.inputFiles()).count() for revised in revisions]
+    assert len(rows_read) == 10 and max(rows_read) <= 3 * 12 * 5
+
+
+def test_a_batch_of_weather_scans_only_the_buckets_of_its_regions(spark, revisions, capsys, tmp_path):
+    deliver(tmp_path, "weather_responses", [response({"2025-07-01T00:00": 1.0})])
+    streaming.stream_weather_monthly(spark, str(tmp_path), str(tmp_path / "out"))
+    for revised in revisions:
+        revised.explain("formatted")
+    pushed = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert len(pushed) == 4 and all("EqualTo(bucket," in filters for filters in pushed)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wellstrata.sources import storage
 from wellstrata.sources.schemas import InputError, table_schema
+from wellstrata.sources.scratch import frees_stages
+from wellstrata.sources.sinks import counting, write_parquet
 from wellstrata.sources.tables import read_table, table_path, tasks_for_file
 
 DEFAULT_BATCHES = 3
@@ -19,12 +23,15 @@ def table_as_stream(spark: SparkSession, data_dir: str, name: str, folder: str,
     """The input table as a file stream of about `batches` micro-batches, under its declared schema.
 
     A Parquet folder is streamed in place, and files added to it later are picked up by the next run. Any other
-    input is a one-off delivery: it is split once, in arrival order, into `folder/arrivals`.
+    input is a one-off delivery: it is split once, in arrival order, into `folder/arrivals`. Either way, input that
+    has changed since it was streamed is refused.
     """
     path = table_path(spark, data_dir, name)
     if not path.endswith(".parquet") or storage.file_size(spark, path) is not None:
         path = storage.join_path(folder, "arrivals")
         _split_once(spark, data_dir, name, path, batches)
+    else:
+        _refuse_rewritten_files(spark, path, storage.join_path(folder, "_streamed_files"))
     files = sum(not entry.startswith(("_", ".")) for entry in storage.list_names(spark, path))
     reader = spark.readStream.schema(table_schema(name))
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
@@ -41,15 +48,30 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+def _refuse_rewritten_files(spark: SparkSession, path: str, ledger: str) -> None:
+    """Spark knows a streamed file by its name alone, and would pass over a new version of it without a word."""
+    files = (file for file in storage.list_files(spark, path) if not file.name.startswith(("_", ".")))
+    present = {file.name: [file.size, file.modified_ms] for file in files}
+    known = json.loads(_marker_text(spark, ledger) or "{}")
+    if rewritten := [name for name in present if known.get(name, present[name]) != present[name]]:
+        raise InputError(f"{path}/{rewritten[0]} has changed since it was streamed; deliver revisions as new files")
+    storage.write_small_file(spark, ledger, json.dumps(known | present))
+
+
+@frees_stages
 def _split_once(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int) -> None:
-    """The marker holds the input's size, so that a changed delivery fails instead of going unnoticed."""
+    """The marker holds a count and a hash of the rows, so that a changed delivery fails instead of going unnoticed."""
     source, marker = table_path(spark, data_dir, name), storage.join_path(folder, "_split_from")
-    size = str(storage.total_size(spark, source))
-    split_size = storage.read_small_file(spark, marker) if storage.exists(spark, marker) else ""
-    if not split_size:
-        rows = read_table(spark, data_dir, name)
+    rows, split_from = read_table(spark, data_dir, name), _marker_text(spark, marker)
+    # As JSON, because a hash of the bare columns would not show in which of them a null is.
+    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")).cast("string")
+    if not split_from:
         files_per_batch = tasks_for_file(spark, source, batches) or spark.sparkContext.defaultParallelism
-        rows.repartitionByRange(batches * files_per_batch, rows.columns[0]).write.parquet(folder, mode="overwrite")
-        storage.write_small_file(spark, marker, size)
-    elif split_size != size:
+        in_order = rows.repartitionByRange(batches * files_per_batch, rows.columns[0])
+        storage.write_small_file(spark, marker, json.dumps(write_parquet(in_order, folder, content=content)))
+    elif json.loads(split_from) != counting(rows, lambda read: read.write.save(format="noop", mode="append"), content=content):
         raise InputError(f"{source} has changed since it was streamed; deliver a growing input as a Parquet folder")
+
+
+def _marker_text(spark: SparkSession, path: str) -> str:
+    return storage.read_small_file(spark, path) if storage.exists(spark, path) else ""

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wellstrata.functions.dates import month_label
-from wellstrata.operators.dedup import keep_first
 from wellstrata.plans.warehouse.cleaning import valid_rows
 from wellstrata.plans.warehouse.datasets import ARTICLES
-from wellstrata.sources.schemas import LINE_NO
+from wellstrata.sources.schemas import LINE_NO, schema_of
 from wellstrata.sources.scratch import output_folder
 from wellstrata.sources.storage import join_path
 from wellstrata.streaming.arrivals import DEFAULT_BATCHES, batch_writer, catch_up, table_as_stream
-from wellstrata.streaming.upsert_table import UpsertTable
+from wellstrata.streaming.upsert_table import TallyTable, UpsertTable
 
 _GROUP = {"publish_month": "string", "content_type": "string"}
 _MONTH = {**_GROUP, "article_total": "bigint", "source_count": "bigint"}
-_LEDGER_ENTRY = {**_GROUP, "content_id": "string", "counted_source": "string"}
+_COUNTED_UNDER = {**_GROUP, "source": "string"}
+_VERSION = {LINE_NO: "bigint", **_COUNTED_UNDER}
+_TALLY = {**_COUNTED_UNDER, "articles": "bigint"}
 
 
 def article_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,27 +35,27 @@ def article_months(spark: SparkSession, folder: str) -> DataFrame:
 def track_articles(articles: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps `article_months` up to date from a stream of raw articles.
 
-    A row with a lower line number displaces the one counted so far, possibly into another month, and streaming
-    aggregations cannot take a row back. So the state store keeps, per content id, the row that counts and the
-    months and types that the id has appeared under. A batch restates its ids under all of these in a ledger,
-    and recounts those months only.
+    A row with a lower line number displaces the one counted so far, possibly into another month. So the state store
+    keeps the row that counts per content id, and a batch gives +1 for each row that starts to count and -1 for each
+    that stops. These are tallied per month, type and source; no earlier article is ever read again.
     """
     months = _months(articles.sparkSession, folder)
-    ledger = UpsertTable(articles.sparkSession, join_path(folder, "ledger"), _LEDGER_ENTRY, [*_GROUP, "content_id"])
-
-    def apply_batch(touched: DataFrame, batch_id: int) -> None:
-        counted_source = F.when(F.col("seen_in") == F.col("group"), F.col("source")).alias("counted_source")
-        entries = touched.withColumn("seen_in", F.explode("groups")).select("seen_in.*", "content_id", counted_source)
-        recounted = ledger.revise(entries, batch_id).groupBy(*_GROUP).agg(
-            F.count("counted_source").alias("article_total"),
-            F.count_distinct("counted_source").alias("source_count"),
+    tallies = TallyTable(articles.sparkSession, join_path(folder, "tallies"), _TALLY, list(_COUNTED_UNDER), compact_every=1)
+
+    def apply_batch(changes: DataFrame, batch_id: int) -> None:
+        net = changes.groupBy(*_COUNTED_UNDER).agg(F.sum("articles").alias("articles"))
+        recounted = tallies.revise(net, batch_id).groupBy(*_GROUP).agg(
+            F.sum("articles").alias("article_total"), F.count_if(F.col("articles") > 0).alias("source_count")
         )
         months.upsert(recounted, batch_id)
 
-    group = F.struct(month_label("publish_date").alias("publish_month"), "content_type")
-    versions = valid_rows(articles, ARTICLES).withColumn("group", group)
-    counted = keep_first(versions, ["content_id"], [LINE_NO], ["group", "source"], groups=F.collect_set("group"))
-    return batch_writer(counted, folder, apply_batch)
+    versions = valid_rows(articles, ARTICLES).withColumn("publish_month", month_label("publish_date"))
+    versions = versions.select("content_id", *_VERSION)
+    by_id = versions.mapInArrow(_first_versions, versions.schema).groupBy("content_id")
+    changes = by_id.applyInPandasWithState(
+        _count_changes, schema_of(_TALLY), schema_of(_VERSION), "update", GroupStateTimeout.NoTimeout
+    )
+    return batch_writer(changes, folder, apply_batch)
 
 
 def stream_article_monthly(
@@ -63,3 +69,19 @@ def stream_article_monthly(
 
 def _months(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, join_path(folder, "article_months"), _MONTH, list(_GROUP))
+
+
+def _first_versions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out each id's rows before the shuffle, so that a mass of copies does not reach one task."""
+    for batch in batches:
+        ordered = batch.sort_by(LINE_NO)
+        yield ordered.filter(~ordered["content_id"].to_pandas().duplicated().to_numpy())
+
+
+def _count_changes(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    first = min(version for rows in arrivals for version in zip(*(rows[name] for name in _VERSION)))
+    counted = state.getOption
+    if counted is None or first[0] < counted[0]:
+        state.update(first)
+        displaced = [(*counted[1:], -1)] if counted else []
+        yield pd.DataFrame([(*first[1:], 1), *displaced], columns=list(_TALLY))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wellstrata.functions.expressions import all_of
 from wellstrata.operators.dedup import keep_last
 from wellstrata.sources.schemas import schema_of
 from wellstrata.sources.storage import total_size
@@ -38,7 +39,7 @@ class UpsertTable:
         self._compact_every = compact_every
 
     def read(self) -> DataFrame:
-        return self._current(self._stored.read())
+        return self._merged(self._stored.read()).drop(_BATCH_ID)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
@@ -46,27 +47,36 @@ class UpsertTable:
             # A replayed batch must still be consumed, or a stateful operator upstream never commits its state.
             rows.write.format("noop").mode("append").save()
         if (batch_id + 1) % self._compact_every == 0 and self._is_worth_compacting():
-            self._stored.replace(keep_last(self._stored.read(), self._keys, self._precedence), 2 * batch_id + 1)
+            self._stored.replace(self._merged(self._stored.read()).sortWithinPartitions(*self._keys), 2 * batch_id + 1)
 
-    def revise(self, rows: DataFrame, batch_id: int, *within: str) -> DataFrame:
+    def revise(self, rows: DataFrame, batch_id: int, sections: int = 1, within: Sequence[str] = ()) -> DataFrame:
         """Upsert a batch and return all current rows of the groups that it touches, to aggregate them anew.
 
-        A group is a value of the first key, which must be a calendar period as text, and of the keys `within`.
-        The calendar bounds the number of periods, so they become a literal filter; as each file is sorted by
-        period, the scan skips the rest.
+        A group is a value of the first `sections` keys and of the keys `within`. Each of the first must have a bounded
+        number of values, as calendar periods and hash buckets do. They become literal filters, and as each file is
+        sorted by them, the scan skips the rest.
         """
-        period, seen = self._keys[0], Observation()
-        self.upsert(rows.sortWithinPartitions(period).observe(seen, F.collect_set(period).alias("periods")), batch_id)
-        entries = self._stored.read().where(F.col(period).isin(list(seen.get["periods"])))
+        leading, seen = self._keys[:sections], Observation()
+        values = (F.collect_set(name).alias(name) for name in leading)
+        self.upsert(rows.sortWithinPartitions(*leading).observe(seen, *values), batch_id)
+        entries = self._stored.read().where(all_of(F.col(name).isin(list(seen.get[name])) for name in leading))
         if within:
-            touched = entries.where(F.col(_BATCH_ID) == batch_id).select(period, *within).distinct()
+            touched = entries.where(F.col(_BATCH_ID) == batch_id).select(*leading, *within).distinct()
             entries = entries.join(touched, touched.columns, "left_semi")
-        return self._current(entries)
+        return self._merged(entries).drop(_BATCH_ID)
 
     def _is_worth_compacting(self) -> bool:
         """Waiting until the table has doubled keeps the total cost of compaction in proportion to the input."""
         oldest, *added = (total_size(self._stored.spark, part) for part in self._stored.parts())
         return sum(added) >= oldest or len(added) >= _MOST_PARTS
 
-    def _current(self, entries: DataFrame) -> DataFrame:
-        return keep_last(entries, self._keys, self._precedence).drop(_BATCH_ID)
+    def _merged(self, entries: DataFrame) -> DataFrame:
+        return keep_last(entries, self._keys, self._precedence)
+
+
+class TallyTable(UpsertTable):
+    """Batches bring signed changes to integer columns, and a key's current row is their sum."""
+
+    def _merged(self, entries: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in entries.columns if name not in (*self._keys, _BATCH_ID))
+        return entries.groupBy(*self._keys).agg(*sums, F.max(_BATCH_ID).alias(_BATCH_ID))

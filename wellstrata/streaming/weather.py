@@ -18,10 +18,12 @@ from wellstrata.streaming.upsert_table import UpsertTable
 
 _MEASURES = dict.fromkeys(WEATHER_MEASURES, "double")
 _RECENCY = dict(zip(RECENCY, ("timestamp_ntz", "bigint", "int")))
-_READING_KEY = ("day", "region", "record_time")
-_READING = {"day": "string", "region": "string", "record_time": "timestamp_ntz", **_MEASURES, **_RECENCY}
+# Readings and days are stored by a hash of their region, so a batch reads only the buckets of its own regions.
+_REGION_BUCKETS = 1024
+_READING_KEY = {"bucket": "bigint", "day": "string", "region": "string", "record_time": "timestamp_ntz"}
+_READING = {**_READING_KEY, **_MEASURES, **_RECENCY}
 _MONTH = {"record_date": "string", "region": "string", **_MEASURES, "hours": "bigint"}
-_DAY = {**_MONTH, "day": "string", **{f"{name}_hours": "bigint" for name in WEATHER_MEASURES}}
+_DAY = {**_MONTH, "bucket": "bigint", "day": "string", **{f"{name}_hours": "bigint" for name in WEATHER_MEASURES}}
 
 
 def weather_months(spark: SparkSession, folder: str) -> UpsertTable:
@@ -36,16 +38,18 @@ def track_weather(responses: DataFrame, folder: str) -> DataStreamWriter:
     their months from the days. Nothing is ever subtracted, so no floating-point error builds up.
     """
     spark = responses.sparkSession
-    hours = UpsertTable(spark, join_path(folder, "readings"), _READING, _READING_KEY, RECENCY)
-    days = UpsertTable(spark, join_path(folder, "weather_days"), _DAY, [*MONTH_KEY, "day"])
+    hours = UpsertTable(spark, join_path(folder, "readings"), _READING, list(_READING_KEY), RECENCY)
+    days = UpsertTable(spark, join_path(folder, "weather_days"), _DAY, ["bucket", *MONTH_KEY, "day"])
     months = weather_months(spark, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        revised_days = _day_totals(hours.revise(keep_last(batch, _READING_KEY, RECENCY), batch_id, "region"))
-        months.upsert(_month_figures(days.revise(revised_days, batch_id, "region")), batch_id)
+        touched = {"batch_id": batch_id, "sections": 2, "within": ["region"]}
+        revised_days = _day_totals(hours.revise(keep_last(batch, list(_READING_KEY), RECENCY), **touched))
+        months.upsert(_month_figures(days.revise(revised_days, **touched)), batch_id)
 
     timed = readings(usable(responses), "region", "retrieved_at").where(F.isnotnull("record_time"))
-    return batch_writer(timed.withColumn("day", F.to_date("record_time").cast("string")), folder, apply_batch)
+    sections = {"bucket": F.pmod(F.xxhash64("region"), _REGION_BUCKETS), "day": F.to_date("record_time").cast("string")}
+    return batch_writer(timed.withColumns(sections), folder, apply_batch)
 
 
 def stream_weather_monthly(
@@ -58,7 +62,7 @@ def stream_weather_monthly(
 
 
 def _day_totals(readings: DataFrame) -> DataFrame:
-    totals = readings.groupBy("day", "region").agg(
+    totals = readings.groupBy("bucket", "day", "region").agg(
         *(F.sum(name).alias(name) for name in WEATHER_MEASURES),
         *(F.count(name).alias(f"{name}_hours") for name in WEATHER_MEASURES),
         F.count("*").alias("hours"),
