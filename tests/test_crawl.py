@@ -1,12 +1,19 @@
 """The raw article file made from saved pages, link depth on a long chain, and the payload manifest."""
 
+import re
+import time
 from datetime import date
 from hashlib import sha256
+from itertools import combinations
+from random import Random
 
 from tests.support.comparing import assert_rows
 from tests.support.examples import page
 from tests.support.tables import csv_rows, json_rows
+from wellstrata.functions.dates import CHINESE_DATE, NUMERIC_DATE
+from wellstrata.operators import reachability
 from wellstrata.plans import crawl, quality
+from wellstrata.plans.crawl import text_spans
 from wellstrata.sources.schemas import RAW_COLUMNS
 
 PAGES = [
@@ -44,6 +51,48 @@ def test_long_pages_of_unclosed_and_hidden_elements_are_read_to_their_end(spark,
     assert_rows(crawl.page_visible_text(spark, data_dir).select("observed_years"), [("2024",)])
 
 
+def test_unclosed_elements_that_hold_no_value_take_seconds(spark, inputs):
+    bodies = [
+        "<p>一段没有结束标签的正文" * 20_000 + "图片来源：甲社 发布时间：2024-13-45",
+        "<div class=info style='display:none'>来源：甲社\n发布 2024-13-45 图片" * 20_000,
+        "<p>\n" * 20_000 + "短",
+    ]
+    data_dir = inputs(crawled_pages=[page(f"/{n}.html", "article", body) for n, body in enumerate(bodies)])
+    began = time.monotonic()
+    assert_rows(crawl.page_publish_date(spark, data_dir).drop("url"), 3 * [(None, None)])
+    assert_rows(crawl.page_source_name(spark, data_dir).drop("url"), 3 * [(None,)])
+    assert_rows(crawl.page_summary(spark, data_dir).select("found_by"), [("paragraph",), (None,), (None,)])
+    assert time.monotonic() - began < 90
+
+
+def test_span_readers_answer_as_a_search_of_each_span_would():
+    searches = {
+        text_spans.source_labels: r"(?<!图片)(来源)[：:]\s*.+?(?:\s+发布时间|\s+\d{4}|\s*\Z)",
+        text_spans.labelled_dates: rf"发布时间[：:]\s*({NUMERIC_DATE})",
+        text_spans.written_dates: rf"(?s)\A(?:.*?({NUMERIC_DATE})|.*?({CHINESE_DATE}))",
+    }
+    dice, words = Random(0), ["来源：", "图片", "发布时间:", "2024-1-15", "2024年1月5日", "20", "甲", " ", "\n", "\n"]
+    for _ in range(1_000):
+        text = "".join(dice.choices(words, k=8))
+        for reader, pattern in searches.items():
+            answer = reader(text)
+            for start, end in combinations(range(len(text) + 1), 2):
+                found = re.search(pattern, text[start:end])
+                assert answer(start, end) == (found and found[found.lastindex]), (text, start, end)
+
+
+def test_the_passes_for_link_depth_do_not_depend_on_addresses_or_fetch_order(spark, inputs, monkeypatch):
+    names = [f"/{sha256(bytes(n)).hexdigest()}" for n in range(600)]
+    links = [f'<a href="{before}"></a><a href="{after}"></a>' for before, after in zip(["/", *names], [*names[1:], "/"])]
+    chain = [page(name, "list" if n else "home", body) for n, (name, body) in enumerate(zip(names, links))]
+    passes, degrees, write = [], reachability._degrees, reachability.write_parquet
+    monkeypatch.setattr(reachability, "_degrees", lambda rows: passes.append("thin") or degrees(rows))
+    monkeypatch.setattr(reachability, "write_parquet", lambda *a, **k: passes.append("search") or write(*a, **k))
+    depths = crawl.crawl_link_depth(spark, inputs(crawled_pages=Random(0).sample(chain, 600)), pages_per_block=100)
+    assert_rows(depths.select("url", "depth"), [(link["url"], n) for n, link in enumerate(chain)])
+    assert len(passes) <= 8
+
+
 def test_the_payload_manifest_is_kept_as_json(spark, inputs, tmp_path):
     fetch = page("/", "home", "首页", fetch_id=1)
     quality.payload_manifest(spark, inputs(crawled_pages=[fetch] * 2, source_documents=[], export_files=[]), tmp_path)

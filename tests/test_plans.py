@@ -4,13 +4,17 @@ import re
 
 import pytest
 
-from wellstrata.plans import articles, charts, crawl, industry, medical, portal, weather
+from wellstrata.plans import articles, charts, crawl, indicators, industry, medical, portal, weather
+from wellstrata.plans.crawl import extract
 
 
 @pytest.fixture
-def plan(spark, samples, capsys):
+def plan(spark, samples, configure, capsys):
+    """The plan of a job whose input files each have several splits, as large ones do."""
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+
     def explained(job) -> str:
-        result = job(spark, str(samples / "sf0.001"))
+        result = job(spark, str(samples / "sf0.1"))
         capsys.readouterr()
         result.explain("formatted")
         return capsys.readouterr().out
@@ -33,6 +37,7 @@ def steps(plan: str, name: str) -> list[str]:
         (industry.industry_status_rules, 1, 1),
         (weather.weather_hourly_flatten, 1, 1),
         (crawl.page_publish_date, 1, 1),
+        (indicators.export_records_unpivot, 1, 1),
         (charts.chart_content_trend, 1, 2),
         (portal.home_latest_contents, 1, 2),
     ],
@@ -58,6 +63,14 @@ def test_pages_are_parsed_once_and_never_shuffled(plan):
     assert not any(re.search(r"\b(body|page)#", shuffle) for shuffle in steps(explained, "Exchange"))
 
 
+def test_list_and_article_pages_are_read_in_one_scan(plan, monkeypatch):
+    stored, materialize = [], extract.materialize
+    monkeypatch.setattr(extract, "materialize", lambda rows, label: stored.append(rows) or materialize(rows, label))
+    explained = plan(crawl.crawl_site_report) + plan(lambda *_: stored.pop())
+    assert not stored and sum("body:string" in scan for scan in steps(explained, "Scan parquet")) == 1
+    assert len(steps(explained, "ArrowEvalPython")) == 1
+
+
 def test_losers_are_dropped_before_the_shuffle(plan):
     assert "partial_max_by" in plan(weather.weather_region_report)
     assert any("Partial" in step for step in steps(plan(portal.content_list_page), "WindowGroupLimit"))

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,6 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from wellstrata.functions.expressions import ColumnOrName, first_where
 
+# Given a page's text, makes a function that tells something about any span `(start, end)` of it, or None.
+SpanReader = Callable[[str], Callable[[int, int], str | None]]
+
 _ELEMENT = pa.struct(
     {
         "position": pa.int32(),
@@ -26,6 +30,7 @@ _ELEMENT = pa.struct(
         "first_piece": pa.int32(),
         "piece_count": pa.int32(),
         "descendant_count": pa.int32(),
+        "notes": pa.map_(pa.string(), pa.string()),
     }
 )
 _OUTLINE = pa.struct({"pieces": pa.list_(pa.string()), "elements": pa.list_(_ELEMENT)})
@@ -48,18 +53,26 @@ _SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)", re.ASCII)
 
 
-def outline(body: ColumnOrName, selectors: Collection[str] = (), hidden_tag: str | None = None) -> Column:
+def outline(
+    body: ColumnOrName,
+    selectors: Collection[str] = (),
+    hidden_tag: str | None = None,
+    readers: Mapping[str, SpanReader] | None = None,
+) -> Column:
     """The text pieces of a page and its elements that `selectors` mention, both in document order.
 
     `pieces` are the stretches of text between tags, entities decoded, without comments, scripts, styles and
     whatever lies inside a `hidden_tag`. Each of `elements` has the `names` it answers to (`div`, `.info`,
     `#main`), its `attributes`, and the span of pieces and of later elements inside it. An element runs to its
     end tag, to that of an enclosing element, or to the end of the page, so no page is too malformed to read.
+    Its `notes` hold what each of the named `readers` tells about its text.
     """
     wanted = frozenset(name for selector in selectors for name in selector.split())
 
     def page_outline(bodies: pa.Array) -> pa.Array:
         outlines = [None if html is None else _scan(html, wanted, hidden_tag) for html in bodies.to_pylist()]
+        for scanned in filter(None, outlines if readers else ()):
+            _add_notes(scanned, readers)
         return pa.array(outlines, _OUTLINE)
 
     return F.arrow_udf(page_outline, from_arrow_type(_OUTLINE))(body)
@@ -89,12 +102,15 @@ def first_matches(page: Column, selectors: Sequence[str]) -> Column:
         return lambda element: F.array_contains(element["names"], name)
 
     def first(steps: Column) -> Column:
-        def inside(ancestor: Column) -> Column:
-            return first_where(descendants(page, ancestor), named(steps[1]))
+        def search(so_far: Column, ancestor: Column) -> Column:
+            """An ancestor that lies within one already searched has nothing new."""
+            found = first_where(descendants(page, ancestor), named(steps[1]))["position"]
+            searched = F.array(found, ancestor["position"] + ancestor["descendant_count"])
+            return F.when(so_far[0].isNull() & (ancestor["position"] > so_far[1]), searched).otherwise(so_far)
 
         outer = F.filter(page["elements"], named(steps[0]))
-        nested = F.array_compact(F.transform(outer, inside))
-        return F.get(F.when(F.size(steps) == 1, outer).otherwise(nested), 0)
+        nested = F.aggregate(outer, F.array(F.lit(None).cast("int"), F.lit(-1)), search)[0]
+        return F.when(F.size(steps) == 1, F.get(outer, 0)).otherwise(F.get(page["elements"], nested))
 
     return F.transform(F.lit([selector.split() for selector in selectors]), first)
 
@@ -146,6 +162,14 @@ def _scan(html: str, wanted: frozenset[str], hidden_tag: str | None) -> dict:
     return {"pieces": pieces, "elements": elements}
 
 
+def _add_notes(scanned: dict, readers: Mapping[str, SpanReader]) -> None:
+    text, offsets = "".join(scanned["pieces"]), list(accumulate(map(len, scanned["pieces"]), initial=0))
+    answers = [(name, read(text)) for name, read in readers.items()]
+    for element in scanned["elements"]:
+        start, end = offsets[element["first_piece"]], offsets[element["first_piece"] + element["piece_count"]]
+        element["notes"] = [(name, note) for name, answer in answers if (note := answer(start, end))]
+
+
 def _attributes(rest: str) -> dict[str, str]:
     attributes: dict[str, str] = {}
     for name, *spellings in _ATTRIBUTE.findall(rest):

@@ -1,4 +1,10 @@
-"""Least numbers of hops in many separate directed graphs, some of which may be very large."""
+"""Least numbers of hops in many separate directed graphs, some of which may be very large and very deep.
+
+A plain breadth-first search needs one Spark job per hop. Here a graph that fits into a block is searched by one task.
+Larger ones are first thinned: each pass bypasses a fixed share of the nodes with few links, so chains and trees shrink
+to a block in a number of passes that grows with the logarithm of their size. The bypassed nodes are filled in
+afterwards, in reverse. A large core of richly linked nodes is searched block by block.
+"""
 
 from __future__ import annotations
 
@@ -10,33 +16,95 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wellstrata.sources.scratch import intermediate_folder
+from wellstrata.operators.lookup import lookup
+from wellstrata.sources.scratch import frees_stages, intermediate_folder, materialize, materialize_counted
 from wellstrata.sources.sinks import write_parquet
 
 NODES_PER_BLOCK = 5_000
 
+# A node is bypassed only if that takes no more shortcuts than this.
+_MOST_SHORTCUTS = 64
+# Thinning ends when a pass bypasses less than this share of the nodes, or has multiplied the links by this factor.
+_LEAST_PROGRESS, _MOST_GROWTH = 0.01, 3
+
 # A way to a node. It is `pending` until the node's own block has followed it up.
 _WAY = pa.schema({"graph": pa.string(), "node": pa.int64(), "hops": pa.int64(), "pending": pa.bool_()})
 
 
+@frees_stages
 def hop_counts(edges: DataFrame, starts: DataFrame, nodes_per_block: int = NODES_PER_BLOCK) -> DataFrame:
     """`(graph, node, hops)` for every node that `edges(graph, source, target)` reach from `starts(graph, node)`.
 
-    A plain breadth-first search needs one Spark job per hop, which long chains make unbearable. Instead each
-    graph is cut into blocks of consecutive node numbers. A pass follows all paths inside the blocks that have
-    news, stores only what it found, and hands the hops that leave a block to the next pass. The result is exact
-    for any numbering; the closer linked nodes are numbered, the fewer passes it takes. `edges` is scanned once
-    per pass, and only those of the active blocks are shuffled.
+    Nodes are numbered from 0 within each graph. The result is exact for any numbering. In a large core it takes the
+    fewer passes the closer linked nodes are numbered.
+    """
+    useful = edges.where("source != target").join(starts.toDF("graph", "target"), ["graph", "target"], "left_anti")
+    links = useful.select("graph", "source", "target", F.lit(1).cast("bigint").alias("length"))
+    links, given = materialize_counted(links, "links", last_node=F.max(F.greatest("source", "target")))
+    largest, link_count, bypassed = given["last_node"] + 1, given["rows"], []
+    while largest > nodes_per_block and link_count <= _MOST_GROWTH * given["rows"]:
+        degrees, nodes = materialize_counted(_degrees(links), "degrees")
+        largest = degrees.groupBy("graph").count().agg(F.max("count")).first()[0] or 0
+        if largest <= nodes_per_block:
+            break
+        chosen, counts = materialize_counted(_easy_to_bypass(links, degrees, draw=len(bypassed)), "bypassed")
+        if counts["rows"] < _LEAST_PROGRESS * nodes["rows"]:
+            break
+        links, ways_in = _bypass(links, chosen)
+        links, counts = materialize_counted(links, "links")
+        link_count = counts["rows"]
+        bypassed.append(ways_in)
+
+    reached = _search_blocks(links, starts, nodes_per_block if largest > nodes_per_block else given["last_node"] + 1)
+    for ways_in in reversed(bypassed):
+        arrived = lookup(ways_in, reached.toDF("graph", "source", "hops"), ["graph", "source"], ["target"], "inner")
+        shortest = arrived.groupBy("graph", "target").agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+        reached = reached.union(materialize(shortest, "hops"))
+    return reached
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    ends = links.select("graph", F.posexplode(F.array("source", "target")).alias("is_target", "node"))
+    return ends.groupBy("graph", "node").agg(F.sum("is_target").alias("ins"), F.sum(1 - ends.is_target).alias("outs"))
+
+
+def _easy_to_bypass(links: DataFrame, degrees: DataFrame, draw: int) -> DataFrame:
+    """Nodes with few links, no two of them neighbours. Nothing leads to a start, so none is among them."""
+    easy = degrees.where((degrees.ins * F.greatest("outs", F.lit(1))).between(1, _MOST_SHORTCUTS)).select("graph", "node")
+    rivals = links
+    for end in ("source", "target"):
+        rivals = rivals.join(easy.toDF("graph", end), ["graph", end], "left_semi")
+    loser = F.greatest(*(F.struct(F.xxhash64(F.lit(draw), end), F.col(end).alias("node")) for end in ("source", "target")))
+    return easy.join(rivals.select("graph", loser["node"].alias("node")), ["graph", "node"], "left_anti")
+
+
+def _bypass(links: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links with shortcuts in place of the `chosen` nodes, and the links that led to those nodes."""
+    for end in ("source", "target"):
+        links = links.join(chosen.toDF("graph", end).withColumn("bypassed_" + end, F.lit(True)), ["graph", end], "left")
+    marked, columns = materialize(links, "marked-links"), ("graph", "source", "target", "length")
+    ways_in, ways_out = (marked.where("bypassed_" + end).select(*columns) for end in ("target", "source"))
+    through = ways_in.toDF("graph", "source", "via", "before").join(ways_out.withColumnRenamed("source", "via"), ["graph", "via"])
+    shortcuts = through.where("source != target").withColumn("length", F.col("before") + F.col("length")).select(*columns)
+    untouched = marked.where(F.isnull("bypassed_source") & F.isnull("bypassed_target")).select(*columns)
+    return untouched.union(shortcuts).groupBy("graph", "source", "target").agg(F.min("length").alias("length")), ways_in
+
+
+def _search_blocks(edges: DataFrame, starts: DataFrame, block_width: int) -> DataFrame:
+    """Cut each graph into blocks of consecutive node numbers, and search these until no block has news.
+
+    A pass follows all paths inside the active blocks, stores only what it found, and hands the hops that leave a
+    block to the next pass.
     """
     spark, schema = edges.sparkSession, from_arrow_schema(_WAY)
 
     def in_blocks(rows: DataFrame, node: str) -> DataFrame:
-        return rows.withColumn("block", F.floor(F.col(node) / nodes_per_block))
+        return rows.withColumn("block", F.floor(F.col(node) / block_width))
 
     def explore(key: tuple[pa.Scalar, ...], links: pa.Table, ways: pa.Table) -> pa.Table:
         graph, block = (part.as_py() for part in key)
         found = _shorter_ways(links.to_pydict(), ways.to_pydict())
-        leaves_block = [node // nodes_per_block != block for node in found]
+        leaves_block = [node // block_width != block for node in found]
         return pa.table([[graph] * len(found), list(found), list(found.values()), leaves_block], _WAY)
 
     pending = starts.select("graph", "node", F.lit(0).cast("bigint").alias("hops"), F.lit(True).alias("pending"))
@@ -53,15 +121,15 @@ def hop_counts(edges: DataFrame, starts: DataFrame, nodes_per_block: int = NODES
         counts = write_parquet(shortest, folders[-1], pending=F.count_if("pending"))
         followed = spark.read.schema(schema).parquet(*folders).where(~F.col("pending"))
         if not counts["pending"]:
-            return followed.groupBy("graph", "node").agg(F.min("hops").alias("hops"))
+            return materialize(followed.groupBy("graph", "node").agg(F.min("hops").alias("hops")), "hops")
         pending = spark.read.schema(schema).parquet(folders[-1]).where("pending")
 
 
 def _shorter_ways(links: dict[str, list], ways: dict[str, list]) -> dict[int, int]:
     """The hop counts that beat the known ones when one block's links are followed from its pending nodes."""
     targets = defaultdict(list)
-    for source, target in zip(links["source"], links["target"]):
-        targets[source].append(target)
+    for source, target, length in zip(links["source"], links["target"], links["length"]):
+        targets[source].append((target, length))
     # The shortest way to each node comes up first, and on a tie the one already followed, which ends cycles.
     queue = sorted(zip(ways["hops"], ways["pending"], ways["node"]))
     reached, shorter = set(), {}
@@ -69,8 +137,8 @@ def _shorter_ways(links: dict[str, list], ways: dict[str, list]) -> dict[int, in
         hops, is_new, node = heapq.heappop(queue)
         if is_new and node not in reached:
             shorter[node] = hops
-            for target in targets[node]:
+            for target, length in targets[node]:
                 if target not in reached:
-                    heapq.heappush(queue, (hops + 1, True, target))
+                    heapq.heappush(queue, (hops + length, True, target))
         reached.add(node)
     return shorter

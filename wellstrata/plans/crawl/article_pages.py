@@ -6,18 +6,22 @@ The functions return expressions over the outline in column `page`; being large,
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.dates import CHINESE_DATE, NUMERIC_DATE, written_date
-from wellstrata.functions.expressions import any_of, bind, first_result, first_where
+from wellstrata.functions.dates import CHINESE_DATE, written_date
+from wellstrata.functions.expressions import ColumnOrName, any_of, bind, first_result, first_where
 from wellstrata.functions.markup import descendants, element_text, elements_named, first_matches, outline
 from wellstrata.functions.text import NOT_SPACE, SPACE, abridge, clean_text, cut, empty_as_null, nfkc, or_empty, strip
 from wellstrata.plans.articles.fields import SUMMARY_LENGTH
+from wellstrata.plans.crawl import text_spans
 from wellstrata.plans.crawl.pages import current_pages, of_kind
+from wellstrata.plans.crawl.text_spans import DATE_WORD, PICTURE_WORD, SOURCE_WORD
 from wellstrata.sources.tables import read_spread
 
 # Where the content management systems of public-health sites put each value, best first.
@@ -31,38 +35,45 @@ BODY_ELEMENTS = (
     ".content", ".con", "#xw_box", ".text", ".detail-con",
 )
 
-# The labels "published on:" and "source:"; "picture source:" is a photo credit.
-DATE_LABEL = rf"发布时间[：:]{SPACE}*"
-SOURCE_WORD = "来源"
-SOURCE_LABEL = rf"(?<!图片)来源[：:]{SPACE}*"
+SOURCE_LABEL = rf"(?<!{PICTURE_WORD}){SOURCE_WORD}[：:]{SPACE}*"
 # Words of legal notices, which often follow the source label, and the punctuation that may end a name.
 LEGAL_WORDS = ("版权", "免责", "所有文字", "音视频", "稿件")
 TRAILING_PUNCTUATION = "，。、,."
 
-# The elements that the outline must hold for each value.
-DATE_SELECTORS = ("meta", *DATE_ELEMENTS, *DATE_LABEL_TAGS)
-SOURCE_SELECTORS = (*SOURCE_LABEL_TAGS, *SOURCE_ELEMENTS)
-SUMMARY_SELECTORS = ("meta", "p", *BODY_ELEMENTS)
+# What the outline must hold for each value: elements, and notes on their text.
+_OUTLINE_PARTS = {
+    "publish_date": (
+        ("meta", *DATE_ELEMENTS, *DATE_LABEL_TAGS),
+        {"written_date": text_spans.written_dates, "labelled_date": text_spans.labelled_dates},
+    ),
+    "source": ((*SOURCE_LABEL_TAGS, *SOURCE_ELEMENTS), {"source_label": text_spans.source_labels}),
+    "summary": (("meta", "p", *BODY_ELEMENTS), {"extent": text_spans.printed_extents}),
+}
 
 _SOURCE_LENGTHS = (2, 50)
 _MIN_LEAD_LENGTH, _MIN_PARAGRAPH_LENGTH = 11, 16
 
 
+def article_outline(body: ColumnOrName, values: Sequence[str]) -> Column:
+    """The outline from which the named `values` (`publish_date`, `source`, `summary`) can be read."""
+    selectors, readers = zip(*(_OUTLINE_PARTS[name] for name in values))
+    return outline(body, list(chain(*selectors)), readers=dict(ChainMap(*readers)))
+
+
 @cache
 def publish_date() -> Column:
     """`struct(value, found_by)` for the first candidate that holds a real day, else null."""
 
-    def labelled_date(text: Column) -> Column:
-        return written_date(F.regexp_extract(text, f"{DATE_LABEL}({NUMERIC_DATE})", 1))
+    def first_noted(elements: Column, note: str) -> Column:
+        return first_result(F.array_compact(F.transform(elements, lambda one: one["notes"][note])), written_date, "date")
 
     hidden = F.filter(_elements("div"), lambda div: div["attributes"]["style"].contains("display:none"))
-    labelled = _first_in_text(_elements(*DATE_LABEL_TAGS), labelled_date, "date")
     return _first_stage(
         meta=first_result(_meta_contents(DATE_META_NAMES), written_date, "date"),
         marked=_first_in_text(first_matches(F.col("page"), DATE_ELEMENTS), written_date, "date"),
-        hidden=_first_in_text(hidden, written_date, "date"),
-        label=F.when(_page_text().rlike(DATE_LABEL + NUMERIC_DATE), labelled),
-        text=written_date(F.regexp_extract(_page_text(), CHINESE_DATE, 0)),
+        hidden=first_noted(hidden, "written_date"),
+        label=first_noted(_elements(*DATE_LABEL_TAGS), "labelled_date"),
+        text=written_date(F.regexp_extract(F.array_join("page.pieces", ""), CHINESE_DATE, 0)),
     )
 
 
@@ -73,10 +84,10 @@ def source_name() -> Column:
     def captured(elements: Column, pattern: str) -> Column:
         return _first_in_text(elements, lambda text: empty_as_null(F.regexp_extract(text, pattern, 1)), "string")
 
-    up_to_date = rf"{SOURCE_LABEL}([^\n]+?)(?:{SPACE}+发布时间|{SPACE}+\d{{4}}|{SPACE}*\z)"
+    up_to_date = rf"{SOURCE_LABEL}([^\n]+?)(?:{SPACE}+{DATE_WORD}|{SPACE}+\d{{4}}|{SPACE}*\z)"
     marked = F.slice(F.array_compact(first_matches(F.col("page"), SOURCE_ELEMENTS)), 1, 1)
-    candidates = captured(_elements(*SOURCE_LABEL_TAGS), up_to_date), captured(marked, f"{SOURCE_LABEL}({NOT_SPACE}+)")
-    found = F.when(_page_text().contains(SOURCE_WORD), F.coalesce(*candidates))
+    labelled = _noted(_elements(*SOURCE_LABEL_TAGS), "source_label")
+    found = F.coalesce(captured(labelled, up_to_date), captured(marked, f"{SOURCE_LABEL}({NOT_SPACE}+)"))
     shortest, longest = _SOURCE_LENGTHS
 
     def if_plausible(name: Column) -> Column:
@@ -96,11 +107,16 @@ def summary() -> Column:
     def lead(body: Column) -> Column:
         return F.get(elements_named(descendants(F.col("page"), body), "p"), 0)
 
+    def without_repeats(paragraphs: Column) -> Column:
+        """Unclosed paragraphs may all have the same text."""
+        return F.filter(paragraphs, lambda p, at: ~p["notes"]["extent"].eqNullSafe(F.get(paragraphs, at - 1)["notes"]["extent"]))
+
+    paragraphs = bind(_noted(_elements("p"), "extent"), without_repeats)
     leads = F.transform(first_matches(F.col("page"), BODY_ELEMENTS), lead)
     return _first_stage(
         meta=bind(_meta_contents(["description"])[0], of_length(1)),
         container=_first_in_text(leads, of_length(_MIN_LEAD_LENGTH), "string"),
-        paragraph=_first_in_text(_elements("p"), of_length(_MIN_PARAGRAPH_LENGTH), "string"),
+        paragraph=_first_in_text(paragraphs, of_length(_MIN_PARAGRAPH_LENGTH), "string"),
     )
 
 
@@ -111,25 +127,25 @@ def summary_text(found: Column) -> Column:
 
 def page_publish_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each article page's publication date in its metadata, marked elements or text."""
-    pages = _article_pages(spark, data_dir, publish_date(), DATE_SELECTORS)
+    pages = _article_pages(spark, data_dir, publish_date(), "publish_date")
     return pages.select("url", F.col("found.value").alias("publish_date"), "found.found_by")
 
 
 def page_source_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each article page's publisher, rejecting photo credits and legal notices."""
-    pages = _article_pages(spark, data_dir, source_name(), SOURCE_SELECTORS)
+    pages = _article_pages(spark, data_dir, source_name(), "source")
     return pages.select("url", F.col("found").alias("source"))
 
 
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each article page's summary in its description or its first real paragraph."""
-    pages = _article_pages(spark, data_dir, summary(), SUMMARY_SELECTORS)
+    pages = _article_pages(spark, data_dir, summary(), "summary")
     return pages.select("url", summary_text(F.col("found")).alias("summary"), "found.found_by")
 
 
-def _article_pages(spark: SparkSession, data_dir: str, found: Column, selectors: Sequence[str]) -> DataFrame:
+def _article_pages(spark: SparkSession, data_dir: str, found: Column, name: str) -> DataFrame:
     pages = read_spread(spark, data_dir, "crawled_pages")
-    return current_pages(pages, of_kind("article"), found.alias("found"), page=outline("body", selectors))
+    return current_pages(pages, of_kind("article"), found.alias("found"), page=article_outline("body", [name]))
 
 
 def _first_stage(**stages: Column) -> Column:
@@ -145,9 +161,8 @@ def _elements(*tags: str) -> Column:
     return elements_named(F.col("page.elements"), *tags)
 
 
-def _page_text() -> Column:
-    """One search of this spares a page without a label the search of every element, nested ones again and again."""
-    return F.array_join("page.pieces", "")
+def _noted(elements: Column, note: str) -> Column:
+    return F.filter(elements, lambda element: element["notes"][note].isNotNull())
 
 
 def _first_in_text(elements: Column, read: Callable[[Column], Column], result_type: str) -> Column:

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.functions.expressions import explode_if, mapped
+from wellstrata.functions.expressions import bind, explode_if, mapped
 from wellstrata.functions.markup import outline
+from wellstrata.functions.text import or_empty
 from wellstrata.operators.reshape import stack
 from wellstrata.plans.articles.fields import CRAWLED_CONSTANTS, MIN_TITLE_LENGTH, clean_title
 from wellstrata.plans.crawl import article_pages
-from wellstrata.plans.crawl.links import article_links
+from wellstrata.plans.crawl.links import ORIGIN, article_links, titled_anchors
 from wellstrata.plans.crawl.pages import current_pages, of_kind
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import save_csv
 from wellstrata.sources.schemas import RAW_COLUMNS
-from wellstrata.sources.scratch import materialize, output_folder
+from wellstrata.sources.scratch import frees_stages, materialize, output_folder
 from wellstrata.sources.sinks import write_json
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_spread
@@ -24,17 +25,14 @@ from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_TYPES
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """One record per site and linked article. A link whose page was never saved stays, without details."""
-    selectors = [*article_pages.DATE_SELECTORS, *article_pages.SOURCE_SELECTORS, *article_pages.SUMMARY_SELECTORS]
-    details = current_pages(
+    linked = _linked_articles(
         pages,
-        of_kind("article"),
-        article_pages.publish_date()["value"].alias("publish_date"),
-        article_pages.source_name().alias("source"),
-        article_pages.summary().alias("summary"),
-        page=outline("body", selectors),
+        publish_date=article_pages.publish_date()["value"],
+        source=article_pages.source_name(),
+        summary=bind(article_pages.summary(), article_pages.summary_text),
     )
     categories = {name: CATEGORY_OF_TYPE[name] for name in CONTENT_TYPES}
-    return _titled_links(pages).join(details, "url", "left").select(
+    return linked.select(
         "site",
         F.col("url").alias("source_url"),
         "title",
@@ -42,7 +40,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         mapped("content_type", categories, default="").alias("category"),
         "publish_date",
         F.coalesce("source", "site_name").alias("source"),
-        article_pages.summary_text(F.col("summary")).alias("summary"),
+        or_empty("summary").alias("summary"),
     )
 
 
@@ -60,6 +58,7 @@ def site_report(pages: DataFrame, articles: DataFrame) -> DataFrame:
     return counts.withColumn("dated_pct", F.coalesce(F.try_divide(100 * counts.dated_records, "records"), F.lit(0.0)))
 
 
+@frees_stages
 def article_crawl_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn saved list and article pages into raw articles: links, clean titles, dates, publishers, summaries.
 
@@ -82,12 +81,23 @@ def article_crawl_extract(spark: SparkSession, data_dir: str, output_dir: str |
 def crawl_site_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per site its fetches, failures, extracted articles and the share of them with a date."""
     pages = read_spread(spark, data_dir, "crawled_pages")
-    publish_date = article_pages.publish_date()["value"].alias("publish_date")
-    dates = current_pages(pages, of_kind("article"), publish_date, page=outline("body", article_pages.DATE_SELECTORS))
-    return site_report(pages, _titled_links(pages).join(dates, "url", "left"))
+    return site_report(pages, _linked_articles(pages, publish_date=article_pages.publish_date()["value"]))
 
 
-def _titled_links(pages: DataFrame) -> DataFrame:
+def _linked_articles(pages: DataFrame, **details: Column) -> DataFrame:
+    """The titled links with the named `details` of their pages. One scan reduces list and article pages alike."""
+    is_list, is_article = of_kind("list"), of_kind("article")
+    page = F.coalesce(
+        outline(F.when(is_list, F.col("body")), ["a"]),
+        article_pages.article_outline(F.when(is_article, F.col("body")), list(details)),
+    )
+    found = [F.when(is_article, value).alias(name) for name, value in details.items()]
+    anchors = F.when(is_list, titled_anchors()).alias("anchors")
+    current = materialize(current_pages(pages, is_list | is_article, *ORIGIN, anchors, *found, page=page), "read-pages")
+    return _titled_links(current).join(current.select("url", *details), "url", "left")
+
+
+def _titled_links(lists: DataFrame) -> DataFrame:
     """The article links whose text, once cleaned, is a title and not the name of the site.
 
     An address occurs once per site, and only for sites that it names, so joins on it are not skewed.
@@ -97,4 +107,4 @@ def _titled_links(pages: DataFrame) -> DataFrame:
         return (F.length(text) >= MIN_TITLE_LENGTH) & (text != F.col("site_name"))
 
     title = explode_if(clean_title("anchor_text"), is_title).alias("title")
-    return article_links(pages).select("site", "site_name", "content_type", F.col("link_url").alias("url"), title)
+    return article_links(lists).select(*ORIGIN, F.col("link_url").alias("url"), title)

@@ -14,19 +14,22 @@ from wellstrata.operators.lookup import lookup
 from wellstrata.operators.numbering import number_within_groups
 from wellstrata.operators.reachability import NODES_PER_BLOCK, hop_counts
 from wellstrata.plans.crawl.pages import current_pages, of_kind
-from wellstrata.sources.scratch import materialize
+from wellstrata.sources.scratch import frees_stages, materialize
 from wellstrata.sources.tables import read_spread
 
 # What the path of an article contains, and what marks a link as a script, a mail address or a translation.
 ARTICLE_PATH_MARKS = (".htm", "content_")
 NON_ARTICLE_MARKS = ("javascript:", "mailto:", "english/", "EN/")
 
+# What a link inherits from its list page.
+ORIGIN = ("site", "site_name", "content_type")
+
 # Shorter link texts are navigation. Policy titles are long, so the bar is higher there.
 _MIN_ANCHOR_LENGTH, _MIN_POLICY_ANCHOR_LENGTH = 6, 10
 
 
-def article_links(pages: DataFrame) -> DataFrame:
-    """Per site and `link_url` the first link to an article on the current list pages, with that page's data."""
+def titled_anchors() -> Column:
+    """Over an outline of `a` elements in column `page`: `href` and `text` of those whose text may be a title."""
     page = F.col("page")
 
     def anchor(element: Column) -> Column:
@@ -34,12 +37,14 @@ def article_links(pages: DataFrame) -> DataFrame:
         return F.struct(element["attributes"]["href"].alias("href"), text.alias("text"))
 
     shortest = F.when(F.col("content_type") == "policy", _MIN_POLICY_ANCHOR_LENGTH).otherwise(_MIN_ANCHOR_LENGTH)
-    titled = F.filter(F.transform(page["elements"], anchor), lambda a: (a.href != "") & (F.length(a.text) >= shortest))
-    origin = ("site", "site_name", "content_type")
-    lists = current_pages(pages, of_kind("list"), *origin, titled.alias("anchors"), page=outline("body", ["a"]))
-    anchors = lists.select("url", "fetch_id", *origin, F.posexplode("anchors").alias("index", "anchor"))
+    return F.filter(F.transform(page["elements"], anchor), lambda a: (a.href != "") & (F.length(a.text) >= shortest))
+
+
+def article_links(lists: DataFrame) -> DataFrame:
+    """Per site and `link_url` the first link to an article, from current list pages with `ORIGIN` and `anchors`."""
+    anchors = lists.select("url", "fetch_id", *ORIGIN, F.posexplode("anchors").alias("index", "anchor"))
     links = anchors.select(
-        *origin,
+        *ORIGIN,
         explode_if(without_empty_query(resolve_link("url", "anchor.href")), _is_article).alias("link_url"),
         F.col("anchor.text").alias("anchor_text"),
         F.col("fetch_id").alias("list_fetch_id"),
@@ -50,34 +55,31 @@ def article_links(pages: DataFrame) -> DataFrame:
 
 def page_article_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract from list pages the absolute links that lead to articles, each at its first sighting."""
-    links = article_links(read_spread(spark, data_dir, "crawled_pages"))
+    pages, anchors = read_spread(spark, data_dir, "crawled_pages"), titled_anchors().alias("anchors")
+    links = article_links(current_pages(pages, of_kind("list"), *ORIGIN, anchors, page=outline("body", ["a"])))
     return links.select("site", "link_url", "anchor_text", "list_fetch_id", "content_type")
 
 
+@frees_stages
 def crawl_link_depth(spark: SparkSession, data_dir: str, pages_per_block: int = NODES_PER_BLOCK) -> DataFrame:
     """The least number of links from its site's home page to each saved page; null if none leads there.
 
-    A site's pages are numbered so that addresses which differ only in a number follow each other in counting
-    order. A chain of list pages thus crosses each block of `hop_counts` once. Most sites fit into one block and
-    are done in one pass, however deep they are.
+    A site's pages are numbered in the order of their fetches, in which a crawler follows links. Most sites fit into
+    one block of `hop_counts` and are done in one pass, however deep they are.
     """
     hrefs = F.array_distinct(F.array_compact(F.transform("page.elements", lambda a: a["attributes"]["href"])))
     linked = F.array_distinct(F.transform(hrefs, lambda href: resolve_link("url", href))).alias("linked")
     pages, kinds = read_spread(spark, data_dir, "crawled_pages"), of_kind("home", "list", "article")
     current = current_pages(pages, kinds, "site", "page_kind", linked, page=outline("body", ["a"]))
-    counting_order = [F.regexp_replace("url", r"\d+(?=[^/]*\z)", ""), F.length("url"), "url"]
-    nodes = materialize(number_within_groups(current, ["site"], counting_order, "node"), "site-pages")
+    nodes = materialize(number_within_groups(current, ["site"], ["fetch_id"], "node"), "site-pages")
 
     links = nodes.select("site", F.col("node").alias("source"), F.explode("linked").alias("url"))
     targets = nodes.select("site", "url", F.col("node").alias("target"))
     edges = lookup(links, targets, ["site", "url"], row_id=["source"], how="inner")
 
     graph = F.col("site").alias("graph")
-    depths = hop_counts(
-        materialize(edges.select(graph, "source", "target"), "site-links"),
-        nodes.where(of_kind("home")).select(graph, "node"),
-        pages_per_block,
-    )
+    homes = nodes.where(of_kind("home")).select(graph, "node")
+    depths = hop_counts(edges.select(graph, "source", "target"), homes, pages_per_block)
     placed = nodes.join(depths.withColumnRenamed("graph", "site"), ["site", "node"], "left")
     return placed.select("url", "site", "page_kind", F.col("hops").cast("int").alias("depth"))
 

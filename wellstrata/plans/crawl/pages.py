@@ -26,7 +26,7 @@ def current_pages(pages: DataFrame, wanted: Column, *columns: ColumnOrName, page
     """`url`, `fetch_id` and `columns` of each address's last successful fetch, if that one is `wanted`.
 
     If `page` is an `outline` of the body, the columns may use it by that name. They are computed for every fetch
-    before the last is picked: a few re-fetched pages are parsed in vain, but no HTML is ever shuffled.
+    before the last is picked: a few re-fetched pages are parsed in vain, but choosing shuffles no HTML.
     Fetches that are not wanted are not parsed, yet still supersede earlier ones.
     """
     fetched = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
