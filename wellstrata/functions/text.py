@@ -60,9 +60,12 @@ def clean_text(text: ColumnOrName) -> Column:
 def nfkc(text: ColumnOrName) -> Column:
     """Unicode NFKC, which folds full-width letters and digits into ordinary ones. Null gives empty text.
 
-    Spark has no function for it but ships ICU for its collations, so the text never leaves the JVM.
+    Spark has no function for it but ships ICU for its collations, so the text never leaves the JVM. ASCII text is
+    normal already and is spared the call.
     """
-    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), or_empty(text), F.lit(True))
+    text = or_empty(text)
+    normal = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(normal)
 
 
 def cut(text: ColumnOrName, limit: int) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from wellstrata.session import run_together
 from wellstrata.sources.csv_files import read_csv, write_csv_file
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError
-from wellstrata.sources.scratch import intermediate_folder, output_folder
+from wellstrata.sources.scratch import frees_stages, intermediate_folder, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_table
@@ -88,20 +88,21 @@ CHARTS = {
 def chart_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape each chart into the JSON that the dashboard reads: parallel arrays, or a pie's list of slices.
 
-    A document is one value, so a finished chart (one row per region, month or category) is gathered in one
-    task. For charts too large to draw anyway, read the chart tables instead.
+    Ranges of rows are sorted and rendered in parallel. A document is one value, so one task joins the rendered
+    stretches; for charts too large to draw anyway, read the chart tables instead.
     """
 
     def payload(name: str, chart: Chart) -> DataFrame:
-        rows = F.sort_array(F.collect_list(F.struct(chart.order(), F.struct(*chart.columns).alias("row"))))["row"]
-        gathered = chart.from_inputs(spark, data_dir).agg(rows.alias("rows"))
-        series = F.struct(*(F.col("rows")[column].alias(column) for column in chart.columns))
-        document = F.to_json("rows" if chart.slice_order else series)
-        return gathered.select(F.lit(name).alias("chart"), document.alias("payload"))
+        values = {"slices": F.struct(*chart.columns)} if chart.slice_order else {c: F.col(c) for c in chart.columns}
+        arrays = _json_arrays(chart.from_inputs(spark, data_dir).orderBy(chart.order()), values)
+        members = (F.format_string(f'"{column}":%s', column) for column in chart.columns)
+        document = F.col("slices") if chart.slice_order else F.format_string("{%s}", F.concat_ws(",", *members))
+        return arrays.select(F.lit(name).alias("chart"), document.alias("payload"))
 
     return stack(run_together(spark, *(partial(payload, name, chart) for name, chart in CHARTS.items())))
 
 
+@frees_stages
 def chart_bridge_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -132,6 +133,18 @@ def chart_bridge_refresh(
     return literal_table(spark, rows, "chart string, header string, row_count bigint, total bigint, ok boolean")
 
 
+def _json_arrays(ordered: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """One row with each of the `values` over all rows, in their order, as a JSON array."""
+
+    def in_order(name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("place", name)))[name]
+
+    placed = ordered.withColumns({**values, "stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    elements = (F.regexp_extract(F.to_json(in_order(name)), r"(?s)\[(.*)\]", 1).alias(name) for name in values)
+    stretches = placed.groupBy("stretch").agg(F.min("place").alias("place"), *elements)
+    return stretches.agg(*(F.format_string("[%s]", F.array_join(in_order(name), ",")).alias(name) for name in values))
+
+
 def _try_layers(spark: SparkSession, data_dir: str, warehouse_dir: str, dataset: Dataset) -> None:
     try:
         build_layers(read_table(spark, data_dir, dataset.name, dataset.columns), dataset, warehouse_dir)
