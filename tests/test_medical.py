@@ -1,13 +1,16 @@
 """The files that the jobs on province tables and hospital notices publish."""
 
 from datetime import date
+from functools import partial
+
+import pytest
 
 from tests.support.comparing import assert_rows
 from tests.support.examples import medical_row, notice, snapshot
 from tests.support.tables import csv_rows, json_rows, report, write_csv_input
 from wellstrata.plans import medical
 from wellstrata.sources.literals import literal_table
-from wellstrata.sources.schemas import RAW_COLUMNS
+from wellstrata.sources.schemas import RAW_COLUMNS, InputError
 
 NOTICES = [
     notice("/sound", "1 甲市 第一医院 甲等", "7", "2 第二医院 乙等"),
@@ -65,6 +68,17 @@ def test_corrections_apply_to_their_own_notice_before_validation(spark, inputs,
     assert {"hospitals": 3, "rejected_notices": 0}.items() <= report(tmp_path / "notice_report.json").items()
 
 
+def test_hand_made_lists_must_be_unambiguous(spark, inputs):
+    parse = partial(medical.hospital_notice_parse, spark, inputs(crawled_pages=NOTICES[:1]))
+    ranges = partial(literal_table, spark, schema="first int, last int, region string")
+    for faulty in ([(1, 2, "甲"), (2, 5, "乙")], [(3, 2, "甲")], [(1, None, "甲")]):
+        with pytest.raises(InputError, match="empty or overlaps"):
+            parse(region_ranges=ranges(faulty))
+    with pytest.raises(InputError, match="more than one correction"):
+        parse(name_corrections=literal_table(spark, [(1, "甲医院"), (1, "乙医院")], "row_no int, institution_name string"))
+    assert_rows(parse(region_ranges=ranges([(2, 2**31 - 1, "丙市")])).select("row_no", "region"), [(1, "甲市"), (2, "丙市")])
+
+
 def test_the_validation_report_is_kept_as_json(spark, inputs, tmp_path):
     data_dir = inputs(medical_resources=[medical_row(), medical_row(hospitals="-1"), {}])
     metrics = dict(medical.medical_validation_report(spark, data_dir, tmp_path).collect())

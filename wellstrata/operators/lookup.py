@@ -19,6 +19,8 @@ _KEY_BUCKETS = 16_384
 _MIN_ROWS_PER_SALT = 1_000
 # Bounds the broadcast of `sift` at two million integers, however many keys are wanted.
 _SIEVE_SLOTS = 2**21
+# Near zero, the bins of `range_lookup` are 16 values wide.
+_EVEN_BINS_UP_TO, _BINS_PER_E_FOLD = 256, 16
 
 
 def lookup(
@@ -60,17 +62,16 @@ def sift(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(slots), slot(key) == F.col("_slot"), "left_semi")
 
 
-def range_lookup(
-    rows: DataFrame, ranges: DataFrame, value: str, keys: Sequence[str] = (), bin_width: int = 16
-) -> DataFrame:
+def range_lookup(rows: DataFrame, ranges: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add the columns of the range whose `first` and `last` enclose the integer `value`, else nulls.
 
     Ranges with equal `keys` must not overlap. Each range is entered under the bins that it touches, which
-    turns the test of every row against every range into an equi-join.
+    turns the test of every row against every range into an equi-join. Bins widen with their distance from zero,
+    so even an open-ended range touches only a few hundred.
     """
 
     def bin_of(number: str) -> Column:
-        return F.floor(F.col(number) / bin_width)
+        return F.floor(F.asinh(F.col(number) / _EVEN_BINS_UP_TO) * _BINS_PER_E_FOLD)
 
     binned = ranges.withColumn("_bin", F.explode(F.sequence(bin_of("first"), bin_of("last"))))
     binned = binned.withColumnsRenamed({key: f"_range_{key}" for key in keys})

@@ -14,6 +14,7 @@ from wellstrata.operators.lookup import range_lookup
 from wellstrata.plans.crawl.pages import current_pages, of_kind
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import read_csv, write_csv
+from wellstrata.sources.schemas import InputError
 from wellstrata.sources.scratch import materialize, output_folder
 from wellstrata.sources.sinks import write_json, write_report
 from wellstrata.sources.storage import join_path
@@ -68,10 +69,14 @@ def hospital_records(parsed: DataFrame) -> DataFrame:
 def with_range_regions(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add `range_region` from `ranges(first, last, region)` of row numbers, null outside all ranges.
 
-    With a `url` column a range belongs to that notice; without one it applies to all.
+    With a `url` column a range belongs to that notice; without one it applies to all. Ranges must not overlap.
     """
     notice = [name for name in ["url"] if name in ranges.columns]
     labelled = ranges.select(*notice, "first", "last", F.col("region").alias("range_region"))
+    reached = F.lag("last").over(Window.partitionBy(*notice or [F.lit(0)]).orderBy("first", "last"))
+    sound = (F.col("first") <= F.col("last")) & F.coalesce(reached < F.col("first"), F.lit(True))
+    if faulty := labelled.withColumn("sound", sound.eqNullSafe(True)).where("not sound").first():
+        raise InputError(f"The range {faulty.first} to {faulty.last} is empty or overlaps another")
     return range_lookup(records, labelled, "row_no", notice)
 
 
@@ -81,6 +86,8 @@ def with_corrected_names(records: DataFrame, corrections: DataFrame) -> DataFram
     With a `url` column a correction belongs to that notice; without one it applies to all.
     """
     keys = [name for name in ["url", "row_no"] if name in corrections.columns]
+    if repeated := corrections.groupBy(*keys).count().where("count > 1").first():
+        raise InputError(f"Row {repeated.row_no} has more than one correction")
     matched = records.join(corrections.select(*keys, F.col("institution_name").alias("_name")), keys, "left")
     corrected = matched.withColumn("institution_name", F.coalesce("_name", "institution_name"))
     return corrected.select(*records.columns, F.col("_name").isNotNull().alias("overridden"))
