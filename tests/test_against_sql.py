@@ -47,6 +47,7 @@ CASES = [
     (portal.catalog_orphan_check, portal_sql.CATEGORY_PROBLEMS),
     (portal.content_bulk_import, portal_sql.CONTENT_AFTER_IMPORT),
     (portal.content_upsert_by_url, portal_sql.CONTENT_AFTER_MERGE),
+    (portal.article_portal_publish, portal_sql.TABLES_AFTER_PUBLISHING),
     (portal.admin_content_list, portal_sql.EDITOR_ARTICLE_LIST),
     (portal.content_list_page, portal_sql.SECOND_LIST_PAGES),
     (portal.content_topic_filter, portal_sql.ARTICLES_BY_TOPIC),

@@ -3,12 +3,14 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.comparing import assert_rows
 from tests.support.examples import article
 from tests.support.tables import json_rows, report, write_csv_input
 from wellstrata.plans import portal
 from wellstrata.plans.portal.maintenance import PortalTable, apply_change_list
+from wellstrata.plans.portal.publishing import register_cleaned_articles
 from wellstrata.sources import storage
 from wellstrata.sources.schemas import RAW_COLUMNS, InputError
 
@@ -116,3 +118,33 @@ def test_category_menus_leave_out_disabled_entries(spark, inputs):
     categories = [{"cate_kind": kind, "cate_name": "类", "sort_rank": rank, "status": on} for kind, rank, on in entries]
     menu = portal.category_menu(spark, inputs(catalog_categories=categories)).select("cate_kind", "position", "cate_id")
     assert list(map(tuple, menu.collect())) == [("content", 1, 3), ("content", 2, 1), ("resource", 1, 2)]
+
+
+def test_publishing_cleans_loads_and_registers(spark, inputs, many_partitions, monkeypatch, tmp_path):
+    def write_files_instead(writer, url, table, mode, properties):
+        assert (url, mode, properties) == ("jdbc:example:", "append", {"user": "editor"})
+        writer.json(str(tmp_path / table))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_files_instead)
+    raw = [article("b"), article("c", content_type="policy", publish_date="2025-1-1"), article("d", title="长" * 201)]
+    data_dir = inputs(portal_articles=raw, portal_content=CONTENT, data_resource=[{"resource_name": "甲集"}])
+    # The connection is made up; no database is reached.
+    database = {"url": "jdbc:example:", "table": "mirror", "user": "editor"}
+    published = portal.article_portal_publish(spark, data_dir, tmp_path, byte_order_mark=True, database=database)
+    entry = ("门户内容数据", "data/clean/portal_contents.csv", "新闻公告(2条)、政策资讯(1条)、健康知识(0条)。", 3)
+    expected = [
+        ("portal_content", 7, "unchanged", "旧", "https://site.example/a.html", "旧摘要", None),
+        ("portal_content", 8, "inserted", "标题c", "https://site.example/c.html", "摘要", None),
+        ("portal_content", 9, "inserted", "标题b", "https://site.example/b.html", "摘要", None),
+        ("data_resource", 1, "unchanged", "甲集", None, None, None),
+        ("data_resource", 2, "inserted", *entry),
+    ]
+    assert_rows(published, expected)
+    assert all(part.read_bytes().startswith(b"\xef\xbb\xbfcontent_id,") for part in (tmp_path / entry[1]).glob("part-*"))
+    assert sorted(row["content_id"] for row in json_rows(tmp_path / "mirror")) == [8, 9]
+    assert report(tmp_path / "portal_content" / "_reports" / "00000000.json")["skipped"] == 1
+
+    catalog = PortalTable(spark, "data_resource", data_dir, tmp_path)
+    once = catalog.read().collect()
+    assert register_cleaned_articles(catalog, report(tmp_path / "catalog_entry.json"))["updated"] == 1
+    assert_rows(catalog.read(), once)

@@ -13,16 +13,19 @@ from wellstrata.functions.text import is_blank, or_empty, serial_id
 from wellstrata.operators.numbering import number_rows
 from wellstrata.plans.articles.duplicates import REJECTIONS, STORY, best_per_story, first_per_address, with_identity
 from wellstrata.plans.articles.fields import CRAWLED_CONSTANTS, SUMMARY_LENGTH, with_clean_text, with_normal_fields
-from wellstrata.sources.csv_files import read_csv, write_csv
+from wellstrata.sources.csv_files import read_csv, with_byte_order_mark, write_csv
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import LINE_NO, RAW_COLUMNS, InputError
-from wellstrata.sources.scratch import materialize_counted, output_folder
+from wellstrata.sources.scratch import frees_stages, materialize, materialize_counted, output_folder
 from wellstrata.sources.sinks import write_report
 from wellstrata.sources.storage import absolute_path, join_path, write_small_file
-from wellstrata.sources.tables import as_declared, land_as_csv, read_spread
+from wellstrata.sources.tables import as_declared, read_raw_layer, read_spread
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_TYPES, DEFAULT_RUN_DATE, PUBLIC, RESOURCE_CLEANED
 
 DATASET = "portal_articles"
+ENTRY_FILE = "catalog_entry.json"
+# The dataset's name in the catalog: "portal content data".
+RESOURCE_NAME = "门户内容数据"
 REQUIRED_COLUMNS = ("title", "content_type", "source_url")
 
 
@@ -94,6 +97,11 @@ def cleaned_articles(kept: DataFrame, raw: DataFrame) -> DataFrame:
     return numbered.join(raw.select(LINE_NO, "content"), LINE_NO).withColumns(fields).select(*RAW_COLUMNS[DATASET])
 
 
+def newest_first() -> list[Column]:
+    """The order of the cleaned file."""
+    return [F.desc_nulls_last("publish_date"), F.col("content_type"), F.col("title"), F.col("source_url")]
+
+
 def article_cleaning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for the article cleaning without publishing it; also written to `cleaning_report.txt`."""
     articles = survivors(read_spread(spark, data_dir, DATASET, REQUIRED_COLUMNS))
@@ -102,42 +110,48 @@ def article_cleaning_report(spark: SparkSession, data_dir: str, output_dir: str
     return literal_table(spark, metrics.items(), "metric string, value bigint")
 
 
+@frees_stages
 def article_clean(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     match_parsed_dates: bool = False,
+    byte_order_mark: bool = False,
+    file_name: str = f"{DATASET}.csv",
 ) -> DataFrame:
     """Clean the raw article file: reject, deduplicate, normalise, number, sort, report and register.
 
-    Writes `portal_articles.csv` (the warehouse input), `cleaning_report.txt` and `catalog_entry.json`.
+    Writes `file_name` (the warehouse input), `cleaning_report.txt`, and `catalog_entry.json`, whose storage location
+    is relative to itself. Spreadsheets need the `byte_order_mark` to show Chinese text.
     """
     folder = output_folder(spark, output_dir, "article-clean")
     if absolute_path(spark, folder) == absolute_path(spark, data_dir):
         raise InputError("The cleaned file has the name of the raw one, so it needs a folder of its own")
-    files = land_as_csv(spark, data_dir, DATASET, join_path(folder, "raw"), REQUIRED_COLUMNS)
-    raw = as_declared(files.read(spark), DATASET, REQUIRED_COLUMNS)
+    parsed = read_raw_layer(spark, data_dir, DATASET, join_path(folder, "raw"), REQUIRED_COLUMNS)
+    # The rows are read twice but parsed once. Numbering them stores them anyway.
+    stored = materialize(parsed, "raw-articles") if LINE_NO in parsed.columns else parsed
+    raw = as_declared(stored, DATASET, REQUIRED_COLUMNS)
 
     chosen = survivors(raw, "summary", match_parsed_dates=match_parsed_dates)
     chosen, metrics = materialize_counted(chosen, "article-survivors", **cleaning_metrics())
     del metrics["rows"]
     articles = cleaned_articles(chosen.where(F.isnull("rejection")), raw)
 
-    path = join_path(folder, f"{DATASET}.csv")
-    written = write_csv(articles, path, [F.desc_nulls_last("publish_date"), "content_type", "title", "content_id"])
+    path = join_path(folder, file_name)
+    written = write_csv(with_byte_order_mark(articles) if byte_order_mark else articles, path, newest_first())
     _write_text_report(spark, folder, metrics)
     entry = {
-        "resource_name": DATASET,
+        "resource_name": RESOURCE_NAME,
         "file_format": "CSV",
-        "storage_location": path,
+        "storage_location": file_name,
         "record_count": written["rows"],
         "update_time": run_date,
         "security_level": PUBLIC,
         "resource_status": RESOURCE_CLEANED,
         "type_counts": {name: metrics[f"type_{name}"] for name in CATEGORY_OF_TYPE},
     }
-    write_report(spark, join_path(folder, "catalog_entry.json"), entry)
+    write_report(spark, join_path(folder, ENTRY_FILE), entry)
     return read_csv(spark, path, articles.schema).fillna("")
 
 

@@ -9,6 +9,7 @@ from wellstrata.plans.portal.content_lists import (
     home_latest_contents,
 )
 from wellstrata.plans.portal.menus import application_menu, category_menu
+from wellstrata.plans.portal.publishing import article_portal_publish
 from wellstrata.plans.portal.registration import resource_register_upsert
 from wellstrata.plans.portal.resource_lists import (
     admin_resource_list,
@@ -32,4 +33,5 @@ __all__ = [
     "content_bulk_import",
     "content_upsert_by_url",
     "resource_register_upsert",
+    "article_portal_publish",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from wellstrata.functions.expressions import mapped
 from wellstrata.functions.text import cut, is_blank, or_empty, strip
 from wellstrata.functions.urls import is_web_url, page_address
 from wellstrata.operators.dedup import keep_last
+from wellstrata.operators.mutations import CHANGE, INSERTED
 from wellstrata.plans.portal.content_lists import published
 from wellstrata.plans.portal.maintenance import PortalTable
 from wellstrata.sources.schemas import LINE_NO
-from wellstrata.sources.scratch import materialize
-from wellstrata.sources.sinks import Counts, write_json
+from wellstrata.sources.scratch import frees_stages, materialize
+from wellstrata.sources.sinks import Counts, append_to_database, write_json
 from wellstrata.sources.storage import join_path
 from wellstrata.sources.tables import read_table
 from wellstrata.vocabulary import CATEGORY_OF_TYPE, CONTENT_DRAFT, CONTENT_PUBLISHED, CONTENT_TYPES, DEFAULT_RUN_DATE
@@ -49,9 +51,20 @@ def importable_rows(articles: DataFrame) -> DataFrame:
     return batch.withColumn("category_id", mapped("content_type", CATEGORY_IDS, CATEGORY_IDS[DEFAULT_TYPE]))
 
 
-def import_articles(content: PortalTable, articles: DataFrame) -> Counts:
-    """Append the importable ones of the raw articles in file order, and count those that were skipped."""
-    return content.insert(importable_rows(articles), [LINE_NO], offered=articles.count())
+def import_articles(content: PortalTable, articles: DataFrame, database: Mapping[str, str] | None = None) -> Counts:
+    """Append the importable ones of the raw articles in file order, and count those that were skipped.
+
+    Beside the table's change reports, `_reports/published_per_type` counts what is online afterwards. `database` holds
+    the JDBC `url`, the `table` and any further connection properties of a database that gets the new rows too.
+    """
+    counts = content.insert(importable_rows(articles), [LINE_NO], offered=articles.count())
+    per_type = published(content.read()).groupBy("content_type").count()
+    write_json(per_type, join_path(content.folder, "_reports", "published_per_type"))
+    if database:
+        properties = dict(database)
+        inserted = content.last_written().where(F.col(CHANGE) == INSERTED).drop(CHANGE)
+        append_to_database(inserted, properties.pop("url"), properties.pop("table", content.name), properties)
+    return counts
 
 
 def merge_articles(content: PortalTable, articles: DataFrame) -> Counts:
@@ -67,21 +80,24 @@ def merge_articles(content: PortalTable, articles: DataFrame) -> Counts:
     return content.upsert(batch, keys=["source_url"], update=["title", "summary"], order=[LINE_NO])
 
 
+@frees_stages
 def content_bulk_import(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    database: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Append the raw article file to the stored content table, and return the table.
 
-    Beside the table's change reports, `_reports/published_per_type` counts what is online afterwards.
+    See `import_articles` for the reports and the optional `database`.
     """
     content = PortalTable(spark, "portal_content", data_dir, output_dir, run_date)
-    import_articles(content, read_table(spark, data_dir, "portal_articles", _REQUIRED_COLUMNS))
-    loaded = content.read()
-    per_type = published(loaded).groupBy("content_type").count()
-    write_json(per_type, join_path(content.folder, "_reports", "published_per_type"))
-    return loaded.drop("content", "create_time", "update_time")
+    import_articles(content, read_table(spark, data_dir, "portal_articles", _REQUIRED_COLUMNS), database)
+    return content.read().drop("content", "create_time", "update_time")
 
 
+@frees_stages
 def content_upsert_by_url(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The portal's lists and changed tables in DuckDB SQL, for cross-checking the jobs."""
 
 from wellstrata.functions.duckdb_sql import address, blank, real_day, stripped
+from wellstrata.plans.articles.duckdb_sql import CLEANED_ARTICLE_FILE
 
 _CONTENT = """
 SELECT c.*, cate_name AS category
@@ -137,3 +138,29 @@ SELECT (SELECT coalesce(max(resource_id), 0) FROM data_resource) + row_number()
        name, NULL, 'CSV', size, stamp, '公开', state, note
 FROM sizes ANTI JOIN data_resource ON name = resource_name
 """
+
+TABLES_AFTER_PUBLISHING = f"""
+WITH cleaned AS MATERIALIZED ({CLEANED_ARTICLE_FILE}),
+entry AS (
+    SELECT '门户内容数据' AS entry_name, count(*) AS articles,
+           printf('新闻公告(%d条)、政策资讯(%d条)、健康知识(%d条)。', count(*) FILTER (content_type = 'news'),
+                  count(*) FILTER (content_type = 'policy'), count(*) FILTER (content_type = 'knowledge')) AS told
+    FROM cleaned
+)
+SELECT 'portal_content' AS target, content_id AS row_id, 'unchanged' AS action, title AS name, source_url AS location,
+       summary AS note, NULL::BIGINT AS record_count
+FROM portal_content
+UNION ALL
+SELECT 'portal_content', (SELECT coalesce(max(content_id), 0) FROM portal_content)
+           + row_number() OVER (ORDER BY publish_date DESC NULLS LAST, content_type, title, source_url),
+       'inserted', {stripped("title")}, left(source_url, 300), left(summary, 500), NULL
+FROM cleaned WHERE length({stripped("title")}) BETWEEN 1 AND 200
+UNION ALL
+SELECT 'data_resource', resource_id, if(told IS NULL, 'unchanged', 'updated'), resource_name, storage_location,
+       coalesce(told, description), coalesce(articles, record_count)
+FROM data_resource LEFT JOIN entry ON resource_name = entry_name
+UNION ALL
+SELECT 'data_resource', (SELECT coalesce(max(resource_id), 0) + 1 FROM data_resource), 'inserted', entry_name,
+       'data/clean/portal_contents.csv', told, articles
+FROM entry ANTI JOIN data_resource ON resource_name = entry_name
+"""
