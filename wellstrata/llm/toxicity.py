@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from wellstrata.llm.batches import PerWorker, document_slices, text_slices
 from wellstrata.llm.deobfuscation import Deobfuscator, count_character_grams
 from wellstrata.llm.documents import ids_and_texts, text_or_empty
-from wellstrata.sources.scratch import materialize, materialize_counted
+from wellstrata.sources.scratch import frees_stages, materialize_counted
 
 _STEM_LENGTHS = range(3, 11)
 _CANDIDATE_CUES = 4000
 _LEAST_TOXIC_EXAMPLES = 3
 # A cue must raise the log-likelihood of the labels by so much to be kept.
 _LEAST_GAIN = 7.0
+# A cue is sure if this share of its examples is toxic, and a copy's word if this share has another word in common.
+_SURE_SHARE, _COPIED_SHARE = 0.85, 0.85
+_CONCLUSIVE_SHARE = 0.98
 _RIDGE = 0.1
 
 
@@ -41,7 +44,7 @@ class Sightings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`cues` are word beginnings, or whole words if they end in a space. `strengths` are in nats."""
+    """`cues` are beginnings of longer words, or whole words if they end in a space. `strengths` are in nats."""
 
     gram_counts: np.ndarray
     cues: list[str]
@@ -57,7 +60,7 @@ class ToxicityModel:
             scores = np.empty(len(texts))
             for part in text_slices(texts):
                 _, seen = _find_cues(deobfuscator.get().restore(texts[part]), cues)
-                scores[part] = _logistic((_evidence(seen, strengths) * coefficients).sum(axis=1))
+                scores[part] = _chances(_evidence(seen, strengths), coefficients)
             return pa.array(scores)
 
         return F.arrow_udf(score, "double")(text)
@@ -73,6 +76,7 @@ def restored_text(spark: SparkSession, gram_counts: np.ndarray, text: Column) ->
     return F.arrow_udf(restore, "string")(text)
 
 
+@frees_stages
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Count the language model over all `docs`, and fit the classifier to those that `labels` marks as `toxic` or not.
 
@@ -91,7 +95,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
     )
     candidates = _candidate_cues(examples, toxic_share=(counts["toxic"] + 0.5) / (counts["rows"] + 1))
     toxic, seen = _gather_sightings(examples, candidates)
-    strengths = _choose_cues(seen, toxic, len(candidates))
+    strengths = _with_sure_cues(_choose_cues(seen, toxic, len(candidates)), seen, toxic, candidates)
     chosen = np.flatnonzero(strengths)
     coefficients = _fit_logistic(_evidence(seen, strengths), toxic)
     return ToxicityModel(gram_counts, [candidates[index] for index in chosen], strengths[chosen], coefficients)
@@ -108,7 +112,7 @@ def _find_cues(restored: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Arr
     spoken = words.flatten().dictionary_encode()
     whole_words = pc.binary_join_element_wise(spoken.dictionary, "", " ")
     lengths = pc.utf8_length(spoken.dictionary).to_numpy()
-    owners = [np.flatnonzero(lengths >= length) for length in (1, *_STEM_LENGTHS)]
+    owners = [np.flatnonzero(lengths > length) for length in (0, *_STEM_LENGTHS)]
     stems = (pc.utf8_slice_codeunits(whole_words.take(own), 0, length) for own, length in zip(owners[1:], _STEM_LENGTHS))
     forms = pa.concat_arrays([whole_words.take(owners[0]), *stems])
     cues = forms.unique() if cues is None else cues
@@ -125,7 +129,7 @@ def _find_cues(restored: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Arr
 
 
 def _candidate_cues(examples: DataFrame, toxic_share: float) -> list[str]:
-    """The forms that lean most clearly to toxic examples."""
+    """The forms that lean most clearly to toxic examples, the more specific first on a tie."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in document_slices(batches):
@@ -139,7 +143,7 @@ def _candidate_cues(examples: DataFrame, toxic_share: float) -> list[str]:
     doubled_odds = 2 * toxic_share / (1 + toxic_share)
     leaning = totals.where((F.col("toxic") >= _LEAST_TOXIC_EXAMPLES) & (F.col("toxic") >= doubled_odds * F.col("texts")))
     surprise = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt("texts")
-    return [row.cue for row in leaning.orderBy(surprise.desc(), "cue").limit(_CANDIDATE_CUES).collect()]
+    return [row.cue for row in leaning.orderBy(-surprise, -F.length("cue"), "cue").take(_CANDIDATE_CUES)]
 
 
 def _gather_sightings(examples: DataFrame, candidates: list[str]) -> tuple[np.ndarray, Sightings]:
@@ -183,6 +187,26 @@ def _choose_cues(seen: Sightings, toxic: np.ndarray, cue_count: int) -> np.ndarr
     return strengths
 
 
+def _with_sure_cues(strengths: np.ndarray, seen: Sightings, toxic: np.ndarray, cues: list[str]) -> np.ndarray:
+    """Add the cues that hardly occur in clean examples, but that covering skipped since they never came alone.
+
+    The rare words of a much-copied toxic text look just like that, except that they always come together.
+    """
+    names, strengths = np.array(cues, str), strengths.copy()
+    texts = np.bincount(seen.cue, minlength=len(cues))
+    share = (np.bincount(seen.cue[toxic[seen.text]], minlength=len(cues)) + 0.5) / (texts + 1.5)
+    for cue in np.flatnonzero(share >= _SURE_SHARE):
+        if not strengths[cue]:
+            same_word = np.char.startswith(names, cues[cue]) | np.char.startswith(cues[cue], names)
+            if strengths[same_word & (share >= _SURE_SHARE)].any():
+                continue
+            company = np.bincount(seen.cue[np.isin(seen.text, seen.text[seen.cue == cue])], minlength=len(cues))
+            if (company[~same_word] >= _COPIED_SHARE * texts[cue]).any():
+                continue
+        strengths[cue] = -np.log1p(-share[cue])
+    return strengths
+
+
 def _evidence(seen: Sightings, strengths: np.ndarray) -> np.ndarray:
     """Per text a constant, the strongest cue, and on log scales the sum of all cues and that sum per 1000 words."""
     strongest = np.zeros(len(seen.words))
@@ -192,6 +216,12 @@ def _evidence(seen: Sightings, strengths: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(total)), strongest, np.log1p(total), np.log1p(density)])
 
 
+def _chances(evidence: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """The regression's estimate, except that no amount of other text can dilute a conclusive cue."""
+    by_strongest = -np.expm1(-evidence[:, 1])
+    return np.maximum(_logistic((evidence * coefficients).sum(axis=1)), by_strongest * (by_strongest >= _CONCLUSIVE_SHARE))
+
+
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Newton's method with a ridge. One imagined clean text without cues settles the case of no examples."""
     evidence, toxic = np.vstack([evidence, np.eye(1, evidence.shape[1])]), np.append(toxic, False)
