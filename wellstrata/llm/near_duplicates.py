@@ -29,7 +29,7 @@ from wellstrata.llm.documents import ids_and_texts, one_row_each
 from wellstrata.llm.minhash import MinHash
 from wellstrata.llm.star_components import star_components
 from wellstrata.operators.lookup import lookup, sift
-from wellstrata.sources.scratch import materialize, materialize_counted
+from wellstrata.sources.scratch import frees_stages, materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ class CellSize:
         return F.ceil(F.sum(F.when(counted, load).otherwise(0)) / self.shingles)
 
 
+@frees_stages
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), cell: CellSize = CellSize()) -> DataFrame:
     """Per document `doc_id`, `n_shingles`, and `component_id`, the smallest id that its links reach.
 

@@ -22,7 +22,7 @@ from wellstrata.llm.tokenizing import shared_encoder
 from wellstrata.operators.numbering import number_within_groups
 from wellstrata.session import shuffle_tasks
 from wellstrata.sources.literals import literal_table
-from wellstrata.sources.scratch import materialize
+from wellstrata.sources.scratch import frees_stages, materialize
 
 # A run may stand for billions of slots, so it is spelled out in chunks that go to different tasks.
 _SLOTS_PER_CHUNK = 4096
@@ -68,6 +68,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     return ids_and_texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+@frees_stages
 def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add to every piece its `sequence_id` (gapless from 0) and `offset` there, replacing columns so named.
 

@@ -9,9 +9,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellstrata.sources.scratch import materialize
+from wellstrata.sources.scratch import frees_stages, materialize
 
 
+@frees_stages
 def assign_shards(rows: DataFrame, shard_count: int, size: Column, order: Sequence[str]) -> DataFrame:
     """Add to every row its `shard` (from 0) and its `slot` there (gapless from 0), replacing columns so named.
 

@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from wellstrata.llm.batches import binary_array, bounds_of, document_slices
 from wellstrata.llm.documents import ids_and_texts
 from wellstrata.llm.range_coder import decode_ids, encode_ids
-from wellstrata.llm.task_files import CorruptFileError, open_in_task, read_manifest, write_task_files
+from wellstrata.llm.task_files import CorruptFileError, read_manifest, write_task_files
 from wellstrata.llm.tokenizing import shared_encoder
+from wellstrata.sources.task_storage import open_in_task
 
 _MAGIC = b"WSTOKEN1"
 _FIELDS_SIZE, _HEAD_SIZE = 16, 20

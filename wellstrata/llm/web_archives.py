@@ -25,10 +25,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from wellstrata.llm import warc_records, zip_directory
 from wellstrata.llm.documents import text_or_empty
-from wellstrata.llm.task_files import CorruptFileError, open_in_task, write_task_files
+from wellstrata.llm.task_files import CorruptFileError, write_task_files
 from wellstrata.operators.lookup import lookup
+from wellstrata.session import shuffle_tasks
 from wellstrata.sources import storage
-from wellstrata.sources.scratch import materialize
+from wellstrata.sources.scratch import frees_stages, materialize
+from wellstrata.sources.task_storage import open_in_task
 
 _WARC_MEMBER, _INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 _INDEX_SCHEMA = pa.schema({"package": pa.string(), "url": pa.string(), "offset": pa.int64(), "length": pa.int64()})
@@ -48,6 +50,7 @@ _ROWS_PER_BATCH = 256
 _STRETCH_BYTES = 4 << 20
 
 
+@frees_stages
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime, least_revisit_bytes: int = 1000, gzip_level: int = 1
 ) -> None:
@@ -110,7 +113,9 @@ def read_records(index: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batches_of(fetch(_rows_of(batches)), _RECORD_SCHEMA)
 
-    spread = index.select("package", "offset", "length").repartition("package", F.floor(F.col("offset") / _STRETCH_BYTES))
+    # The number of tasks is fixed, since Spark would size them by the small index rows instead of the records.
+    stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
+    spread = index.select("package", "offset", "length").repartition(shuffle_tasks(index.sparkSession), "package", stretch)
     return spread.sortWithinPartitions("package", "offset").mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
 
 
