@@ -13,7 +13,7 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     places = [place for place, value in enumerate(own) if value in common]
     if not places:
         return []
-    aligned = _align(np.array([own[place] for place in places]), np.array([value for value in other if value in common]))
+    aligned = _align(*(np.array([value for value in values if value in common]) for values in (own, other)))
     return [places[index] for index in aligned]
 
 

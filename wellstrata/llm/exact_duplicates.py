@@ -117,8 +117,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     groups = suspects.groupBy("digest", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     verified = lookup(suspects, groups, ["digest", "text"], ["doc_id"], "inner").drop("text")
     unique = lookup(digests, hits, ["digest"], ["doc_id"], "left_anti")
-    alone = unique.select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    return alone.unionByName(verified)
+    alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
+    return alone.unionByName(verified).select("doc_id", "digest", "keep_id", "group_size")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

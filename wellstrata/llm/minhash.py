@@ -74,7 +74,7 @@ class MinHash:
     def least_agreement(self) -> int:
         """In how many places two signatures must agree for their sets to be worth comparing."""
         places, chance = self.bands * self.band_rows, float(self.threshold)
-        exactly = (comb(places, count) * chance**count * (1 - chance) ** (places - count) for count in range(places + 1))
+        exactly = (comb(places, hits) * chance**hits * (1 - chance) ** (places - hits) for hits in range(places + 1))
         return next(count for count, at_most in enumerate(accumulate(exactly)) if at_most > _VERIFICATION_RISK)
 
     def merge_linked(

@@ -171,7 +171,8 @@ def _across_cells(crowds: DataFrame, cell: CellSize) -> DataFrame:
     block = F.when(_is_loose(), F.pmod(lot, loose)).otherwise(loose + F.pmod(lot, settled))
     partners = F.sequence(F.lit(0), F.when(_is_loose(), loose + settled).otherwise(loose) - 1)
     paired = sized.withColumn("partner", F.explode(partners))
-    return paired.select("hub", "doc_id", "root", (F.greatest(block, "partner") * loose + F.least(block, "partner")).alias("cell"))
+    pair = F.greatest(block, "partner") * loose + F.least(block, "partner")
+    return paired.select("hub", "doc_id", "root", pair.alias("cell"))
 
 
 def _link_cells(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:

@@ -51,12 +51,13 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir, "web-archives")
     write_archives(read_input(spark, data_dir, "pages"), folder, CAPTURED_AT)
     records = read_records(read_index(spark, list_packages(spark, folder)))
-    resolved = resolve_revisits(records, payload_bytes=F.length("payload").cast("long"), payload_digest=F.sha1("payload"))
+    size, digest = F.length("payload").cast("long"), F.sha1("payload")
+    resolved = resolve_revisits(records, payload_bytes=size, payload_digest=digest)
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the documents, in the order of their ids, into 24 shards of nearly equal bytes (the text's and 8 for the id)."""
+    """Cut the documents, in the order of their ids, into 24 shards of nearly equal bytes. An id counts as 8."""
     content = F.encode(text_or_empty(), "UTF-8")
     sized = read_input(spark, data_dir, "documents").select(
         "doc_id", (F.length(content).cast("long") + 8).alias("size"), F.crc32(content).alias("text_crc32")

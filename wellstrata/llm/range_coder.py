@@ -89,7 +89,7 @@ class _Prediction(NamedTuple):
 
 
 class _Model:
-    """Gives each symbol an interval of `0 .. 2 ** total_bits`: the weights of its nominations, then its order-0 part."""
+    """Gives each symbol an interval of `0 .. 2 ** total_bits`: its nominations' weights, then its order-0 part."""
 
     def __init__(self, alphabet_size: int, lanes: int) -> None:
         if alphabet_size >> _MOST_COUNT_BITS:
@@ -170,7 +170,7 @@ def _shares(tallies: np.ndarray, bits: int) -> np.ndarray:
 
 
 class _Encoder:
-    """Range encoders with 64-bit state that write 32-bit digits. Carries are noted with a digit and added at the end."""
+    """Range encoders with 64-bit state and 32-bit digits. Carries are noted with a digit and added at the end."""
 
     def __init__(self, lanes: int, steps: int) -> None:
         self._low, self._range = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)

@@ -26,11 +26,13 @@ def assign_shards(rows: DataFrame, shard_count: int, size: Column, order: Sequen
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")
-    sized = rows.select(F.struct("*").alias("row"), F.struct(*order).alias("key"), F.greatest(size, F.lit(0)).alias("size"))
+    parts = F.struct("*"), F.struct(*order), F.greatest(size, F.lit(0)).cast("long")
+    sized = rows.select(*parts).toDF("row", "key", "size")
     summed, total = _with_prefix_sums(sized)
     # Twice the middle stays an integer, and as a decimal the product cannot overflow.
     shard = F.expr(f"cast(2 * before + size as decimal(20, 0)) * {shard_count} div {2 * max(total, 1)}")
-    cut = materialize(summed.select("row", "place", F.least(shard, F.lit(shard_count - 1)).cast("int").alias("cut")), "cut")
+    shard = F.least(shard, F.lit(shard_count - 1)).cast("int")
+    cut = materialize(summed.select("row", "place", shard.alias("cut")), "cut")
 
     first_places = dict(cut.groupBy("cut").agg(F.min("place")).collect())
     slot = F.col("place") - _constants(first_places.get(shard, 0) for shard in range(shard_count))[F.col("cut")]

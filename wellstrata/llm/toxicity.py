@@ -85,7 +85,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
     """
     gram_counts = count_character_grams(docs)
     texts = ids_and_texts(docs)
-    known = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = labels.dropna(subset="toxic").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples, counts = materialize_counted(
@@ -113,7 +113,7 @@ def _find_cues(restored: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Arr
     whole_words = pc.binary_join_element_wise(spoken.dictionary, "", " ")
     lengths = pc.utf8_length(spoken.dictionary).to_numpy()
     owners = [np.flatnonzero(lengths > length) for length in (0, *_STEM_LENGTHS)]
-    stems = (pc.utf8_slice_codeunits(whole_words.take(own), 0, length) for own, length in zip(owners[1:], _STEM_LENGTHS))
+    stems = (pc.utf8_slice_codeunits(whole_words.take(own), 0, end) for own, end in zip(owners[1:], _STEM_LENGTHS))
     forms = pa.concat_arrays([whole_words.take(owners[0]), *stems])
     cues = forms.unique() if cues is None else cues
 
@@ -141,7 +141,7 @@ def _candidate_cues(examples: DataFrame, toxic_share: float) -> list[str]:
     counted = examples.mapInArrow(count, "cue string, texts long, toxic long")
     totals = counted.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     doubled_odds = 2 * toxic_share / (1 + toxic_share)
-    leaning = totals.where((F.col("toxic") >= _LEAST_TOXIC_EXAMPLES) & (F.col("toxic") >= doubled_odds * F.col("texts")))
+    leaning = totals.where(F.col("toxic") >= F.greatest(doubled_odds * F.col("texts"), F.lit(_LEAST_TOXIC_EXAMPLES)))
     surprise = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt("texts")
     return [row.cue for row in leaning.orderBy(-surprise, -F.length("cue"), "cue").take(_CANDIDATE_CUES)]
 
@@ -219,7 +219,8 @@ def _evidence(seen: Sightings, strengths: np.ndarray) -> np.ndarray:
 def _chances(evidence: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     """The regression's estimate, except that no amount of other text can dilute a conclusive cue."""
     by_strongest = -np.expm1(-evidence[:, 1])
-    return np.maximum(_logistic((evidence * coefficients).sum(axis=1)), by_strongest * (by_strongest >= _CONCLUSIVE_SHARE))
+    estimate = _logistic((evidence * coefficients).sum(axis=1))
+    return np.maximum(estimate, by_strongest * (by_strongest >= _CONCLUSIVE_SHARE))
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:

@@ -115,7 +115,8 @@ def read_records(index: DataFrame) -> DataFrame:
 
     # The number of tasks is fixed, since Spark would size them by the small index rows instead of the records.
     stretch = F.floor(F.col("offset") / _STRETCH_BYTES)
-    spread = index.select("package", "offset", "length").repartition(shuffle_tasks(index.sparkSession), "package", stretch)
+    places = index.select("package", "offset", "length")
+    spread = places.repartition(shuffle_tasks(index.sparkSession), "package", stretch)
     return spread.sortWithinPartitions("package", "offset").mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
 
 
