@@ -83,7 +83,7 @@ def test_span_readers_answer_as_a_search_of_each_span_would():
 
 def test_the_passes_for_link_depth_do_not_depend_on_addresses_or_fetch_order(spark, inputs, monkeypatch):
     names = [f"/{sha256(bytes(n)).hexdigest()}" for n in range(600)]
-    links = [f'<a href="{before}"></a><a href="{after}"></a>' for before, after in zip(["/", *names], [*names[1:], "/"])]
+    links = [f'<a href="{back}"></a><a href="{on}"></a>' for back, on in zip(["/", *names], [*names[1:], "/"])]
     chain = [page(name, "list" if n else "home", body) for n, (name, body) in enumerate(zip(names, links))]
     passes, degrees, write = [], reachability._degrees, reachability.write_parquet
     monkeypatch.setattr(reachability, "_degrees", lambda rows: passes.append("thin") or degrees(rows))

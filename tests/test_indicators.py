@@ -111,7 +111,8 @@ def test_the_intake_accounts_for_every_file_and_misses_none(spark, tmp_path):
 
 def test_of_conflicting_sources_the_warehouse_stores_the_first_to_arrive(spark, inputs, tmp_path):
     figures = {"m": 5, "a": 1, "z": 9}
-    files = [export("e.csv", f"年份,数值,来源\n2019,{value},{source}\n", indicator_name="甲率") for source, value in figures.items()]
+    texts = [f"年份,数值,来源\n2019,{value},{source}\n" for source, value in figures.items()]
+    files = [export("e.csv", text, indicator_name="甲率") for text in texts]
     indicators.export_manifest_normalize(spark, inputs(export_files=files), tmp_path)
     warehouse.indicator_warehouse(spark, str(tmp_path), tmp_path / "warehouse")
     (stored,) = csv_rows(tmp_path / "warehouse" / INDICATORS.cleaned_layer)

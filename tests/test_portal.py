@@ -140,7 +140,7 @@ def test_publishing_cleans_loads_and_registers(spark, inputs, many_partitions, m
         ("data_resource", 2, "inserted", *entry),
     ]
     assert_rows(published, expected)
-    assert all(part.read_bytes().startswith(b"\xef\xbb\xbfcontent_id,") for part in (tmp_path / entry[1]).glob("part-*"))
+    assert {part.read_bytes()[:14] for part in (tmp_path / entry[1]).glob("part-*")} == {b"\xef\xbb\xbfcontent_id,"}
     assert sorted(row["content_id"] for row in json_rows(tmp_path / "mirror")) == [8, 9]
     assert report(tmp_path / "portal_content" / "_reports" / "00000000.json")["skipped"] == 1
 

@@ -19,7 +19,8 @@ CONTENT = [
     {"content_type": "news", "category_id": 1, "title": "行业动态与通知公告", "status": 1, "update_time": EARLY},
     {"content_type": "news", "category_id": 2, "title": "通知公告", "status": 0, "views": 5},
     {"content_type": "news", "category_id": 2, "title": "国家政策", "status": 1, "update_time": LATE},
-    {"content_type": "policy", "title": "", "summary": "地方政策", "source": " ", "status": 1, "publishing_date": date(2024, 2, 3)},
+    {"content_type": "policy", "title": "", "summary": "地方政策", "source": " ", "status": 1}
+    | {"publishing_date": date(2024, 2, 3)},
 ]
 RESOURCES = [
     {"resource_name": "甲", "category_id": 2, "security_level": "内部"},
@@ -44,7 +45,8 @@ def test_parts_are_compared_with_their_whole(spark, inputs):
 
 
 def test_a_profile_takes_the_first_complete_row_of_each_year(spark, inputs):
-    rows = [medical_row(hospital_beds="无法确认"), medical_row(count="4"), medical_row(), medical_row(year="2021", hospital_beds="7")]
+    rows = [medical_row(hospital_beds="无法确认"), medical_row(count="4"), medical_row()]
+    rows.append(medical_row(year="2021", hospital_beds="7"))
     profile = medical.medical_province_profile(spark, inputs(medical_resources=rows))
     assert_rows(profile, [("甲省", 5.5, 7, 4, 14, 7.0, 14, 7.0, 14, 7.0, 2)])
 
@@ -57,7 +59,7 @@ def test_the_latest_year_borrows_nothing_from_earlier_ones(spark, inputs):
 
 def test_activity_counts_days_however_they_are_spelled(spark, inputs):
     rows = [article("a", category="杂谈"), article("a"), article("b", publish_date="2024-1-5 08:00", source="乙报")]
-    rows += [article("c", publish_date="2024-01"), article("c", publish_date="2024-01-31"), article("d", status="draft")]
+    rows += [article("c", publish_date="2024-01"), article("c", publish_date="2024-1-31"), article("d", status="draft")]
     activity = articles.article_monthly_activity(spark, inputs(portal_articles=rows))
     assert_rows(activity, [("2024-01", "news", "传染病", 3, date(2024, 1, 1), date(2024, 1, 5), 2, 2)])
 
@@ -71,7 +73,8 @@ def test_references_count_only_within_their_kind(spark, inputs):
 def test_topics_match_published_articles_of_their_type(spark, inputs):
     first = (1, "news", "行业动态与通知公告", "暂无摘要", "来源待补充", "日期待补充")
     expected = [("行业动态", *first), ("通知公告", *first), ("地方政策", 4, "policy", "未命名内容", "地方政策", " ", "2024-02-03")]
-    assert_rows(portal.content_topic_filter(spark, inputs(portal_content=CONTENT, catalog_categories=CATEGORIES)), expected)
+    data_dir = inputs(portal_content=CONTENT, catalog_categories=CATEGORIES)
+    assert_rows(portal.content_topic_filter(spark, data_dir), expected)
 
 
 def test_editors_see_everything_with_the_latest_change_first(spark, inputs):
@@ -90,7 +93,8 @@ def test_editors_see_everything_with_the_latest_change_first(spark, inputs):
 def test_the_public_catalog_fills_pages_of_ten(spark, inputs):
     visible = {"resource_name": "甲", "security_level": "公开", "resource_status": "已发布"}
     times = [None, *10 * [EARLY], LATE]
-    data_dir = inputs(data_resource=[*(visible | {"update_time": time} for time in times), visible | {"security_level": None}])
+    resources = [visible | {"update_time": time} for time in times]
+    data_dir = inputs(data_resource=[*resources, visible | {"security_level": None}])
     pages = portal.public_resource_pages(spark, data_dir).select("resource_id", "page", "slot", "total")
     assert_rows(pages, [(12, 1, 1, 12), *((n, 1, n, 12) for n in range(2, 11)), (11, 2, 1, 12), (1, 2, 2, 12)])
     second = portal.resource_list_page(spark, data_dir, page=2).select("position", "total", "resource_id")
@@ -129,7 +133,8 @@ def test_one_misfit_makes_a_column_text(spark, inputs):
 def test_copies_are_told_from_versions(spark, inputs):
     rows = [weather_row(), weather_row("2025-07-01"), weather_row(), weather_row(region=""), weather_row(region="")]
     versions = [article("a", summary=None), article("a", summary=""), article("a", summary=None)]
-    repeated = quality.duplicate_key_report(spark, raw_tables(inputs, weather_environment=rows, portal_articles=versions))
+    data_dir = raw_tables(inputs, weather_environment=rows, portal_articles=versions)
+    repeated = quality.duplicate_key_report(spark, data_dir)
     assert_rows(repeated, [("weather_environment", 1, ["2025-07", "甲市"], 2, 1), ("portal_articles", 1, ["a"], 3, 2)])
 
 

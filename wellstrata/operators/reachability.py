@@ -70,11 +70,13 @@ def _degrees(links: DataFrame) -> DataFrame:
 
 def _easy_to_bypass(links: DataFrame, degrees: DataFrame, draw: int) -> DataFrame:
     """Nodes with few links, no two of them neighbours. Nothing leads to a start, so none is among them."""
-    easy = degrees.where((degrees.ins * F.greatest("outs", F.lit(1))).between(1, _MOST_SHORTCUTS)).select("graph", "node")
+    shortcuts = F.col("ins") * F.greatest("outs", F.lit(1))
+    easy = degrees.where(shortcuts.between(1, _MOST_SHORTCUTS)).select("graph", "node")
     rivals = links
     for end in ("source", "target"):
         rivals = rivals.join(easy.toDF("graph", end), ["graph", end], "left_semi")
-    loser = F.greatest(*(F.struct(F.xxhash64(F.lit(draw), end), F.col(end).alias("node")) for end in ("source", "target")))
+    lots = (F.struct(F.xxhash64(F.lit(draw), end), F.col(end).alias("node")) for end in ("source", "target"))
+    loser = F.greatest(*lots)
     return easy.join(rivals.select("graph", loser["node"].alias("node")), ["graph", "node"], "left_anti")
 
 
@@ -84,8 +86,9 @@ def _bypass(links: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
         links = links.join(chosen.toDF("graph", end).withColumn("bypassed_" + end, F.lit(True)), ["graph", end], "left")
     marked, columns = materialize(links, "marked-links"), ("graph", "source", "target", "length")
     ways_in, ways_out = (marked.where("bypassed_" + end).select(*columns) for end in ("target", "source"))
-    through = ways_in.toDF("graph", "source", "via", "before").join(ways_out.withColumnRenamed("source", "via"), ["graph", "via"])
-    shortcuts = through.where("source != target").withColumn("length", F.col("before") + F.col("length")).select(*columns)
+    onward = ways_out.withColumnRenamed("source", "via")
+    through = ways_in.toDF("graph", "source", "via", "before").join(onward, ["graph", "via"]).where("source != target")
+    shortcuts = through.withColumn("length", F.col("before") + F.col("length")).select(*columns)
     untouched = marked.where(F.isnull("bypassed_source") & F.isnull("bypassed_target")).select(*columns)
     return untouched.union(shortcuts).groupBy("graph", "source", "target").agg(F.min("length").alias("length")), ways_in
 

@@ -139,7 +139,8 @@ def _json_arrays(ordered: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     def in_order(name: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("place", name)))[name]
 
-    placed = ordered.withColumns({**values, "stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    labels = {"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = ordered.withColumns({**values, **labels})
     elements = (F.regexp_extract(F.to_json(in_order(name)), r"(?s)\[(.*)\]", 1).alias(name) for name in values)
     stretches = placed.groupBy("stretch").agg(F.min("place").alias("place"), *elements)
     return stretches.agg(*(F.format_string("[%s]", F.array_join(in_order(name), ",")).alias(name) for name in values))

@@ -65,7 +65,8 @@ def publish_date() -> Column:
     """`struct(value, found_by)` for the first candidate that holds a real day, else null."""
 
     def first_noted(elements: Column, note: str) -> Column:
-        return first_result(F.array_compact(F.transform(elements, lambda one: one["notes"][note])), written_date, "date")
+        dates = F.array_compact(F.transform(elements, lambda element: element["notes"][note]))
+        return first_result(dates, written_date, "date")
 
     hidden = F.filter(_elements("div"), lambda div: div["attributes"]["style"].contains("display:none"))
     return _first_stage(
@@ -109,7 +110,11 @@ def summary() -> Column:
 
     def without_repeats(paragraphs: Column) -> Column:
         """Unclosed paragraphs may all have the same text."""
-        return F.filter(paragraphs, lambda p, at: ~p["notes"]["extent"].eqNullSafe(F.get(paragraphs, at - 1)["notes"]["extent"]))
+
+        def is_new(paragraph: Column, at: Column) -> Column:
+            return ~paragraph["notes"]["extent"].eqNullSafe(F.get(paragraphs, at - 1)["notes"]["extent"])
+
+        return F.filter(paragraphs, is_new)
 
     paragraphs = bind(_noted(_elements("p"), "extent"), without_repeats)
     leads = F.transform(first_matches(F.col("page"), BODY_ELEMENTS), lead)

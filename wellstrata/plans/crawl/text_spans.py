@@ -49,7 +49,8 @@ def source_labels(text: str) -> Answers:
     labels = list(_SOURCE_LABEL.finditer(text))
     if not labels:
         return lambda start, end: None
-    line_breaks, closers = ([found.span() for found in pattern.finditer(text)] for pattern in (_LINE_BREAK, _AFTER_NAME))
+    line_breaks = [found.span() for found in _LINE_BREAK.finditer(text)]
+    closers = [found.span() for found in _AFTER_NAME.finditer(text)]
 
     def end_of_next(spans: list[tuple[int, int]], place: int) -> float:
         index = bisect_left(spans, (place,))

@@ -33,7 +33,8 @@ _REFRESHED = ("record_count", "update_time", "resource_status", "description")
 def register_cleaned_articles(catalog: PortalTable, entry: Mapping[str, Any]) -> Counts:
     """Merge the cleaner's catalog entry by name. Known entries keep their location; merging again changes nothing."""
     per_type = (f"{CATEGORY_OF_TYPE[name]}({entry['type_counts'][name]}条)" for name in CONTENT_TYPES)
-    stated = {**entry, "update_time": datetime.fromisoformat(entry["update_time"]), "description": "、".join(per_type) + "。"}
+    description = "、".join(per_type) + "。"
+    stated = {**entry, "update_time": datetime.fromisoformat(entry["update_time"]), "description": description}
     types = {name: kind for name, kind in TABLES[catalog.name].items() if name in stated}
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     row = literal_table(catalog.spark, [[stated[name] for name in types]], schema)

@@ -65,12 +65,8 @@ class CsvDelivery:
 
     @property
     def headers(self) -> dict[str, tuple[str, ...]]:
-        """Per file its column names. Empty and repeated ones are named after their place, as Spark does."""
-        found = {split.file: next(csv.reader([split.header])) for split in self.splits if split.header}
-        return {
-            file: tuple(name if name and names.count(name) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(names))
-            for file, names in found.items()
-        }
+        """Per file its column names."""
+        return {split.file: _column_names(split.header) for split in self.splits if split.header}
 
     def in_place(self) -> CsvFiles | None:
         """The files as Spark's own reader takes them, or None if that needs `read`.
@@ -122,7 +118,8 @@ class CsvDelivery:
         pieces = materialize(lines.mapInArrow(assemble, from_arrow_schema(_PIECE)), "csv-records")
         # There are at most two broken pieces per split. Each belongs to the last record that began before it.
         so_far = Window.partitionBy("file").orderBy("start", "id")
-        broken = pieces.where(~F.col("whole")).withColumn("record", F.count_if(F.col("id") != _CONTINUATION).over(so_far))
+        record = F.count_if(F.col("id") != _CONTINUATION).over(so_far)
+        broken = pieces.where(~F.col("whole")).withColumn("record", record)
         in_order = F.array_sort(F.collect_list(F.struct("start", "id", "text"))).alias("parts")
         mended = broken.groupBy("file", "layout", "record").agg(in_order).select(
             "file",
@@ -133,6 +130,12 @@ class CsvDelivery:
         return pieces.where("whole").drop("whole").unionByName(mended)
 
 
+def _column_names(header: str) -> tuple[str, ...]:
+    """Empty and repeated names get their place added, as Spark does."""
+    names = next(csv.reader([header]))
+    return tuple(name if name and names.count(name) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(names))
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line, and whether it ends inside quotes if it begins outside (`opens`) or inside them (`stays_open`)."""
     line, quote = F.make_valid_utf8("value"), F.lit('"')
@@ -166,7 +169,8 @@ def _survey_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if start == number == 0 and not unusual[0].as_py():
                 header = lines["line"][0].as_py().removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")
             is_plain = is_plain and not unusual.true_count
-            changing = lines.select(["opens", "stays_open"]).filter(pc.or_(lines["opens"], pc.invert(lines["stays_open"])))
+            outcomes = lines.select(["opens", "stays_open"])
+            changing = outcomes.filter(pc.or_(lines["opens"], pc.invert(lines["stays_open"])))
             for outcome in zip(*changing.to_pydict().values()):
                 ends_open = [outcome[ends_open[False]], outcome[ends_open[True]]]
         yield pa.RecordBatch.from_pylist([Split(file, start, header, is_plain, ends_open)._asdict()], _SPLIT)

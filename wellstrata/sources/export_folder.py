@@ -40,7 +40,8 @@ def read_export_folder(spark: SparkSession, folder: str, require_listed: bool =
     has_manifest = sizes.pop(MANIFEST_FILE, None) is not None
     present = literal_table(spark, sizes.items(), "file_name string, size bigint")
     entries = _manifest_entries(spark, storage.join_path(folder, MANIFEST_FILE) if has_manifest else None)
-    files = number_rows(present.join(entries, "file_name", "full"), [F.asc_nulls_last("entry_no"), "file_name"], "file_id")
+    order = [F.asc_nulls_last("entry_no"), "file_name"]
+    files = number_rows(present.join(entries, "file_name", "full"), order, "file_id")
     if require_listed and (missing := files.where(F.isnull("size")).orderBy("entry_no").take(_MISSING_FILES_NAMED)):
         names = ", ".join(row.file_name for row in missing)
         raise InputError(f"{MANIFEST_FILE} lists files that {folder} does not hold, such as {names}")
@@ -99,5 +100,6 @@ def _manifest_entries(spark: SparkSession, path: str | None) -> DataFrame:
         return empty_as_null(F.get("cells", header.index(name))) if name in header else F.lit(None).cast("string")
 
     relative = F.regexp_replace(F.translate(strip(cell("file")), "\\", "/"), r"\A(\./)+", "")
-    entries = records.select(relative.alias("file_name"), "entry_no", *(cell(name).alias(name) for name in EXPORT_DEFAULTS))
+    defaults = (cell(name).alias(name) for name in EXPORT_DEFAULTS)
+    entries = records.select(relative.alias("file_name"), "entry_no", *defaults)
     return entries.where((F.col("entry_no") > 0) & (F.col("file_name") != ""))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wellstrata.sources import storage
 from wellstrata.sources.schemas import InputError, table_schema
 from wellstrata.sources.scratch import frees_stages
-from wellstrata.sources.sinks import counting, write_parquet
+from wellstrata.sources.sinks import write_parquet
 from wellstrata.sources.tables import read_table, table_path, tasks_for_file
 
 DEFAULT_BATCHES = 3
@@ -64,12 +64,13 @@ def _split_once(spark: SparkSession, data_dir: str, name: str, folder: str, batc
     source, marker = table_path(spark, data_dir, name), storage.join_path(folder, "_split_from")
     rows, split_from = read_table(spark, data_dir, name), _marker_text(spark, marker)
     # As JSON, because a hash of the bare columns would not show in which of them a null is.
-    content = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")).cast("string")
+    content = F.zeroifnull(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")))
+    identity = F.concat_ws(" ", F.count("*"), content)
     if not split_from:
         files_per_batch = tasks_for_file(spark, source, batches) or spark.sparkContext.defaultParallelism
         in_order = rows.repartitionByRange(batches * files_per_batch, rows.columns[0])
-        storage.write_small_file(spark, marker, json.dumps(write_parquet(in_order, folder, content=content)))
-    elif json.loads(split_from) != counting(rows, lambda read: read.write.save(format="noop", mode="append"), content=content):
+        storage.write_small_file(spark, marker, write_parquet(in_order, folder, identity=identity)["identity"])
+    elif split_from != rows.agg(identity).first()[0]:
         raise InputError(f"{source} has changed since it was streamed; deliver a growing input as a Parquet folder")
 
 

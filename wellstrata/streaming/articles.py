@@ -39,8 +39,9 @@ def track_articles(articles: DataFrame, folder: str) -> DataStreamWriter:
     keeps the row that counts per content id, and a batch gives +1 for each row that starts to count and -1 for each
     that stops. These are tallied per month, type and source; no earlier article is ever read again.
     """
-    months = _months(articles.sparkSession, folder)
-    tallies = TallyTable(articles.sparkSession, join_path(folder, "tallies"), _TALLY, list(_COUNTED_UNDER), compact_every=1)
+    spark = articles.sparkSession
+    months = _months(spark, folder)
+    tallies = TallyTable(spark, join_path(folder, "tallies"), _TALLY, list(_COUNTED_UNDER), compact_every=1)
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:
         net = changes.groupBy(*_COUNTED_UNDER).agg(F.sum("articles").alias("articles"))
