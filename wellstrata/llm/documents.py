@@ -1,7 +1,8 @@
 """What the operators share about a table of documents, which needs the columns `doc_id` and `text`.
 
-A null text is an empty one. A row without an id cannot be referred to, so no operator that reports on ids sees it.
-Operators work on their own projection of the table, so further columns may have any names.
+A null text is an empty one, and a text of any length is read whole. A row without an id cannot be referred to, so no
+operator that reports on ids sees it. An empty table gives an empty result. Operators work on their own projection of
+the table, so further columns may have any names.
 """
 
 from __future__ import annotations
@@ -9,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -107,7 +107,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Per document `doc_id`, `digest`, and the `keep_id` (the largest id) and `group_size` of its equal texts.
 
     Texts are compared whole and unchanged; null equals empty. Rows that repeat both id and text are one document,
-    rows that share only the id are two, and rows without an id are left out.
+    rows that share only the id are two, and rows without an id are left out. Further columns are ignored, and an
+    empty table gives no rows.
     """
     texts = identified(docs, text=text_or_empty(), digest=text_digest())
     digests, counts = materialize_counted(texts.drop("text"), "digests")

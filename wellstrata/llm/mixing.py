@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellstrata.llm.documents import identified, one_row_each, text_or_empty
+from wellstrata.llm.documents import WORD, identified, one_row_each, text_or_empty
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.numbering import number_rows, number_within_groups
 from wellstrata.sources.scratch import materialize, materialize_counted
@@ -24,7 +24,7 @@ _KNAPSACK_BUDGET = 1 << 17
 
 def word_count() -> Column:
     """The runs of characters other than ASCII white space in `text`; 0 for null."""
-    return F.regexp_count(text_or_empty(), F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.regexp_count(text_or_empty(), F.lit(WORD))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -47,6 +47,7 @@ def plan_mix(
     Null is a source like any other, and a source without a weight is not taken. A null `size` is 0, and documents of
     that size come only with whole passes over their source. Every row with an id counts, repeated ones too. Equal
     input and `seed` give an equal mix. `content` is a hash by which `apply_mix` tells rows of one id apart.
+    Further columns are ignored, a document is never cut however long it is, and an empty table gives no rows.
     """
     sized = identified(docs, origin=_origin(), size=F.greatest(size, F.lit(0)).cast("long"), content=_content())
     sized = materialize(sized, "sizes")

@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before the piece), `length`, and `ids` as
     little-endian 32-bit integers. A null or empty text is one piece, its end id. Every row with an id is a
-    document of its own, so a row that occurs twice is trained on twice.
+    document of its own, so a row that occurs twice is trained on twice. Further columns are ignored.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -74,7 +74,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_i
 
     `pieces` needs a `length` from 1 to `capacity`; any other, null included, is refused. Pieces of equal length take
     their slots in `order`, and repeated rows take a slot each. All columns are shuffled twice, so it pays to leave
-    out what is not needed.
+    out what is not needed. No pieces give no sequences.
     """
     keyed = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), F.struct(*order).alias("key"))
     stored = materialize(keyed.withColumn("serial", F.monotonically_increasing_id()), "pieces")

@@ -19,10 +19,10 @@ def assign_shards(rows: DataFrame, shard_count: int, size: Column, order: Sequen
     The rows are laid end to end in `order`, nulls first, and the line is cut into `shard_count` equal lengths. A row
     goes where its middle lies, so no shard misses the mean size by more than the largest row. Shards stay empty if
     rows are few or huge. A null or negative `size` counts as 0. Rows that tie in `order` are placed by their
-    content, and repeated rows take a slot each.
+    content, and repeated rows take a slot each. An empty table gives no rows.
 
     The rows are sorted into ranges and stored. One total per range gives the ranges' offsets, and each range then
-    sums up its own rows.
+    sums up its own rows. All columns travel along, whatever their names, so it pays to leave out what is not needed.
     """
     if shard_count < 1:
         raise ValueError("shard_count must be at least 1")

@@ -48,7 +48,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """Write each text's ids, followed by `end_id`, to the new `folder`, in one file per range of documents.
 
     A null or empty text is its end id alone. Rows that share an id are all written, in an order that their texts
-    decide; rows without an id are left out. A block is closed once it has `block_ids` ids.
+    decide; rows without an id are left out. A block is closed once it has `block_ids` ids, and grows to hold a
+    very long document whole. Further columns are ignored, and an empty table gives a manifest without files.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 

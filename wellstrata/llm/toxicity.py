@@ -52,7 +52,7 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     def scorer(self, spark: SparkSession, text: Column) -> Column:
-        """The chance that `text` is toxic. Null and empty texts score like any text without cues."""
+        """The chance that the whole `text` is toxic. Null and empty texts score like any text without cues."""
         deobfuscator = PerWorker(spark, Deobfuscator, self.gram_counts)
         cues, strengths, coefficients = pa.array(self.cues, pa.string()), self.strengths, self.coefficients
 
@@ -81,7 +81,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_00
     """Count the language model over all `docs`, and fit the classifier to those that `labels` marks as `toxic` or not.
 
     If more than `max_examples` documents have a label, so many are drawn by a hash of their id. Null labels are
-    ignored; of repeated ids, the greatest label and text count. Without toxic examples, no text scores as toxic.
+    ignored; of repeated ids, the greatest label and text count. Without toxic examples, as in an empty table, no text
+    scores as toxic. Further columns are ignored.
     """
     gram_counts = count_character_grams(docs)
     texts = ids_and_texts(docs)

@@ -58,7 +58,8 @@ def write_archives(
 
     The payload is the html in UTF-8, empty for null. Of equal payloads of `least_revisit_bytes` or more, the page with
     the largest id gets a response, and the others revisit it without a payload. Repeated rows get a record each. A
-    null id is the smallest, and a null or empty url is written as `about:blank`. `captured_at` is in UTC.
+    null id is the smallest, and a null or empty url is written as `about:blank`. `captured_at` is in UTC. Further
+    columns are ignored, payloads of any size are written whole, and an empty table gives no package.
     """
     payload = F.encode(text_or_empty("html"), "UTF-8")
     url = F.coalesce(F.nullif("url", F.lit("")), F.lit("about:blank"))
