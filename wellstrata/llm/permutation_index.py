@@ -53,7 +53,8 @@ class PermutationIndex:
         Each segment reranks the `rerank_share` of its vectors that is closest by footrule, `least_reranked` at least,
         and all that tie with the last. A share of 1 is an exact search. Each block of queries meets each segment once.
         """
-        usable, counts = materialize_counted(_one_per_id(_usable(queries), self.pivots.shape[1]), "queries")
+        usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1])
+        usable, counts = materialize_counted(_one_per_id(usable), "queries")
         blocks = max(math.ceil(counts["rows"] / block_queries), 1)
         asked = usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
         asked = asked.withColumn("segment", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.segment_count - 1))))
@@ -80,15 +81,14 @@ def build_index(
     """Index every row of `vec_id` and `embedding`. The pivots are a seeded sample of `pivot_count` distinct vectors.
 
     A vector that is null, zero, or holds a null or non-finite component takes no part. Nor does one without an id, or
-    of another length than most. Of rows that share an id, the greatest vector counts.
+    of another length than most. Of rows that share an id, the greatest vector counts. Further columns are
+    ignored, and the index of an empty table finds nothing.
     """
     usable = _usable(vectors)
     commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     dimension, count = commonest or (0, 0)
-    rows = _one_per_id(usable, dimension)
-    sample = rows.select("vector").distinct().orderBy(F.xxhash64(F.lit(seed), "vector")).limit(pivot_count).toArrow()
-    pivots = _scaled(pc.list_flatten(sample["vector"]).to_numpy().reshape(len(sample), dimension))
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    rows = usable.where(F.size("vector") == dimension)
+    pivots = _draw_pivots(rows, pivot_count, dimension, seed)
     depth, segment_count = min(depth, len(pivots)), max(math.ceil(count / segment_rows), 1)
 
     def post(members: pa.Table) -> pa.Table:
@@ -106,9 +106,9 @@ def build_index(
         lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
         return pa.table({"segment": members["segment"][:1], **lists})
 
-    dealt = rows.withColumn("segment", F.pmod(F.xxhash64("vec_id"), segment_count))
-    segments = materialize(dealt.groupBy("segment").applyInArrow(post, _SEGMENT_SCHEMA), "permutation-index")
-    return PermutationIndex(pivots, depth, segments, segment_count)
+    dealt = rows.withColumn("segment", F.pmod(F.xxhash64("vec_id"), segment_count)).repartition("segment")
+    segments = _one_per_id(dealt).groupBy("segment").applyInArrow(post, _SEGMENT_SCHEMA)
+    return PermutationIndex(pivots, depth, materialize(segments, "permutation-index"), segment_count)
 
 
 class _Segment:
@@ -156,8 +156,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda component: component != 0))
 
 
-def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
-    return usable.where(F.size("vector") == dimension).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop("vector").columns).agg(F.max("vector").alias("vector"))
+
+
+def _draw_pivots(rows: DataFrame, count: int, dimension: int, seed: int) -> np.ndarray:
+    """Unit vectors. Twice as many rows are drawn, since copies among them are of no use."""
+    drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id", "vector")).limit(2 * count).toArrow()
+    matrix = _scaled(pc.list_flatten(drawn["vector"]).to_numpy().reshape(len(drawn), dimension))
+    distinct = matrix[np.sort(np.unique(matrix, axis=0, return_index=True)[1])[:count]]
+    return distinct / np.linalg.norm(distinct, axis=1, keepdims=True)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
