@@ -21,6 +21,7 @@ LeafReader = Callable[[Column], Column]
 _MARK = "_"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_FEWEST_LISTED = 3
 
 
 def parse_object(payload: ColumnOrName, schema: str, leaf: LeafReader = lambda text: text) -> Column:
@@ -58,7 +59,24 @@ def _parsed_type(declared: DataType) -> str:
 def _read(value: Column, declared: DataType, leaf: LeafReader) -> Column:
     """Turn a value of the `_parsed_type` into one of the declared type."""
     if isinstance(declared, StructType):
-        return F.struct(*(_read(value[_MARK + f.name], f.dataType, leaf).alias(f.name) for f in declared))
+        return _read_object(value, declared, leaf)
     if isinstance(declared, ArrayType):
         return F.coalesce(F.transform(value, lambda text: _parse(text, declared.elementType, leaf)), F.array())
     return leaf(F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))))
+
+
+def _read_object(value: Column, declared: StructType, leaf: LeafReader) -> Column:
+    """Several strings are read as one list, so that the plan holds `leaf` once instead of once for each."""
+    strings = [field.name for field in declared if isinstance(field.dataType, StringType)]
+
+    def assemble(leaves: Column | None = None) -> Column:
+        def read_field(name: str, kind: DataType) -> Column:
+            is_listed = leaves is not None and name in strings
+            return leaves[strings.index(name)] if is_listed else _read(value[_MARK + name], kind, leaf)
+
+        return F.struct(*(read_field(field.name, field.dataType).alias(field.name) for field in declared))
+
+    if len(strings) < _FEWEST_LISTED:
+        return assemble()
+    listed = F.array(*(value[_MARK + name] for name in strings))
+    return bind(F.transform(listed, lambda text: _read(text, StringType(), leaf)), assemble)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import mapped
-from wellstrata.functions.text import or_empty
 from wellstrata.operators.dedup import keep_first
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.ranking import top_per_group
@@ -60,24 +59,26 @@ def cleaning_figures(records: DataFrame, products: DataFrame) -> DataFrame:
     left of the raw records without the clean and the dropped ones.
     """
 
-    def tally(rows: DataFrame, *entries: tuple) -> DataFrame:
-        listed = (F.struct(F.lit(section), F.lit(name), F.lit(n).cast("bigint")) for section, name, n in entries)
-        return rows.select(F.inline(F.array(*(entry.cast(f"struct<{_FIGURE}>") for entry in listed))))
+    def tally(rows: DataFrame, *entries: tuple[str, str, str]) -> DataFrame:
+        """An entry is a section, and in SQL a name and an amount."""
+        listed = ", ".join(f"'{section}', {name}, bigint({amount})" for section, name, amount in entries)
+        return rows.selectExpr(f"stack({len(entries)}, {listed}) as (section, name, value)")
 
-    def profile(stage: str) -> list[tuple]:
-        missing = ((f"{stage}_missing", c, or_empty(F.col(c).cast("string")) == "") for c in PRODUCT_COLUMNS)
-        return [("rows", stage, 1), (f"{stage}_type", F.col("industry_type"), 1), *missing]
+    def profile(stage: str) -> list[tuple[str, str, str]]:
+        missing = ((f"{stage}_missing", f"'{name}'", f"coalesce(string({name}), '') = ''") for name in PRODUCT_COLUMNS)
+        return [("rows", f"'{stage}'", "1"), (f"{stage}_type", "industry_type", "1"), *missing]
 
-    raw = tally(records.withColumn("source", F.col("feed")), *profile("raw"), ("rows", "duplicates_removed", 1))
+    duplicates = "rows", "'duplicates_removed'"
+    raw = tally(records.withColumn("source", F.col("feed")), *profile("raw"), (*duplicates, "1"))
     clean = tally(
         products,
         *profile("clean"),
-        ("rows", "duplicates_removed", -1),
-        ("rows", "region_not_public", F.col("registrant_region") == NOT_PUBLIC),
-        ("clean_category", F.col("category"), 1),
-        ("clean_status", F.col("status"), 1),
+        (*duplicates, "-1"),
+        ("rows", "'region_not_public'", f"registrant_region = '{NOT_PUBLIC}'"),
+        ("clean_category", "category", "1"),
+        ("clean_status", "status", "1"),
     )
-    dropped = tally(_dropped(records, products), ("rows", "dropped_incomplete", 1), ("rows", "duplicates_removed", -1))
+    dropped = tally(_dropped(records, products), ("rows", "'dropped_incomplete'", "1"), (*duplicates, "-1"))
     zeros = [(section, name, 0) for section, names in _ALWAYS_REPORTED.items() for name in names]
     entries = stack([raw, clean, dropped, literal_table(records.sparkSession, zeros, _FIGURE)])
     return entries.groupBy("section", "name").agg(F.sum("value").alias("value"))
