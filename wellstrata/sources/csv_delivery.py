@@ -1,8 +1,8 @@
 """Reads delivered CSV files in parallel, however large each is and whatever order its columns have.
 
-Spark can split a CSV file only if no record spans lines. A survey of the lines, itself split, finds each file's
+Spark can split a CSV file only if no record spans lines. A first pass over the lines, itself split, finds each file's
 header and whether any line ends inside quotes. If none does and the headers agree, Spark reads the files in place.
-Otherwise the survey also tells, for each split, whether it begins inside quotes. Tasks then join their lines into
+Otherwise that pass also tells, for each split, whether it begins inside quotes. Tasks then join their lines into
 records, and only the records that cross a split's end are shuffled.
 """
 
@@ -41,7 +41,7 @@ _PIECE = pa.schema({**_PLACE, "layout": pa.int64(), "id": pa.int64(), "text": pa
 
 
 class Split(NamedTuple):
-    """What the survey found in one split. `ends_open` is indexed by whether the split begins inside quotes."""
+    """What the first pass found in one split. `ends_open` is indexed by whether the split begins inside quotes."""
 
     file: str
     start: int
@@ -52,15 +52,15 @@ class Split(NamedTuple):
 
 @dataclass(frozen=True)
 class CsvDelivery:
-    """A surveyed CSV file, or a folder of them, with every column as text."""
+    """An inspected CSV file, or a folder of them, with every column as text."""
 
     spark: SparkSession
     path: str
     splits: list[Split]
 
     @classmethod
-    def survey(cls, spark: SparkSession, path: str) -> CsvDelivery:
-        found = _lines(spark, path).mapInArrow(_survey_splits, from_arrow_schema(_SPLIT)).collect()
+    def inspect(cls, spark: SparkSession, path: str) -> CsvDelivery:
+        found = _lines(spark, path).mapInArrow(_describe_splits, from_arrow_schema(_SPLIT)).collect()
         return cls(spark, path, sorted(Split(*row) for row in found))
 
     @property
@@ -160,7 +160,7 @@ def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, in
     return groupby(cut(), lambda lines: (lines["file"][0].as_py(), lines["start"][0].as_py()))
 
 
-def _survey_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, start), parts in _by_split(batches):
         header, is_plain, ends_open = None, True, [False, True]
         for number, lines in enumerate(parts):

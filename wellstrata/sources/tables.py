@@ -50,7 +50,7 @@ def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFram
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     if path.endswith(".csv"):
-        return CsvDelivery.survey(spark, path).read()
+        return CsvDelivery.inspect(spark, path).read()
     if StoredTable.exists(spark, path):
         return StoredTable(spark, path, table_schema(name)).read()
     return read_export_folder(spark, path)
@@ -80,7 +80,7 @@ def land_as_csv(spark: SparkSession, data_dir: str, name: str, raw_dir: str, req
     so that the raw layer has the same format, and is read in parallel, whichever way the data came.
     """
     path = table_path(spark, data_dir, name)
-    delivery = CsvDelivery.survey(spark, path) if path.endswith(".csv") else None
+    delivery = CsvDelivery.inspect(spark, path) if path.endswith(".csv") else None
     if delivery and (files := delivery.in_place()):
         require_columns(files.schema.names, required, name)
         return files
