@@ -16,6 +16,8 @@ from wellstrata.llm.batches import bounds_of, ranges, scrambled, span_hashes, ut
 
 # The chance that signature verification turns down a pair that lies exactly at the threshold.
 _VERIFICATION_RISK = 1e-7
+# So many hash values stay in the processor's cache.
+_HASHES_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,14 @@ class MinHash:
 
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per set the minima of `bands * band_rows` strongly universal multiply-add-shift hashes; zeros if empty."""
-        functions = scrambled(np.arange(2 * self.bands * self.band_rows, dtype=np.uint64) + (self.seed << 32) + 1)
+        count = self.bands * self.band_rows
+        factors, addends = scrambled(np.arange(2 * count, dtype=np.uint64) + (self.seed << 32) + 1).reshape(-1, 2).T
         keys, filled = shingles >> 32, np.flatnonzero(np.diff(bounds))
-        minima, hashed = np.zeros((len(bounds) - 1, len(functions) // 2), np.uint64), np.empty_like(keys)
-        for index, (factor, addend) in enumerate(functions.reshape(-1, 2)):
-            np.multiply(keys, factor, out=hashed)
-            hashed += addend
-            minima[filled, index] = np.minimum.reduceat(hashed, bounds[filled])
+        minima, at_once = np.zeros((len(bounds) - 1, count), np.uint64), _HASHES_AT_ONCE // (len(keys) + 1) + 1
+        for some in (slice(first, first + at_once) for first in range(0, count, at_once)):
+            hashed = factors[some, None] * keys
+            hashed += addends[some, None]
+            minima[filled, some] = np.minimum.reduceat(hashed, bounds[filled], axis=1).T
         return (minima >> 32).astype("<u4")
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
@@ -77,17 +80,16 @@ class MinHash:
         exactly = (comb(places, hits) * chance**hits * (1 - chance) ** (places - hits) for hits in range(places + 1))
         return next(count for count, at_most in enumerate(accumulate(exactly)) if at_most > _VERIFICATION_RISK)
 
-    def merge_linked(
-        self, labels: np.ndarray, signatures: np.ndarray, sets: pa.ListArray, least_agreement: int
-    ) -> np.ndarray:
-        """Give all sets that links or equal `labels` connect the label of the first of them.
+    def merge_linked(self, labels: np.ndarray, texts: pa.Array, least_agreement: int) -> np.ndarray:
+        """Give all texts that links or equal `labels` connect the label of the first of them. Each must have a word.
 
         Pairs that are connected already are skipped. The others are verified by signature, then on the full sets.
         """
         _, first, which = np.unique(labels, return_index=True, return_inverse=True)
         leaders = first[which]
-        sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        bounds, codes = bounds_of(sizes), sets.flatten().dictionary_encode().indices.to_numpy()
+        shingles, bounds = self.shingle_sets(texts)
+        signatures, sizes = self.signatures(shingles, bounds), np.diff(bounds)
+        codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
         marked = np.zeros(len(codes), bool)
         for one in range(len(labels) - 1):
             others = one + np.flatnonzero(leaders[one:] != leaders[one])

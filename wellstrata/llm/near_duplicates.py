@@ -3,7 +3,7 @@
 No bucket is capped, and none is expanded into pairs.
 
 1. Documents with equal sets collapse into one, which enters a bucket for each band.
-2. Each bucket picks its best-connected member as hub. The buckets of one hub form a neighbourhood, so a set travels
+2. Each bucket picks its best-connected member as hub. The buckets of one hub form a neighbourhood, so a text travels
    about once instead of once per band.
 3. Neighbourhoods are cut into cells of bounded size, each with a copy of the hub. A task finds the components of a
    cell and reports one link per member. That settles every neighbourhood of one cell.
@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellstrata.llm.batches import binary_array, document_slices, utf8_bytes
-from wellstrata.llm.documents import ids_and_texts, one_row_each
+from wellstrata.llm.batches import document_slices
+from wellstrata.llm.documents import WORD, ids_and_texts, one_row_each
 from wellstrata.llm.minhash import MinHash
 from wellstrata.llm.star_components import star_components
 from wellstrata.operators.lookup import lookup, sift
@@ -63,18 +63,17 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), cell: CellSiz
     links = lookup(worded, originals, ["digest"], ["doc_id"], "inner").select("doc_id", "root")
 
     neighbourhoods = materialize(_neighbourhoods(distinct_sets), "neighbourhoods")
-    candidates = neighbourhoods.select("doc_id")
-    candidate_texts = sift(texts, "doc_id", candidates).join(candidates, "doc_id", "left_semi").distinct()
-    sets = materialize(_full_sets(candidate_texts, minhash), "shingle-sets")
+    wanted = neighbourhoods.select("doc_id")
+    candidates = sift(texts, "doc_id", wanted).join(wanted, "doc_id", "left_semi")
+    candidates = materialize(candidates.where(F.col("text").rlike(WORD)).distinct(), "candidates")
 
     is_crowd = F.col("cells") > 1
-    placed, counts = materialize_counted(
-        _link_cells(_around_hubs(neighbourhoods, cell), sets, minhash), "links", open=F.count_if(is_crowd & _is_loose())
-    )
+    placed = _link_cells(_around_hubs(neighbourhoods, cell), candidates, minhash)
+    placed, counts = materialize_counted(placed, "links", open=F.count_if(is_crowd & _is_loose()))
     links = links.union(placed.select("doc_id", "root"))
     if counts["open"]:
-        remaining = materialize(_able_to_link(placed.where(is_crowd), sets, minhash), "crowds")
-        links = links.union(_link_cells(_across_cells(remaining, cell), sets, minhash).select("doc_id", "root"))
+        remaining = materialize(_able_to_link(placed.where(is_crowd), candidates, minhash), "crowds")
+        links = links.union(_link_cells(_across_cells(remaining, cell), candidates, minhash).select("doc_id", "root"))
 
     documents = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     rooted = documents.join(star_components(links).toDF("doc_id", "root"), "doc_id", "left")
@@ -108,17 +107,11 @@ def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in document_slices(batches):
             shingles, bounds = minhash.shingle_sets(batch["text"])
-            signatures = minhash.signatures(shingles, bounds)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "signature": binary_array(signatures.ravel(), np.arange(len(bounds)) * signatures.shape[1]),
-                    "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
-                }
-            )
+            sets = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(bounds), "shingles": sets})
 
-    sets = texts.mapInArrow(spell_out, "doc_id long, signature binary, shingles array<long>")
-    return sets.where(F.size("shingles") > 0).withColumn("set_id", F.monotonically_increasing_id())
+    sets = texts.mapInArrow(spell_out, "doc_id long, size long, shingles array<long>")
+    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:
@@ -141,17 +134,16 @@ def _around_hubs(neighbourhoods: DataFrame, cell: CellSize) -> DataFrame:
     return sized.select("hub", "cells", "doc_id", F.col("doc_id").alias("root"), F.explode(cells).alias("cell"))
 
 
-def _able_to_link(crowds: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _able_to_link(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The members whose shingles that occur elsewhere too could make up a large enough intersection.
 
     This is what keeps a passage that millions of unrelated documents share from costing more than a count.
     """
-    crowd_sets = sets.join(crowds, "doc_id", "left_semi")
+    crowd_sets = _full_sets(texts.join(crowds, "doc_id", "left_semi"), minhash)
     owners = crowd_sets.select("set_id", F.explode("shingles").alias("shingle"))
     sole_owners = owners.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("set_id").alias("set_id"))
     private = sole_owners.where("owners = 1").groupBy("set_id").agg(F.count("*").alias("private"))
-    reach = crowd_sets.select("doc_id", "set_id", F.size("shingles").cast("long").alias("size"))
-    reach = reach.join(private, "set_id", "left").groupBy("doc_id")
+    reach = crowd_sets.join(private, "set_id", "left").groupBy("doc_id")
     reach = reach.agg(F.min("size").alias("size"), F.max(F.col("size") - F.zeroifnull("private")).alias("shareable"))
 
     # A link needs an intersection of t times either set, and of t / (1 + t) times both sets together.
@@ -175,20 +167,20 @@ def _across_cells(crowds: DataFrame, cell: CellSize) -> DataFrame:
     return paired.select("hub", "doc_id", "root", pair.alias("cell"))
 
 
-def _link_cells(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """`members` with one `root` for all that are connected within a `cell`: the hub, if they reach it."""
+def _link_cells(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """`members` with one `root` for all that are connected within a `cell`: the hub, if they reach it.
+
+    Cells get texts and shingle them again, since a text is half the size of its set.
+    """
     columns, least_agreement = members.columns, minhash.least_agreement()
 
     def link_cell(cell: pa.Table) -> pa.Table:
         roots = cell["root"].to_numpy()
         cell = cell.take(np.lexsort([roots, roots != cell["hub"].to_numpy()]))
-        signatures = utf8_bytes(cell["signature"].combine_chunks())[0].view("<u4").reshape(len(cell), -1)
-        shingles = cell["shingles"].combine_chunks()
-        roots = minhash.merge_linked(cell["root"].to_numpy(), signatures, shingles, least_agreement)
+        roots = minhash.merge_linked(cell["root"].to_numpy(), cell["text"].combine_chunks(), least_agreement)
         return cell.select(columns).set_column(columns.index("root"), "root", [roots])
 
-    cells = members.join(sets.drop("set_id"), "doc_id").groupBy("hub", "cell")
-    return cells.applyInArrow(link_cell, members.schema.toNullable())
+    return members.join(texts, "doc_id").groupBy("hub", "cell").applyInArrow(link_cell, members.schema.toNullable())
 
 
 def _is_loose() -> Column:
