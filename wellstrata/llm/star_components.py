@@ -6,9 +6,7 @@ step is an aggregation and a salted join, so the neighbours of a node are never
 
 from __future__ import annotations
 
-from itertools import cycle
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import ColumnOrName
@@ -22,32 +20,37 @@ def star_components(links: DataFrame) -> DataFrame:
     `links` has two columns of node ids. Repeated links, loops and links with a null end change nothing.
     """
     state = IterationState("stars")
-    edges, _ = state.advance(_downward(links, *links.columns, moved=F.lit(True)))
-    steps, idle_steps = cycle([_large_star, _small_star]), 0
-    while idle_steps < 2:
-        edges, counts = state.advance(next(steps)(edges.drop("moved")), moved=F.count_if("moved"))
-        idle_steps = 0 if counts["moved"] else idle_steps + 1
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    edges, _ = state.advance(_downward(links, *links.columns))
+    while not _are_stars(edges):
+        for step in (_small_star, _large_star):
+            edges, _ = state.advance(step(edges))
+    return edges.toDF("node", "root")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the least of its neighbours and itself."""
     joined = lookup(edges, _least_neighbours(edges).toDF("low", "least"), ["low"], row_id=["high"])
-    return _downward(joined, "high", F.coalesce("least", "low"), moved=F.isnotnull("least"))
+    return _downward(joined, "high", F.coalesce("least", "low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours, and itself, to the least of them."""
     joined = lookup(edges, _least_neighbours(edges), ["high"], row_id=["low"])
-    moved = F.col("low") != F.col("least")
-    return _downward(joined, F.when(moved, F.col("low")).otherwise(F.col("high")), "least", moved)
+    return _downward(joined, F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")), "least")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.sum("is_high").alias("smaller"), F.count("*").alias("neighbours"))
+    return nodes.where("smaller > 0 and neighbours > 1").count() == 0
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _downward(links: DataFrame, one: ColumnOrName, other: ColumnOrName, moved: Column) -> DataFrame:
+def _downward(links: DataFrame, one: ColumnOrName, other: ColumnOrName) -> DataFrame:
     """Each link once, from its larger to its smaller end."""
-    ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), moved.alias("moved"))
-    return ends.where(F.col("high") != F.col("low")).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    ends = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    return ends.where("high != low").distinct()
