@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.llm.support import documents, prose
 from tests.support.comparing import assert_rows
@@ -67,18 +68,20 @@ def test_crowds_cut_into_many_cells_lose_no_link(spark, many_partitions):
     assert_rows(near_duplicates(documents(spark, rows), cell=CellSize(documents=8)), by_all_pairs(rows))
 
 
-def test_a_shared_passage_is_ruled_out_by_counting(spark, monkeypatch):
+@pytest.mark.parametrize("twins", [0, 100])
+def test_a_shared_passage_is_ruled_out_by_counting(spark, monkeypatch, twins):
     rows = [(n, " ".join(prose(0, 70) + prose(n, 30))) for n in range(1, 200)]
+    rows += [(-n, f"{text} again") for n, text in rows[:twins]]
     compared, across_cells = [], module._across_cells
 
     def counted(crowds, cell):
-        compared.append(crowds.count())
+        compared.append(crowds.select("doc_id").distinct().count())
         return across_cells(crowds, cell)
 
     monkeypatch.setattr(module, "_across_cells", counted)
     groups = near_duplicates(documents(spark, rows), cell=CellSize(documents=8))
-    assert groups.where("doc_id != component_id").count() == 0
-    assert compared == [0]
+    assert groups.where("doc_id != component_id").count() == twins
+    assert len(compared) == 1 and compared[0] <= twins / 5
 
 
 def test_the_threshold_and_odd_rows(spark):

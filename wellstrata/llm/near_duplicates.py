@@ -7,8 +7,8 @@ No bucket is capped, and none is expanded into pairs.
    about once instead of once per band.
 3. Neighbourhoods are cut into cells of bounded size, each with a copy of the hub. A task finds the components of a
    cell and reports one link per member. That settles every neighbourhood of one cell.
-4. In a larger one, only members that did not reach the hub can still lack a link. Those that share too few shingles
-   with anybody are ruled out by counting; the rest meet all remaining members, cell against cell.
+4. In a larger one, a crowd, only loose members that did not reach the hub can still lack a link. Those that share
+   too few shingles with others are ruled out by counting; the rest meet all remaining members, cell against cell.
 5. Large-star and small-star steps join the links into components.
 """
 
@@ -50,7 +50,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), cell: CellSiz
     """Per document `doc_id`, `n_shingles`, and `component_id`, the smallest id that its links reach.
 
     A null, empty or blank text has no shingles and is linked with nothing. Rows that share an id are one document,
-    with the links of all its texts and the size of its largest set. Rows without an id are left out.
+    with the links of all its texts and the size of its largest set. Rows without an id are left out. Texts of any
+    length are read whole, further columns are ignored, and an empty table gives no rows.
     """
     texts = ids_and_texts(docs)
     sketches = materialize(_sketches(texts, minhash), "sketches")
@@ -67,12 +68,11 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), cell: CellSiz
     candidates = sift(texts, "doc_id", wanted).join(wanted, "doc_id", "left_semi")
     candidates = materialize(candidates.where(F.col("text").rlike(WORD)).distinct(), "candidates")
 
-    is_crowd = F.col("cells") > 1
     placed = _link_cells(_around_hubs(neighbourhoods, cell), candidates, minhash)
-    placed, counts = materialize_counted(placed, "links", open=F.count_if(is_crowd & _is_loose()))
+    placed, counts = materialize_counted(placed, "links", open=F.count_if(_is_crowd() & _is_loose()))
     links = links.union(placed.select("doc_id", "root"))
     if counts["open"]:
-        remaining = materialize(_able_to_link(placed.where(is_crowd), candidates, minhash), "crowds")
+        remaining = materialize(_able_to_link(placed, candidates, minhash), "crowds")
         links = links.union(_link_cells(_across_cells(remaining, cell), candidates, minhash).select("doc_id", "root"))
 
     documents = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -103,17 +103,6 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
-def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in document_slices(batches):
-            shingles, bounds = minhash.shingle_sets(batch["text"])
-            sets = pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "size": np.diff(bounds), "shingles": sets})
-
-    sets = texts.mapInArrow(spell_out, "doc_id long, size long, shingles array<long>")
-    return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
-
-
 def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:
     """`hub`, `doc_id` and `n_shingles`. Any two documents that share a bucket share a hub."""
     entries = distinct_sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
@@ -131,28 +120,45 @@ def _around_hubs(neighbourhoods: DataFrame, cell: CellSize) -> DataFrame:
     every_cell, own_cell = F.sequence(F.lit(0), F.col("cells") - 1), F.array(F.pmod(F.xxhash64("doc_id"), "cells"))
     cells = F.when(F.col("doc_id") == F.col("hub"), every_cell).otherwise(own_cell)
     sized = lookup(neighbourhoods, sizes, ["hub"], ["doc_id"], "inner")
-    return sized.select("hub", "cells", "doc_id", F.col("doc_id").alias("root"), F.explode(cells).alias("cell"))
+    return sized.select("*", F.col("doc_id").alias("root"), F.explode(cells).alias("cell"))
 
 
-def _able_to_link(crowds: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members whose shingles that occur elsewhere too could make up a large enough intersection.
+def _able_to_link(placed: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members of crowds that could share enough shingles with a document that they do not reach yet.
 
-    This is what keeps a passage that millions of unrelated documents share from costing more than a count.
+    This is what keeps a passage that millions of unrelated documents share from costing more than a count. Documents
+    that a small neighbourhood has connected count as one family, since what they share makes no new link.
     """
-    crowd_sets = _full_sets(texts.join(crowds, "doc_id", "left_semi"), minhash)
-    owners = crowd_sets.select("set_id", F.explode("shingles").alias("shingle"))
-    sole_owners = owners.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("set_id").alias("set_id"))
-    private = sole_owners.where("owners = 1").groupBy("set_id").agg(F.count("*").alias("private"))
-    reach = crowd_sets.join(private, "set_id", "left").groupBy("doc_id")
-    reach = reach.agg(F.min("size").alias("size"), F.max(F.col("size") - F.zeroifnull("private")).alias("shareable"))
+    members = placed.groupBy("doc_id").agg(
+        F.coalesce(F.min(F.when(~_is_crowd() & ~_is_loose(), F.col("hub"))), "doc_id").alias("family"),
+        F.min("n_shingles").alias("n_shingles"),
+        F.collect_set(F.when(_is_crowd(), F.struct("hub", "root"))).alias("crowds"),
+    )
+    members = materialize(members.where(F.size("crowds") > 0), "crowd-members")
+    counted = members.join(_shareable_shingles(texts.join(members, "doc_id"), minhash), "family")
 
     # A link needs an intersection of t times either set, and of t / (1 + t) times both sets together.
-    above, below = minhash.threshold.as_integer_ratio()
-    members = crowds.select("hub", "doc_id", "root").distinct()
-    able = materialize(members.join(reach.where(F.col("shareable") * below >= F.col("size") * above), "doc_id"), "able")
-    able = lookup(able, able.groupBy("hub").agg(F.min("size").alias("smallest")), ["hub"], ["doc_id"], "inner")
-    enough = F.col("shareable") * (above + below) >= (F.col("size") + F.col("smallest")) * above
-    return able.where(enough).select("hub", "doc_id", "root", F.col("size").alias("n_shingles"))
+    (above, below), size, shareable = minhash.threshold.as_integer_ratio(), F.col("n_shingles"), F.col("shareable")
+    able = materialize(counted.where(shareable * below >= size * above).select("*", F.inline("crowds")), "able")
+    able = lookup(able, able.groupBy("hub").agg(F.min(size).alias("smallest")), ["hub"], ["doc_id"], "inner")
+    enough = shareable * (above + below) >= (size + F.col("smallest")) * above
+    return able.where(enough).select("hub", "doc_id", "root", "n_shingles")
+
+
+def _shareable_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per `family` of texts, how many of its shingles occur in another family too."""
+
+    def pool(family: pa.Table) -> pa.Table:
+        shingles, _ = minhash.shingle_sets(family["text"].combine_chunks())
+        return pa.table({"family": family["family"][:1], "shingles": [np.unique(shingles).view(np.int64)]})
+
+    pooled = texts.select("family", "text").groupBy("family").applyInArrow(pool, "family long, shingles array<long>")
+    pooled = materialize(pooled, "family-shingles")
+    owners = pooled.select("family", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    sole_owners = owners.agg(F.count("*").alias("owners"), F.min("family").alias("family")).where("owners = 1")
+    sizes = pooled.select("family", F.size("shingles").alias("size"))
+    counted = sizes.join(sole_owners.groupBy("family").count(), "family", "left")
+    return counted.select("family", (F.col("size") - F.zeroifnull("count")).alias("shareable"))
 
 
 def _across_cells(crowds: DataFrame, cell: CellSize) -> DataFrame:
@@ -183,5 +189,9 @@ def _link_cells(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
     return members.join(texts, "doc_id").groupBy("hub", "cell").applyInArrow(link_cell, members.schema.toNullable())
 
 
+def _is_crowd() -> Column:
+    return F.col("cells") > 1
+
+
 def _is_loose() -> Column:
     return F.col("root") != F.col("hub")
