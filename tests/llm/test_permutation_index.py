@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tests.llm.support import write_corpus
 from tests.support.comparing import assert_rows
 from tests.support.tables import input_rows
 from wellstrata.llm.permutation_index import build_index
@@ -39,6 +40,12 @@ def test_recall_where_a_tenth_is_reranked(spark, samples):
     check_recall(spark, str(samples / "sf0.1"))
 
 
+def test_recall_where_a_third_are_near_copies(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(3000, 64))
+    vectors[::3] = vectors[0] + 0.05 * vectors[::3]
+    check_recall(spark, write_corpus(tmp_path, embeddings=list(enumerate(vectors.tolist()))))
+
+
 def test_segments_and_blocks_add_up_to_an_exact_search(spark, many_partitions):
     distinct = np.random.default_rng(0).normal(size=(600, 8)).tolist()
     vectors = {n: distinct[0] if n % 3 == 0 else distinct[n] for n in range(600)}

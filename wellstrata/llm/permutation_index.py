@@ -28,6 +28,8 @@ _SEGMENT_SCHEMA = (
     "file_bounds array<long>, posted_rows array<int>, posted_ranks array<short>"
 )
 _ROWS_PER_PRODUCT = 1024
+# Below this share of the greatest footrule distance, rankings are too alike to tell near copies apart.
+_TOO_CLOSE_TO_CALL = 0.4
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class PermutationIndex:
 
         `queries` has `vec_id` and `embedding`, and is read like the rows of `build_index`. No query finds its own id.
         Each segment reranks the `rerank_share` of its vectors that is closest by footrule, `least_reranked` at least,
-        and all that tie with the last. A share of 1 is an exact search. Each block of queries meets each segment once.
+        and all that tie with the last or are near copies of the query. A share of 1 is an exact search. Each block of
+        queries meets each segment once.
         """
         usable = _usable(queries).where(F.size("vector") == self.pivots.shape[1])
         usable, counts = materialize_counted(_one_per_id(usable), "queries")
@@ -130,7 +133,8 @@ class _Segment:
         last = min(reranked, len(self.ids)) - 1
         for query_id, query, ranking in zip(query_ids, queries, _nearest_pivots(queries, self._pivots, self._depth)):
             distances = self._footrule(ranking)
-            rows = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (self.ids != query_id))
+            limit = max(np.partition(distances, last)[last], _TOO_CLOSE_TO_CALL * self._depth * (self._depth + 1))
+            rows = np.flatnonzero((distances <= limit) & (self.ids != query_id))
             # Summed row by row, equal vectors get equal scores, which a matrix product does not promise.
             scores = (self._vectors[rows] * query).sum(axis=1) / (self._norms[rows] * np.linalg.norm(query))
             best = np.argsort(-scores, kind="stable")[:neighbours]
