@@ -5,6 +5,7 @@ import io
 import json
 import zipfile
 from datetime import datetime
+from hashlib import sha1
 
 import pyarrow as pa
 import pytest
@@ -71,6 +72,14 @@ def test_damage_is_reported():
             warc_records.unpack_record(damaged)
 
 
+@pytest.mark.parametrize("body", [b"2;x=1\r\npa\r\n3\r\nge!\r\n0\r\n\r\n", b"page!"])
+def test_chunked_responses_give_their_content(body):
+    for digested in (body, b"page!"):
+        headers = {"Content-Type": "application/http", "WARC-Payload-Digest": f"sha1:{sha1(digested).hexdigest()}"}
+        record = warc_records.pack_record(headers, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + body, 1)
+        assert warc_records.unpack_record(record)[1] == b"page!"
+
+
 def test_packages_suit_other_tools_and_give_payloads_back(spark, many_partitions, tmp_path):
     large, folder = "é" * 500, tmp_path / "with space%20"
     rows = [(1, "http://a.example", large), (None, None, large), *2 * [(2, "http://b.example", large)], (3, "x", None)]

@@ -18,6 +18,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_CHUNKED = re.compile(rb"\r\ntransfer-encoding:[^\r]*chunked", re.IGNORECASE)
+_CHUNK_HEAD = re.compile(rb"([0-9a-fA-F]+)(?:;[^\r]*)?\r\n")
 _HOST_AND_REST = re.compile(r"[a-z][a-z0-9+.-]*://(?:www\.)?([^/?#]*)([^#]*)")
 
 
@@ -44,7 +46,7 @@ def pack_record(headers: Mapping[str, Any], block: bytes, level: int) -> bytes:
 def unpack_record(packed: bytes) -> tuple[dict[str, str], bytes]:
     """The headers, by lower-case name, and the payload of one record, gzipped or not.
 
-    The payload is what follows the HTTP headers, if the block has any. It must match a stated SHA-1 digest.
+    The payload is what follows any HTTP headers, without the frames of chunks. It must match a stated SHA-1 digest.
     """
     try:
         record = zlib.decompress(packed, _GZIP_WINDOW) if packed.startswith(_GZIP_MAGIC) else packed
@@ -57,13 +59,15 @@ def unpack_record(packed: bytes) -> tuple[dict[str, str], bytes]:
     if not version.startswith("WARC/") or not size.isdecimal() or int(size) > len(rest):
         raise CorruptFileError("An index entry points to no whole WARC record")
 
-    payload = rest[: int(size)]
+    payload = as_sent = rest[: int(size)]
     if headers.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(_BLANK_LINE)[2]
+        http_headers, _, as_sent = as_sent.partition(_BLANK_LINE)
+        payload = _unchunked(as_sent) if _CHUNKED.search(http_headers) else as_sent
     stated = headers.get("warc-payload-digest", "")
-    if headers.get("warc-type") != "revisit" and stated.startswith("sha1:"):
-        sha1 = hashlib.sha1(payload).digest()
-        if stated not in (labelled_digest(sha1), f"sha1:{sha1.hex()}"):
+    if stated.startswith("sha1:") and headers.get("warc-type") != "revisit" and "warc-truncated" not in headers:
+        # Crawlers disagree on whether the digest covers the chunks' frames.
+        digests = (hashlib.sha1(content).digest() for content in (payload, as_sent))
+        if not any(stated in (labelled_digest(sha1), f"sha1:{sha1.hex()}") for sha1 in digests):
             raise CorruptFileError(f"The payload of {headers.get('warc-record-id')} does not match its digest")
     return headers, payload
 
@@ -81,3 +85,13 @@ def index_fields(line: bytes) -> dict[str, Any] | None:
     if not line.strip() or line.startswith((b"!", b"@")):
         return None
     return json.loads(line.split(b" ", 2)[2])
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The content of a chunked HTTP body. Some crawlers have removed the frames already but kept the header."""
+    chunks, place = [], 0
+    while head := _CHUNK_HEAD.match(body, place):
+        end = min(head.end() + int(head[1], 16), len(body))
+        chunks.append(body[head.end() : end])
+        place = end + len(b"\r\n")
+    return b"".join(chunks) if chunks else body
