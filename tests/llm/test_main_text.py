@@ -25,6 +25,7 @@ MARKED_PAGES = {
     "<article><p>Text</article><section class='comments'><article><p>Nice!</article></section>": ["Text"],
     "<form><div class='has-sidebar'><main><p>Text <span class=ad>buy</span>on<p hidden>no<p>more": ["Text on", "more"],
     "<ul><li class=share>no<li>item<li><a href=/>Home</a></ul><p><a href=/>linked</a> prose": ["item", "linked prose"],
+    "<body class=sidebar hidden><h2 id=related-work class=section-header>Title</h2>": ["Title"],
     "<div class='head read shadow'>Text</div><svg/><p>&#" + "9" * 5000 + ";": ["Text", "�"],
 }
 
