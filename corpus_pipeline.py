@@ -13,7 +13,7 @@ from wellstrata.llm.exact_duplicates import drop_exact_duplicates
 from wellstrata.llm.mixing import apply_mix
 from wellstrata.llm.near_duplicates import drop_near_duplicates
 from wellstrata.llm.toxicity import drop_toxic
-from wellstrata.sources.scratch import IterationState
+from wellstrata.sources.scratch import IterationState, frees_stages
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,6 +50,7 @@ STAGES = [
 ]
 
 
+@frees_stages
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs, latest = queries.read_input(spark, sf_dir, "documents"), IterationState("corpus")
