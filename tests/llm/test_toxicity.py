@@ -1,8 +1,9 @@
 """Restoring disguised words, and the scores that follow. The insults and their disguises are made up for the tests."""
 
+from statistics import mean
+
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, write_corpus
 from tests.support.comparing import assert_rows
@@ -76,8 +77,11 @@ def test_every_document_gets_a_score(spark, on_all_corpora):
 def test_held_out_documents_are_classified_well(spark, samples):
     labels = spark.read.parquet(str(samples / "sf0.1" / "labels.parquet"))
     held_out = toxicity_scores(spark, str(samples / "sf0.1")).where("held_out").join(labels, "doc_id")
-    found, claimed, toxic = held_out.agg(F.sum(F.expr("predicted * toxic")), F.sum("predicted"), F.sum("toxic")).first()
-    assert found / claimed >= 0.95 and found / toxic >= 0.95
+    rows = held_out.collect()
+    assert mean(row.predicted == row.toxic for row in rows) >= 0.98
+    assert mean(row.toxic for row in rows if row.predicted) >= 0.95
+    # Some junk texts keep the label of the text that they were made from, although none of its insults is left.
+    assert mean(row.predicted for row in rows if row.toxic and row.quality) >= 0.98
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path):
