@@ -29,6 +29,7 @@ ID_BLOCKS = {
     "constant": [0] * 5000,
     "uniform": DICE.integers(0, 49_408, 200_001),
     "any 32 bits": [0, 2**32 - 1, *DICE.integers(0, 2**32, 513)],
+    "largest alphabet": [*DICE.permutation(1 << 19), *[5, 6] * 50_000],
     "skewed": np.minimum(DICE.zipf(1.2, 300_000), 60_000),
 }
 

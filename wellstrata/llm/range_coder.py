@@ -2,7 +2,7 @@
 
 Three predictors learn while the block is coded: order 0 counts the ids, and orders 1 and 2 each nominate the id that
 has lately followed the last one or two. The probability of an id is a weighted sum of the three, and the weights are
-learnt too, separately for each combination of the nominations' confidences. All of it starts afresh in every block.
+learnt too, separately for each combination of the nominees' recent records. All of it starts afresh in every block.
 
 The block is cut into lanes of consecutive ids. Each lane has a range coder of its own, all share the model, and they
 advance in step, so one numpy operation serves thousands of ids. Only integers are used, so every machine decodes alike.
@@ -18,15 +18,15 @@ import numpy as np
 
 from wellstrata.llm.batches import bounds_of
 
-_LANE_LENGTH = 512
-_LEARNING_STEPS = frozenset([1, 2, 4, 8, 16, 32, 64, 128, 256, 384])
-_WEIGHT_BITS = 10
-_MOST_COUNT_BITS = 22
-_CONTEXT_BITS = 18
-# A nomination is one integer: the step that wrote it, then the symbol, then a confidence from 0 to 3.
-_CONFIDENCE_BITS, _STEP_SHIFT = 2, 32
-_CONFIDENCES = 1 << _CONFIDENCE_BITS
-_SITUATIONS = _CONFIDENCES**2
+_LANE_LENGTH = 500
+_LEARNING_STEPS = frozenset([1, 2, 4, 8, 16, 32, 64, 128, 256])
+# The model's numbers all fit into 31 bits: intervals of a weight times a count, and nominations of the step that
+# wrote them, a symbol, and whether it was right the last three times.
+_WEIGHT_BITS, _MOST_COUNT_BITS = 10, 21
+_SYMBOL_BITS, _RECORD_BITS = 19, 3
+_CONTEXT_BITS = 17
+# The three weights of a situation share one integer, so that one look-up fetches them.
+_WEIGHT_SHIFTS = _WEIGHT_BITS * np.arange(3, dtype=np.int32)[:, None]
 _DIGIT_BITS = 32
 _DIGIT = 1 << _DIGIT_BITS
 # The numbers of ids and of distinct ids, and the bytes of the tables that list these and the lanes' sizes.
@@ -34,14 +34,13 @@ _HEAD, _HEAD_SIZE = "<III", 12
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """Code one or more unsigned 32-bit ids, of which up to four million may be distinct."""
+    """Code one or more unsigned 32-bit ids, of which up to 524,288 may be distinct."""
     alphabet, symbols = _symbols_of(ids)
     lanes, steps = _shape(len(ids))
     columns = np.ascontiguousarray(np.resize(symbols, (lanes, steps)).T)
     model, coder = _Model(len(alphabet), lanes), _Encoder(lanes, steps)
     for column in columns:
-        symbols = column.astype(np.int64)
-        coder.narrow(*model.observe(model.predict(), symbols), model.total_bits)
+        coder.narrow(*model.observe(model.predict(), column), model.total_bits)
     digits, digit_counts = coder.finish()
     tables = zlib.compress(np.concatenate([np.diff(alphabet, prepend=0), digit_counts]).astype("<u4").tobytes(), 1)
     return struct.pack(_HEAD, len(ids), len(alphabet), len(tables)) + tables + digits.astype("<u4").tobytes()
@@ -76,15 +75,13 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
-class _Nomination(NamedTuple):
-    context: np.ndarray
-    symbol: np.ndarray
-    confidence: np.ndarray
-
-
 class _Prediction(NamedTuple):
-    nominations: tuple[_Nomination, _Nomination]
+    """`nominees`, their `records` and their `weights` have a row for order 1 and one for order 2."""
+
+    nominees: np.ndarray
+    records: np.ndarray
     situation: np.ndarray
+    base_weight: np.ndarray
     weights: np.ndarray
 
 
@@ -92,63 +89,59 @@ class _Model:
     """Gives each symbol an interval of `0 .. 2 ** total_bits`: its nominations' weights, then its order-0 part."""
 
     def __init__(self, alphabet_size: int, lanes: int) -> None:
-        if alphabet_size >> _MOST_COUNT_BITS:
+        if alphabet_size > 1 << _SYMBOL_BITS:
             raise ValueError("A block has too many distinct ids")
         self._count_bits = min(max(alphabet_size.bit_length() + 3, 16), _MOST_COUNT_BITS)
         self.total_bits = self._count_bits + _WEIGHT_BITS
-        self._tables = np.zeros(alphabet_size, np.int64), np.zeros(1 << _CONTEXT_BITS, np.int64)
-        self._contexts = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        # The hashed contexts of order 2 come first, then those of order 1.
+        self._nominations = np.zeros((1 << _CONTEXT_BITS) + alphabet_size, np.int32)
+        self._contexts = np.array([np.full(lanes, 1 << _CONTEXT_BITS), np.zeros(lanes)], np.int64)
         self._counts = np.zeros(alphabet_size, np.int64)
-        # Per situation how often no nomination was right, only that of order 1, only that of order 2, and both.
-        self._outcomes = np.zeros((_SITUATIONS, 4), np.int64)
+        # Per pair of records how often no nominee was right, only that of order 1, only that of order 2, and both.
+        self._outcomes = np.zeros((1 << 2 * _RECORD_BITS, 4), np.int64)
         self._recent: list[tuple[np.ndarray, np.ndarray]] = []
         self._step = 0
         self._rebuild()
 
     def predict(self) -> _Prediction:
-        first, second = (self._nominate(table, context) for table, context in zip(self._tables, self._contexts))
-        situation = first.confidence << _CONFIDENCE_BITS | second.confidence
-        return _Prediction((first, second), situation, self._weights.take(situation, axis=1))
+        entries = self._nominations.take(self._contexts)
+        nominees, records = _low_bits(entries >> _RECORD_BITS, _SYMBOL_BITS), _low_bits(entries, _RECORD_BITS)
+        situation = records[0] << _RECORD_BITS | records[1]
+        weights = _low_bits(self._packed_weights.take(situation) >> _WEIGHT_SHIFTS, _WEIGHT_BITS)
+        return _Prediction(nominees, records, situation, weights[0], weights[1:] << self._count_bits)
 
     def symbols_at(self, prediction: _Prediction, targets: np.ndarray) -> np.ndarray:
-        """Cut the nominations' parts out of the line; what remains is looked up in the order-0 table."""
-        (first, second), _, (base, first_weight, second_weight) = prediction
-        swapped = second.symbol < first.symbol
-        first_start = base * self._starts.take(first.symbol) + second_weight * swapped
-        second_start = base * self._starts.take(second.symbol) + first_weight * ~swapped
-        cut = np.minimum(np.maximum(targets - first_start, 0), first_weight)
-        cut += np.minimum(np.maximum(targets - second_start, 0), second_weight)
-        return self._symbol_at.take((targets - cut) // base).astype(np.int64)
+        """Cut the nominees' parts out of the line; what remains is looked up in the order-0 table."""
+        nominees, _, _, base_weight, weights = prediction
+        beyond = targets - base_weight * self._starts.take(nominees)
+        swapped = (nominees[1] < nominees[0]).astype(np.int32)
+        beyond[0] -= weights[1] * swapped
+        beyond[1] -= weights[0] * (1 - swapped)
+        cuts = np.minimum(np.maximum(beyond, np.zeros_like(beyond)), weights)
+        return self._symbol_at.take((targets - cuts[0] - cuts[1]) // base_weight)
 
     def observe(self, prediction: _Prediction, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each symbol's interval under `prediction`. The model then learns from the symbols."""
+        nominees, records, situation, base_weight, weights = prediction
+        places, right = symbols.astype(np.int64), (nominees == symbols).astype(np.int32)
+        passed, earned = weights * (nominees < symbols).astype(np.int32), weights * right
+        start = base_weight * self._starts.take(places) + passed[0] + passed[1]
+        width = base_weight * self._widths.take(places) + earned[0] + earned[1]
+
+        # A nominee that was wrong each of the last times gives way to the symbol that came.
+        revised = nominees + (symbols - nominees) * (records == 0).astype(np.int32)
+        entries = (revised | self._step << _SYMBOL_BITS) << _RECORD_BITS | right << (_RECORD_BITS - 1) | records >> 1
+        # Of several lanes in one context the greatest entry wins, whatever order numpy takes them in.
+        np.maximum.at(self._nominations, self._contexts.ravel(), entries.ravel())
+        self._contexts[1] = _low_bits(self._contexts[0] * 0x9E3779B1 + places, _CONTEXT_BITS)
+        self._contexts[0] = places + (1 << _CONTEXT_BITS)
+
         self._step += 1
-        base, *weights = prediction.weights
-        start, width = base * self._starts.take(symbols), base * self._widths.take(symbols)
-        outcome = prediction.situation << 2
-        for order, (table, nomination, weight) in enumerate(zip(self._tables, prediction.nominations, weights)):
-            right = nomination.symbol == symbols
-            start += weight * (nomination.symbol < symbols)
-            width += weight * right
-            outcome += right.view(np.uint8) << order
-            self._revise(table, nomination, symbols, right)
-        self._recent.append((symbols, outcome))
+        if self._step <= max(_LEARNING_STEPS):
+            self._recent.append((symbols, situation << 2 | right[1] << 1 | right[0]))
         if self._step in _LEARNING_STEPS:
             self._rebuild()
-        self._contexts = symbols, (self._contexts[0] * 0x9E3779B1 + symbols) & ((1 << _CONTEXT_BITS) - 1)
-        return start, width
-
-    @staticmethod
-    def _nominate(table: np.ndarray, context: np.ndarray) -> _Nomination:
-        entries = table.take(context) & ((1 << _STEP_SHIFT) - 1)
-        return _Nomination(context, entries >> _CONFIDENCE_BITS, entries & (_CONFIDENCES - 1))
-
-    def _revise(self, table: np.ndarray, nomination: _Nomination, symbols: np.ndarray, right: np.ndarray) -> None:
-        """A nomination gains confidence when right, loses it when wrong, and is replaced when it has none left."""
-        symbol = symbols + (nomination.symbol - symbols) * (nomination.confidence > 0)
-        confidence = np.minimum(np.maximum(nomination.confidence + (2 * right.view(np.int8) - 1), 0), _CONFIDENCES - 1)
-        # Of several lanes in one context the greatest entry wins, whatever order numpy takes them in.
-        np.maximum.at(table, nomination.context, self._step << _STEP_SHIFT | symbol << _CONFIDENCE_BITS | confidence)
+        return start.astype(np.uint64), width.astype(np.uint64)
 
     def _rebuild(self) -> None:
         """Turn the tallies into mixing weights, and the counts of symbols that nobody nominated into order 0."""
@@ -157,16 +150,20 @@ class _Model:
             np.add.at(self._counts, symbols, ((outcome & 3) == 0).astype(np.int64))
         self._recent.clear()
         neither, first, second, both = self._outcomes.T
-        self._weights = _shares(np.array([2 * neither + 2, 2 * first + both, 2 * second + both]), _WEIGHT_BITS)
-        self._weights[1:] <<= self._count_bits
+        weights = _shares(np.array([2 * neither + 2, 2 * first + both, 2 * second + both]), _WEIGHT_BITS)
+        self._packed_weights = np.bitwise_or.reduce(weights << _WEIGHT_SHIFTS)
         self._widths = _shares(8 * self._counts + 1, self._count_bits)
-        self._starts = bounds_of(self._widths)
+        self._starts = bounds_of(self._widths).astype(np.int32)
         self._symbol_at = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
 
 
+def _low_bits(values: np.ndarray, count: int) -> np.ndarray:
+    return values & ((1 << count) - 1)
+
+
 def _shares(tallies: np.ndarray, bits: int) -> np.ndarray:
     """Whole shares of at most `2 ** bits` along the first axis, none of them 0."""
-    return tallies * ((1 << bits) - len(tallies)) // tallies.sum(axis=0) + 1
+    return (tallies * ((1 << bits) - len(tallies)) // tallies.sum(axis=0) + 1).astype(np.int32)
 
 
 class _Encoder:
@@ -180,10 +177,10 @@ class _Encoder:
 
     def narrow(self, start: np.ndarray, width: np.ndarray, total_bits: int) -> None:
         unit = self._range >> total_bits
-        rise = unit * start.view(np.uint64)
+        rise = unit * start
         self._low += rise
         self._carry |= self._low < rise
-        self._range = unit * width.view(np.uint64)
+        self._range = unit * width
         self._shift(np.flatnonzero(self._range < _DIGIT))
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
@@ -208,18 +205,18 @@ class _Encoder:
 class _Decoder:
     def __init__(self, digits: np.ndarray, digit_counts: np.ndarray) -> None:
         first = bounds_of(digit_counts)[:-1]
-        self._digits, self._next = digits, first + 2
-        self._code = digits[first].astype(np.uint64) << _DIGIT_BITS | digits[first + 1]
+        self._digits, self._next = digits.astype(np.uint64), first + 2
+        self._code = self._digits[first] << _DIGIT_BITS | self._digits[first + 1]
         self._range = np.full(len(first), 2**64 - 1, np.uint64)
 
     def targets(self, total_bits: int) -> np.ndarray:
         """Where on the line `0 .. 2 ** total_bits` each lane's next symbol lies. Call `narrow` next."""
         self._range >>= total_bits
-        return (self._code // self._range).view(np.int64)
+        return (self._code // self._range).astype(np.int32)
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
-        self._code -= self._range * start.view(np.uint64)
-        self._range *= width.view(np.uint64)
+        self._code -= self._range * start
+        self._range *= width
         lanes = np.flatnonzero(self._range < _DIGIT)
         places = self._next[lanes]
         self._code[lanes] = self._code[lanes] << _DIGIT_BITS | self._digits.take(places)
