@@ -10,6 +10,7 @@ import json
 import os
 import re
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wellstrata.llm.batches import PerWorker, bounds_of, ranges, span_hashes, utf8_bytes, word_spans
+from wellstrata.llm.batches import PerWorker, binary_array, bounds_of, ranges, span_hashes, utf8_bytes, word_spans
 
 # The steps of a tokenizer that ignores case, drops white space and ends a word at its last letter.
 _WORDWISE_NORMALIZERS = [
@@ -38,10 +39,11 @@ _WORDWISE_PRE_TOKENIZERS = [
 # No combining mark starts with a lower byte. Before a mark, a letter's case decides whether the two compose.
 _FIRST_MARK_BYTE = 0xCC
 # Those steps do nothing to a run of these letters but lower it and spell its bytes.
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level vocabularies spell the bytes that are not printable in Latin-1 as U+0100 and onwards.
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE_BYTES] = 0x100 + np.arange(len(_UNPRINTABLE_BYTES))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -80,15 +82,18 @@ class TextEncoder:
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return _in_a_row([encoding.ids for encoding in encodings])
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), _bounds_of_lists(ids)
 
 
 class WordwiseEncoder(TextEncoder):
-    """Keeps the ids of recent words in a table of fixed size, addressed by the words' 64-bit hashes."""
+    """Keeps the ids of recent words in a table of fixed size, addressed by the words' 64-bit hashes.
+
+    A new word is mistaken for the one in its slot about once in ten million million times.
+    """
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = 21, pool_size: int = 1 << 23) -> None:
         super().__init__(tokenizer)
-        self._split_word = tokenizer.model.tokenize
         self._added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
         self._slot_shift = 64 - slot_bits
         self._words = np.zeros(1 << slot_bits, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
@@ -111,40 +116,39 @@ class WordwiseEncoder(TextEncoder):
         unknown = np.flatnonzero(words["hash"] != hashes)
         _, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
         new = unknown[first]
-        words[unknown] = self._learn(data.tobytes(), starts[new], lengths[new], hashes[new])[which]
+        spelled = binary_array(data[ranges(starts[new], lengths[new])], bounds_of(lengths[new])).view(pa.string())
+        words[unknown] = self._learn(spelled, hashes[new])[which]
 
         counts = words["count"].astype(np.int64)
         return self._pool.take(ranges(words["start"], counts)), bounds_of(counts)[np.searchsorted(starts, text_bounds)]
 
-    def _learn(self, data: bytes, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        spans = zip(starts.tolist(), (starts + lengths).tolist())
-        ids, bounds = _in_a_row([self._ask_library(data[start:end]) for start, end in spans])
-        if self._used + len(ids) > len(self._pool):
-            self._pool = np.concatenate([self._pool[: self._used], ids])
-        self._pool[self._used : self._used + len(ids)] = ids
+    def _learn(self, spelled: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Enter new words. Plain ones go straight to the tokenizer's model, at a fifth of the cost."""
         words = np.empty(len(hashes), self._words.dtype)
-        words["hash"], words["start"], words["count"] = hashes, self._used + bounds[:-1], np.diff(bounds)
+        words["hash"] = hashes
+        is_plain = pc.match_substring_regex(spelled, _LATIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, super()._encode)):
+            ids, bounds = encode(spelled.filter(chosen))
+            if self._used + len(ids) > len(self._pool):
+                self._pool = np.concatenate([self._pool[: self._used], ids])
+            self._pool[self._used : self._used + len(ids)] = ids
+            words["start"][chosen], words["count"][chosen] = self._used + bounds[:-1], np.diff(bounds)
+            self._used += len(ids)
         self._words[self._slots(hashes)] = words
-        self._used += len(ids)
         return words
 
-    def _ask_library(self, spelled: bytes) -> list[int]:
-        """Plain words go straight to the tokenizer's model, which is five times as fast as its whole pipeline."""
-        if spelled.isalpha():
-            return [token.id for token in self._split_word(spelled.lower().decode())]
-        word = spelled.decode(errors="replace")
-        if _LATIN_WORD.fullmatch(word):
-            byte_level = word.lower().encode().decode("latin-1").translate(_BYTE_SPELLING)
-            return [token.id for token in self._split_word(byte_level)]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = utf8_bytes(pc.utf8_lower(words))
+        byte_level = np.insert(_BYTE_SPELLING[data], bounds[1:], ord(" ")).tobytes().decode("utf-16-le").split()
+        tokens = list(map(self._tokenizer.model.tokenize, byte_level))
+        return np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), "<u4"), _bounds_of_lists(tokens)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._slot_shift).view(np.int64)
 
 
-def _in_a_row(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    bounds = bounds_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-    return np.fromiter(chain.from_iterable(encoded), "<u4", bounds[-1]), bounds
+def _bounds_of_lists(lists: list[list]) -> np.ndarray:
+    return bounds_of(np.fromiter(map(len, lists), np.int64, len(lists)))
 
 
 def _fold_variants(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
