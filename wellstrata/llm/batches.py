@@ -8,12 +8,13 @@ from typing import Any, Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Built = TypeVar("Built")
 
 # Working arrays are many times the size of their text, so a batch is handled in slices of about this many bytes.
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The constants of the SplitMix64 generator.
 _GOLDEN, _MIX_ONE, _MIX_TWO = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -61,6 +62,21 @@ def document_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from (batch[part] for part in text_slices(batch["text"]))
 
 
+def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply `step` to slices of `rows` that each hold a bounded amount of their column `text`."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: map(step, document_slices(batches)), schema)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of an Arrow batch, unless its owner has set one.
+
+    Every task holds several copies of a batch outside the heap, which at Spark's default is hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid in a row, and where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstrata.llm.batches import document_slices, utf8_bytes
+from wellstrata.llm.batches import document_slices, use_small_batches, utf8_bytes
 from wellstrata.llm.documents import text_or_empty
 
 # The letters that each sign may stand for.
@@ -59,6 +59,7 @@ def count_character_grams(docs: DataFrame) -> np.ndarray:
             counts += np.bincount(_grams(plain), minlength=_GRAMS)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    use_small_batches(docs.sparkSession)
     partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "gram long, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), _GRAMS)

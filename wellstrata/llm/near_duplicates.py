@@ -14,7 +14,6 @@ No bucket is capped, and none is expanded into pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellstrata.llm.batches import document_slices
+from wellstrata.llm.batches import map_slices
 from wellstrata.llm.documents import WORD, ids_and_texts, one_row_each
 from wellstrata.llm.minhash import MinHash
 from wellstrata.llm.star_components import star_components
@@ -87,20 +86,19 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in document_slices(batches):
-            shingles, bounds = minhash.shingle_sets(batch["text"])
-            keys = minhash.band_keys(minhash.signatures(shingles, bounds))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": np.diff(bounds),
-                    "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)],
-                    "buckets": pa.ListArray.from_arrays(np.arange(len(bounds)) * minhash.bands, keys.ravel()),
-                }
-            )
-
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, bounds = minhash.shingle_sets(batch["text"])
+        keys = minhash.band_keys(minhash.signatures(shingles, bounds))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_shingles": np.diff(bounds),
+                "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds)],
+                "buckets": pa.ListArray.from_arrays(np.arange(len(bounds)) * minhash.bands, keys.ravel()),
+            }
+        )
+
+    return map_slices(texts, sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
 def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:

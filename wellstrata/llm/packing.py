@@ -8,7 +8,7 @@ on their length and their rank within that length.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.llm.batches import binary_array, bounds_of, document_slices, ranges
+from wellstrata.llm.batches import binary_array, bounds_of, map_slices, ranges
 from wellstrata.llm.documents import ids_and_texts
 from wellstrata.llm.tokenizing import shared_encoder
 from wellstrata.operators.numbering import number_within_groups
@@ -48,24 +48,23 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in document_slices(batches):
-            ids, bounds = encoder.get().encode(batch["text"], end_id)
-            sizes = np.diff(bounds)
-            counts = -(-sizes // capacity)
-            owner, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
-            lengths = np.minimum(sizes[owner] - piece * capacity, capacity)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(owner),
-                    "piece": piece.astype(np.int32),
-                    "start": piece * capacity,
-                    "length": lengths,
-                    "ids": binary_array(ids, bounds_of(lengths)),
-                }
-            )
-
-    return ids_and_texts(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, bounds = encoder.get().encode(batch["text"], end_id)
+        sizes = np.diff(bounds)
+        counts = -(-sizes // capacity)
+        owner, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
+        lengths = np.minimum(sizes[owner] - piece * capacity, capacity)
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owner),
+                "piece": piece.astype(np.int32),
+                "start": piece * capacity,
+                "length": lengths,
+                "ids": binary_array(ids, bounds_of(lengths)),
+            }
+        )
+
+    return map_slices(ids_and_texts(docs), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 @frees_stages

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from wellstrata.llm.batches import use_small_batches
 from wellstrata.sources import storage
 from wellstrata.sources.task_storage import locate_in_task
 
@@ -52,6 +53,7 @@ def write_task_files(
         files.move(unfinished, posixpath.join(path, name))
         yield pa.record_batch({"entry": [json.dumps({"file": name, **facts})]})
 
+    use_small_batches(spark)
     entries = [json.loads(row.entry) for row in rows.mapInArrow(write_partition, "entry string").collect()]
     storage.write_small_file(spark, storage.join_path(folder, MANIFEST), json.dumps(entries, indent=1))
     return entries

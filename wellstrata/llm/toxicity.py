@@ -7,7 +7,6 @@ their density, so one clear insult counts in a text of any length, while an ambi
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.llm.batches import PerWorker, document_slices, text_slices
+from wellstrata.llm.batches import PerWorker, map_slices, text_slices, use_small_batches
 from wellstrata.llm.deobfuscation import Deobfuscator, count_character_grams
 from wellstrata.llm.documents import ids_and_texts, text_or_empty
 from wellstrata.sources.scratch import frees_stages, materialize_counted
@@ -53,6 +52,7 @@ class ToxicityModel:
 
     def scorer(self, spark: SparkSession, text: Column) -> Column:
         """The chance that the whole `text` is toxic. Null and empty texts score like any text without cues."""
+        use_small_batches(spark)
         deobfuscator = PerWorker(spark, Deobfuscator, self.gram_counts)
         cues, strengths, coefficients = pa.array(self.cues, pa.string()), self.strengths, self.coefficients
 
@@ -68,6 +68,7 @@ class ToxicityModel:
 
 def restored_text(spark: SparkSession, gram_counts: np.ndarray, text: Column) -> Column:
     """`text` in lower case with its disguised words restored; empty for null."""
+    use_small_batches(spark)
     deobfuscator = PerWorker(spark, Deobfuscator, gram_counts)
 
     def restore(texts: pa.Array) -> pa.Array:
@@ -132,14 +133,13 @@ def _find_cues(restored: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Arr
 def _candidate_cues(examples: DataFrame, toxic_share: float) -> list[str]:
     """The forms that lean most clearly to toxic examples, the more specific first on a tie."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in document_slices(batches):
-            cues, seen = _find_cues(batch["text"])
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[seen.text]
-            tallies = (np.bincount(found, minlength=len(cues)) for found in (seen.cue, seen.cue[toxic]))
-            yield pa.record_batch([cues.cast(batch["text"].type), *tallies], ["cue", "texts", "toxic"])
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cues, seen = _find_cues(batch["text"])
+        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[seen.text]
+        tallies = (np.bincount(found, minlength=len(cues)) for found in (seen.cue, seen.cue[toxic]))
+        return pa.record_batch([cues.cast(batch["text"].type), *tallies], ["cue", "texts", "toxic"])
 
-    counted = examples.mapInArrow(count, "cue string, texts long, toxic long")
+    counted = map_slices(examples, count, "cue string, texts long, toxic long")
     totals = counted.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     doubled_odds = 2 * toxic_share / (1 + toxic_share)
     leaning = totals.where(F.col("toxic") >= F.greatest(doubled_odds * F.col("texts"), F.lit(_LEAST_TOXIC_EXAMPLES)))
@@ -151,16 +151,15 @@ def _gather_sightings(examples: DataFrame, candidates: list[str]) -> tuple[np.nd
     """The labels of the bounded set of examples, and the candidates that each holds."""
     cues = pa.array(candidates, pa.string())
 
-    def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in document_slices(batches):
-            _, seen = _find_cues(batch["text"], cues)
-            bounds = np.searchsorted(seen.text, np.arange(len(batch) + 1))
-            lists = (pa.ListArray.from_arrays(bounds, values) for values in (seen.cue, seen.count))
-            columns = [batch["doc_id"], batch["toxic"], seen.words, *lists]
-            yield pa.record_batch(columns, ["doc_id", "toxic", "words", "cue", "count"])
+    def sight(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, seen = _find_cues(batch["text"], cues)
+        bounds = np.searchsorted(seen.text, np.arange(len(batch) + 1))
+        lists = (pa.ListArray.from_arrays(bounds, values) for values in (seen.cue, seen.count))
+        columns = [batch["doc_id"], batch["toxic"], seen.words, *lists]
+        return pa.record_batch(columns, ["doc_id", "toxic", "words", "cue", "count"])
 
     schema = "doc_id long, toxic boolean, words long, cue array<long>, count array<long>"
-    table = examples.mapInArrow(sight, schema).toArrow().sort_by("doc_id")
+    table = map_slices(examples, sight, schema).toArrow().sort_by("doc_id")
     entries = pc.list_parent_indices(table["cue"]), pc.list_flatten(table["cue"]), pc.list_flatten(table["count"])
     return table["toxic"].to_numpy(), Sightings(*(column.to_numpy() for column in (*entries, table["words"])))
 
