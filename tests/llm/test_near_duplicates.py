@@ -103,6 +103,17 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert (keys[::2] == keys[1::2]).any(axis=1).all() and agreement.min() >= minhash.least_agreement()
 
 
+def test_a_sketch_does_not_depend_on_the_texts_beside_it():
+    minhash = MinHash()
+    texts = [" ".join(prose(n, words)) for n, words in enumerate([0, 3, 200_000, 0, 0, 40_000, 900, 1, 0])]
+    sets, bounds = minhash.shingle_sets(pa.array(texts))
+    for text, own, signature in zip(texts, np.split(sets, bounds[1:-1]), minhash.signatures(sets, bounds)):
+        assert len(own) == len(shingles(text)) and (own == minhash.shingle_sets(pa.array([text]))[0]).all()
+        parts = np.array_split(own, len(own) // 5000 + 1)
+        by_parts = np.vstack([minhash.signatures(part, np.array([0, len(part)])) for part in parts])
+        assert (signature == by_parts.min(axis=0)).all() and signature.any() == bool(text)
+
+
 def test_stars_find_the_components_of_chains_and_hubs(spark, many_partitions):
     nodes = random.Random(3).sample(range(5000), 3100)
     links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], node) for node in nodes[100:]), (nodes[0], nodes[1])]

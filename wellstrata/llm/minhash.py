@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wellstrata.llm.batches import bounds_of, ranges, scrambled, span_hashes, utf8_bytes, word_spans
+from wellstrata.llm.batches import bounds_of, ranges, scrambled, span_hashes, text_slices, utf8_bytes, word_spans
 
 # The chance that signature verification turns down a pair that lies exactly at the threshold.
 _VERIFICATION_RISK = 1e-7
@@ -40,31 +40,20 @@ class MinHash:
         Words are runs of anything but ASCII white space, with A-Z lowered. A text with too few words for a shingle
         has its whole sequence as the only one, and a text without words has none.
         """
-        data, text_bounds = utf8_bytes(pc.ascii_lower(texts))
-        starts, lengths = word_spans(data, text_bounds)
-        word_counts = np.diff(np.searchsorted(starts, text_bounds))
-        # Zeros after each text fill up the one shingle of a short text.
-        places = bounds_of(word_counts + self.shingle_words)
-        words = np.zeros(places[-1], np.uint64)
-        words[ranges(places[:-1], word_counts)] = span_hashes(data, starts, lengths)
-        shingles = words
-        for ahead in range(1, self.shingle_words):
-            shingles = scrambled(shingles[:-1]) + words[ahead:]
-
-        counts = np.maximum(word_counts - self.shingle_words + 1, word_counts > 0)
-        sets = list(_distinct_runs(shingles, places[:-1], counts))
+        sets = [found for part in text_slices(texts) for found in self._sets_of_slice(texts[part])]
         return np.concatenate(sets), bounds_of(np.array([len(found) for found in sets]))
 
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per set the minima of `bands * band_rows` strongly universal multiply-add-shift hashes; zeros if empty."""
         count = self.bands * self.band_rows
         factors, addends = scrambled(np.arange(2 * count, dtype=np.uint64) + (self.seed << 32) + 1).reshape(-1, 2).T
-        keys, filled = shingles >> 32, np.flatnonzero(np.diff(bounds))
-        minima, at_once = np.zeros((len(bounds) - 1, count), np.uint64), _HASHES_AT_ONCE // (len(keys) + 1) + 1
-        for some in (slice(first, first + at_once) for first in range(0, count, at_once)):
-            hashed = factors[some, None] * keys
-            hashed += addends[some, None]
-            minima[filled, some] = np.minimum.reduceat(hashed, bounds[filled], axis=1).T
+        minima = np.zeros((len(bounds) - 1, count), np.uint64)
+        minima[np.diff(bounds) > 0] = np.iinfo(np.uint64).max
+        for first in range(0, len(shingles), _HASHES_AT_ONCE):
+            keys = shingles[first : first + _HASHES_AT_ONCE] >> 32
+            cuts = np.clip(bounds - first, 0, len(keys))
+            present = np.flatnonzero(np.diff(cuts))
+            minima[present] = np.minimum(minima[present], _least_hashes(keys, cuts[present], factors, addends))
         return (minima >> 32).astype("<u4")
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
@@ -89,7 +78,7 @@ class MinHash:
         leaders = first[which]
         shingles, bounds = self.shingle_sets(texts)
         signatures, sizes = self.signatures(shingles, bounds), np.diff(bounds)
-        codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
+        codes = _dense_codes(shingles)
         marked = np.zeros(len(codes), bool)
         for one in range(len(labels) - 1):
             others = one + np.flatnonzero(leaders[one:] != leaders[one])
@@ -107,6 +96,21 @@ class MinHash:
             leaders[np.isin(leaders, merged)] = merged.min()
         return labels[leaders]
 
+    def _sets_of_slice(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        data, text_bounds = utf8_bytes(pc.ascii_lower(texts))
+        starts, lengths = word_spans(data, text_bounds)
+        word_counts = np.diff(np.searchsorted(starts, text_bounds))
+        # Zeros after each text fill up the one shingle of a short text.
+        places = bounds_of(word_counts + self.shingle_words)
+        words = np.zeros(places[-1], np.uint64)
+        words[ranges(places[:-1], word_counts)] = span_hashes(data, starts, lengths)
+        shingles = words
+        for ahead in range(1, self.shingle_words):
+            shingles = scrambled(shingles[:-1]) + words[ahead:]
+
+        counts = np.maximum(word_counts - self.shingle_words + 1, word_counts > 0)
+        return _distinct_runs(shingles, places[:-1], counts)
+
 
 def _distinct_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
     for start, count in zip(starts.tolist(), counts.tolist()):
@@ -114,3 +118,21 @@ def _distinct_runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -
         first = np.ones(count, bool)
         first[1:] = run[1:] != run[:-1]
         yield run[first]
+
+
+def _least_hashes(keys: np.ndarray, starts: np.ndarray, factors: np.ndarray, addends: np.ndarray) -> np.ndarray:
+    """Per run of `keys` the least value of each hash function."""
+    least, at_once = np.empty((len(factors), len(starts)), np.uint64), _HASHES_AT_ONCE // len(keys)
+    for some in (slice(first, first + at_once) for first in range(0, len(factors), at_once)):
+        hashed = factors[some, None] * keys
+        hashed += addends[some, None]
+        least[some] = np.minimum.reduceat(hashed, starts, axis=1)
+    return least.T
+
+
+def _dense_codes(values: np.ndarray) -> np.ndarray:
+    """Small numbers that are equal where the values are. Sorting needs far less memory than a hash table."""
+    order = np.argsort(values)
+    ascending, codes = values[order], np.zeros(len(values), np.int32)
+    codes[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1], dtype=np.int32)
+    return codes
