@@ -79,7 +79,7 @@ def test_copies_quotes_and_lonely_pages_keep_their_text(spark):
     whole = "\n".join(line.text for line in page_lines(story))
     quoting = [f"<article><p>{paragraph(n)}<p>{quote}</p><div>Tell a friend</div></article>" for n in (3, 4)]
     cases = [
-        (1, "http://a.example/1", story, whole),
+        (1, "http://a.example/1", story, paragraph(1)),
         (2, "https://A.example/1?print", story, paragraph(1)),
         (None, "http://a.example/2", templated("a", paragraph(2)), paragraph(2)),
         *2 * [(3, "http://b.example/3", quoting[0], f"{paragraph(3)}\n{quote}")],
@@ -92,6 +92,18 @@ def test_copies_quotes_and_lonely_pages_keep_their_text(spark):
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_neither_a_mass_of_copies_nor_empty_pages_hide_the_template(spark, many_partitions):
+    story = templated("a", paragraph(1))
+    cases = [(n, f"http://a.example/1?visit={n}", story, paragraph(1)) for n in range(3000)]
+    cases += [
+        (-1, "http://a.example/2", None, ""),
+        (-2, "http://a.example/2/story", templated("a", paragraph(2)), paragraph(2)),
+        (-3, "http://a.example/2/story/app", "<script>start()</script>", ""),
+    ]
+    extracted = extract_main_text(literal_table(spark, [case[:3] for case in cases], SCHEMA))
+    assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
+
+
 def test_the_query_gives_each_article(spark, on_all_corpora):
     def article_of(page: str) -> str:
         body = page.partition("<article>")[2].partition("</article>")[0] if "<article>" in page else page
