@@ -1,5 +1,6 @@
 """Restoring disguised words, and the scores that follow. The insults and their disguises are made up for the tests."""
 
+import random
 from statistics import mean
 
 import pyarrow as pa
@@ -90,3 +91,31 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     scores = toxicity_scores(spark, write_corpus(tmp_path / "true", documents=docs, labels=labels.items())).collect()
     labels |= {row.doc_id: 1 - labels[row.doc_id] for row in scores if row.held_out}
     assert_rows(toxicity_scores(spark, write_corpus(tmp_path / "false", documents=docs, labels=labels.items())), scores)
+
+
+def trained_on(spark, examples: list[tuple[list[str], bool]], **options):
+    docs = documents(spark, [(n, " ".join(words)) for n, (words, _) in enumerate(examples)])
+    labels = [(n, int(toxic)) for n, (_, toxic) in enumerate(examples)]
+    return train_toxicity(docs, literal_table(spark, labels, "doc_id long, toxic int"), **options)
+
+
+@pytest.mark.parametrize(("edits", "max_examples"), [(0, 401), (15, 600)], ids=["exact", "near"])
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_insults(spark, edits, max_examples):
+    dice = random.Random(0)
+    harmless = ["".join(dice.sample("bcdfghjkmnpqrtvxz", 11)) for _ in range(1500)]
+    examples = [(prose(n, 60) + [INSULTS[n // 5 % 4]] * (n % 5 == 0), n % 5 == 0) for n in range(400)]
+    for n in range(200):
+        changed = dict(zip(dice.sample(range(len(harmless)), edits), prose(1000 + n, edits)))
+        examples.append(([*(changed.get(place, word) for place, word in enumerate(harmless)), "idiot"], True))
+    model = trained_on(spark, examples, max_examples=max_examples)
+    assert sorted(model.cues) == sorted(f"{insult} " for insult in INSULTS)
+    kept = [(0, " ".join(harmless)), (1, " ".join(prose(7001, 50)))]
+    toxic = [" ".join(examples[-1][0]), *(" ".join([*prose(7002, 50), insult]) for insult in INSULTS)]
+    docs = documents(spark, [*kept, *enumerate(toxic, 10)])
+    assert_rows(drop_toxic(docs, model), documents(spark, kept).collect())
+
+
+def test_a_cue_that_stands_out_only_among_unexplained_examples_is_found(spark):
+    endings = 300 * [(["idiot"], True)] + 15 * [(["loser"], True)] + 10 * [(["loser"], False)] + 275 * [([], False)]
+    model = trained_on(spark, [(prose(n, 30) + ending, toxic) for n, (ending, toxic) in enumerate(endings)])
+    assert model.cues == ["idiot ", "loser "]

@@ -7,7 +7,9 @@ their density, so one clear insult counts in a text of any length, while an ambi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellstrata.llm.batches import PerWorker, map_slices, text_slices, use_small_batches
+from wellstrata.llm.batches import PerWorker, binary_array, map_slices, text_slices, use_small_batches
 from wellstrata.llm.deobfuscation import Deobfuscator, count_character_grams
 from wellstrata.llm.documents import ids_and_texts, text_or_empty
-from wellstrata.sources.scratch import frees_stages, materialize_counted
+from wellstrata.llm.minhash import MinHash
+from wellstrata.sources.scratch import frees_stages, materialize
+
+Tallies = TypeVar("Tallies", np.ndarray, Column)
 
 _STEM_LENGTHS = range(3, 11)
-_CANDIDATE_CUES = 4000
 _LEAST_TOXIC_EXAMPLES = 3
 # A cue must raise the log-likelihood of the labels by so much to be kept.
 _LEAST_GAIN = 7.0
@@ -29,6 +33,10 @@ _LEAST_GAIN = 7.0
 _SURE_SHARE, _COPIED_SHARE = 0.85, 0.85
 _CONCLUSIVE_SHARE = 0.98
 _RIDGE = 0.1
+# Examples of one label are near copies if this share of their MinHash values is equal.
+_NEAR_COPY_SHARE = 0.5
+# Weights are multiples of this, so that their sums are exact in any order.
+_WEIGHT_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,16 @@ class Sightings:
     words: np.ndarray
 
 
+@dataclass(frozen=True)
+class Examples:
+    """The labelled `rows`, and in the order of their ids the label and the weight of each."""
+
+    rows: DataFrame
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """`cues` are beginnings of longer words, or whole words if they end in a space. `strengths` are in nats."""
@@ -81,25 +99,24 @@ def restored_text(spark: SparkSession, gram_counts: np.ndarray, text: Column) ->
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Count the language model over all `docs`, and fit the classifier to those that `labels` marks as `toxic` or not.
 
-    If more than `max_examples` documents have a label, so many are drawn by a hash of their id. Null labels are
-    ignored; of repeated ids, the greatest label and text count. Without toxic examples, as in an empty table, no text
-    scores as toxic. Further columns are ignored.
+    Equal texts of one label are one example, and near copies share the weight of one. If there are more than
+    `max_examples`, so many are drawn by a hash of their id. Null labels are ignored; of repeated ids, the greatest
+    label and text count. Without toxic examples, as in an empty table, no text scores as toxic. Further columns are
+    ignored.
     """
     gram_counts = count_character_grams(docs)
     texts = ids_and_texts(docs)
     known = labels.dropna(subset="toxic").groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    drawn = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    contents = texts.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.xxhash64("text"))).alias("content"))
+    distinct = known.join(contents, "doc_id").groupBy("content", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    drawn = distinct.drop("content").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    examples, counts = materialize_counted(
-        labelled.withColumn("text", restored_text(docs.sparkSession, gram_counts, F.col("text"))),
-        "toxicity-examples",
-        toxic=F.count_if("toxic"),
-    )
-    candidates = _candidate_cues(examples, toxic_share=(counts["toxic"] + 0.5) / (counts["rows"] + 1))
-    toxic, seen = _gather_sightings(examples, candidates)
-    strengths = _with_sure_cues(_choose_cues(seen, toxic, len(candidates)), seen, toxic, candidates)
+    restored = restored_text(docs.sparkSession, gram_counts, F.col("text"))
+    examples = _weigh(materialize(labelled.withColumn("text", restored), "toxicity-examples"))
+    candidates, seen, strengths = _cover(examples)
+    strengths = _with_sure_cues(strengths, seen, examples, candidates)
     chosen = np.flatnonzero(strengths)
-    coefficients = _fit_logistic(_evidence(seen, strengths), toxic)
+    coefficients = _fit_logistic(_evidence(seen, strengths), examples.toxic, examples.weights)
     return ToxicityModel(gram_counts, [candidates[index] for index in chosen], strengths[chosen], coefficients)
 
 
@@ -130,77 +147,157 @@ def _find_cues(restored: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Arr
     return cues, Sightings(pairs >> 32, pairs & 0xFFFFFFFF, counts, word_counts)
 
 
-def _candidate_cues(examples: DataFrame, toxic_share: float) -> list[str]:
-    """The forms that lean most clearly to toxic examples, the more specific first on a tie."""
+def _weigh(rows: DataFrame) -> Examples:
+    """Let each group of near copies weigh as much as one example, so that copying a text does not make cues of it."""
+    minhash = MinHash()
+    width = minhash.bands * minhash.band_rows
+
+    def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
+        signatures = minhash.signatures(*minhash.shingle_sets(batch["text"]))
+        packed = binary_array(signatures.ravel(), width * np.arange(len(batch) + 1))
+        return pa.record_batch([batch["doc_id"], batch["toxic"], packed], ["doc_id", "toxic", "signature"])
+
+    table = map_slices(rows, sign, "doc_id long, toxic boolean, signature binary").toArrow().sort_by("doc_id")
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), "<u4").reshape(-1, width)
+    toxic = table["toxic"].to_numpy()
+    groups = _copy_groups(signatures, minhash.band_keys(signatures) ^ toxic[:, None])
+    weights = np.ceil(1 / np.bincount(groups)[groups] / _WEIGHT_UNIT) * _WEIGHT_UNIT
+    return Examples(rows, table["doc_id"].to_numpy(), toxic, weights)
+
+
+def _copy_groups(signatures: np.ndarray, band_keys: np.ndarray) -> np.ndarray:
+    """Per example the first of its group. It joins the first example with each of its keys, if they are alike."""
+    leaders = list(range(len(signatures)))
+
+    def leader_of(example: int) -> int:
+        while leaders[example] != example:
+            leaders[example] = leaders[leaders[example]]
+            example = leaders[example]
+        return example
+
+    for keys in band_keys.T:
+        _, first, bucket = np.unique(keys, return_index=True, return_inverse=True)
+        later = np.flatnonzero(first[bucket] != np.arange(len(keys)))
+        earlier = first[bucket[later]]
+        alike = (signatures[later] == signatures[earlier]).mean(axis=1) >= _NEAR_COPY_SHARE
+        for pair in zip(earlier[alike].tolist(), later[alike].tolist()):
+            low, high = sorted(map(leader_of, pair))
+            leaders[high] = low
+    return np.fromiter(map(leader_of, range(len(leaders))), np.int64)
+
+
+def _cover(examples: Examples) -> tuple[list[str], Sightings, np.ndarray]:
+    """The candidates, where they occur, and their strengths after covering.
+
+    A form may stand out only once commoner cues have explained their examples. So the forms of the unexplained
+    examples are counted again, until no new one reaches the least gain.
+    """
+    candidates, strengths = _candidate_cues(examples, examples.weights), np.zeros(0)
+    while True:
+        seen = _gather_sightings(examples.rows, candidates)
+        strengths, unexplained = _choose_cues(np.pad(strengths, (0, len(candidates) - len(strengths))), seen, examples)
+        known = set(candidates)
+        further = _candidate_cues(examples, examples.weights * unexplained, only_useful=True)
+        if known.issuperset(further):
+            return candidates, seen, strengths
+        candidates += [cue for cue in further if cue not in known]
+
+
+def _candidate_cues(examples: Examples, weights: np.ndarray, only_useful: bool = False) -> list[str]:
+    """All forms that lean to toxic examples under `weights`: the clearest first, and the more specific on a tie."""
+    doc_ids, usual = examples.doc_ids, _usual_share(examples.toxic, weights)
+    if weights[examples.toxic].sum() < _LEAST_TOXIC_EXAMPLES:
+        return []
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         cues, seen = _find_cues(batch["text"])
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[seen.text]
-        tallies = (np.bincount(found, minlength=len(cues)) for found in (seen.cue, seen.cue[toxic]))
+        weight = weights[np.searchsorted(doc_ids, batch["doc_id"].to_numpy())]
+        toxic_weight = weight * batch["toxic"].to_numpy(zero_copy_only=False)
+        tallies = (np.bincount(seen.cue, own[seen.text], len(cues)).astype(float) for own in (weight, toxic_weight))
         return pa.record_batch([cues.cast(batch["text"].type), *tallies], ["cue", "texts", "toxic"])
 
-    counted = map_slices(examples, count, "cue string, texts long, toxic long")
+    counted = map_slices(examples.rows, count, "cue string, texts double, toxic double")
     totals = counted.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    doubled_odds = 2 * toxic_share / (1 + toxic_share)
-    leaning = totals.where(F.col("toxic") >= F.greatest(doubled_odds * F.col("texts"), F.lit(_LEAST_TOXIC_EXAMPLES)))
-    surprise = (F.col("toxic") - toxic_share * F.col("texts")) / F.sqrt("texts")
-    return [row.cue for row in leaning.orderBy(-surprise, -F.length("cue"), "cue").take(_CANDIDATE_CUES)]
+    hits, texts, doubled_odds = F.col("toxic"), F.col("texts"), 2 * usual / (1 + usual)
+    leaning = totals.where(hits >= F.greatest(doubled_odds * texts, F.lit(_LEAST_TOXIC_EXAMPLES)))
+    if only_useful:
+        leaning = leaning.where(_gain(hits, texts, usual, F.log) >= _LEAST_GAIN)
+    found = leaning.withColumns({"surprise": (hits - usual * texts) / F.sqrt(texts), "length": F.length("cue")})
+    order = [("surprise", "descending"), ("length", "descending"), ("cue", "ascending")]
+    return found.toArrow().sort_by(order)["cue"].to_pylist()
 
 
-def _gather_sightings(examples: DataFrame, candidates: list[str]) -> tuple[np.ndarray, Sightings]:
-    """The labels of the bounded set of examples, and the candidates that each holds."""
+def _gather_sightings(rows: DataFrame, candidates: list[str]) -> Sightings:
+    """The candidates that each of the bounded set of examples holds."""
     cues = pa.array(candidates, pa.string())
 
     def sight(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, seen = _find_cues(batch["text"], cues)
         bounds = np.searchsorted(seen.text, np.arange(len(batch) + 1))
-        lists = (pa.ListArray.from_arrays(bounds, values) for values in (seen.cue, seen.count))
-        columns = [batch["doc_id"], batch["toxic"], seen.words, *lists]
-        return pa.record_batch(columns, ["doc_id", "toxic", "words", "cue", "count"])
+        lists = (pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (seen.cue, seen.count))
+        return pa.record_batch([batch["doc_id"], seen.words, *lists], ["doc_id", "words", "cue", "count"])
 
-    schema = "doc_id long, toxic boolean, words long, cue array<long>, count array<long>"
-    table = map_slices(examples, sight, schema).toArrow().sort_by("doc_id")
+    schema = "doc_id long, words long, cue array<int>, count array<int>"
+    table = map_slices(rows, sight, schema).toArrow().sort_by("doc_id")
     entries = pc.list_parent_indices(table["cue"]), pc.list_flatten(table["cue"]), pc.list_flatten(table["count"])
-    return table["toxic"].to_numpy(), Sightings(*(column.to_numpy() for column in (*entries, table["words"])))
+    return Sightings(*(column.to_numpy() for column in (*entries, table["words"])))
 
 
-def _choose_cues(seen: Sightings, toxic: np.ndarray, cue_count: int) -> np.ndarray:
+def _choose_cues(strengths: np.ndarray, seen: Sightings, examples: Examples) -> tuple[np.ndarray, np.ndarray]:
     """Sequential covering: take the cue that best explains the examples that no earlier cue has, until none helps.
 
-    Gives each chosen cue the strength `-log(1 - p)`, where p is the toxic share of those examples, and the others 0.
+    Goes on from `strengths`, and gives each chosen cue the strength `-log(1 - p)`, where p is the toxic share of those
+    examples. Also tells which examples are left unexplained.
     """
-    strengths, unexplained = np.zeros(cue_count), np.ones(len(toxic), bool)
-    while cue_count:
+    strengths, unexplained = strengths.copy(), np.ones(len(examples.toxic), bool)
+    unexplained[seen.text[strengths[seen.cue] > 0]] = False
+    while True:
         open_pairs = unexplained[seen.text]
-        cue, is_toxic = seen.cue[open_pairs], toxic[seen.text[open_pairs]]
-        hits, misses = np.bincount(cue[is_toxic], minlength=cue_count), np.bincount(cue[~is_toxic], minlength=cue_count)
-        share, usual = (hits + 0.5) / (hits + misses + 1.5), (toxic[unexplained].sum() + 0.5) / (unexplained.sum() + 1)
-        gain = hits * np.log(share / usual) + misses * np.log((1 - share) / (1 - usual))
+        cue, text = seen.cue[open_pairs], seen.text[open_pairs]
+        weight = examples.weights[text]
+        toxic_weight = weight * examples.toxic[text]
+        hits, texts = np.bincount(cue, toxic_weight, len(strengths)), np.bincount(cue, weight, len(strengths))
+        share, usual = _toxic_share(hits, texts), _usual_share(examples.toxic, examples.weights * unexplained)
+        gain = _gain(hits, texts, usual, np.log)
         useful = (gain >= _LEAST_GAIN) & (hits >= _LEAST_TOXIC_EXAMPLES) & (share > usual)
         if not useful.any():
-            break
+            return strengths, unexplained
         # A text that is abusive tends to repeat itself, whereas a word that is there by chance does not.
-        repeats = np.bincount(cue[is_toxic], np.log(seen.count[open_pairs][is_toxic]), cue_count)
+        repeats = np.bincount(cue, toxic_weight * np.log(seen.count[open_pairs]), len(strengths))
         best = np.argmax(np.where(useful, gain + repeats, 0))
         strengths[best] = -np.log1p(-share[best])
         unexplained[seen.text[seen.cue == best]] = False
-    return strengths
 
 
-def _with_sure_cues(strengths: np.ndarray, seen: Sightings, toxic: np.ndarray, cues: list[str]) -> np.ndarray:
+def _usual_share(toxic: np.ndarray, weights: np.ndarray) -> float:
+    return float((weights[toxic].sum() + 0.5) / (weights.sum() + 1))
+
+
+def _toxic_share(hits: Tallies, texts: Tallies) -> Tallies:
+    return (hits + 0.5) / (texts + 1.5)
+
+
+def _gain(hits: Tallies, texts: Tallies, usual: float, log: Callable[[Tallies], Tallies]) -> Tallies:
+    """The rise in log-likelihood if `texts` examples, `hits` of them toxic, get their own share for the `usual`."""
+    share = _toxic_share(hits, texts)
+    return hits * log(share / usual) + (texts - hits) * log((1 - share) / (1 - usual))
+
+
+def _with_sure_cues(strengths: np.ndarray, seen: Sightings, examples: Examples, cues: list[str]) -> np.ndarray:
     """Add the cues that hardly occur in clean examples, but that covering skipped since they never came alone.
 
-    The rare words of a much-copied toxic text look just like that, except that they always come together.
+    The rare words of a much-quoted toxic passage look just like that, except that they always come together.
     """
-    names, strengths = np.array(cues, str), strengths.copy()
-    texts = np.bincount(seen.cue, minlength=len(cues))
-    share = (np.bincount(seen.cue[toxic[seen.text]], minlength=len(cues)) + 0.5) / (texts + 1.5)
+    names, strengths, weight = np.array(cues, np.dtypes.StringDType()), strengths.copy(), examples.weights[seen.text]
+    texts = np.bincount(seen.cue, weight, len(cues))
+    share = _toxic_share(np.bincount(seen.cue, weight * examples.toxic[seen.text], len(cues)), texts)
     for cue in np.flatnonzero(share >= _SURE_SHARE):
         if not strengths[cue]:
-            same_word = np.char.startswith(names, cues[cue]) | np.char.startswith(cues[cue], names)
+            same_word = np.strings.startswith(names, cues[cue]) | np.strings.startswith(names[[cue]], names)
             if strengths[same_word & (share >= _SURE_SHARE)].any():
                 continue
-            company = np.bincount(seen.cue[np.isin(seen.text, seen.text[seen.cue == cue])], minlength=len(cues))
+            beside = np.isin(seen.text, seen.text[seen.cue == cue])
+            company = np.bincount(seen.cue[beside], weight[beside], len(cues))
             if (company[~same_word] >= _COPIED_SHARE * texts[cue]).any():
                 continue
         strengths[cue] = -np.log1p(-share[cue])
@@ -223,14 +320,14 @@ def _chances(evidence: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     return np.maximum(estimate, by_strongest * (by_strongest >= _CONCLUSIVE_SHARE))
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Newton's method with a ridge. One imagined clean text without cues settles the case of no examples."""
     evidence, toxic = np.vstack([evidence, np.eye(1, evidence.shape[1])]), np.append(toxic, False)
-    coefficients = np.zeros(evidence.shape[1])
+    weighted, coefficients = evidence.T * np.append(weights, 1), np.zeros(evidence.shape[1])
     for _ in range(30):
         chances = _logistic(evidence @ coefficients)
-        curvature = (evidence.T * chances * (1 - chances)) @ evidence + _RIDGE * np.eye(len(coefficients))
-        coefficients += np.linalg.solve(curvature, evidence.T @ (toxic - chances) - _RIDGE * coefficients)
+        curvature = (weighted * chances * (1 - chances)) @ evidence + _RIDGE * np.eye(len(coefficients))
+        coefficients += np.linalg.solve(curvature, weighted @ (toxic - chances) - _RIDGE * coefficients)
     return coefficients
 
 
