@@ -29,6 +29,14 @@ DISGUISES = {
     "i.d.i.o.t": "idiot",
     "l-0-s-3-r": "loser",
     "s t u p i d l o s e r": "stupid loser",
+    "stuupid": "stupid",
+    "iiddiioott": "idiot",
+    "stu.pid": "stupid",
+    "(id-iot)": "(idiot)",
+    "lo ser": "loser",
+    "lo - ser!": "loser!",
+    "wor th less": "worthless",
+    "stu.p1d": "stupid",
 }
 
 
@@ -51,6 +59,11 @@ def test_plain_text_is_only_lowered(model):
     assert restored.to_pylist() == [*map(str.lower, texts), ""]
 
 
+def test_ordinary_doubles_and_spacers_stay(model):
+    texts = ["worthless manne", "stupid-idiot loser.idiot", "zzuu-qq", "lo", "ser", " ".join(prose(7003, 2000))]
+    assert Deobfuscator(model.gram_counts).restore(pa.array(texts)).to_pylist() == texts
+
+
 def test_disguised_insults_are_dropped_wherever_they_stand(spark, model):
     clean, long = " ".join(prose(7001, 50)), " ".join(prose(7002, 200_000))
     toxic = [f"{clean} {text} {clean}" for text in DISGUISES] + [f"{long} you stupid idiot"]

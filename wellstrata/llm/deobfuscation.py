@@ -2,13 +2,17 @@
 
 The channel says how a letter may come to be written; a character 4-gram model, counted over the whole corpus, says
 which letters are likely to be meant. Together they span a lattice over the text, and Viterbi finds its cheapest
-path. Outside spans that show a sign of disguise the lattice has one path, so only those spans are searched.
+path.
+
+Spans with a clear sign of disguise are searched first. Doubled letters (`stuupid`) and chunks (`stu.pid`, `lo ser`)
+also occur in ordinary writing, so a second search undoes them at a higher cost, and only into familiar words.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from string import ascii_lowercase
 
 import numpy as np
@@ -17,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellstrata.llm.batches import document_slices, use_small_batches, utf8_bytes
+from wellstrata.llm.batches import bounds_of, document_slices, ranges, use_small_batches, utf8_bytes
 from wellstrata.llm.documents import text_or_empty
 
 # The letters that each sign may stand for.
@@ -34,6 +38,8 @@ _SPACER_INSERTED = 0.2
 _SPACER_FOR_ITSELF = 2.0
 _FIRST_REPEAT = 2.0
 _FURTHER_REPEAT = 0.1
+# What it costs in addition to drop a character where nothing else hints at a disguise.
+_DOUBT = 7.0
 
 # The model's symbols: 0 for the gap between words, then a to z, then one for all letters outside ASCII.
 _ORDER, _SYMBOL_BITS, _GAP, _OTHER_LETTER = 4, 5, 0, 27
@@ -47,6 +53,10 @@ _TRIPLES = "|".join(3 * letter for letter in ascii_lowercase)
 _ODD_WORD = f"{_GLYPH}*(?:[{_LETTERS}][0-9@$+]|[{_SIGNS}][{_LETTERS}]|{_TRIPLES}){_GLYPH}*"
 _SPACED_OUT = f"(?:^|{_EDGE}){_GLYPH}(?:[{SPACERS}]{{1,3}}{_GLYPH}){{2,}}(?:{_EDGE}|$)"
 _SPAN_MARK = "\x00"
+_INNER_SPACER = f"\\pL[{SPACERS}]+\\pL"
+_WORD = r"[^\W\d_]+"
+_CHUNKS = re.compile(f"{_WORD}(?:[{SPACERS}]+{_WORD})*")
+_REMEMBERED_SPANS = 1 << 17
 
 
 def count_character_grams(docs: DataFrame) -> np.ndarray:
@@ -70,10 +80,15 @@ class Deobfuscator:
 
     def __init__(self, gram_counts: np.ndarray) -> None:
         self._costs = memoryview(-np.log(_smoothed(gram_counts)).astype(np.float32).ravel())
+        self._counted = memoryview(gram_counts > 0)
+        self._mended = lru_cache(_REMEMBERED_SPANS)(self._mend)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest intended texts, in lower case. Null gives empty."""
         lowered = pc.replace_substring(pc.utf8_lower(texts.fill_null("")), _SPAN_MARK, " ")
+        return self._restore_doubtful(self._restore_obvious(lowered))
+
+    def _restore_obvious(self, lowered: pa.Array) -> pa.Array:
         marked = pc.replace_substring_regex(lowered, f"{_SPACED_OUT}|{_ODD_WORD}", f"{_SPAN_MARK}\\0{_SPAN_MARK}")
         parts = pc.split_pattern(marked, _SPAN_MARK)
         pieces = parts.flatten()
@@ -84,12 +99,94 @@ class Deobfuscator:
         restored = pc.replace_with_mask(pieces, is_span, decoded.take(spans.indices))
         return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, restored), pa.scalar("", pieces.type))
 
-    def _decode(self, span: str) -> str:
+    def _restore_doubtful(self, texts: pa.Array) -> pa.Array:
+        """Decode the words with a doubled letter or an inner spacer, and the neighbours that read better as one."""
+        space, parts = pa.scalar(" ", texts.type), pc.split_pattern(texts, " ")
+        words = parts.flatten()
+        spoken = words.dictionary_encode()
+        opens = ~self._continuations(spoken, pc.list_parent_indices(parts).to_numpy())
+        bounds = np.flatnonzero(np.append(opens, True))
+        pieces = pc.binary_join(pa.ListArray.from_arrays(bounds, words), space)
+        doubtful = pc.match_substring_regex(spoken.dictionary, _INNER_SPACER).to_numpy(zero_copy_only=False)
+        doubtful |= self._may_hold_repeats(spoken.dictionary)
+        is_span = pa.array(doubtful[spoken.indices.to_numpy()[opens]] | (np.diff(bounds) > 1))
+        spans = pieces.filter(is_span).dictionary_encode()
+        decoded = [_CHUNKS.sub(lambda found: self._mended(found[0]), span) for span in spans.dictionary.to_pylist()]
+        restored = pc.replace_with_mask(pieces, is_span, pa.array(decoded, pieces.type).take(spans.indices))
+        return pc.binary_join(pa.ListArray.from_arrays(bounds_of(opens)[parts.offsets.to_numpy()], restored), space)
+
+    def _may_hold_repeats(self, words: pa.Array) -> np.ndarray:
+        """Which words have several doubled letters, or one that is cheaper to drop than to keep."""
+        data, bounds = utf8_bytes(words)
+        owners = np.repeat(np.arange(len(words)), np.diff(bounds) + 1)
+        data = np.insert(data, bounds[1:], ord(" "))
+        symbols = np.frombuffer(data.tobytes().translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES), np.uint8)
+        places = np.flatnonzero((symbols[1:] == symbols[:-1]) & (symbols[1:] != _GAP)) + 1
+        owners, steps = owners[data >> 6 != 2][places], np.arange(1, _ORDER)[:, None]
+        before, after = (_up_to_gap(symbols.take(places + way * steps, mode="wrap")) for way in (-1, 1))
+        states = sum(earlier << back * _SYMBOL_BITS for back, earlier in enumerate(before))
+        grams = states << _SYMBOL_BITS | symbols[places]
+        kept = np.asarray(self._costs)[grams] + sum(self._read(grams % (_GRAMS >> _SYMBOL_BITS), after)[1:])
+        dropped = _FIRST_REPEAT + _DOUBT + sum(self._read(states, after)[1:])
+        return np.bincount(owners, 1 + (dropped <= kept), len(words)) > 1
+
+    def _continuations(self, spoken: pa.DictionaryArray, text: np.ndarray) -> np.ndarray:
+        """Per word, whether the model saves more by joining it to the word before than dropping a spacer costs.
+
+        A join that would pay but for the end of the joined word is followed up, since a further chunk may come.
+        """
+        costs, reach, bare = np.asarray(self._costs), _ORDER - 1, pc.utf8_trim(spoken.dictionary, SPACERS)
+        heads = _leading_symbols(pc.utf8_slice_codeunits(bare, 0, reach))
+        ends = _leading_symbols(pc.utf8_reverse(pc.utf8_slice_codeunits(bare, -reach)))
+        tails = sum(symbols << back * _SYMBOL_BITS for back, symbols in enumerate(ends))
+        places = np.flatnonzero(pc.binary_length(bare).to_numpy()[spoken.indices.to_numpy()])
+        word = spoken.indices.to_numpy()[places]
+        between_letters = (tails[word[:-1]] != _GAP) & (heads[0][word[1:]] != _GAP)
+        joinable = np.append(between_letters & (np.diff(text[places]) == 0), False)
+        apart = sum(self._read(np.zeros_like(tails), heads)[1:])
+        first = last = np.flatnonzero(joinable)
+        state, saved, continues = tails[word[first]], 0.0, np.zeros(len(spoken), bool)
+        while len(first):
+            state, letters, end = self._read(state, heads.take(word[last + 1], axis=1))
+            saved += costs[tails[word[last]] << _SYMBOL_BITS] + apart[word[last + 1]] - letters
+            saved -= _SPACER_INSERTED + _DOUBT - _SPACER_FOR_ITSELF
+            starts, stops = places[first[saved > end]], places[last[saved > end] + 1]
+            continues[ranges(starts + 1, stops - starts)] = True
+            going = np.flatnonzero((saved > 0) & joinable[last + 1])
+            first, last, state, saved = first[going], last[going] + 1, state[going], saved[going]
+        return continues
+
+    def _read(self, states: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Going on from `states`: the states after the `heads`, and the costs of their letters and a word's end."""
+        costs, letters = np.asarray(self._costs), 0.0
+        for symbols in heads:
+            grams, is_letter = states << _SYMBOL_BITS | symbols, symbols != _GAP
+            letters += costs.take(grams) * is_letter
+            states = np.where(is_letter, grams & (_GRAMS >> _SYMBOL_BITS) - 1, states)
+        return states, letters, costs.take(states << _SYMBOL_BITS) * (heads[-1] == _GAP)
+
+    def _mend(self, span: str) -> str:
+        """The likeliest reading of letters and spacers. A rare word is not turned into another that nobody uses."""
+        words, decoded = re.findall(_WORD, span), self._decode(span, _DOUBT)
+        if all(map(self._is_familiar, set(re.findall(_WORD, decoded)).difference(words))):
+            return decoded
+        return re.sub(_WORD, lambda found: self._mended(found[0]), span) if len(words) > 1 else span
+
+    def _is_familiar(self, word: str) -> bool:
+        """Whether the corpus has every 4-gram of `word`."""
+        gram = _GAP
+        for symbol in (*map(_symbol, word), _GAP):
+            gram = (gram << _SYMBOL_BITS | symbol) % _GRAMS
+            if not self._counted[gram]:
+                return False
+        return True
+
+    def _decode(self, span: str, doubt: float = 0.0) -> str:
         """Viterbi search. A state is the word's last three symbols; a path is a chain of (earlier path, output)."""
         if not any(map(str.isalpha, span)):
             return span
         best = {_GAP: (0.0, None)}
-        for arcs in _lattice(span):
+        for arcs in _lattice(span, doubt):
             reached = {}
             for state, (so_far, path) in best.items():
                 for output, symbol, repeated, channel_cost in arcs:
@@ -114,7 +211,7 @@ class Deobfuscator:
         return gram % (_GRAMS >> _SYMBOL_BITS), self._costs[gram]
 
 
-def _lattice(span: str) -> Iterator[list[tuple[str, int | None, int | None, float]]]:
+def _lattice(span: str, doubt: float) -> Iterator[list[tuple[str, int | None, int | None, float]]]:
     """Per character its arcs: the output, its symbol if any, the symbol that it must repeat if any, and the cost."""
     for place, char in enumerate(span):
         before = span[max(place - 2, 0) : place]
@@ -126,13 +223,13 @@ def _lattice(span: str) -> Iterator[list[tuple[str, int | None, int | None, floa
             ends_sentence = char == "!" and not span[place + 1 : place + 3].strip(SPACERS).isalnum()
             arcs.append((char, _GAP, None, 0.0 if ends_sentence else _SIGN_FOR_ITSELF))
         elif char in SPACERS and 0 < place < len(span) - 1:
-            arcs += [("", None, None, _SPACER_INSERTED), (char, _GAP, None, _SPACER_FOR_ITSELF)]
+            arcs += [("", None, None, _SPACER_INSERTED + doubt), (char, _GAP, None, _SPACER_FOR_ITSELF)]
         else:
             arcs.append((char, _GAP, None, 0.0))
         for letter in _readings(char):
             if before and letter in _readings(before[-1]):
                 third = len(before) == 2 and letter in _readings(before[0])
-                arcs.append(("", None, _symbol(letter), _FURTHER_REPEAT if third else _FIRST_REPEAT))
+                arcs.append(("", None, _symbol(letter), _FURTHER_REPEAT if third else _FIRST_REPEAT + doubt))
         yield arcs
 
 
@@ -144,6 +241,17 @@ def _symbol(letter: str) -> int:
     return _SYMBOL_OF_BYTE[min(ord(letter), 0xFF)]
 
 
+def _leading_symbols(short: pa.Array) -> np.ndarray:
+    """A row each for the first, second and third symbol of texts no longer than that. Only gaps follow a gap."""
+    data, _ = utf8_bytes(pc.utf8_rpad(short, _ORDER - 1))
+    symbols = np.frombuffer(data.tobytes().translate(_SYMBOL_OF_BYTE, _CONTINUATION_BYTES), np.uint8)
+    return _up_to_gap(symbols.reshape(-1, _ORDER - 1).T)
+
+
+def _up_to_gap(symbols: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(symbols * np.logical_and.accumulate(symbols != _GAP), np.int32)
+
+
 def _grams(lowered: pa.Array) -> np.ndarray:
     """Each letter and each word's end with the three symbols before it. Every word starts from gaps alone."""
     data, bounds = utf8_bytes(lowered)
