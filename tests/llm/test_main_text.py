@@ -104,6 +104,24 @@ def test_neither_a_mass_of_copies_nor_empty_pages_hide_the_template(spark, many_
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
 
 
+def test_near_copies_and_short_articles_lose_the_template(spark, many_partitions):
+    story, menu = [paragraph(n) for n in range(12)], [f"Menu entry {word}" for word in prose(99, 200)]
+    pages = [("a", f"1/{n}", [], [*story, f"Visit {n}"]) for n in range(150)]
+    pages += [("a", "2", [], [paragraph(20)])]
+    pages += [("b", f"1/{n}", [], [*story, " ".join(prose(n + 50, 4))]) for n in range(5)]
+    pages += [("b", "0", [], [paragraph(21)])]
+    pages += [("short", f"1/{n}", menu, [paragraph(n)]) for n in range(4)]
+    pages += [("short", f"2/{n}", menu, [paragraph(22), f"Visit {n}"]) for n in range(5)]
+    pages += [("copies", str(n), None, [*story, f"{paragraph(23)} {'x' * n}y", f"Visit {n}"]) for n in range(5)]
+    rows, expected = [], []
+    for n, (host, path, furniture, lines) in enumerate(pages):
+        url, page = f"http://{host}.example/{path}", templated(host, *furniture or [], *lines)
+        kept = [line.text for line in page_lines(page)] if furniture is None else lines
+        rows.append((n, url, page))
+        expected.append((n, url, "\n".join(kept)))
+    assert_rows(extract_main_text(literal_table(spark, rows, SCHEMA)), expected)
+
+
 def test_the_query_gives_each_article(spark, on_all_corpora):
     def article_of(page: str) -> str:
         body = page.partition("<article>")[2].partition("</article>")[0] if "<article>" in page else page
