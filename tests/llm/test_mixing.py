@@ -63,6 +63,24 @@ def test_the_knapsack_is_optimal():
         assert abs(sizes @ taken - budget) == least_miss(np.repeat(sizes, counts).tolist(), budget)
 
 
+def test_a_few_very_long_documents_come_as_near_as_possible():
+    assert fit_budget(np.array([500_000, 300_000]), np.array([1, 2]), 500_000, seed=0).tolist() == [1, 0]
+    dice = random.Random(0)
+    for seed in range(100):
+        sizes = np.array(sorted(dice.sample(range(0, 400_000, dice.choice([1, 20_000])), 4), reverse=True))
+        counts = np.array([dice.randint(1, 7) for _ in sizes])
+        budget = dice.randrange(sizes @ counts)
+        taken = fit_budget(sizes, counts, budget, seed)
+        sums = np.unique(sizes @ np.indices(counts + 1).reshape(len(sizes), -1))
+        assert ((0 <= taken) & (taken <= counts)).all()
+        assert sizes @ taken == sums[np.argmin(np.abs(sums - budget))]
+
+
+def test_a_huge_budget_without_an_exact_fit_is_missed_least():
+    sizes, counts = np.array([3000, 2000, 1]), np.array([10**9, 10**9, 1])
+    assert sizes @ fit_budget(sizes, counts, 10**12 + 400, seed=0) == 10**12 + 1
+
+
 def test_a_huge_budget_is_met_exactly_and_favours_no_size():
     sizes = np.arange(20_000, 0, -1)
     counts = 10**9 // sizes

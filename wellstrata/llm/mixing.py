@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellstrata.llm.batches import bounds_of
 from wellstrata.llm.documents import WORD, identified, one_row_each, text_or_empty
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.numbering import number_rows, number_within_groups
 from wellstrata.sources.scratch import materialize, materialize_counted
 
-# So much of a budget is left to the knapsack. What lies above is taken from all sizes in proportion.
+# So much of a budget is left to the knapsack. What lies above is first taken from all sizes in proportion.
 _KNAPSACK_BUDGET = 1 << 17
 
 
@@ -80,7 +81,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
-    """How many of the `counts` documents of each size, largest size first, to take for `budget`."""
+    """How many of the `counts` documents of each size, largest size first, come nearest to `budget`."""
     taken = np.zeros(len(sizes), np.int64)
     bulk, total = max(budget - _KNAPSACK_BUDGET, 0), int(sizes @ counts)
     seen = spent = 0
@@ -90,7 +91,55 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) ->
             seen += size * count
             taken[index] = share = min((bulk * seen // total - spent) // size, count)
             spent += size * share
-    return taken + _bounded_knapsack(sizes, counts - taken, budget - spent, seed)
+    taken += _bounded_knapsack(sizes, counts - taken, budget - spent, seed)
+    return _exchanged(sizes, counts, taken, budget) if spent and sizes @ taken != budget else taken
+
+
+def _exchanged(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, budget: int) -> np.ndarray:
+    """Exchange documents of `taken` for others to reach the sum nearest to `budget`, the smaller on a tie.
+
+    Any exchange can be made by adding only below the budget and handing back only above it (Pisinger, 1999). So the
+    sums within one document of the budget are all that must be held, however large the budget is.
+    """
+    miss, step = int(sizes @ taken) - budget, int(np.gcd.reduce(sizes))
+    middle = max(int(sizes.max()), abs(miss))
+    ideal = middle + min(-(budget % step), -budget % step, key=abs)
+    # The taken documents are handed back in a fixed order. Each sum keeps the way to it that has passed the fewest.
+    bounds, unreached = bounds_of(taken), taken.sum() + 1
+    passed, last_move = np.full(2 * middle + 1, unreached), np.full(2 * middle + 1, -1, np.int32)
+    passed[middle + miss], moves = 0, []
+
+    def move(sums: np.ndarray, index: int, change: int, passing: np.ndarray) -> np.ndarray:
+        better = passing < passed[sums + change * sizes[index]]
+        ends = sums[better] + change * sizes[index]
+        if len(ends):
+            moves.append((index, change, ends, last_move[sums[better]]))
+            passed[ends], last_move[ends] = passing[better], len(moves) - 1
+        return ends
+
+    def hand_back(sums: np.ndarray) -> np.ndarray:
+        """The `sums` and all that handing back improves from them, as far as they are below the budget."""
+        for index in np.flatnonzero(taken) if (sums > middle).any() else ():
+            ends = sums
+            while len(above := ends[(ends > middle) & (passed[ends] < bounds[index + 1])]):
+                ends = move(above, index, -1, np.maximum(passed[above], bounds[index]) + 1)
+                sums = np.union1d(sums, ends) if len(ends) else sums
+        return sums[sums < middle]
+
+    hand_back(np.array([middle + miss]))
+    for index in np.flatnonzero(sizes):
+        sums, left = np.flatnonzero(passed[:middle] < unreached), counts[index] - taken[index]
+        while left and len(sums) and passed[ideal] == unreached:
+            sums, left = hand_back(move(sums, index, 1, passed[sums])), left - 1
+
+    sums, taken = np.flatnonzero(passed < unreached), taken.copy()
+    end = sums[np.argmin(np.abs(sums - middle))]
+    number = last_move[end]
+    while number >= 0:
+        index, change, ends, earlier = moves[number]
+        taken[index] += change
+        end, number = end - change * sizes[index], earlier[np.searchsorted(ends, end)]
+    return taken
 
 
 def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
