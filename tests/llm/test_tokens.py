@@ -69,6 +69,14 @@ def test_each_order_saves_what_only_it_can_predict():
     assert bits_per_id(np.column_stack([one, other + 16, (one + other) % 16 + 32]).ravel()) < 4
 
 
+def test_ids_that_first_come_late_in_their_lanes_are_learnt():
+    lanes = np.random.default_rng(1).integers(0, 256, (400, 500), np.uint32)
+    lanes[:, 260:] += 256
+    coded = encode_ids(lanes.ravel())
+    assert np.array_equal(decode_ids(coded), lanes.ravel())
+    assert 8 * len(coded) / lanes.size < 10
+
+
 def test_any_damaged_byte_is_noticed():
     stream = io.BytesIO()
     write_blocks([Block(np.array([-(2**63), 2**63 - 1]), np.array([2, 1]), np.array([5, 2, 2], np.uint32))], stream)

@@ -19,7 +19,8 @@ import numpy as np
 from wellstrata.llm.batches import bounds_of
 
 _LANE_LENGTH = 500
-_LEARNING_STEPS = frozenset([1, 2, 4, 8, 16, 32, 64, 128, 256])
+# Counts and weights are renewed after steps 1, 2, 4, ... and then at this interval, to the end of the block.
+_LEARNING_INTERVAL = 32
 # The model's numbers all fit into 31 bits: intervals of a weight times a count, and nominations of the step that
 # wrote them, a symbol, and whether it was right the last three times.
 _WEIGHT_BITS, _MOST_COUNT_BITS = 10, 21
@@ -137,9 +138,8 @@ class _Model:
         self._contexts[0] = places + (1 << _CONTEXT_BITS)
 
         self._step += 1
-        if self._step <= max(_LEARNING_STEPS):
-            self._recent.append((symbols, situation << 2 | right[1] << 1 | right[0]))
-        if self._step in _LEARNING_STEPS:
+        self._recent.append((symbols, situation << 2 | right[1] << 1 | right[0]))
+        if self._step.bit_count() == 1 or self._step % _LEARNING_INTERVAL == 0:
             self._rebuild()
         return start.astype(np.uint64), width.astype(np.uint64)
 

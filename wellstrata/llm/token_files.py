@@ -1,6 +1,6 @@
 """A corpus as compressed files of token ids, in ascending order of `doc_id`.
 
-A file is the eight bytes `WSTOKEN1` and a row of blocks. A block holds whole documents and needs no other block to
+A file is the eight bytes `WSTOKEN2` and a row of blocks. A block holds whole documents and needs no other block to
 be decoded. All integers are little-endian:
 
     uint32  documents
@@ -34,7 +34,7 @@ from wellstrata.llm.task_files import CorruptFileError, read_manifest, write_tas
 from wellstrata.llm.tokenizing import shared_encoder
 from wellstrata.sources.task_storage import open_in_task
 
-_MAGIC = b"WSTOKEN1"
+_MAGIC = b"WSTOKEN2"
 _FIELDS_SIZE, _HEAD_SIZE = 16, 20
 
 
@@ -109,7 +109,7 @@ def write_blocks(blocks: Iterable[Block], stream: BinaryIO) -> dict[str, int]:
 def read_blocks(stream: BinaryIO) -> Iterator[Block]:
     """The blocks of one file, each checked before and after decoding."""
     if stream.read(len(_MAGIC)) != _MAGIC:
-        raise CorruptFileError("Not a token file")
+        raise CorruptFileError("Not a token file of this version")
     while head := stream.read(_HEAD_SIZE):
         if len(head) < _HEAD_SIZE:
             raise CorruptFileError("A block is cut off")
