@@ -109,6 +109,17 @@ def test_the_intake_accounts_for_every_file_and_misses_none(spark, tmp_path):
     assert_rows(indicators.export_delivery_intake(spark, str(tmp_path)), expected)
 
 
+def test_a_delivery_is_listed_and_read_by_tasks(spark, tmp_path, monkeypatch):
+    names = ["top.csv", "a/b/c/deep.csv", "_a/.hidden", "字 %20/e.csv"]
+    for name in (*names, ".top.csv.crc"):
+        (tmp_path / "export_files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "export_files" / name).write_bytes(b"abc")
+    monkeypatch.delattr("wellstrata.sources.storage.list_files")
+    intake = indicators.export_delivery_intake(spark, str(tmp_path))
+    assert_rows(intake.select("path", "size_bytes"), [(name, 3) for name in names])
+    assert not any("export_files" in file for file in intake.inputFiles())
+
+
 def test_of_conflicting_sources_the_warehouse_stores_the_first_to_arrive(spark, inputs, tmp_path):
     figures = {"m": 5, "a": 1, "z": 9}
     texts = [f"年份,数值,来源\n2019,{value},{source}\n" for source, value in figures.items()]

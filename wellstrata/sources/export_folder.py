@@ -6,18 +6,23 @@ import csv
 import io
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.text import empty_as_null, strip
 from wellstrata.operators.numbering import number_rows
+from wellstrata.session import shuffle_tasks
 from wellstrata.sources import storage
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import EXPORT_DEFAULTS, InputError, require_columns
-from wellstrata.sources.scratch import materialize
-from wellstrata.sources.task_storage import open_in_task
+from wellstrata.sources.scratch import materialize, materialize_counted
+from wellstrata.sources.task_storage import locate_in_task, open_in_task
 
 ENCODINGS = ("utf-8", "gb18030")
 MANIFEST_FILE = "manifest.csv"
@@ -26,6 +31,8 @@ MANIFEST_COLUMNS = ("file", "indicator_name", "unit")
 # Spark's readers pass over files and folders so named, and over empty files, without a word.
 _HIDDEN_FROM_SPARK = r"(\A|/)[_.]|\._COPYING_(/|\z)"
 _MISSING_FILES_NAMED = 5
+_LISTING = "file_name string, size bigint"
+_ROWS_PER_BATCH = 10_000
 
 
 def read_export_folder(spark: SparkSession, folder: str, require_listed: bool = False) -> DataFrame:
@@ -36,16 +43,19 @@ def read_export_folder(spark: SparkSession, folder: str, require_listed: bool =
     bytes, so that a load reports it as skipped. `entry_no` is the place among the manifest's records.
     """
     location = storage.absolute_path(spark, folder)
-    sizes = {file.name: file.size for file in storage.list_files(spark, folder)}
-    has_manifest = sizes.pop(MANIFEST_FILE, None) is not None
-    present = literal_table(spark, sizes.items(), "file_name string, size bigint")
+    listed = _list_in_tasks(spark, location)
+    in_tasks = listed is not None
+    if not in_tasks:
+        listed = literal_table(spark, [file[:2] for file in storage.list_files(spark, folder)], _LISTING)
+    has_manifest = storage.exists(spark, storage.join_path(folder, MANIFEST_FILE))
+    present = listed.where(F.col("file_name") != MANIFEST_FILE)
     entries = _manifest_entries(spark, storage.join_path(folder, MANIFEST_FILE) if has_manifest else None)
     order = [F.asc_nulls_last("entry_no"), "file_name"]
     files = number_rows(present.join(entries, "file_name", "full"), order, "file_id")
     if require_listed and (missing := files.where(F.isnull("size")).orderBy("entry_no").take(_MISSING_FILES_NAMED)):
         names = ", ".join(row.file_name for row in missing)
         raise InputError(f"{MANIFEST_FILE} lists files that {folder} does not hold, such as {names}")
-    return files.join(_contents(present, location), "file_name", "left").select(
+    return files.join(_contents(present, location, in_tasks), "file_name", "left").select(
         "file_id",
         "file_name",
         F.coalesce("content", F.lit(b"")).alias("content"),
@@ -67,17 +77,56 @@ def csv_records(content: bytes) -> tuple[str | None, Iterator[list[str]]]:
     return None, iter(())
 
 
-def _contents(present: DataFrame, location: str) -> DataFrame:
-    """`file_name` and `content` of the files that are not empty."""
+def _list_in_tasks(spark: SparkSession, location: str) -> DataFrame | None:
+    """`file_name` and `size` of all files, listed level by level; None in a store that only Spark itself can open."""
 
-    def read_hidden(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with suppress(OSError, pa.ArrowException):
+                files, path = locate_in_task(location)
+                if files.get_file_info(path).type == fs.FileType.Directory:
+                    yield batch
+
+    def entries_of(prefix: str) -> Iterator[dict]:
+        files, path = locate_in_task(f"{location}/{prefix}")
+        for entry in files.get_file_info(fs.FileSelector(path)):
+            name = entry.base_name
+            if entry.type == fs.FileType.Directory:
+                yield {"file_name": f"{prefix}{name}/", "size": None}
+            # On a local disk, Hadoop keeps a checksum file beside each file that it writes.
+            elif not (files.type_name == "local" and name.startswith(".") and name.endswith(".crc")):
+                yield {"file_name": prefix + name, "size": entry.size or 0}
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (entry for batch in batches for name in batch["file_name"].to_pylist() for entry in entries_of(name))
+        while rows := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"file_name": pa.string(), "size": pa.int64()}))
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")), []
+    if not folders.mapInArrow(probe, "file_name string").collect():
+        return None
+    while True:
+        level, counts = materialize_counted(folders.mapInArrow(expand, _LISTING), "listing", files=F.count("size"))
+        levels.append(level.where(F.isnotnull("size")))
+        if counts["files"] == counts["rows"]:
+            return reduce(DataFrame.union, levels)
+        folders = level.where(F.isnull("size")).repartition(min(counts["rows"] - counts["files"], shuffle_tasks(spark)))
+
+
+def _contents(present: DataFrame, location: str, in_tasks: bool) -> DataFrame:
+    """`file_name` and `content` of the files that are not empty. Spark's reader would list them all in one place."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in batch["file_name"].to_pylist():
                 with open_in_task(f"{location}/{name}") as file:
                     yield pa.record_batch({"file_name": [name], "content": [file.read()]})
 
+    filled, schema = present.where(F.col("size") > 0), "file_name string, content binary"
+    if in_tasks:
+        return filled.repartition(shuffle_tasks(present.sparkSession), "file_name").mapInArrow(read, schema)
     is_hidden = F.col("file_name").rlike(_HIDDEN_FROM_SPARK)
-    hidden = present.where(is_hidden & (F.col("size") > 0)).mapInArrow(read_hidden, "file_name string, content binary")
+    hidden = filled.where(is_hidden).mapInArrow(read, schema)
     scanned = present.sparkSession.read.format("binaryFile").load(location, recursiveFileLookup=True)
     visible = scanned.select(F.substr("path", F.lit(len(location) + 2)).alias("file_name"), "content")
     return visible.where(~is_hidden).union(hidden)
@@ -86,8 +135,10 @@ def _contents(present: DataFrame, location: str) -> DataFrame:
 def _manifest_entries(spark: SparkSession, path: str | None) -> DataFrame:
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = pa.array(list(csv_records(batch["content"][0].as_py())[1]), pa.list_(pa.string()))
-            yield pa.record_batch({"entry_no": pa.array(range(len(cells)), pa.int64()), "cells": cells})
+            numbered = enumerate(csv_records(batch["content"][0].as_py())[1])
+            while rows := list(islice(numbered, _ROWS_PER_BATCH)):
+                numbers, cells = zip(*rows)
+                yield pa.record_batch({"entry_no": pa.array(numbers), "cells": pa.array(cells, pa.list_(pa.string()))})
 
     schema = "entry_no bigint, cells array<string>"
     records, header = literal_table(spark, [], schema), []
