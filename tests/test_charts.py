@@ -1,5 +1,7 @@
 """The chart files, from stored layers and with inputs missing."""
 
+import json
+
 from tests.support.comparing import assert_rows
 from tests.support.examples import article, medical_row
 from tests.support.tables import report
@@ -41,3 +43,20 @@ def test_a_missing_input_fails_only_its_own_charts(spark, inputs, tmp_path):
     assert_rows(refreshed.where("ok").select("chart"), [("content_trend",)])
     assert chart_files(tmp_path) == {**FILES, "content_trend.csv": "month,news,policy,knowledge\n2024-01,1,0,0\n"}
     assert "data_resource not found" in report(tmp_path / "chart_report.json")["resource_category"]["error"]
+
+
+def test_the_parts_add_up_to_the_whole_charts(spark, inputs, many_partitions, tmp_path):
+    data_dir = inputs(**TABLES)
+    assert all(chart.ok for chart in charts.chart_bridge_refresh(spark, data_dir, tmp_path, in_parts=True).collect())
+    for name, entry in report(tmp_path / "chart_report.json").items():
+        parts = [part.read_text("utf-8").splitlines() for part in sorted((tmp_path / entry["folder"]).glob("part-*"))]
+        assert [parts[0][0], *(line for part in parts for line in part[1:])] == FILES[f"{name}.csv"].splitlines()
+
+    stretches = sorted(charts.chart_json_payloads(spark, data_dir, in_parts=True).collect())
+    assert len(stretches) > len(FILES)
+    for name, payload in charts.chart_json_payloads(spark, data_dir).collect():
+        whole, parts = json.loads(payload), [json.loads(row.payload) for row in stretches if row.chart == name]
+        if isinstance(whole, list):
+            assert [entry for part in parts for entry in part] == whole
+        else:
+            assert {key: [entry for part in parts for entry in part[key]] for key in whole} == whole

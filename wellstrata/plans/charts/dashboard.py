@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from wellstrata.plans.charts import tables
 from wellstrata.plans.warehouse.datasets import ARTICLES, MEDICAL, Dataset
 from wellstrata.plans.warehouse.layers import build_layers, read_cleaned_layer, read_summary_layer
 from wellstrata.session import run_together
-from wellstrata.sources.csv_files import read_csv, write_csv_file
+from wellstrata.sources.csv_files import read_csv, save_csv, write_csv_file
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError
 from wellstrata.sources.scratch import frees_stages, intermediate_folder, output_folder
@@ -85,32 +86,40 @@ CHARTS = {
 }
 
 
-def chart_json_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_json_payloads(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
     """Shape each chart into the JSON that the dashboard reads: parallel arrays, or a pie's list of slices.
 
     Ranges of rows are sorted and rendered in parallel. A document is one value, so one task joins the rendered
-    stretches; for charts too large to draw anyway, read the chart tables instead.
+    stretches. For large charts, `in_parts` leaves that out: each row is then a document of the same shape for one
+    stretch, `place` orders the stretches of a chart, and a chart without rows has none.
     """
 
     def payload(name: str, chart: Chart) -> DataFrame:
         values = {"slices": F.struct(*chart.columns)} if chart.slice_order else {c: F.col(c) for c in chart.columns}
-        arrays = _json_arrays(chart.from_inputs(spark, data_dir).orderBy(chart.order()), values)
+        arrays = _json_arrays(chart.from_inputs(spark, data_dir).orderBy(chart.order()), values, in_parts)
         members = (F.format_string(f'"{column}":%s', column) for column in chart.columns)
         document = F.col("slices") if chart.slice_order else F.format_string("{%s}", F.concat_ws(",", *members))
-        return arrays.select(F.lit(name).alias("chart"), document.alias("payload"))
+        return arrays.select(F.lit(name).alias("chart"), *(["place"] if in_parts else []), document.alias("payload"))
 
     return stack(run_together(spark, *(partial(payload, name, chart) for name, chart in CHARTS.items())))
 
 
 @frees_stages
 def chart_bridge_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Rebuild the five `<chart>.csv` files, and describe each as it reads back.
 
     The layers come from `warehouse_dir`, the output of `warehouse_refresh_all`, or else are built first.
     A chart whose input is missing keeps its earlier file and is reported, in the result and in
     `chart_report.json`; placeholder figures are never written.
+
+    For large charts, `in_parts` writes each to a new folder of CSV parts, in order of their names, and joins nothing.
+    The report names that `folder`.
     """
     folder = output_folder(spark, output_dir, "charts")
     if warehouse_dir is None:
@@ -123,6 +132,10 @@ def chart_bridge_refresh(
         except (InputError, AnalysisException) as error:
             log.error("Chart %s was not refreshed: %s", name, error)
             return {"header": None, "row_count": 0, "total": 0, "ok": False, "error": str(error)}
+        if in_parts:
+            parts = f"{name}-{uuid4().hex[:12]}"
+            save_csv(rows.orderBy(chart.order()).select(*chart.columns), join_path(folder, parts))
+            return {**_verify(read_csv(spark, join_path(folder, parts)), chart), "folder": parts}
         path = join_path(folder, f"{name}.csv")
         write_csv_file(rows, path, chart.columns, [chart.order()])
         return _verify(read_csv(spark, path), chart)
@@ -133,8 +146,8 @@ def chart_bridge_refresh(
     return literal_table(spark, rows, "chart string, header string, row_count bigint, total bigint, ok boolean")
 
 
-def _json_arrays(ordered: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """One row with each of the `values` over all rows, in their order, as a JSON array."""
+def _json_arrays(ordered: DataFrame, values: Mapping[str, Column], in_parts: bool) -> DataFrame:
+    """One row with each of the `values` over all rows, in their order, as a JSON array; or a row per stretch."""
 
     def in_order(name: str) -> Column:
         return F.sort_array(F.collect_list(F.struct("place", name)))[name]
@@ -143,6 +156,8 @@ def _json_arrays(ordered: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     placed = ordered.withColumns({**values, **labels})
     elements = (F.regexp_extract(F.to_json(in_order(name)), r"(?s)\[(.*)\]", 1).alias(name) for name in values)
     stretches = placed.groupBy("stretch").agg(F.min("place").alias("place"), *elements)
+    if in_parts:
+        return stretches.withColumns({name: F.format_string("[%s]", name) for name in values})
     return stretches.agg(*(F.format_string("[%s]", F.array_join(in_order(name), ",")).alias(name) for name in values))
 
 
