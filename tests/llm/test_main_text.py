@@ -6,10 +6,12 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose
 from tests.support.comparing import assert_rows
 from tests.support.tables import input_rows
+from wellstrata.llm import main_text
 from wellstrata.llm.alignment import common_subsequence
 from wellstrata.llm.main_text import extract_main_text
 from wellstrata.llm.page_lines import page_lines
@@ -122,6 +124,43 @@ def test_near_copies_and_short_articles_lose_the_template(spark, many_partitions
     assert_rows(extract_main_text(literal_table(spark, rows, SCHEMA)), expected)
 
 
+def test_fully_marked_pages_lose_their_template_by_differencing(spark, monkeypatch):
+    def page(n: int) -> str:
+        menu = "".join(f"<li><a href=/>{word}{n}</a>" for word in prose(n, 2 + n % 3))
+        article = f"<article><h1>Story {n}</h1><p>{paragraph(n)}</article>"
+        return f"<nav><ul>{menu}</ul></nav><div class=ad>Offer {n}</div>{article}<footer>Motto {n}</footer>"
+
+    # Leaves out the check that follows, so that the texts show what the alignment itself deletes.
+    monkeypatch.setattr(main_text, "_remaining_text", lambda line, is_shared: F.when(~is_shared, line.text))
+    rows = [(n, f"http://a.example/{n}", page(n)) for n in range(130)]
+    expected = [(n, url, f"Story {n}\n{paragraph(n)}") for n, url, _ in rows]
+    assert_rows(extract_main_text(literal_table(spark, rows, SCHEMA)), expected)
+
+
+def test_differencing_removes_slots_whose_words_change(spark, many_partitions):
+    cases = []
+    for n in range(3):
+        title, lead, story, more = f"Story {n}", f"Lead {n}", paragraph(n), " ".join(prose(n + 10, 80))
+        body = f"<div>{lead}</div><div><p>{story}</div><div>End {n}</div>"
+        lines = [title, lead, story, f"End {n}"]
+        contents = {
+            "heading": (f"<div class=post-{n}><h1>{title}</h1>{body}</div>", lines),
+            "title": (f"<title>{title} | Site</title><div><div>{title}</div>{body}</div>", lines),
+        }
+        for host, (content, kept) in contents.items():
+            menu = "".join(f"<li><a href=/>{word}{n}</a>" for word in prose(n, 2 + n))
+            page = f"<ul>{menu}</ul><div id=top-{n}>Offer {n}</div>{content}<div class=end>Motto {n}</div>"
+            cases.append((n, f"http://{host}.example/{n}", page, kept))
+        cases.append((n, f"http://untitled.example/{n}", f"<div>{title}</div>{body}", lines))
+        story_box = f"<div><h1>{title}</h1>{body}</div>"
+        cases.append((n, f"http://split.example/{n}", f"{story_box}<div>{more}</div>", [*lines, more]))
+        postscript = f"<div class={'abc'[n]}>Postscript {n}</div>"
+        cases.append((n, f"http://unaligned.example/{n}", story_box + postscript, [*lines, f"Postscript {n}"]))
+    pages = literal_table(spark, [case[:3] for case in cases], SCHEMA)
+    for trust_markup in (True, False):
+        assert_rows(extract_main_text(pages, trust_markup), [(n, url, "\n".join(kept)) for n, url, _, kept in cases])
+
+
 def test_the_query_gives_each_article(spark, on_all_corpora):
     def article_of(page: str) -> str:
         body = page.partition("<article>")[2].partition("</article>")[0] if "<article>" in page else page

@@ -1,8 +1,11 @@
 """The main text of web pages, by differencing each page with the page of the nearest URL on its host.
 
-Neighbouring pages come from one template, so the lines that a longest common subsequence aligns between them belong
-to the template and are deleted. Differencing cannot see an advert that changes from page to page, and would take a
-paragraph that two articles quote for template. Where the markup is explicit about a line, the markup therefore wins.
+Neighbouring pages come from one template, so what a longest common subsequence aligns between them belongs to the
+template and is deleted. One alignment, of the lines' words, finds the fixed text. A second, of the slots that hold the
+lines, finds the menus, adverts and footers around the content whose words change from page to page.
+
+A check against explicit markup follows. It gives back a paragraph that both articles quote, and drops furniture that
+the other page does not have.
 
 Pages are paired and aligned as lists of line hashes. Their text only meets the list of lines to delete. Equal pages
 of one host are paired once, at their first path, so that a run of copies cannot hide the template from its members.
@@ -12,32 +15,38 @@ A page in a run of near copies also meets the pages at both ends of that run, ho
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain, groupby, pairwise
 from os.path import commonprefix
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.llm.alignment import common_subsequence
 from wellstrata.llm.batches import map_slices
 from wellstrata.llm.documents import text_or_empty
-from wellstrata.llm.page_lines import page_lines
+from wellstrata.llm.page_lines import LINKS, PROSE, TITLE, page_lines
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.numbering import number_rows
-from wellstrata.sources.scratch import frees_stages, materialize, materialize_counted
+from wellstrata.sources.scratch import frees_stages, materialize
 
 _HOST_AND_PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_LINES = pa.list_(pa.struct({"text": pa.string(), "is_furniture": pa.bool_(), "is_article": pa.bool_()}))
+_MARKED_TEXT = {"text": pa.string(), "is_furniture": pa.bool_(), "is_article": pa.bool_()}
+_LAYOUT = {"form": pa.int8(), "slot": pa.int64(), "depth": pa.int32(), "joint": pa.int32()}
+_LINES = pa.list_(pa.struct(_MARKED_TEXT | _LAYOUT))
 # A neighbour that has this much of a page's text may be a copy of it, which tells nothing about the template.
 _COPY_SHARE = 0.9
 # Lines are versions of each other if, digits aside, they begin or end with so many equal characters.
 _EDGE_LENGTH = 24
 # It takes so many pages with texts of their own to show that the bulk of each is template.
 _LEAST_SIBLINGS = 3
-# Runs are joined to their pages in stretches of so many places, which spreads a long run over many tasks.
+# A slot with so many characters of its own, links aside, is content even if it has no paragraphs.
+_PASSAGE_SIZE = 200
+# Pages are aligned in stretches of so many places, which spreads a large host or a long run over many tasks.
 _STRETCH = 64
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @frees_stages
@@ -50,32 +59,49 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     counts. Pages of any length are read whole, further columns are ignored, and an empty table gives no rows.
     """
     parsed = _parsed(pages, trust_markup)
-    outlines, counts = materialize_counted(_outlines(parsed), "outlines", asking=F.count_if(_is_asking()))
-    # Furniture keeps its place as a null, since the lines to delete are named by their places.
-    texts = F.transform("lines", lambda line: F.when(~line.is_furniture, line.text))
-    rows = parsed.select("page_id", "url", "page", texts.alias("texts"))
-    if not counts["asking"]:
-        return rows.select("page_id", "url", F.array_join("texts", "\n").alias("text"))
-    template = materialize(_template_lines(outlines), "template-lines")
-    joined = lookup(rows, template, ["page"], ["page_id", "url"], keys_from=outlines)
-    shared = F.coalesce("shared", F.array())
-    kept = F.zip_with("texts", shared, lambda text, is_shared: F.when(~is_shared.eqNullSafe(True), text))
+    outlines = materialize(_outlines(parsed), "outlines")
+    with _freeing_shuffles(pages.sparkSession):
+        template = materialize(_template_lines(outlines), "template-lines")
+    rows = parsed.withColumn("lines", F.transform("lines", lambda line: line.dropFields(*_LAYOUT)))
+    # The verdicts grow with the pages, so they are not broadcast. A hash join spares sorting and spilling the text.
+    joined = lookup(rows, template.hint("shuffle_hash"), ["page"], ["page_id", "url"], keys_from=outlines)
+    kept = F.zip_with("lines", F.coalesce("shared", F.array()), _remaining_text)
     return joined.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
+def _remaining_text(line: Column, is_shared: Column) -> Column:
+    """Null for a line that differencing deletes, else its text, unless explicit markup shows that verdict wrong."""
+    is_kept = F.when(is_shared, line.is_article).otherwise(~line.is_furniture)
+    return F.when(is_kept, line.text)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each write's shuffle files at its end, unless the session's owner has decided on that.
+
+    The shuffled outlines would otherwise still lie on disk when the text is shuffled.
+    """
+    if is_unset := spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _parsed(pages: DataFrame, trust_markup: bool) -> DataFrame:
     """Each row with its `lines`, and a key `page` that is equal for rows of equal host and html."""
 
     def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
-        lines = [page_lines(html) for html in batch["text"].to_pylist()]
-        if not trust_markup:
-            lines = [[(line.text, False, False) for line in page] for page in lines]
+        lines = [page_lines(html, trust_markup) for html in batch["text"].to_pylist()]
         return batch.drop_columns("text").append_column("lines", pa.array(lines, _LINES))
 
     html = text_or_empty("html")
     page = F.struct(F.xxhash64(_host(), html).alias("on_host"), F.xxhash64(html).alias("content"))
     rows = pages.select("page_id", "url", page.alias("page"), html.alias("text"))
-    lines = "lines array<struct<text: string, is_furniture: boolean, is_article: boolean>>"
+    layout = "form: byte, slot: long, depth: int, joint: int"
+    lines = f"lines array<struct<text: string, is_furniture: boolean, is_article: boolean, {layout}>>"
     return map_slices(rows, parse, f"{rows.drop('text').schema.toNullable().toDDL()}, {lines}")
 
 
@@ -83,10 +109,6 @@ def _host() -> Column:
     return F.lower(F.regexp_extract("url", _HOST_AND_PATH, 1))
 
 
-def _is_asking() -> Column:
-    return F.array_contains("undecided", True)
-
-
 def _edge_hashes(start: int) -> Column:
     def of_line(line: Column) -> Column:
         return F.hash(F.substring(F.regexp_replace(line.text, "[0-9]+", ""), start, _EDGE_LENGTH))
@@ -102,9 +124,9 @@ def _outlines(parsed: DataFrame) -> DataFrame:
         F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path"),
         F.transform("lines", lambda line: F.xxhash64(line.text)).alias("hashes"),
         F.transform("lines", lambda line: F.when(line.is_furniture, 0).otherwise(F.length(line.text))).alias("sizes"),
-        F.transform("lines", lambda line: ~line.is_furniture & ~line.is_article).alias("undecided"),
         _edge_hashes(1).alias("heads"),
         _edge_hashes(-_EDGE_LENGTH).alias("tails"),
+        *(F.col("lines")[name].alias(f"{name}s") for name in _LAYOUT),
     )
 
 
@@ -112,39 +134,63 @@ def _template_lines(outlines: DataFrame) -> DataFrame:
     """`page` and, line by line, whether differencing deletes it; only for pages that lose a line."""
     # A page without visible text has no template to show to its neighbours.
     copies = outlines.where("host != '' and size(hashes) > 0").groupBy("page", "host")
-    per_line = (F.first(name).alias(name) for name in ("hashes", "sizes", "undecided", "heads", "tails"))
+    per_line = (F.first(name).alias(name) for name in outlines.drop("page", "host", "path").columns)
     # Places in one order over all hosts pair the pages, so a large host spreads over as many tasks as it needs.
     placed = number_rows(copies.agg(F.min("path").alias("path"), *per_line), ["host", "path", "page"], "place")
-    outline = F.struct("place", "path", "hashes", "sizes", "heads", "tails")
-    outlined = placed.select("host", "place", outline.alias("own"))
+    outline = F.struct("place", "path", "hashes", "heads", "tails", "slots")
 
     def beside(rows: DataFrame, place: str, distance: int, name: str) -> DataFrame:
-        others = outlined.select("host", (F.col("place") - distance).alias(place), F.col("own").alias(name))
+        others = placed.select("host", (F.col("place") - distance).alias(place), outline.alias(name))
         return rows.join(others, ["host", place], "left")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds = [_runs_begun(own.as_py(), before.as_py()) for own, before in zip(batch["own"], batch["before"])]
-            yield batch.select(["host", "place"]).append_column("kinds", pa.array(kinds, pa.list_(pa.string())))
-
-    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shared = [_shared_lines(page.as_py()) for page in batch.to_struct_array()]
-            yield batch.select(["page"]).append_column("shared", pa.array(shared, pa.list_(pa.bool_())))
-
-    begun = beside(outlined, "place", -1, "before").mapInArrow(compare, "host string, place long, kinds array<string>")
+    def in_stretches(rows: DataFrame, first: Column, last: Column) -> GroupedData:
+        touched = F.sequence(F.floor(first / _STRETCH), F.floor(last / _STRETCH))
+        return rows.withColumn("stretch", F.explode(touched)).groupBy("stretch")
+
+    def compare(pages: pa.Table) -> pa.Table:
+        begun = [
+            {"host": page["host"], "place": page["place"], "kinds": _runs_begun(page, page["before"])}
+            for page in _with_neighbours(pages)
+        ]
+        columns = {"host": pa.string(), "place": pa.int64(), "kinds": pa.list_(pa.string())}
+        return pa.Table.from_pylist(begun, pa.schema(columns))
+
+    def difference(pages: pa.Table, runs: pa.Table) -> pa.Table:
+        spans = runs.to_pylist()
+        shared = [{"page": page["page"], "shared": _shared_lines(page, spans)} for page in _with_neighbours(pages)]
+        return pa.Table.from_pylist(shared, pa.schema({"page": pages["page"].type, "shared": pa.list_(pa.bool_())}))
+
+    around = F.col("place") - 1, F.col("place") + 1
+    wording = placed.select("host", "place", "hashes", "sizes", "heads", "tails")
+    begun = in_stretches(wording, *around).applyInArrow(compare, "host string, place long, kinds array<string>")
     runs = beside(beside(_runs(begun, placed.count()), "first", -1, "before"), "last", 1, "after")
-    stretches = runs.withColumn("start", F.explode(F.sequence("first", "last", F.lit(_STRETCH)))).repartition("start")
-    members = stretches.select(
-        F.explode(F.sequence("start", F.least(F.col("start") + _STRETCH - 1, "last"))).alias("place"),
-        F.struct("first", "last", "before", "after").alias("run"),
-    )
-    paired = beside(beside(placed.where(_is_asking()), "place", -1, "before"), "place", 1, "after")
-    paired = paired.join(members.groupBy("place").agg(F.collect_list("run").alias("runs")), "place", "left")
-    shared = paired.mapInArrow(difference, "page struct<on_host: long, content: long>, shared array<boolean>")
+    paired = in_stretches(placed, *around).cogroup(in_stretches(runs, F.col("first"), F.col("last")))
+    shared = paired.applyInArrow(difference, "page struct<on_host: long, content: long>, shared array<boolean>")
     return shared.where(F.array_contains("shared", True))
 
 
+def _with_neighbours(stretch: pa.Table) -> Iterator[dict[str, Any]]:
+    """Each page with those `before` and `after` it on its host. A stretch borrows a page at each end for that."""
+    pages = chain([None], _records(stretch.sort_by("place")), [None])
+    for (before, page), (_, after) in pairwise(pairwise(pages)):
+        if page["place"] // _STRETCH == page["stretch"]:
+            before, after = (other if other and other["host"] == page["host"] else None for other in (before, after))
+            yield {**page, "before": before, "after": after}
+
+
+def _records(table: pa.Table) -> Iterator[dict[str, Any]]:
+    """The rows one by one. Lists of numbers go through numpy, which is many times faster than `as_py`."""
+
+    def values(column: pa.Array) -> Iterable[Any]:
+        if not pa.types.is_list(column.type):
+            return column.to_pylist()
+        numbers = column.values.to_numpy()
+        return (numbers[start:stop].tolist() for start, stop in pairwise(column.offsets.to_numpy().tolist()))
+
+    names, columns = table.column_names, (values(column.combine_chunks()) for column in table.columns)
+    return (dict(zip(names, row)) for row in zip(*columns))
+
+
 def _runs(begun: DataFrame, last_place: int) -> DataFrame:
     """`host`, `first` and `last` place of each run of several pages. A run ends where the next of its kind begins."""
     starts = materialize(begun.select("host", F.col("place").alias("first"), F.explode("kinds").alias("kind")), "runs")
@@ -159,7 +205,8 @@ def _runs_begun(page: dict[str, Any], before: dict[str, Any] | None) -> list[str
     if before is None:
         return ["alike", "copies"]
     sides = [(page, before), (before, page)]
-    covered = [_is_bulk(one, np.flatnonzero(np.isin(one["hashes"], other["hashes"]))) for one, other in sides]
+    common = set(page["hashes"]).intersection(before["hashes"])
+    covered = [_is_bulk(one, (place for place, line in enumerate(one["hashes"]) if line in common)) for one, _ in sides]
     copied = any(bulk and not _own_size(*side) for bulk, side in zip(covered, sides))
     return [kind for kind, goes_on in (("alike", all(covered)), ("copies", copied)) if not goes_on]
 
@@ -175,7 +222,7 @@ def _own_size(page: dict[str, Any], other: dict[str, Any]) -> int:
     return sum(size for size, head, tail in lines if head not in heads and tail not in tails)
 
 
-def _shared_lines(page: dict[str, Any]) -> list[bool]:
+def _shared_lines(page: dict[str, Any], spans: list[dict[str, Any]]) -> list[bool]:
     """Align the page with the nearest page that is not a copy of it.
 
     A sibling has the bulk of the page's text, but not the page's own lines. It shows the template, unless an unlike
@@ -186,16 +233,53 @@ def _shared_lines(page: dict[str, Any]) -> list[bool]:
         is_far = abs(other["place"] - page["place"]) > 1
         return is_far, -len(commonprefix([page["path"], other["path"]])), other["place"]
 
-    runs = page["runs"] or []
+    runs = [run for run in spans if run["first"] <= page["place"] <= run["last"]]
     others = {other["place"]: other for span in (page, *runs) for other in (span["before"], span["after"]) if other}
     company = max([len(others) + 1, *(run["last"] - run["first"] + 1 for run in runs)])
     template, of_sibling, own_size = set(), set(), 0
+    partner = sibling = None
     for other in sorted(others.values(), key=distance):
         aligned = set(common_subsequence(page["hashes"], other["hashes"]))
         if not _is_bulk(page, aligned):
-            template = template or aligned
+            partner, template = partner or other, template or aligned
         elif not own_size and company >= _LEAST_SIBLINGS:
-            of_sibling, own_size = aligned, _own_size(page, other)
+            sibling, of_sibling, own_size = other, aligned, _own_size(page, other)
     if own_size and (not template or all(2 * page["sizes"][place] < own_size for place in of_sibling - template)):
-        template = of_sibling
-    return [undecided and place in template for place, undecided in enumerate(page["undecided"])]
+        partner, template = sibling, of_sibling
+    if partner:
+        template |= _lines_of_shared_slots(page, partner, template)
+    return [place in template for place in range(len(page["hashes"]))]
+
+
+def _lines_of_shared_slots(page: dict[str, Any], other: dict[str, Any], fixed: set[int]) -> set[int]:
+    """The lines around the content whose slots align with those of `other`, however many lines each slot holds."""
+    slots = [list(places) for _, places in groupby(range(len(page["slots"])), lambda place: page["slots"][place])]
+    aligned = common_subsequence(*([slot for slot, _ in groupby(side["slots"])] for side in (page, other)))
+    content = _content(page, slots, fixed)
+    return {place for index in aligned for place in slots[index] if place not in content}
+
+
+def _content(page: dict[str, Any], slots: list[list[int]], fixed: set[int]) -> range:
+    """The lines of the smallest element around the title, the prose and the longest passages that are not `fixed`.
+
+    If no title is known, any line could be it, and the whole page counts.
+    """
+    forms, joints = page["forms"], page["joints"]
+    passages = [[place for place in places if place not in fixed and forms[place] != LINKS] for places in slots]
+    sizes = [sum(page["sizes"][place] for place in places) for places in passages]
+    least = min(max(sizes), _PASSAGE_SIZE)
+    own = [
+        place
+        for places, size in zip(passages, sizes)
+        for place in places
+        if page["sizes"][place] and (size >= least or forms[place] in (PROSE, TITLE))
+    ]
+    if all(forms[place] != TITLE for place in own):
+        return range(len(forms))
+    start, stop = own[0], own[-1] + 1
+    depth = min([*(page["depths"][place] - 1 for place in own), *joints[start + 1 : stop]])
+    while start and joints[start] >= depth:
+        start -= 1
+    while stop < len(joints) and joints[stop] >= depth:
+        stop += 1
+    return range(start, stop)

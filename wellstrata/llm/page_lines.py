@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from html import unescape
 from typing import NamedTuple
+from zlib import crc32
+
+# The forms of a line: nothing but links, text in a mere container, running text, and the page's title.
+LINKS, BARE, PROSE, TITLE = range(4)
 
 # Comments, elements whose content is no page text, tags and declarations. Each may be cut off by the page's end.
 _MARKUP = re.compile(
@@ -16,6 +21,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_TITLE = re.compile(r"<title(?![\w-])[^<>]*+>([^<]*+)", re.IGNORECASE | re.ASCII)
 # Python refuses to read a number of thousands of digits, and seven are enough for any character.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
@@ -44,11 +50,18 @@ _DESCRIBING = ("has-", "with-", "no-", "tag-", "category-")
 
 
 class Line(NamedTuple):
-    """The markup may put a line outside the article (`is_furniture`), in its prose (`is_article`), or be silent."""
+    """The markup may put a line outside the article (`is_furniture`), in its prose (`is_article`), or be silent.
+
+    `slot` is a hash of the names of the `depth` block elements around it, of which `joint` also hold the line before.
+    """
 
     text: str
     is_furniture: bool
     is_article: bool
+    form: int
+    slot: int
+    depth: int
+    joint: int
 
 
 class _Place(NamedTuple):
@@ -61,19 +74,33 @@ class _Place(NamedTuple):
     main: bool = False
     article: bool = False
     link: bool = False
+    slot: int = 0
+    depth: int = 0
+
 
+def page_lines(html: str, trust_markup: bool = True) -> list[Line]:
+    """The non-empty blocks in page order, with references decoded and white space squeezed. `<br>` ends a block.
 
-def page_lines(html: str) -> list[Line]:
-    """The non-empty blocks in page order, with references decoded and white space squeezed. `<br>` ends a block."""
+    Without `trust_markup`, no element or name marks a line as furniture or as part of the article.
+    """
     blocks = _Reader().read(html)
-    content = [place for _, place in blocks if not place.furniture]
+    title = " ".join(_decoded(found[1]).split()) if (found := _TITLE.search(html)) else ""
+    content = [place for _, place, _ in blocks if not place.furniture]
     has_article, has_main = any(place.article for place in content), any(place.main for place in content)
     lines = []
-    for text, place in blocks:
-        inside = place.article if has_article else place.main
-        outside = not inside and (has_article or has_main or place.link and place.block not in _HEADINGS)
+    for text, place, joint in blocks:
+        inside = trust_markup and (place.article if has_article else place.main)
+        linked = place.link and place.block not in _HEADINGS
+        outside = not inside and (has_article or has_main or linked)
         furniture = place.furniture or outside or place.header and not (inside and place.block in _HEADINGS)
-        lines.append(Line(text, furniture, inside and not furniture and place.block in _PROSE))
+        if linked and not inside:
+            form = LINKS
+        elif place.block == "h1" or title.startswith(text) or title.endswith(text):
+            form = TITLE
+        else:
+            form = PROSE if inside or place.block in _PROSE else BARE
+        is_article = inside and not furniture and place.block in _PROSE
+        lines.append(Line(text, trust_markup and furniture, is_article, form, place.slot, place.depth, joint))
     return lines
 
 
@@ -82,9 +109,10 @@ class _Reader:
         self._open = [_Place()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[str, _Place]] = []
-        self._blocks: list[tuple[str, _Place]] = []
+        self._blocks: list[tuple[str, _Place, int]] = []
+        self._joint = 0
 
-    def read(self, html: str) -> list[tuple[str, _Place]]:
+    def read(self, html: str) -> list[tuple[str, _Place, int]]:
         parts = _MARKUP.split(html)
         for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
@@ -119,6 +147,8 @@ class _Reader:
             outer.main or is_main,
             outer.article or tag == "article",
             outer.link or tag == "a" and "href" in attributes.lower(),
+            _slot(outer.slot, tag, words) if tag in _BLOCKS else outer.slot,
+            outer.depth + (tag in _BLOCKS),
         )
         self._open.append(place)
         self._open_tags[tag] += 1
@@ -130,6 +160,7 @@ class _Reader:
             self._open_tags[closed] -= 1
             if closed in _BLOCKS:
                 self._end_block()
+                self._joint = min(self._joint, self._open[-1].depth)
 
     def _end_block(self) -> None:
         if not self._pieces:
@@ -141,7 +172,14 @@ class _Reader:
         if place is not None:
             joined = "".join(_decoded(text) for text, own in pieces if place.furniture or not own.furniture)
             if squeezed := " ".join(joined.split()):
-                self._blocks.append((squeezed, place))
+                self._blocks.append((squeezed, place, self._joint))
+                self._joint = place.depth
+
+
+def _slot(outer: int, tag: str, words: Sequence[str]) -> int:
+    """Words with digits are left out, as they tell pages apart rather than the parts of their template."""
+    name = " ".join(filter(str.isalpha, words)) if words else ""
+    return crc32(f"/{tag} {name}".encode(), outer)
 
 
 def _decoded(text: str) -> str:
