@@ -17,6 +17,7 @@ from wellstrata import streaming
 from wellstrata.sources import storage
 from wellstrata.sources.literals import literal_table
 from wellstrata.sources.schemas import InputError
+from wellstrata.streaming import articles
 from wellstrata.streaming.arrivals import table_as_stream
 from wellstrata.streaming.upsert_table import UpsertTable
 
@@ -145,6 +146,70 @@ def test_a_batch_of_articles_does_not_read_the_earlier_ones(spark, revisions, tm
     assert len(rows_read) == 10 and max(rows_read) <= 3 * 12 * 5
 
 
+def test_articles_are_scanned_once_and_python_is_not_called_per_id(spark, capsys, tmp_path):
+    deliver(tmp_path, "portal_articles", [article("a"), article("b")])
+    arriving = table_as_stream(spark, str(tmp_path), "portal_articles", str(tmp_path / "out"), 1)
+    query = articles.track_articles(arriving, str(tmp_path / "out")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    explained = capsys.readouterr().out
+    assert "StreamingDeduplicate" in explained and "FlatMapGroups" not in explained
+    assert query.lastProgress.numInputRows == 2
+
+
+def test_only_repeats_read_the_counted_articles_and_only_higher_lines(spark, monkeypatch, capsys, tmp_path):
+    materialize = articles.materialize
+
+    def explained(rows, label):
+        rows.explain("formatted")
+        return materialize(rows, label)
+
+    monkeypatch.setattr(articles, "materialize", explained)
+    for lines, scanned_above in [({"a": 5}, []), ({"b": 1}, []), ({"a": 6, "c": 2}, ["6"])]:
+        deliver(tmp_path, "portal_articles", [article(name, line_no=line) for name, line in lines.items()])
+        streaming.stream_article_monthly(spark, str(tmp_path), str(tmp_path / "out"))
+        assert re.findall(r"PushedFilters: .*GreaterThan\(line_no,(\d+)\)", capsys.readouterr().out) == scanned_above
+
+
+@pytest.mark.parametrize("table", ["article_months", "counted_articles"])
+def test_a_displacement_is_counted_once_after_a_stop(spark, monkeypatch, tmp_path, table):
+    write_small_file = storage.write_small_file
+
+    def commit_and_stop(session, path, text):
+        write_small_file(session, path, text)
+        if path.endswith(f"{table}/_commits/00000002-added"):
+            raise RuntimeError("stopped on purpose")
+
+    def run(line: int):
+        deliver(tmp_path, "portal_articles", [article("a", line_no=line, publish_date=f"2024-{line}-1")])
+        return streaming.stream_article_monthly(spark, str(tmp_path), str(tmp_path / "out"))
+
+    monkeypatch.setattr(storage, "write_small_file", commit_and_stop)
+    run(3)
+    with pytest.raises(StreamingQueryException):
+        run(2)
+    assert_rows(run(1), [("2024-01", "news", 1, 1)])
+
+
+def test_odd_and_repeated_articles_count_once_or_not_at_all(spark, tmp_path):
+    january, march = ("2024-01", "news", 2, 1), {"publish_date": "2023-03-01"}
+    invalid = [{}, article(None), article(""), article("a", source=None), article("a", publish_date="2024-02-30")]
+    deliveries = [
+        (invalid, []),
+        ([*[article("a", line_no=50)] * 3, article("a", line_no=None, **march), article("b", line_no=None)], [january]),
+        ([], [january]),
+        ([*invalid, article("a", line_no=50, **march), article("a", line_no=60, **march)], [january]),
+        (
+            [article("a", line_no=30, **march), *[article("a", line_no=20, source="乙报")] * 2],
+            [("2024-01", "news", 2, 2)],
+        ),
+        ([article("a", line_no=10, **march)], [("2023-03", "news", 1, 1), ("2024-01", "news", 1, 1)]),
+    ]
+    for rows, expected in deliveries:
+        deliver(tmp_path, "portal_articles", rows)
+        assert_rows(streaming.stream_article_monthly(spark, str(tmp_path), str(tmp_path / "out")), expected)
+
+
 def test_a_batch_of_weather_scans_only_the_buckets_of_its_regions(spark, revisions, capsys, tmp_path):
     deliver(tmp_path, "weather_responses", [response({"2025-07-01T00:00": 1.0})])
     streaming.stream_weather_monthly(spark, str(tmp_path), str(tmp_path / "out"))

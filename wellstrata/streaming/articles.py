Stop calling Python per id in stream_article_monthly

Symptom: stream_article_monthly took 4877 CPU seconds per GB to keep a few hundred monthly counts current.
Evidence: 4608 of them were Python, in the stages where applyInPandasWithState built pandas frames for every single content id (90,000 input rows).
Fix: Spark's streaming dropDuplicates now tells new ids from repeats, and only repeats are joined to the stored rows with higher line numbers. The state format changes, so an existing stream needs a new output folder.
Effect: at 1 GB of input CPU 1475 -> 553 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 5721 -> 707 s, shuffle 0.34 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.52 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1452 -> 572 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wellstrata.functions.dates import month_label
+from wellstrata.operators.dedup import keep_first
+from wellstrata.operators.reshape import stack
 from wellstrata.plans.warehouse.cleaning import valid_rows
 from wellstrata.plans.warehouse.datasets import ARTICLES
-from wellstrata.sources.schemas import LINE_NO, schema_of
-from wellstrata.sources.scratch import output_folder
+from wellstrata.sources.schemas import LINE_NO
+from wellstrata.sources.scratch import frees_stages, materialize, materialize_counted, output_folder
 from wellstrata.sources.storage import join_path
 from wellstrata.streaming.arrivals import DEFAULT_BATCHES, batch_writer, catch_up, table_as_stream
 from wellstrata.streaming.upsert_table import TallyTable, UpsertTable
@@ -23,8 +23,11 @@ from wellstrata.streaming.upsert_table import TallyTable, UpsertTable
 _GROUP = {"publish_month": "string", "content_type": "string"}
 _MONTH = {**_GROUP, "article_total": "bigint", "source_count": "bigint"}
 _COUNTED_UNDER = {**_GROUP, "source": "string"}
-_VERSION = {LINE_NO: "bigint", **_COUNTED_UNDER}
+_VERSION = {LINE_NO: "bigint", "content_id": "string", **_COUNTED_UNDER}
 _TALLY = {**_COUNTED_UNDER, "articles": "bigint"}
+_CHANGE = {**_VERSION, "articles": "bigint"}
+# A row without a line number comes after all others.
+_LAST_LINE = 2**63 - 1
 
 
 def article_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,28 +38,32 @@ def article_months(spark: SparkSession, folder: str) -> DataFrame:
 def track_articles(articles: DataFrame, folder: str) -> DataStreamWriter:
     """A writer that keeps `article_months` up to date from a stream of raw articles.
 
-    A row with a lower line number displaces the one counted so far, possibly into another month. So the state store
-    keeps the row that counts per content id, and a batch gives +1 for each row that starts to count and -1 for each
-    that stops. These are tallied per month, type and source; no earlier article is ever read again.
+    A row with a lower line number displaces the one counted so far, possibly into another month. So a batch gives +1
+    for each row that starts to count and -1 for each that stops. These are tallied per row, and per month, type and
+    source. The state store keeps the content ids, so a new article counts without a look at the earlier ones.
     """
     spark = articles.sparkSession
     months = _months(spark, folder)
     tallies = TallyTable(spark, join_path(folder, "tallies"), _TALLY, list(_COUNTED_UNDER), compact_every=1)
+    counted = TallyTable(spark, join_path(folder, "counted_articles"), _CHANGE, list(_VERSION))
 
-    def apply_batch(changes: DataFrame, batch_id: int) -> None:
+    @frees_stages
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = _count_changes(batch, counted)
         net = changes.groupBy(*_COUNTED_UNDER).agg(F.sum("articles").alias("articles"))
         recounted = tallies.revise(net, batch_id).groupBy(*_GROUP).agg(
             F.sum("articles").alias("article_total"), F.count_if(F.col("articles") > 0).alias("source_count")
         )
         months.upsert(recounted, batch_id)
+        # This comes last, so that a batch that is stopped before its end finds the same changes when it is replayed.
+        counted.upsert(changes, batch_id)
 
-    versions = valid_rows(articles, ARTICLES).withColumn("publish_month", month_label("publish_date"))
-    versions = versions.select("content_id", *_VERSION)
-    by_id = versions.mapInArrow(_first_versions, versions.schema).groupBy("content_id")
-    changes = by_id.applyInPandasWithState(
-        _count_changes, schema_of(_TALLY), schema_of(_VERSION), "update", GroupStateTimeout.NoTimeout
-    )
-    return batch_writer(changes, folder, apply_batch)
+    derived = {"publish_month": month_label("publish_date"), LINE_NO: F.coalesce(LINE_NO, F.lit(_LAST_LINE))}
+    versions = valid_rows(articles, ARTICLES).withColumns(derived).select(*_VERSION)
+    # Both uses of `by_id` share its scan and its shuffle.
+    by_id = versions.mapInArrow(_first_versions, versions.schema).repartition("content_id")
+    first_seen = by_id.dropDuplicates(["content_id"]).withColumn("is_new", F.lit(True))
+    return batch_writer(stack([by_id.withColumn("is_new", F.lit(False)), first_seen]), folder, apply_batch)
 
 
 def stream_article_monthly(
@@ -79,10 +86,27 @@ def _first_versions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield ordered.filter(~ordered["content_id"].to_pandas().duplicated().to_numpy())
 
 
-def _count_changes(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first = min(version for rows in arrivals for version in zip(*(rows[name] for name in _VERSION)))
-    counted = state.getOption
-    if counted is None or first[0] < counted[0]:
-        state.update(first)
-        displaced = [(*counted[1:], -1)] if counted else []
-        yield pd.DataFrame([(*first[1:], 1), *displaced], columns=list(_TALLY))
+def _count_changes(batch: DataFrame, counted: TallyTable) -> DataFrame:
+    """+1 for each row of the batch that starts to count, and -1 for each of the `counted` rows that it displaces."""
+    is_repeat = ~F.col("is_new")
+    firsts = keep_first(batch, ["content_id"], [LINE_NO, *_COUNTED_UNDER], list(_VERSION), is_new=F.max("is_new"))
+    firsts, seen = materialize_counted(
+        firsts, "first-versions", repeats=F.count_if(is_repeat), lowest_repeat=F.min(F.when(is_repeat, F.col(LINE_NO)))
+    )
+    new = firsts.where("is_new").select(*_VERSION, F.lit(1).cast("bigint").alias("articles"))
+    if not seen["repeats"]:
+        return new
+    displacements = _displacements(firsts.where(is_repeat), seen["lowest_repeat"], counted)
+    return stack([new, materialize(displacements, "displacements")])
+
+
+def _displacements(repeats: DataFrame, lowest_line: int, counted: TallyTable) -> DataFrame:
+    """The two changes for each id whose row in `repeats` has a lower line than the one counted so far."""
+    # Only higher lines can be displaced, so the scan skips every file while articles arrive in order.
+    may_lose = (F.col(LINE_NO) > lowest_line) & (F.col("articles") > 0)
+    rivals = counted.read_sifted("content_id", repeats).where(may_lose)
+    pairs = repeats.alias("repeat").join(rivals.alias("rival"), "content_id")
+    starts = [*(f"repeat.{name}" for name in _VERSION), F.lit(1).cast("bigint")]
+    stops = [*(f"rival.{name}" for name in _VERSION), F.lit(-1).cast("bigint")]
+    is_lower = F.col(f"repeat.{LINE_NO}") < F.col(f"rival.{LINE_NO}")
+    return pairs.where(is_lower).select(F.stack(F.lit(2), *starts, *stops).alias(*_CHANGE))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import all_of
 from wellstrata.operators.dedup import keep_last
+from wellstrata.operators.lookup import sift
 from wellstrata.sources.schemas import schema_of
 from wellstrata.sources.storage import total_size
 from wellstrata.sources.stored_table import StoredTable
@@ -41,6 +42,10 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._merged(self._stored.read()).drop(_BATCH_ID)
 
+    def read_sifted(self, key: str, wanted: DataFrame) -> DataFrame:
+        """Like `read`, but most rows whose `key` is not in `wanted` are dropped before they are merged; see `sift`."""
+        return self._merged(sift(self._stored.read(), key, wanted.select(key))).drop(_BATCH_ID)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
         if not self._stored.append(rows.withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")), 2 * batch_id):
