@@ -5,6 +5,7 @@ from tests.support.examples import document
 from tests.support.tables import csv_rows, json_rows, report
 from wellstrata.plans import industry
 from wellstrata.sources.schemas import RAW_COLUMNS
+from wellstrata.vocabulary import NOT_PUBLIC
 
 DOCUMENTS = [
     document("device", k_number="k1", device_name="Undated"),
@@ -31,6 +32,41 @@ def test_products_are_published_with_an_account_of_the_rest(spark, inputs, many_
     assert (figures["rows"], figures["unreadable_documents"]) == (rows, 1)
 
 
+def test_the_cleaning_report_counts_odd_and_repeated_documents(spark, inputs, many_partitions):
+    def device(document_id: int, **fields) -> dict:
+        fields = {"k_number": "K1", "decision_date": "2021", **fields}
+        return {**document("device", **fields), "document_id": document_id}
+
+    def figures(documents: list[dict]) -> dict:
+        found = industry.industry_cleaning_report(spark, inputs(source_documents=documents))
+        return {(section, name): value for section, name, value in found.collect()}
+
+    documents = [
+        *[device(1, device_name=None)] * 2,
+        *[device(2, device_name="Pump A", city=f"{NOT_PUBLIC}市")] * 3,
+        device(2, device_name="Pump B", city=f"{NOT_PUBLIC}市"),
+        device(3, device_name="Undated", decision_date=""),
+        device(4, device_name="Unnumbered", k_number=None),
+        {**device(5), "payload": None},
+        {**device(6), "payload": ""},
+    ]
+    zeros = figures([])
+    assert len(zeros) == 5 + 9 + 9 and set(zeros.values()) == {0}
+    assert figures(documents) == zeros | {
+        ("rows", "raw"): 5,
+        ("rows", "clean"): 2,
+        ("rows", "duplicates_removed"): 2,
+        ("rows", "dropped_incomplete"): 1,
+        ("rows", "region_not_public"): 1,
+        ("raw_type", "医疗器械"): 5,
+        ("raw_missing", "product_name"): 1,
+        ("raw_missing", "approval_date"): 1,
+        ("clean_type", "医疗器械"): 2,
+        ("clean_category", "其他或未知"): 2,
+        ("clean_status", "其他"): 2,
+    }
+
+
 def test_feeds_that_miss_their_quota_are_reported(spark, inputs, tmp_path):
     quotas = {"device": 2, "listing": 3, "trial": 1}
     sample = industry.industry_feed_quota(spark, inputs(source_documents=DOCUMENTS), tmp_path, quotas=quotas)

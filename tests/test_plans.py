@@ -74,3 +74,8 @@ def test_list_and_article_pages_are_read_in_one_scan(plan, monkeypatch):
 def test_losers_are_dropped_before_the_shuffle(plan):
     assert "partial_max_by" in plan(weather.weather_region_report)
     assert any("Partial" in step for step in steps(plan(portal.content_list_page), "WindowGroupLimit"))
+
+
+def test_products_are_counted_before_their_figures_are_listed(plan):
+    listings = steps(plan(industry.industry_cleaning_report), "Generate")
+    assert listings and not any(re.search(r"\b(industry_id|product_name)#", listing) for listing in listings)

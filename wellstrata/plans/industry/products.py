@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import mapped
+from wellstrata.functions.text import empty_as_null
 from wellstrata.operators.dedup import keep_first
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.ranking import top_per_group
@@ -55,30 +56,41 @@ def clean_products(records: DataFrame) -> DataFrame:
 def cleaning_figures(records: DataFrame, products: DataFrame) -> DataFrame:
     """`(section, name, value)`: removals, distributions and missing values before and after `clean_products`.
 
-    Each row lists the figures that it adds to, and one aggregation sums them all. The duplicates are what is
-    left of the raw records without the clean and the dropped ones.
+    The rows are counted per type, category and status, which are few. Each such group lists the figures that it adds
+    to, and one aggregation sums them all. The duplicates are what is left of the raw records without the clean and
+    the dropped ones.
     """
 
-    def tally(rows: DataFrame, *entries: tuple[str, str, str]) -> DataFrame:
+    def counted(rows: DataFrame, *group: str) -> DataFrame:
+        values = {name: empty_as_null(name) if kind == "string" else F.col(name) for name, kind in rows.dtypes}
+        return rows.groupBy(*group).agg(
+            F.count("*").alias("total"),
+            F.count_if(F.col("registrant_region") == NOT_PUBLIC).alias("not_public"),
+            *(F.count(values[name]).alias(f"with_{name}") for name in PRODUCT_COLUMNS),
+        )
+
+    def tally(counts: DataFrame, *entries: tuple[str, str, str]) -> DataFrame:
         """An entry is a section, and in SQL a name and an amount."""
         listed = ", ".join(f"'{section}', {name}, bigint({amount})" for section, name, amount in entries)
-        return rows.selectExpr(f"stack({len(entries)}, {listed}) as (section, name, value)")
+        return counts.selectExpr(f"stack({len(entries)}, {listed}) as (section, name, value)")
 
     def profile(stage: str) -> list[tuple[str, str, str]]:
-        missing = ((f"{stage}_missing", f"'{name}'", f"coalesce(string({name}), '') = ''") for name in PRODUCT_COLUMNS)
-        return [("rows", f"'{stage}'", "1"), (f"{stage}_type", "industry_type", "1"), *missing]
+        missing = ((f"{stage}_missing", f"'{name}'", f"total - with_{name}") for name in PRODUCT_COLUMNS)
+        return [("rows", f"'{stage}'", "total"), (f"{stage}_type", "industry_type", "total"), *missing]
 
     duplicates = "rows", "'duplicates_removed'"
-    raw = tally(records.withColumn("source", F.col("feed")), *profile("raw"), (*duplicates, "1"))
+    raw_counts = counted(records.withColumn("source", F.col("feed")), "industry_type")
+    raw = tally(raw_counts, *profile("raw"), (*duplicates, "total"))
     clean = tally(
-        products,
+        counted(products, "industry_type", "category", "status"),
         *profile("clean"),
-        (*duplicates, "-1"),
-        ("rows", "'region_not_public'", f"registrant_region = '{NOT_PUBLIC}'"),
-        ("clean_category", "category", "1"),
-        ("clean_status", "status", "1"),
+        (*duplicates, "-total"),
+        ("rows", "'region_not_public'", "not_public"),
+        ("clean_category", "category", "total"),
+        ("clean_status", "status", "total"),
     )
-    dropped = tally(_dropped(records, products), ("rows", "'dropped_incomplete'", "1"), (*duplicates, "-1"))
+    dropped_count = _dropped(records, products).agg(F.count("*").alias("total"))
+    dropped = tally(dropped_count, ("rows", "'dropped_incomplete'", "total"), (*duplicates, "-total"))
     zeros = [(section, name, 0) for section, names in _ALWAYS_REPORTED.items() for name in names]
     entries = stack([raw, clean, dropped, literal_table(records.sparkSession, zeros, _FIGURE)])
     return entries.groupBy("section", "name").agg(F.sum("value").alias("value"))
