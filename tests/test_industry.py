@@ -4,6 +4,7 @@ from tests.support.comparing import assert_rows
 from tests.support.examples import document
 from tests.support.tables import csv_rows, json_rows, report
 from wellstrata.plans import industry
+from wellstrata.plans.industry import products as product_jobs
 from wellstrata.sources.schemas import RAW_COLUMNS
 from wellstrata.vocabulary import NOT_PUBLIC
 
@@ -32,6 +33,19 @@ def test_products_are_published_with_an_account_of_the_rest(spark, inputs, many_
     assert (figures["rows"], figures["unreadable_documents"]) == (rows, 1)
 
 
+def test_the_cleaning_report_carries_no_long_texts(spark, inputs, monkeypatch):
+    stored, materialize = [], product_jobs.materialize
+
+    def recorded(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(product_jobs, "materialize", recorded)
+    wordy = document("device", k_number="K1", device_name="Pump" * 99, city="Town" * 99, decision_date="2021")
+    industry.industry_cleaning_report(spark, inputs(source_documents=[wordy]))
+    assert max(len(str(value)) for rows in stored for value in rows.first()) < 20
+
+
 def test_the_cleaning_report_counts_odd_and_repeated_documents(spark, inputs, many_partitions):
     def device(document_id: int, **fields) -> dict:
         fields = {"k_number": "K1", "decision_date": "2021", **fields}

@@ -79,3 +79,7 @@ def test_losers_are_dropped_before_the_shuffle(plan):
 def test_products_are_counted_before_their_figures_are_listed(plan):
     listings = steps(plan(industry.industry_cleaning_report), "Generate")
     assert listings and not any(re.search(r"\b(industry_id|product_name)#", listing) for listing in listings)
+
+
+def test_products_are_never_broadcast(plan):
+    assert not steps(plan(industry.industry_cleaning_report), "BroadcastExchange")

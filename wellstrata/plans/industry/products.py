@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellstrata.functions.expressions import mapped
-from wellstrata.functions.text import empty_as_null
+from wellstrata.functions.text import cut, empty_as_null
 from wellstrata.operators.dedup import keep_first
 from wellstrata.operators.lookup import lookup
 from wellstrata.operators.ranking import top_per_group
 from wellstrata.operators.reshape import stack
-from wellstrata.plans.industry.feeds import FEEDS, delivered_records, flatten_documents, only_records
+from wellstrata.plans.industry.feeds import FEEDS, RECORD_FIELDS, delivered_records, flatten_documents, only_records
 from wellstrata.plans.industry.groups import category_group, status_group
 from wellstrata.session import run_together
 from wellstrata.sources.csv_files import write_csv
@@ -38,6 +38,8 @@ _ALWAYS_REPORTED = {
     "raw_missing": PRODUCT_COLUMNS,
     "clean_missing": PRODUCT_COLUMNS,
 }
+# The characters of each free text that show whether it is empty, or a region that is not public.
+_PROFILED_LENGTHS = {"product_name": 1, "source_url": 1, "registrant_region": len(NOT_PUBLIC) + 1}
 # 2^14 retained hashes count exactly up to that many names, and within 0.8% (one standard error) beyond.
 _SKETCH_SIZE_LOG2 = 14
 
@@ -98,8 +100,9 @@ def cleaning_figures(records: DataFrame, products: DataFrame) -> DataFrame:
 
 def industry_cleaning_report(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Profile the product records before and after cleaning: removals, distributions and missing values."""
-    records = materialize(delivered_records(spark, data_dir, run_date).distinct(), "product-records")
-    return cleaning_figures(records, materialize(clean_products(records), "products"))
+    outlines = materialize(_outlines(delivered_records(spark, data_dir, run_date)), "product-records")
+    products = materialize(clean_products(outlines.drop("record_hash")), "products")
+    return cleaning_figures(_without_copies(outlines), products)
 
 
 @frees_stages
@@ -178,9 +181,24 @@ def _by_section(figures: DataFrame) -> dict[str, dict[str, int]]:
     return sections
 
 
+def _outlines(records: DataFrame) -> DataFrame:
+    """The records with no more of their free texts than the figures need, and a hash by which to know their copies."""
+    hashed = records.withColumn("record_hash", F.xxhash64(*RECORD_FIELDS))
+    return hashed.withColumns({name: cut(name, length) for name, length in _PROFILED_LENGTHS.items()})
+
+
+def _without_copies(outlines: DataFrame) -> DataFrame:
+    """Each record once. The raw figures need the ids of incomplete records, and otherwise only what is missing."""
+    industry_id = F.when(is_complete(), cut("industry_id", 1)).otherwise(F.col("industry_id"))
+    shortened = {"industry_id": industry_id, "category": cut("category", 1), "status": cut("status", 1)}
+    return outlines.withColumns(shortened).distinct()
+
+
 def _dropped(records: DataFrame, products: DataFrame) -> DataFrame:
     """Incomplete records that arrived while their id was still free; later ones count as duplicates."""
     arrival = F.struct(*_ARRIVAL)
     incomplete = records.where(~is_complete()).select(F.upper("industry_id").alias("industry_id"), *_ARRIVAL)
-    matched = lookup(incomplete, products.select("industry_id", arrival.alias("taken")), ["industry_id"], _ARRIVAL)
+    # Spark would go by the size of the compressed file, and broadcast far more products than it means to.
+    taken = products.select("industry_id", arrival.alias("taken")).hint("merge")
+    matched = lookup(incomplete, taken, ["industry_id"], _ARRIVAL)
     return matched.where(F.col("taken").isNull() | (arrival < F.col("taken")))
